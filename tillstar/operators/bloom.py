@@ -1,0 +1,54 @@
+"""A Bloom filter that is a table, so that it can be larger than any one machine.
+
+Each key sets a few bits of a single 64-bit word (Putze et al., "Cache-, Hash- and Space-Efficient
+Bloom Filters", 2007), which turns a membership test into an equi-join on the word's number.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillstar.operators.joins import lookup
+
+# With these, about one absent key in 600 is mistaken for present.
+KEYS_PER_WORD = 3
+BITS_PER_KEY = 6
+
+
+@dataclass(frozen=True)
+class BloomFilter:
+    """The non-empty words of a filter that is ``size`` words long."""
+
+    words: DataFrame
+    size: int
+
+    @classmethod
+    def build(cls, rows: DataFrame, key: Column, expected_keys: int) -> BloomFilter:
+        size = expected_keys // KEYS_PER_WORD + 1
+        hashed = _with_word_and_mask(rows, key, size)
+        return cls(hashed.groupBy("_word").agg(F.bit_or("_mask").alias("_bits")), size)
+
+    def surely_absent(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Rows whose key was not added. A few such rows are missed; no other row is returned."""
+        probed = lookup(_with_word_and_mask(rows, key, self.size), self.words, "_word", "left")
+        mask = F.col("_mask")
+        return probed.where(~mask.bitwiseAND(F.col("_bits")).eqNullSafe(mask)).select(*rows.columns)
+
+
+def _with_word_and_mask(rows: DataFrame, key: Column, size: int) -> DataFrame:
+    one = F.lit(1).cast("bigint")
+    # A shift of a 64-bit number uses only the low six bits of its distance.
+    bits = (
+        F.call_function("shiftleft", one, F.hash("_hash", F.lit(seed)))
+        for seed in range(BITS_PER_KEY)
+    )
+    return rows.withColumn("_hash", F.xxhash64(key)).withColumns(
+        {
+            "_word": F.pmod("_hash", F.lit(size)),
+            "_mask": reduce(lambda mask, bit: mask.bitwiseOR(bit), bits),
+        }
+    )
