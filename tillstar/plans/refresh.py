@@ -1,0 +1,68 @@
+"""The end-to-end run: from the raw extracts to a published star and the nine standard reports."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.operators.rows import union_by_name
+from tillstar.plans.build import STAR_TABLES, publish_star, read_extracts
+from tillstar.plans.runs import Run
+from tillstar.plans.star import PublishedStar
+from tillstar.reports import channels, months, pace, stores
+from tillstar.session import in_parallel
+from tillstar.sources.warehouse import Warehouse
+
+# Each standard report, with the column whose sum serves as its control total.
+STANDARD_REPORTS: dict[Callable[..., DataFrame], str | None] = {
+    stores.stores_by_country: "total_no_stores",
+    stores.top_localities: "total_no_stores",
+    months.sales_by_month: "total_sales",
+    channels.online_vs_offline: "number_of_sales",
+    channels.sales_share_by_store_type: "total_sales",
+    months.best_month_per_year: "total_sales",
+    stores.staff_by_country: "staff_headcount",
+    channels.country_sales_by_store_type: "total_sales",
+    pace.time_between_sales: None,
+}
+
+
+def refresh_warehouse_and_reports(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Publish the star, register its tables as views, and store each report under its name.
+
+    Returns every report's row count and control total. After a stop, calling it again redoes only
+    what had not finished.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    run = Run(warehouse, "refresh_warehouse_and_reports", data_dir)
+    resumed = run.is_done("star")
+    if not resumed:
+        publish_star(warehouse, read_extracts(spark, data_dir), strict, run.mark("star"))
+    warehouse.register_views(STAR_TABLES)
+    star = PublishedStar(warehouse)
+
+    def store(report: Callable[..., DataFrame]) -> None:
+        name = report.__name__
+        if not (resumed and run.is_done(name)):
+            warehouse.commit(warehouse.stage(name, report(spark, star)), marks=run.mark(name))
+
+    in_parallel(spark, [partial(store, report) for report in STANDARD_REPORTS])
+    run.finish()
+    return union_by_name(
+        _control_totals(warehouse, report.__name__, column)
+        for report, column in STANDARD_REPORTS.items()
+    )
+
+
+def _control_totals(warehouse: Warehouse, report: str, column: str | None) -> DataFrame:
+    values = F.col(column) if column else F.lit(None)
+    return warehouse.read(report).agg(
+        F.lit(report).alias("report"),
+        F.count("*").alias("row_count"),
+        F.sum(values.cast("decimal(38,2)")).cast("double").alias("total"),
+    )

@@ -1,0 +1,33 @@
+"""Gaps in the crawls of the store service."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillstar.operators.joins import lookup
+from tillstar.operators.rows import union_by_name
+from tillstar.sources.deliveries import crawl_counts, unanswered_stores
+from tillstar.sources.inputs import read_input
+
+
+def stores_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls still owed, each with the number of attempts so far and the last one's status.
+
+    A crawl that does not know its count owes just that call, which has a null store number.
+    """
+    call = ["crawl_id", "store_number"]
+    responses = read_input(spark, data_dir, "store_responses")
+    crawls = responses.select("crawl_id").distinct()
+    uncounted = crawls.join(crawl_counts(responses), "crawl_id", "left_anti")
+    attempts = (
+        responses.select("request_id", *call, "http_status")
+        .distinct()
+        .groupBy(*call)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.max_by("http_status", "request_id").alias("last_status"),
+        )
+    )
+    owed = union_by_name([unanswered_stores(responses), uncounted])
+    return lookup(owed, attempts, call, "left").fillna({"attempts": 0})
