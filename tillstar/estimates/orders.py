@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.identifiers import is_uuid
-from tillstar.functions.retail import line_revenue
 from tillstar.operators.bloom import BloomFilter
 from tillstar.operators.ordering import grand_total
 from tillstar.plans.dimensions import ORDERS_EXTRACT, SALE_TIMES
 from tillstar.plans.star import StarSource, open_star
 from tillstar.sources.inputs import read_input
+from tillstar.sources.storage import materialize
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A percentile's position is off by about one in this many values at most.
@@ -21,8 +21,8 @@ PERCENTILE_ACCURACY = 10_000
 def approx_order_value_quantiles(spark: SparkSession, source: StarSource) -> DataFrame:
     """Estimate the median and the upper percentiles of an order's value per type of store."""
     star = open_star(spark, source)
-    orders = star.with_product(star.with_store(star.orders, "store_type"), "product_price")
-    value = line_revenue(F.col("product_quantity"), F.col("product_price")).cast("double")
+    orders = star.with_revenue(star.with_store(star.orders, "store_type"))
+    value = F.col("revenue").cast("double")
     found = F.percentile_approx(value, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
         orders.where(value.isNotNull())
@@ -46,9 +46,8 @@ def approx_best_sellers(
     # The summary holds at most 1 / floor codes, whatever the size of the catalogue.
     (candidates,) = codes.stat.freqItems(["product_code"], floor).first()
     code = F.col("product_code")
-    counts = codes.groupBy(F.when(code.isin(candidates), code).alias("product_code")).agg(
-        F.count("*").alias("estimated_rows")
-    )
+    candidate = F.when(code.isin(candidates), code).alias("product_code")
+    counts = materialize(codes.groupBy(candidate).agg(F.count("*").alias("estimated_rows")))
     return counts.withColumn("total_rows", grand_total(counts, "estimated_rows")).where(
         code.isNotNull() & (F.col("estimated_rows") > F.col("total_rows") * floor)
     )

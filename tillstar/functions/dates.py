@@ -27,13 +27,17 @@ _EXPIRY = r"\A(?:0[1-9]|1[0-2])/[0-9]{2}\z"
 
 
 def parse_date(cell: Column, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
-    """The date in whichever of ``formats`` the cell has; null for others and impossible dates."""
-    return F.coalesce(
-        *(
-            F.when(cell.rlike(rf"\A{shape}\z"), F.try_to_date(cell, date_format))
-            for date_format, shape in formats.items()
-        )
+    """The date in whichever of ``formats`` the cell has; null for others and impossible dates.
+
+    A database may deliver the column as dates or timestamps already; those give their date.
+    """
+    text = cell.cast("string")
+    attempts = (
+        F.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, date_format))
+        for date_format, shape in formats.items()
     )
+    is_typed = F.typeof(cell).isin("date", "timestamp", "timestamp_ntz")
+    return F.when(is_typed, text.try_cast("date")).otherwise(F.coalesce(*attempts))
 
 
 def parse_time(cell: Column) -> Column:

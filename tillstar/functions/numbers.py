@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import digits_only
 
-MONEY = "decimal(12,2)"
 CURRENCY_SIGN = "£"
 
 UNSIGNED_DECIMAL = r"[0-9]+(?:\.[0-9]*)?|\.[0-9]+"
@@ -36,6 +35,15 @@ def as_smallint(number: Column) -> Column:
     return number.try_cast("smallint")
 
 
+def as_double(number: Column) -> Column:
+    return number.cast("double")
+
+
+def as_money(cell: Column) -> Column:
+    """A plain decimal as an exact amount, rounded half up to two places."""
+    return coerce_number(cell, "decimal(12,2)")
+
+
 def strip_currency(price: Column, sign: str = CURRENCY_SIGN) -> Column:
     """Remove every currency sign."""
     return F.replace(price, F.lit(sign))

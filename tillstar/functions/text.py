@@ -57,6 +57,11 @@ def remap_values(cell: Column, mapping: Mapping[str, str]) -> Column:
     return result
 
 
+def fill_null(cell: Column, value: str = "N/A") -> Column:
+    """Show a missing cell as ``value``."""
+    return F.coalesce(cell, F.lit(value))
+
+
 def digits_only(cell: Column) -> Column:
     """The cell's digits 0-9 as text, leading zeros included; null if it has none."""
     return F.when(cell.rlike("[0-9]"), F.regexp_replace(cell, "[^0-9]+", ""))

@@ -34,7 +34,9 @@ def apply_store_responses(warehouse: Warehouse, responses: DataFrame) -> None:
     it, are worked out again.
     """
     sightings = STORES.typed_rows(store_answers(responses)).select("store_code", *_MOMENT, *TRACKED)
-    new = stage_unseen(warehouse, SIGHTINGS_TABLE, sightings, ["request_id"], "fetched_at")
+    new = stage_unseen(
+        warehouse, SIGHTINGS_TABLE, sightings, ["request_id"], "fetched_at", derived_from=responses
+    )
     if not new.folders:
         return
     with ScratchFolder(warehouse.spark) as scratch:

@@ -35,7 +35,7 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
     A sale that already has a time keeps it. Of several rows for a new one, the last delivered wins.
     The orders that were relinked are added to ``relinked_orders``.
     """
-    stored = warehouse.read(SALE_TIMES.table)
+    stored = SALE_TIMES.read(warehouse)
     delivered = SALE_TIMES.typed_rows(unpack_sale_time_files(files).rows).withColumn(
         "row_no", F.col("row_label").try_cast("bigint")
     )
@@ -45,10 +45,11 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
         # Finding the few known ones first spares the large stored table a shuffle.
         known = stored.join(winners, "date_uuid", "left_semi")
         late = scratch.hold(winners.join(known, "date_uuid", "left_anti"))
+        times = SALE_TIMES.declare_key(late.to(stored.schema))
         added, relinked = in_parallel(
             warehouse.spark,
             [
-                partial(warehouse.stage_append, SALE_TIMES.table, late.to(stored.schema)),
+                partial(warehouse.stage_append, SALE_TIMES.table, times),
                 partial(_stage_relinked_orders, warehouse, late),
             ],
         )

@@ -42,7 +42,8 @@ class Upsert:
         """
         unpacked = self.unpack(delivery)
         table = self.dimension.table
-        merged = self._merge(warehouse.read(table), self.dimension.typed_rows(unpacked.rows))
+        delivered = self.dimension.typed_rows(unpacked.rows)
+        merged = self._merge(self.dimension.read(warehouse), delivered)
         rejected = self._rejected(unpacked)
         known = warehouse.read(f"{table}_rejected", like=rejected.schema)
         newly_rejected = rejected.join(known, list(self.place), "left_anti")
@@ -73,7 +74,8 @@ class Upsert:
             .otherwise("inserted")
         )
         winners = latest_per_key(rows, [key], self.precedence, was_extracted)
-        return winners.withColumn("outcome", outcome).drop("was_extracted")
+        merged = winners.withColumn("outcome", outcome).drop("was_extracted")
+        return self.dimension.declare_key(merged)
 
     def _rejected(self, unpacked: Unpacked) -> DataFrame:
         rows = unpacked.rows.withColumn("reason", self.dimension.unusable_reason())

@@ -1,15 +1,29 @@
-"""Dropping, stacking and multiplying rows and columns."""
+"""Changing, dropping, stacking and multiplying rows and columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGE_CHUNK = 10_000
 
+Rule = Callable[[Column], Column]
+
+
+def apply_rules(frame: DataFrame, /, **rules: Sequence[Rule]) -> DataFrame:
+    """Pass each named column through its rules, in order."""
+    return frame.withColumns({name: ruled_column(name, *steps) for name, steps in rules.items()})
+
+
+@cache
+def ruled_column(name: str, *rules: Rule) -> Column:
+    """A column after its rules. Building an expression takes many calls into the JVM, and the same
+    few are needed by every query and every streaming batch, so they are kept."""
+    return reduce(lambda cell, rule: rule(cell), rules, F.col(f"`{name}`"))
+
 
 def require_columns(frame: DataFrame, columns: Iterable[str]) -> None:
     """Fail if ``frame`` lacks one of ``columns``."""

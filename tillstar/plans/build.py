@@ -122,14 +122,14 @@ def build_star_from_sources(
         SALE_TIMES: (
             "sale_time_files",
             unpack_sale_time_files,
-            ["delivered_at", "file_id", label.try_cast("bigint").alias("row_no"), label],
+            ["delivered_at", "file_id", label.try_cast("bigint"), label],
         ),
     }
 
     def as_extract(dimension: Dimension) -> DataFrame:
         source, unpack, place = deliveries[dimension]
         rows = unpack(read_checked_input(spark, data_dir, source)).rows
-        placed = rows.withColumn("row_index", F.struct(*place))
+        placed = rows.orderBy(*place).withColumn("row_index", F.monotonically_increasing_id())
         return materialize(placed.select(*EXTRACTS[dimension.extract].names))
 
     unpacked = in_parallel(spark, [partial(as_extract, dimension) for dimension in deliveries])

@@ -7,12 +7,15 @@ quarantine can say why each row went.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_date, parse_date_part, parse_time
 from tillstar.functions.identifiers import has_uuid_length, normalize_phone
-from tillstar.functions.numbers import digits_as_number, strip_currency
+from tillstar.functions.numbers import as_double, digits_as_number, strip_currency
 from tillstar.functions.retail import weight_to_kg
 from tillstar.functions.text import (
     digits_only,
@@ -24,78 +27,80 @@ from tillstar.functions.text import (
     remap_values,
     strip_prefix,
 )
-from tillstar.operators.rows import all_null, drop_columns, drop_rows
+from tillstar.operators.rows import all_null, apply_rules, drop_columns, drop_rows
 from tillstar.schemas import text_columns
 
 # Known slips of the source systems.
 COUNTRY_CORRECTIONS = {"GGB": "GB"}
 STRAY_CONTINENT_PREFIX = "ee"
 
-# Columns of the order extract that are left over from its export and mean nothing.
+# Columns that are left over from an export and mean nothing.
 ORDER_LEFTOVERS = ("level_0", "row_index", "first_name", "last_name", "col_1")
+STORE_LEFTOVERS = ("lat",)
 
 EMPTY_OR_NULL = ("", "NULL")
 
 
-def user_drop_rules() -> dict[str, Column]:
+def null_empty(cell: Column) -> Column:
+    return null_sentinels(cell, EMPTY_OR_NULL)
+
+
+def correct_country(country_code: Column) -> Column:
+    return remap_values(country_code, COUNTRY_CORRECTIONS)
+
+
+def correct_continent(continent: Column) -> Column:
+    return strip_prefix(continent, STRAY_CONTINENT_PREFIX)
+
+
+@cache
+def user_drop_rules() -> Mapping[str, Column]:
     names = (null_sentinels(F.col(name)) for name in ("first_name", "last_name"))
     return {"no_name": all_null(*names), "bad_id": ~has_uuid_length(F.col("user_uuid"))}
 
 
 def clean_users(raw: DataFrame) -> DataFrame:
     """Read dates, repair country codes and reduce phone numbers to their national digits."""
-    country = null_junk(null_sentinels(F.col("country_code"), EMPTY_OR_NULL))
-    return (
-        drop_rows(raw, user_drop_rules())
-        .replace("NULL", None)
-        .withColumns(
-            {
-                "date_of_birth": parse_date(F.col("date_of_birth")),
-                "join_date": parse_date(F.col("join_date")),
-                "country_code": country,
-            }
-        )
-        .withColumn("country_code", remap_values(F.col("country_code"), COUNTRY_CORRECTIONS))
-        .withColumn("phone_number", normalize_phone(F.col("phone_number"), F.col("country_code")))
+    users = apply_rules(
+        drop_rows(raw, user_drop_rules()).replace("NULL", None),
+        date_of_birth=[parse_date],
+        join_date=[parse_date],
+        country_code=[correct_country, null_empty, null_junk],
     )
+    phone = normalize_phone(F.col("phone_number"), F.col("country_code"))
+    return users.withColumn("phone_number", phone)
 
 
-def card_drop_rules() -> dict[str, Column]:
-    provider = F.col("card_provider")
-    return {"no_provider": provider.isin(*EMPTY_OR_NULL) | F.isnull(null_junk(provider))}
+@cache
+def card_drop_rules() -> Mapping[str, Column]:
+    return {"no_provider": F.isnull(null_junk(null_empty(F.col("card_provider"))))}
 
 
 def clean_cards(raw: DataFrame) -> DataFrame:
     """Strip stray characters from card numbers and read the confirmation date."""
-    return (
-        drop_rows(raw, card_drop_rules())
-        .replace(list(EMPTY_OR_NULL), None)
-        .withColumns(
-            {
-                "card_number": digits_only(F.col("card_number")),
-                "date_payment_confirmed": parse_date(F.col("date_payment_confirmed")),
-            }
-        )
+    return apply_rules(
+        drop_rows(raw, card_drop_rules()).replace(list(EMPTY_OR_NULL), None),
+        card_number=[digits_only],
+        date_payment_confirmed=[parse_date],
     )
 
 
-def store_drop_rules() -> dict[str, Column]:
-    identity = (flatten_address(F.col("address")), F.col("store_code"), F.col("locality"))
+@cache
+def store_drop_rules() -> Mapping[str, Column]:
+    identity = (F.col("store_code"), F.col("locality"), flatten_address(F.col("address")))
     return {"no_identity": all_null(*map(null_placeholders, identity))}
 
 
 def clean_store_cells(raw: DataFrame) -> DataFrame:
     """Clean every cell of the store rows, without dropping any row."""
-    flat = drop_columns(raw, "lat").withColumn("address", flatten_address(F.col("address")))
-    return flat.withColumns(
-        {name: null_placeholders(F.col(name)) for name in text_columns(flat.schema)}
-    ).withColumns(
-        {
-            "address": drop_last_segment(F.col("address")),
-            "continent": strip_prefix(F.col("continent"), STRAY_CONTINENT_PREFIX),
-            "opening_date": parse_date(F.col("opening_date")),
-            "staff_numbers": digits_as_number(F.col("staff_numbers")),
-        }
+    flat = apply_rules(drop_columns(raw, *STORE_LEFTOVERS), address=[flatten_address])
+    filled = apply_rules(flat, **dict.fromkeys(text_columns(flat.schema), [null_placeholders]))
+    return apply_rules(
+        filled,
+        address=[drop_last_segment],
+        continent=[correct_continent],
+        opening_date=[parse_date],
+        staff_numbers=[digits_as_number],
     )
 
 
@@ -104,7 +109,8 @@ def clean_stores(raw: DataFrame) -> DataFrame:
     return clean_store_cells(drop_rows(raw, store_drop_rules()))
 
 
-def product_drop_rules() -> dict[str, Column]:
+@cache
+def product_drop_rules() -> Mapping[str, Column]:
     return {
         "no_identity": all_null("product_name", "category", "product_code"),
         "bad_id": ~has_uuid_length(F.col("product_uuid")),
@@ -113,30 +119,30 @@ def product_drop_rules() -> dict[str, Column]:
 
 def clean_products(raw: DataFrame) -> DataFrame:
     """Convert weights to kilograms, strip the currency from prices, and null junk."""
-    return drop_rows(raw, product_drop_rules()).withColumns(
-        {
-            "weight": weight_to_kg(F.col("weight")).cast("double"),
-            "product_price": null_junk(strip_currency(F.col("product_price"))),
-            "category": null_junk(F.col("category")),
-            "removed": null_junk(F.col("removed")),
-            "date_added": parse_date(F.col("date_added")),
-        }
+    return apply_rules(
+        drop_rows(raw, product_drop_rules()),
+        weight=[weight_to_kg, as_double],
+        product_price=[strip_currency, null_junk],
+        category=[null_junk],
+        removed=[null_junk],
+        date_added=[parse_date],
     )
 
 
-def sale_time_drop_rules() -> dict[str, Column]:
+@cache
+def sale_time_drop_rules() -> Mapping[str, Column]:
     return {"bad_id": ~has_uuid_length(F.col("date_uuid"))}
 
 
 def clean_sale_times(raw: DataFrame) -> DataFrame:
     """Read the time of day and the year, month and day of each sale."""
-    parts = {part: parse_date_part(F.col(part)) for part in ("sale_year", "sale_month", "sale_day")}
-    return drop_rows(raw, sale_time_drop_rules()).withColumns(
-        {
-            **parts,
-            "sale_time": parse_time(F.col("sale_time")),
-            "time_period": null_junk(null_sentinels(F.col("time_period"))),
-        }
+    return apply_rules(
+        drop_rows(raw, sale_time_drop_rules()),
+        sale_time=[parse_time],
+        sale_year=[parse_date_part],
+        sale_month=[parse_date_part],
+        sale_day=[parse_date_part],
+        time_period=[null_sentinels, null_junk],
     )
 
 

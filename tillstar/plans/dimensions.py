@@ -2,32 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.identifiers import canonical_uuid
-from tillstar.functions.numbers import MONEY, as_smallint, coerce_number
+from tillstar.functions.numbers import as_money, as_smallint, coerce_number
 from tillstar.functions.retail import availability_flag, weight_class
-from tillstar.functions.text import digits_only, null_placeholders
+from tillstar.functions.text import digits_only, fill_null, null_placeholders
 from tillstar.operators.duplicates import latest_per_key
-from tillstar.operators.rows import drop_rows, first_reason, with_computed
+from tillstar.operators.rows import (
+    Rule,
+    apply_rules,
+    drop_rows,
+    first_reason,
+    ruled_column,
+    with_computed,
+)
 from tillstar.plans import cleaning
+from tillstar.schemas import ORDER_COLUMNS
+from tillstar.sources.warehouse import Warehouse
 
 ORDERS_EXTRACT = "raw_orders"
 ORDERS_TABLE = "dim_orders"
 
 # Names of catalogue entries that are known not to be products.
 DELISTED_PRODUCT_NAMES = ("LB3D71C025", "VLPCU81M30")
-UNKNOWN_LOCALITY = "N/A"
 
 ORDER_BLOCK = "order_block"
 ORDERS_PER_BLOCK = 2**24
 MAX_ORDER_BLOCKS = 1024
 
-Columns = Callable[[], dict[str, Column]]
+DropRules = Callable[[], Mapping[str, Column]]
 
 
 @dataclass(frozen=True)
@@ -38,14 +46,14 @@ class Dimension:
     extract: str
     key: str
     attributes: tuple[str, ...]
-    read_key: Callable[[Column], Column]
+    read_key: Rule
     """The key that a raw or cleaned cell stands for; null if it is none."""
     clean: Callable[[DataFrame], DataFrame]
-    drop_rules: Columns
+    drop_rules: DropRules
     """Why ``clean`` drops a row."""
-    final_columns: Columns = dict
-    """Columns that are retyped or added after cleaning."""
-    exclusions: Columns = dict
+    conform: Callable[[DataFrame], DataFrame] | None = None
+    """Retypes and adds columns after cleaning."""
+    exclusions: DropRules = dict
     """Why a clean row is kept out of the star."""
 
     @property
@@ -53,7 +61,7 @@ class Dimension:
         return (self.key, *self.attributes)
 
     def key_value(self) -> Column:
-        return self.read_key(F.col(self.key))
+        return ruled_column(self.key, self.read_key)
 
     def drop_reason(self) -> Column:
         """Why a raw row is thrown away; null if it is not."""
@@ -68,12 +76,24 @@ class Dimension:
         """The usable rows, cleaned and typed. Keys may still repeat; other columns pass through."""
         exclusions = self.exclusions()
         cleaned = self.clean(drop_rows(raw, exclusions) if exclusions else raw)
-        return self._with_key(cleaned).withColumns(self.final_columns())
+        keyed = self._with_key(cleaned)
+        return self.conform(keyed) if self.conform else keyed
 
     def build(self, raw: DataFrame) -> DataFrame:
         """The dimension: each key's usable row with the highest ``row_index``, which it keeps."""
         typed = self.typed_rows(raw).select(*self.columns, "row_index")
-        return latest_per_key(typed, [self.key], ["row_index"])
+        return self.declare_key(latest_per_key(typed, [self.key], ["row_index"]))
+
+    def declare_key(self, rows: DataFrame) -> DataFrame:
+        """Note in the schema, which the warehouse stores, that ``rows`` have one row per key."""
+        return rows.withMetadata(self.key, {"primary_key": True})
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The stored dimension. Refuses a table that is merely loaded, where keys still repeat."""
+        stored = warehouse.read(self.table)
+        if not stored.schema[self.key].metadata.get("primary_key"):
+            raise ValueError(f"{self.table} has no primary key yet; build the star first")
+        return stored
 
     def keys(self, raw: DataFrame) -> DataFrame:
         """Just the distinct keys of ``build``."""
@@ -83,25 +103,28 @@ class Dimension:
         return with_computed(rows, self.key, self.key_value()).where(F.isnotnull(self.key))
 
 
-def _final_store_columns() -> dict[str, Column]:
-    return {
-        "locality": F.coalesce("locality", F.lit(UNKNOWN_LOCALITY)),
-        "longitude": coerce_number(F.col("longitude")),
-        "latitude": coerce_number(F.col("latitude")),
-        "staff_numbers": as_smallint(F.col("staff_numbers")),
-    }
+def _conform_stores(stores: DataFrame) -> DataFrame:
+    return apply_rules(
+        stores,
+        locality=[fill_null],
+        longitude=[coerce_number],
+        latitude=[coerce_number],
+        staff_numbers=[as_smallint],
+    )
 
 
-def _final_product_columns() -> dict[str, Column]:
-    return {
-        "product_price": coerce_number(F.col("product_price"), MONEY),
-        "weight_class": weight_class(F.col("weight")),
-        "product_uuid": canonical_uuid(F.col("product_uuid")),
-        "still_available": availability_flag(F.col("removed")),
-    }
+def _conform_products(products: DataFrame) -> DataFrame:
+    return products.withColumns(
+        {
+            "product_price": ruled_column("product_price", as_money),
+            "product_uuid": ruled_column("product_uuid", canonical_uuid),
+            "weight_class": ruled_column("weight", weight_class),
+            "still_available": ruled_column("removed", availability_flag),
+        }
+    )
 
 
-def _product_exclusions() -> dict[str, Column]:
+def _product_exclusions() -> Mapping[str, Column]:
     return {"listed": F.col("product_name").isin(*DELISTED_PRODUCT_NAMES)}
 
 
@@ -152,7 +175,7 @@ STORES = Dimension(
     read_key=null_placeholders,
     clean=cleaning.clean_stores,
     drop_rules=cleaning.store_drop_rules,
-    final_columns=_final_store_columns,
+    conform=_conform_stores,
 )
 
 PRODUCTS = Dimension(
@@ -173,7 +196,7 @@ PRODUCTS = Dimension(
     read_key=lambda code: code,
     clean=cleaning.clean_products,
     drop_rules=cleaning.product_drop_rules,
-    final_columns=_final_product_columns,
+    conform=_conform_products,
     exclusions=_product_exclusions,
 )
 
@@ -200,14 +223,11 @@ def unmatched_column(dimension: Dimension) -> str:
 
 def typed_orders(raw: DataFrame) -> DataFrame:
     """Every order with its final types, identified by ``level_0``. Keys are not looked up yet."""
-    return raw.select(
-        "level_0",
-        canonical_uuid(F.col("date_uuid")).alias("date_uuid"),
-        canonical_uuid(F.col("user_uuid")).alias("user_uuid"),
-        "card_number",
-        "store_code",
-        "product_code",
-        as_smallint(F.col("product_quantity")).alias("product_quantity"),
+    return apply_rules(
+        raw.select("level_0", *ORDER_COLUMNS),
+        date_uuid=[canonical_uuid],
+        user_uuid=[canonical_uuid],
+        product_quantity=[as_smallint],
     )
 
 

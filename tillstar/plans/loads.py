@@ -57,6 +57,18 @@ class Load:
         return self.into(Warehouse(spark, warehouse_dir), source)
 
 
+_PRODUCT_COLUMNS = (
+    "product_code",
+    "product_name",
+    "product_price",
+    "weight",
+    "category",
+    "ean",
+    "date_added",
+    "product_uuid",
+    "removed",
+)
+
 USER_LOAD = Load("raw_users", USERS.table, USERS.clean, ("row_index", *USERS.columns))
 CARD_LOAD = Load(
     "card_pages",
@@ -76,19 +88,7 @@ PRODUCT_LOAD = Load(
     "product_files",
     PRODUCTS.table,
     PRODUCTS.clean,
-    (
-        "file_id",
-        "record_no",
-        "product_code",
-        "product_name",
-        "product_price",
-        "weight",
-        "category",
-        "ean",
-        "date_added",
-        "product_uuid",
-        "removed",
-    ),
+    ("file_id", "record_no", *_PRODUCT_COLUMNS),
     unpack_product_files,
 )
 ORDER_LOAD = Load("raw_orders", ORDERS_TABLE, clean_orders, ORDER_COLUMNS)
@@ -129,6 +129,14 @@ def load_products_from_csv(
     return PRODUCT_LOAD.run(spark, data_dir, warehouse_dir)
 
 
+def load_products_from_extract(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Clean the full catalogue extract into ``dim_products``, for when there are no files."""
+    load = Load(PRODUCTS.extract, PRODUCTS.table, PRODUCTS.clean, ("row_index", *_PRODUCT_COLUMNS))
+    return load.run(spark, data_dir, warehouse_dir)
+
+
 def load_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Copy every order, without the extract's leftover columns, into ``dim_orders``."""
     return ORDER_LOAD.run(spark, data_dir, warehouse_dir)

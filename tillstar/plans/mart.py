@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.retail import line_revenue
 from tillstar.plans.constraints import ConstraintError
 from tillstar.plans.star import Star, StarSource, open_star
 from tillstar.sources.warehouse import Staged, Warehouse, partition_name
@@ -51,8 +50,7 @@ def _dated_orders(star: Star) -> DataFrame:
 
 def _widen(star: Star, orders: DataFrame) -> DataFrame:
     placed = star.with_store(orders, "country_code", "store_type", how="left")
-    priced = star.with_product(placed, "product_price", how="left")
-    return priced.select(
+    return star.with_revenue(placed, how="left").select(
         "level_0",
         *PERIOD,
         "store_code",
@@ -61,7 +59,7 @@ def _widen(star: Star, orders: DataFrame) -> DataFrame:
         "product_code",
         "product_quantity",
         F.col("product_price").alias("price"),
-        line_revenue(F.col("product_quantity"), F.col("product_price")).alias("revenue"),
+        "revenue",
     )
 
 

@@ -88,6 +88,7 @@ def cleaned_sale_times(rows: str, place: str) -> str:
 LOAD_CARDS_FROM_PAGES_SQL = cleaned_cards(CARD_PAGE_ROWS_SQL, "doc_id, page_no, line_no")
 LOAD_STORES_FROM_API_SQL = cleaned_stores(STORE_RESPONSE_ROWS_SQL, "crawl_id, store_number")
 LOAD_PRODUCTS_FROM_CSV_SQL = cleaned_products(PRODUCT_FILE_ROWS_SQL, "file_id, record_no")
+LOAD_PRODUCTS_FROM_EXTRACT_SQL = cleaned_products("FROM raw_products", "row_index")
 LOAD_SALE_TIMES_FROM_JSON_SQL = cleaned_sale_times(SALE_TIME_FILE_ROWS_SQL, "file_id, row_label")
 
 LOAD_ALL_SOURCES_SQL = rule.union_all(

@@ -83,6 +83,12 @@ class Star(ABC):
     def with_sale_time(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         return lookup(rows, self.sale_times.select(SALE_TIMES.key, *columns), SALE_TIMES.key, how)
 
+    def with_revenue(self, orders: DataFrame, how: str = "inner") -> DataFrame:
+        """Add each order's ``product_price`` and exact ``revenue``."""
+        return self.with_product(orders, "product_price", how=how).withColumn(
+            "revenue", line_revenue(F.col("product_quantity"), F.col("product_price"))
+        )
+
     def product_sales(self, orders: DataFrame, *groups: str) -> DataFrame:
         """``order_rows``, ``units`` and exact ``revenue`` per known product and group.
 
@@ -126,7 +132,7 @@ class PublishedStar(Star):
         return stored.withColumns(restored).select("level_0", *ORDER_COLUMNS)
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        return self._warehouse.read(dimension.table)
+        return dimension.read(self._warehouse)
 
 
 StarSource = str | Star

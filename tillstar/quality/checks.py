@@ -60,6 +60,28 @@ def check_value_lengths(spark: SparkSession, data_dir: str, strict: bool = False
     return lengths
 
 
+def overlong_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that ``check_value_lengths`` counts as too long, with how many rows hold each."""
+    violations = union_by_name(
+        constraints.length_violations(read_input(spark, data_dir, extract), extract, extract)
+        for extract in constraints.MAX_LENGTHS
+    )
+    return violations.select("table_name", "column_name", "value", "row_count")
+
+
+def count_missing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each dimension's extract have no usable key, in one pass with no shuffle."""
+    return union_by_name(
+        read_input(spark, data_dir, dimension.extract).agg(
+            F.lit(dimension.extract).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(dimension.key)).alias("null_keys"),
+            F.count_if(F.isnull(dimension.key_value())).alias("unusable_keys"),
+        )
+        for dimension in DIMENSIONS
+    )
+
+
 def check_primary_keys(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The missing and repeated keys of each dimension's extract, with the rows they span."""
     span = (F.min("row_index").alias("first_row"), F.max("row_index").alias("last_row"))

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.retail import weight_to_kg
 from tillstar.operators.duplicates import flag_duplicates
-from tillstar.plans.cleaning import clean_store_cells
+from tillstar.operators.rows import union_by_name
+from tillstar.plans.cleaning import clean_cards, clean_store_cells
+from tillstar.plans.constraints import key_problems
+from tillstar.sources.deliveries import unpack_card_pages
 from tillstar.sources.inputs import read_input
 
 
@@ -32,3 +35,22 @@ def flag_duplicate_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     stores = clean_store_cells(read_input(spark, data_dir, "raw_stores"))
     flagged = flag_duplicates(stores, ["address", "locality", "opening_date"], "row_index")
     return flagged.select("row_index", "is_duplicate", "group_size")
+
+
+def flag_duplicate_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark the clean card rows that share their number, expiry date and provider."""
+    cards = clean_cards(read_input(spark, data_dir, "raw_cards"))
+    flagged = flag_duplicates(cards, ["card_number", "expiry_date", "card_provider"], "row_index")
+    return flagged.select("row_index", "is_duplicate", "group_size")
+
+
+def all_card_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean listing of a card, in the extract or on a page, with where it stands."""
+    extracted = read_input(spark, data_dir, "raw_cards")
+    delivered = unpack_card_pages(read_input(spark, data_dir, "card_pages")).rows
+    return clean_cards(union_by_name([extracted, delivered]))
+
+
+def repeated_card_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The card numbers that would break the primary key if all listings were simply stacked."""
+    return key_problems(all_card_listings(spark, data_dir), F.col("card_number"))

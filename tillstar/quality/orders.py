@@ -9,7 +9,7 @@ from tillstar.functions.dates import date_from_parts, expiry_month_number, month
 from tillstar.functions.identifiers import is_uuid
 from tillstar.functions.numbers import round_money
 from tillstar.functions.retail import line_revenue
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, orphans
 from tillstar.operators.rows import with_computed
 from tillstar.plans.dimensions import ORDERS_EXTRACT, SALE_TIMES
 from tillstar.plans.star import StarSource, open_star
@@ -101,3 +101,23 @@ def orders_before_start_dates(spark: SparkSession, source: StarSource) -> DataFr
         .where(F.col("start_date") > F.col("sale_date"))
         .select("level_0", "start_column", "sale_date", "start_date")
     )
+
+
+def orders_of_unknown_users(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The orders whose well-formed user key matches nobody, and which therefore lose it."""
+    star = open_star(spark, source)
+    return orphans(star.orders, star.users, "user_uuid").select("level_0", "user_uuid")
+
+
+def orders_of_unknown_products(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The orders whose product is not in the catalogue, and which therefore bring no revenue."""
+    star = open_star(spark, source)
+    unpriced = orphans(star.orders, star.products, "product_code")
+    return unpriced.select("level_0", "store_code", "product_code", "product_quantity")
+
+
+def sale_times_without_orders(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The sales for which no order has arrived."""
+    star = open_star(spark, source)
+    ordered = star.orders.select("date_uuid").distinct()
+    return star.sale_times.join(ordered, "date_uuid", "left_anti").select(*SALE_TIMES.columns)

@@ -4,9 +4,17 @@ from __future__ import annotations
 
 from tillstar.functions import sql as rule
 from tillstar.plans.constraints import MAX_LENGTHS
-from tillstar.plans.sql import HAS_NAME, HAS_PROVIDER, IS_DELISTED, REVENUE, over_star, store_cells
+from tillstar.plans.sql import (
+    HAS_NAME,
+    HAS_PROVIDER,
+    IS_DELISTED,
+    REVENUE,
+    cleaned_cards,
+    over_star,
+    store_cells,
+)
 from tillstar.schemas import EXTRACTS, text_columns
-from tillstar.sources.sql import CRAWL_COUNTS_SQL, GOOD_RESPONSES_SQL
+from tillstar.sources.sql import CARD_PAGE_ROWS_SQL, CRAWL_COUNTS_SQL, GOOD_RESPONSES_SQL
 
 _STORE_CELLS = store_cells("FROM raw_stores", "row_index")
 
@@ -42,19 +50,36 @@ CHECK_VALUE_LENGTHS_SQL = rule.union_all(
     for column, limit in limits.items()
 )
 
+OVERLONG_VALUES_SQL = rule.union_all(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, {column} AS value,
+        count(*) AS row_count
+    FROM {table} WHERE length({column}) > {limit} GROUP BY {column}"""
+    for table, limits in MAX_LENGTHS.items()
+    for column, limit in limits.items()
+)
+
+_KEYS = (
+    ("raw_users", "user_uuid", rule.uuid),
+    ("raw_sale_times", "date_uuid", rule.uuid),
+    ("raw_cards", "card_number", rule.digits),
+    ("raw_stores", "store_code", rule.no_placeholder),
+    ("raw_products", "product_code", str),
+)
+
+COUNT_MISSING_KEYS_SQL = rule.union_all(
+    f"""SELECT '{table}' AS table_name, count(*) AS row_count, count(*) - count({key}) AS null_keys,
+        count(*) - count({read(key)}) AS unusable_keys
+    FROM {table}"""
+    for table, key, read in _KEYS
+)
+
 CHECK_PRIMARY_KEYS_SQL = rule.union_all(
     f"""SELECT '{table}' AS table_name, key_value,
         if(key_value IS NULL, 'missing', 'repeated') AS problem, count(*) AS row_count,
         min(row_index) AS first_row, max(row_index) AS last_row
-    FROM (SELECT row_index, {key} AS key_value FROM {table})
+    FROM (SELECT row_index, {read(key)} AS key_value FROM {table})
     GROUP BY key_value HAVING key_value IS NULL OR row_count > 1"""
-    for table, key in {
-        "raw_users": rule.uuid("user_uuid"),
-        "raw_sale_times": rule.uuid("date_uuid"),
-        "raw_cards": rule.digits("card_number"),
-        "raw_stores": rule.no_placeholder("store_code"),
-        "raw_products": "product_code",
-    }.items()
+    for table, key, read in _KEYS
 )
 
 CHECK_FOREIGN_KEYS_SQL = over_star(
@@ -96,6 +121,22 @@ SELECT row_index, {_GROUP_SIZE} FROM ({_STORE_CELLS})
 WINDOW twins AS (PARTITION BY address, locality, opening_date)
 """
 
+FLAG_DUPLICATE_CARDS_SQL = f"""
+SELECT row_index, {_GROUP_SIZE} FROM ({cleaned_cards("FROM raw_cards", "row_index")})
+WINDOW twins AS (PARTITION BY card_number, expiry_date, card_provider)
+"""
+
+ALL_CARD_LISTINGS_SQL = f"""
+FROM ({cleaned_cards("FROM raw_cards", "row_index")})
+UNION ALL BY NAME FROM ({cleaned_cards(CARD_PAGE_ROWS_SQL, "doc_id, page_no, line_no")})
+"""
+
+REPEATED_CARD_LISTINGS_SQL = f"""
+SELECT card_number AS key_value, count(*) AS row_count,
+    if(card_number IS NULL, 'missing', 'repeated') AS problem
+FROM ({ALL_CARD_LISTINGS_SQL}) GROUP BY card_number HAVING card_number IS NULL OR row_count > 1
+"""
+
 
 def _bad_id(column: str) -> str:
     return f"WHEN length({column}) IS DISTINCT FROM 36 THEN 'bad_id'"
@@ -164,7 +205,7 @@ ORDERS_BEFORE_START_DATES_SQL = over_star(
         f"""SELECT level_0, '{column}' AS start_column,
             try(make_date(sale_year, sale_month, sale_day)) AS sale_date, {column} AS start_date
         FROM sales JOIN times USING (date_uuid) JOIN {table} USING ({key})
-        WHERE sale_year BETWEEN 1 AND 9999 AND start_date > sale_date"""
+        WHERE sale_year BETWEEN 1 AND 9999 AND date_diff('day', sale_date, start_date) > 0"""
         for column, table, key in (
             ("join_date", "users", "user_uuid"),
             ("opening_date", "stores", "store_code"),
@@ -172,3 +213,17 @@ ORDERS_BEFORE_START_DATES_SQL = over_star(
         )
     )
 )
+
+ORDERS_OF_UNKNOWN_USERS_SQL = over_star("""
+SELECT level_0, user_uuid FROM sales
+WHERE user_uuid IS NOT NULL AND user_uuid NOT IN (SELECT user_uuid FROM users)
+""")
+
+ORDERS_OF_UNKNOWN_PRODUCTS_SQL = over_star("""
+SELECT level_0, store_code, product_code, quantity AS product_quantity FROM sales
+WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM products)
+""")
+
+SALE_TIMES_WITHOUT_ORDERS_SQL = over_star("""
+SELECT * EXCLUDE (row_index) FROM times ANTI JOIN sales USING (date_uuid)
+""")

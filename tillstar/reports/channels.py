@@ -33,21 +33,29 @@ def channel_totals(per_store: DataFrame, stores: DataFrame) -> DataFrame:
 
 def sales_share_by_store_type(spark: SparkSession, source: StarSource) -> DataFrame:
     """Revenue per type of store and its percentage of the total, highest first."""
-    star = open_star(spark, source)
+    return _sales_share(open_star(spark, source), "store_type")
+
+
+def sales_share_by_country(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Revenue per country of the stores and its percentage of the total, highest first."""
+    return _sales_share(open_star(spark, source), "country_code")
+
+
+def _sales_share(star: Star, store_column: str) -> DataFrame:
     totals = (
-        star.product_sales(star.with_store(star.orders, "store_type"), "store_type")
-        .groupBy("store_type")
+        star.product_sales(star.with_store(star.orders, store_column), store_column)
+        .groupBy(store_column)
         .agg(F.sum("revenue").alias("revenue"))
     )
     revenue = F.col("revenue")
     return (
         totals.withColumn("overall", grand_total(totals, "revenue"))
         .select(
-            "store_type",
+            store_column,
             round_money(revenue).alias("total_sales"),
             rounded_quotient(revenue * 100, F.col("overall")).alias("percent_total"),
         )
-        .orderBy(F.desc("percent_total"), F.desc("total_sales"), F.asc_nulls_last("store_type"))
+        .orderBy(F.desc("percent_total"), F.desc("total_sales"), F.asc_nulls_last(store_column))
     )
 
 

@@ -2,34 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.dates import date_from_parts
 from tillstar.functions.numbers import ratio, round_money
-from tillstar.functions.retail import line_revenue
 from tillstar.operators.ordering import top_per_group
 from tillstar.plans.star import Star, StarSource, open_star
 
 
-def revenue_by_period(star: Star, *period: str) -> DataFrame:
-    """Exact ``revenue`` of the orders with a product and a sale time, by columns of the latter.
+def dated_baskets(star: Star, *store_columns: str) -> DataFrame:
+    """Each sale's time and the exact ``revenue`` of its known products, by columns of its store.
 
-    Sale times are nearly as many as orders. Adding up each basket first leaves one row per key on
-    both sides of that join, already partitioned by it, so it needs no shuffle and has no hot key.
+    Sale times are nearly as many as orders. Adding up each basket first leaves about one row per
+    key on both sides of that join, so it has no hot key.
     """
-    amount = line_revenue(F.col("product_quantity"), F.col("product_price"))
-    baskets = (
-        star.with_product(star.orders, "product_price")
-        .groupBy("date_uuid")
-        .agg(F.sum(amount).alias("revenue"))
-    )
+    orders = star.with_store(star.orders, *store_columns) if store_columns else star.orders
     return (
-        baskets.join(star.sale_times.select("date_uuid", *period), "date_uuid")
-        .groupBy(*period)
+        star.with_revenue(orders)
+        .groupBy("date_uuid", *store_columns)
         .agg(F.sum("revenue").alias("revenue"))
+        .join(star.sale_times, "date_uuid")
     )
 
 
+def revenue_by_period(star: Star, *period: str) -> DataFrame:
+    """Exact ``revenue`` of the orders with a product and a sale time, by columns of the latter."""
+    return dated_baskets(star).groupBy(*period).agg(F.sum("revenue").alias("revenue"))
+
+
 def sales_by_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Revenue per month number across all years, highest first."""
     return (
@@ -42,9 +43,8 @@ def sales_by_month(spark: SparkSession, source: StarSource) -> DataFrame:
 def best_month_per_year(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each year's month with the most revenue, highest first. A tie goes to the earlier month."""
     months = revenue_by_period(open_star(spark, source), "sale_year", "sale_month")
-    best_first = [F.desc("revenue"), F.asc_nulls_last("sale_month")]
     return (
-        top_per_group(months, ["sale_year"], best_first, 1)
+        top_per_group(months, ["sale_year"], _best_month_first(), 1)
         .select("sale_year", "sale_month", round_money(F.col("revenue")).alias("total_sales"))
         .orderBy(F.desc("total_sales"), F.asc_nulls_last("sale_year"))
     )
@@ -68,3 +68,38 @@ def monthly_sales_growth(spark: SparkSession, source: StarSource) -> DataFrame:
         round_money(F.sum("revenue").over(so_far)).alias("year_to_date"),
         ratio(F.col("revenue"), F.max("revenue").over(year_before)).alias("growth_ratio"),
     )
+
+
+def rank_months_by_sales(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Every month's revenue and its ``place`` by that within its year."""
+    months = revenue_by_period(open_star(spark, source), "sale_year", "sale_month")
+    in_year = Window.partitionBy("sale_year").orderBy(*_best_month_first())
+    return months.select(
+        "sale_year",
+        "sale_month",
+        round_money(F.col("revenue")).alias("total_sales"),
+        F.row_number().over(in_year).alias("place"),
+    )
+
+
+def sales_by_weekday(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Sales and revenue per day of the week, from 1 for Monday; null for an impossible date."""
+    sale_date = date_from_parts(F.col("sale_year"), F.col("sale_month"), F.col("sale_day"))
+    return (
+        dated_baskets(open_star(spark, source))
+        .groupBy((F.weekday(sale_date) + 1).alias("weekday"))
+        .agg(F.count("*").alias("baskets"), round_money(F.sum("revenue")).alias("revenue"))
+    )
+
+
+def sales_by_year_and_country(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Each year's revenue in each country's stores."""
+    return (
+        dated_baskets(open_star(spark, source), "country_code")
+        .groupBy("sale_year", "country_code")
+        .agg(round_money(F.sum("revenue")).alias("revenue"))
+    )
+
+
+def _best_month_first() -> list[Column]:
+    return [F.desc("revenue"), F.asc_nulls_last("sale_month")]

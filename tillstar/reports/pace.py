@@ -8,7 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.dates import format_duration, mean_milliseconds, second_of_day
+from tillstar.functions.dates import (
+    duration_parts,
+    format_duration,
+    mean_milliseconds,
+    second_of_day,
+    time_diff,
+)
 from tillstar.operators.gaps import gap_statistics, gaps_within_day
 from tillstar.plans.star import Star, StarSource, open_star
 
@@ -20,9 +26,9 @@ def mean_gap_by(star: Star, *period: str) -> DataFrame:
 
     A day's gaps add up to the time from its first sale to its last, so nothing is sorted.
     """
-    moments = star.sale_times.select(*SALE_DAY, second_of_day(F.col("sale_time")).alias("second"))
     days = (
-        moments.distinct()
+        _moments(star)
+        .distinct()
         .groupBy(*SALE_DAY)
         .agg(
             (F.max("second") - F.min("second")).alias("seconds"),
@@ -44,11 +50,48 @@ def time_between_sales_per_store(spark: SparkSession, source: StarSource) -> Dat
     """Each store's mean time between sales, and its longest lull within a day, per year."""
     star = open_star(spark, source)
     visits = star.with_store(star.orders).select("store_code", "date_uuid").distinct()
-    moments = star.sale_times.select(
-        "date_uuid", *SALE_DAY, second_of_day(F.col("sale_time")).alias("second")
-    ).dropna()
+    moments = _moments(star, "date_uuid").dropna()
     return (
         gaps_within_day(visits.join(moments, "date_uuid"), ["store_code", *SALE_DAY], "second")
         .groupBy("store_code", "sale_year")
         .agg(*gap_statistics())
     )
+
+
+def time_between_sales_by_month(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The mean time between the company's consecutive sales in each month, in milliseconds."""
+    return mean_gap_by(open_star(spark, source), "sale_year", "sale_month")
+
+
+def gaps_between_sales(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Every ``second`` of a day in which the company sold, with the ``gap`` until it sold again."""
+    moments = _moments(open_star(spark, source)).dropna(subset="second")
+    return gaps_within_day(moments, SALE_DAY, "second")
+
+
+def longest_lull_per_year(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The longest time within a day in which the company sold nothing, per year, as text."""
+    years = gaps_between_sales(spark, source).groupBy("sale_year").agg(F.max("gap").alias("gap"))
+    return years.select("sale_year", format_duration(F.col("gap") * 1000).alias("longest_lull"))
+
+
+def trading_hours(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Each day's first and last sale, and the seconds between them."""
+    return (
+        open_star(spark, source)
+        .sale_times.groupBy(*SALE_DAY)
+        .agg(F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale"))
+        .withColumn("trading_seconds", time_diff(F.col("last_sale"), F.col("first_sale")))
+    )
+
+
+def mean_trading_day(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The mean time from a day's first sale to its last in each year, in hours and smaller parts."""
+    mean = mean_milliseconds(F.sum("trading_seconds"), F.count("trading_seconds"))
+    years = trading_hours(spark, source).groupBy("sale_year").agg(mean.alias("mean"))
+    return years.withColumns(duration_parts(F.col("mean"))).drop("mean")
+
+
+def _moments(star: Star, *columns: str) -> DataFrame:
+    second = second_of_day(F.col("sale_time")).alias("second")
+    return star.sale_times.select(*columns, *SALE_DAY, second)

@@ -86,3 +86,46 @@ def unsold_products(spark: SparkSession, source: StarSource, year: int = 2023) -
         .select("product_code", "product_name", "order_rows", "last_sale_year")
         .fillna({"order_rows": 0})
     )
+
+
+def order_values(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Every order of a known product with its exact revenue, for tracing a total to its rows."""
+    star = open_star(spark, source)
+    return star.with_revenue(star.orders).select(
+        "level_0", "product_code", "product_quantity", "product_price", "revenue"
+    )
+
+
+def sales_by_category(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Units and revenue per category of the catalogue."""
+    star = open_star(spark, source)
+    return (
+        star.product_sales(star.orders)
+        .groupBy("category")
+        .agg(F.sum("units").alias("units"), round_money(F.sum("revenue")).alias("revenue"))
+    )
+
+
+def best_product_per_category(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The product of which each category has sold the most units."""
+    star = open_star(spark, source)
+    most_first = [F.desc("units"), "product_code"]
+    best = top_per_group(star.product_sales(star.orders), ["category"], most_first, 1)
+    return best.select("category", "product_code", "product_name", "units")
+
+
+def price_list(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The products on offer by category, dearest first. Missing categories and prices come last."""
+    return (
+        open_star(spark, source)
+        .products.where("still_available")
+        .select("category", "product_price", "product_code", "product_name")
+        .orderBy(F.asc_nulls_last("category"), F.desc_nulls_last("product_price"), "product_code")
+    )
+
+
+def prices_per_kilogram(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The unit price for the shelf label of every product that has a price and a weight."""
+    weighed = open_star(spark, source).products.where(F.col("weight") > 0)
+    unit_price = ratio(F.col("product_price"), F.col("weight")).alias("price_per_kg")
+    return weighed.select("product_code", "product_price", "weight", unit_price).dropna()

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tillstar.functions.sql import union_all
-from tillstar.plans.sql import CHANNEL, REVENUE, over_star
+from tillstar.plans.sql import CHANNEL, LINE_REVENUE, REVENUE, over_star
 
 _WITH_STORE_AND_PRODUCT = "sales JOIN stores USING (store_code) JOIN products USING (product_code)"
 _WITH_TIME_AND_PRODUCT = "sales JOIN times USING (date_uuid) JOIN products USING (product_code)"
@@ -177,14 +177,16 @@ FROM users LEFT JOIN (
 """)
 
 CUSTOMER_COHORTS_SQL = over_star("""
-SELECT join_year, sale_year, cohort_size, count(DISTINCT user_uuid) AS active_users,
-    active_users / cohort_size AS active_share
-FROM sales JOIN times USING (date_uuid) JOIN (
-    SELECT user_uuid, year(join_date)::INTEGER AS join_year,
-        count(*) OVER (PARTITION BY join_year) AS cohort_size
-    FROM users
-) USING (user_uuid)
-WHERE sale_year >= join_year GROUP BY join_year, sale_year, cohort_size
+WITH cohorts AS MATERIALIZED (
+    SELECT join_year, sale_year, cohort_size, count(DISTINCT user_uuid) AS active_users
+    FROM sales JOIN times USING (date_uuid) JOIN (
+        SELECT user_uuid, year(join_date)::INTEGER AS join_year,
+            count(*) OVER (PARTITION BY join_year) AS cohort_size
+        FROM users
+    ) USING (user_uuid)
+    GROUP BY ALL HAVING max(sale_year) >= join_year
+)
+SELECT *, active_users / cohort_size AS active_share FROM cohorts
 """)
 
 SALES_BY_CARD_PROVIDER_SQL = over_star(f"""
@@ -193,6 +195,120 @@ SELECT card_provider, count(*) AS order_rows, count(DISTINCT card_number) AS car
 FROM sales JOIN cards USING (card_number) JOIN products USING (product_code) GROUP BY ALL
 """)
 
+UNITS_BY_LOCALITY_SQL = over_star("""
+SELECT locality, count(DISTINCT store_code) AS selling_stores, sum(quantity)::BIGINT AS units
+FROM sales JOIN stores USING (store_code) GROUP BY ALL
+""")
+
+AVERAGE_BASKET_VALUE_SQL = over_star(f"""
+SELECT store_code, count(DISTINCT date_uuid) AS baskets, {REVENUE}::DOUBLE AS revenue,
+    {_two_places(REVENUE, "baskets")} AS basket_value
+FROM {_WITH_STORE_AND_PRODUCT} WHERE date_uuid IS NOT NULL GROUP BY store_code
+""")
+
+STORE_ASSORTMENTS_SQL = over_star(f"""
+SELECT DISTINCT store_code, category FROM {_WITH_STORE_AND_PRODUCT} WHERE category IS NOT NULL
+""")
+
+SALES_SHARE_BY_COUNTRY_SQL = over_star(f"""
+SELECT country_code, earned::DOUBLE AS total_sales,
+    {_two_places("earned * 100", "sum(earned) OVER ()")} AS percent_total
+FROM (SELECT country_code, {REVENUE} AS earned FROM {_WITH_STORE_AND_PRODUCT} GROUP BY ALL)
+""")
+
+RANK_MONTHS_BY_SALES_SQL = over_star(f"""
+SELECT sale_year, sale_month, earned::DOUBLE AS total_sales, (row_number() OVER (
+    PARTITION BY sale_year ORDER BY earned DESC NULLS LAST, sale_month NULLS LAST))::INT AS place
+FROM ({_MONTHS})
+""")
+
+SALES_BY_WEEKDAY_SQL = over_star(f"""
+SELECT if(sale_year BETWEEN 1 AND 9999,
+        isodow(try(make_date(sale_year, sale_month, sale_day))), NULL)::INTEGER AS weekday,
+    count(DISTINCT date_uuid) AS baskets, {REVENUE}::DOUBLE AS revenue
+FROM {_WITH_TIME_AND_PRODUCT} GROUP BY ALL
+""")
+
+SALES_BY_YEAR_AND_COUNTRY_SQL = over_star(f"""
+SELECT sale_year, country_code, {REVENUE}::DOUBLE AS revenue
+FROM {_WITH_TIME_AND_PRODUCT} JOIN stores USING (store_code) GROUP BY ALL
+""")
+
+TIME_BETWEEN_SALES_BY_MONTH_SQL = over_star(f"""
+SELECT sale_year, sale_month, {_MEAN_GAP_MS} AS mean_gap_ms FROM ({_COMPANY_GAPS}) GROUP BY ALL
+""")
+
+GAPS_BETWEEN_SALES_SQL = over_star(f"""
+SELECT sale_year, sale_month, sale_day, clock AS "second", gap
+FROM ({_COMPANY_GAPS}) WHERE clock IS NOT NULL
+""")
+
+LONGEST_LULL_PER_YEAR_SQL = over_star(f"""
+SELECT sale_year, printf(' "hours": %d "minutes": %d "seconds": %d "milliseconds": 0',
+    max(gap) // 3600, max(gap) % 3600 // 60, max(gap) % 60) AS longest_lull
+FROM ({_COMPANY_GAPS}) GROUP BY ALL
+""")
+
+TRADING_HOURS_SQL = over_star(f"""
+SELECT sale_year, sale_month, sale_day, min(sale_time) AS first_sale, max(sale_time) AS last_sale,
+    max({_SECOND}) - min({_SECOND}) AS trading_seconds
+FROM times GROUP BY ALL
+""")
+
+MEAN_TRADING_DAY_SQL = f"""
+SELECT sale_year, ms // 3600000 AS "hours", ms % 3600000 // 60000 AS "minutes",
+    ms % 60000 // 1000 AS "seconds", ms % 1000 AS "milliseconds"
+FROM (
+    SELECT sale_year, {_MEAN_GAP_MS} AS ms
+    FROM (SELECT sale_year, trading_seconds AS gap FROM ({TRADING_HOURS_SQL})) GROUP BY ALL
+)
+"""
+
+ORDER_VALUES_SQL = over_star(f"""
+SELECT level_0, product_code, quantity AS product_quantity, product_price,
+    ({LINE_REVENUE})::DECIMAL(18, 2) AS revenue
+FROM sales JOIN products USING (product_code)
+""")
+
+SALES_BY_CATEGORY_SQL = over_star(f"""
+SELECT category, sum(quantity)::BIGINT AS units, {REVENUE}::DOUBLE AS revenue
+FROM sales JOIN products USING (product_code) GROUP BY ALL
+""")
+
+BEST_PRODUCT_PER_CATEGORY_SQL = over_star("""
+SELECT DISTINCT ON (category) category, product_code, product_name, sum(quantity)::BIGINT AS units
+FROM sales JOIN products USING (product_code)
+GROUP BY category, product_code, product_name ORDER BY units DESC NULLS LAST, product_code
+""")
+
+PRICE_LIST_SQL = over_star("""
+SELECT category, product_price, product_code, product_name FROM products WHERE still_available
+""")
+
+PRICES_PER_KILOGRAM_SQL = over_star("""
+SELECT product_code, product_price, weight, product_price / weight AS price_per_kg
+FROM products WHERE weight > 0 AND product_price IS NOT NULL
+""")
+
+CUSTOMERS_BY_COUNTRY_SQL = over_star("""
+SELECT country_code, count(*) AS customers, count(phone_number) AS with_phone
+FROM users GROUP BY ALL
+""")
+
+CUSTOMERS_IN_COUNTRY_SQL = over_star("""
+SELECT user_uuid, first_name, last_name, join_date FROM users WHERE country_code = 'DE'
+""")
+
+CARDS_IN_USE_SQL = over_star("""
+SELECT card_number, card_provider, expiry_date FROM cards
+WHERE card_number IN (SELECT card_number FROM sales)
+""")
+
+SHARED_CARDS_SQL = over_star("""
+SELECT card_number, count(DISTINCT user_uuid) AS accounts, card_provider
+FROM sales JOIN cards USING (card_number) GROUP BY ALL HAVING accounts >= 2
+""")
+
 REFRESH_WAREHOUSE_AND_REPORTS_SQL = union_all(
     f"""SELECT '{report}' AS report, count(*) AS row_count,
         sum({column}::DECIMAL(38, 2))::DOUBLE AS total FROM ({rows})"""

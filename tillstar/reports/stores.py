@@ -57,3 +57,35 @@ def store_sales_per_employee(spark: SparkSession, source: StarSource) -> DataFra
     return figures.withColumn(
         "place", F.when(F.isnotnull("revenue_per_employee"), F.rank().over(in_country))
     )
+
+
+def units_by_locality(spark: SparkSession, source: StarSource) -> DataFrame:
+    """The units sold in each locality, and by how many stores."""
+    star = open_star(spark, source)
+    per_store = star.orders.groupBy("store_code").agg(F.sum("product_quantity").alias("units"))
+    return (
+        per_store.join(star.stores, "store_code")
+        .groupBy("locality")
+        .agg(F.count("*").alias("selling_stores"), F.sum("units").alias("units"))
+    )
+
+
+def average_basket_value(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Each store's revenue and what it takes per sale."""
+    star = open_star(spark, source)
+    lines = star.with_revenue(star.orders.dropna(subset="date_uuid"))
+    revenue = F.sum("revenue")
+    baskets = F.count_distinct("date_uuid")
+    per_store = lines.groupBy("store_code").agg(
+        baskets.alias("baskets"),
+        round_money(revenue).alias("revenue"),
+        rounded_quotient(revenue, baskets).alias("basket_value"),
+    )
+    return star.with_store(per_store)
+
+
+def store_assortments(spark: SparkSession, source: StarSource) -> DataFrame:
+    """Which categories each store has sold."""
+    star = open_star(spark, source)
+    sold = star.with_product(star.orders, "category").select("store_code", "category").dropna()
+    return star.with_store(sold.distinct())

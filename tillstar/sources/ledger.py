@@ -26,17 +26,25 @@ def with_neighbouring_days(partitions: Iterable[str]) -> frozenset[str]:
 
 
 def stage_unseen(
-    warehouse: Warehouse, table: str, rows: DataFrame, keys: Sequence[str], time_column: str
+    warehouse: Warehouse,
+    table: str,
+    rows: DataFrame,
+    keys: Sequence[str],
+    time_column: str,
+    derived_from: DataFrame | None = None,
 ) -> Staged:
     """Stage, for appending, the rows whose ``keys`` the table does not hold yet.
 
     Rows with equal keys must be copies. A copy thus has its original's ``time_column``, by whose
     day the table is partitioned, so only the days in ``rows`` are searched. Unlike a watermark,
     this has no deadline; unlike state without one, its cost does not grow with the history.
+
+    If ``rows`` are costly, pass what they are ``derived_from``, and the days are read from that.
     """
-    dated = rows.withColumn(DAY, F.col(time_column).cast("date"))
-    unseen = dated.distinct()
+    day = F.col(time_column).cast("date").alias(DAY)
+    unseen = rows.withColumn(DAY, day).distinct()
     if warehouse.partitions(table):
-        stored = warehouse.read(table, partitions_of(dated, DAY))
-        unseen = unseen.join(stored, list(keys), "left_anti").select(*dated.columns)
+        days = partitions_of((rows if derived_from is None else derived_from).select(day), DAY)
+        stored = warehouse.read(table, days)
+        unseen = unseen.join(stored, list(keys), "left_anti").select(*unseen.columns)
     return warehouse.stage_append(table, unseen, [DAY])

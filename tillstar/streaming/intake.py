@@ -86,8 +86,9 @@ def alert_on_batch(warehouse: Warehouse, known: DataFrame, changes: DataFrame) -
     # Finding the batch's keys first lets the large table of known keys be scanned, not shuffled.
     found = known.join(keyed.select(*on).distinct(), on, "left_semi")
     alerts = lookup(keyed, found, on, "left_anti").drop("key")
+    alert_key = ["change_id", "column_name"]
     warehouse.commit(
-        stage_unseen(warehouse, ALERTS_TABLE, alerts, ["change_id", "column_name"], "changed_at")
+        stage_unseen(warehouse, ALERTS_TABLE, alerts, alert_key, "changed_at", derived_from=changes)
     )
 
 

@@ -70,8 +70,8 @@ def _stage_arrivals(warehouse: Warehouse, arrivals: DataFrame) -> list[Staged]:
     )
     ledgers = [
         (ORDERS_LEDGER, orders, ["change_id"], "changed_at"),
-        (TIMES_LEDGER, times, ["file_id", "date_uuid"], "delivered_at"),
-        (UNREADABLE_TABLE, unreadable, ["file_id"], "delivered_at"),
+        (TIMES_LEDGER, times, ["file_id", "date_uuid"], "delivered_at", files),
+        (UNREADABLE_TABLE, unreadable, ["file_id"], "delivered_at", files),
     ]
     return in_parallel(
         warehouse.spark, [partial(stage_unseen, warehouse, *ledger) for ledger in ledgers]
