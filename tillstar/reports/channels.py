@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import ratio, round_money, rounded_quotient
 from tillstar.operators.ordering import grand_total
-from tillstar.plans.star import StarSource, open_star
+from tillstar.plans.star import Star, StarSource, open_star
 
 
 def online_vs_offline(spark: SparkSession, source: StarSource) -> DataFrame:
@@ -84,10 +84,14 @@ def sales_rollup(spark: SparkSession, source: StarSource) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("order_rows", "revenue")]
     levels = ("country_code", "store_type", "store_code")
     per_store = star.product_sales(star.orders, "store_code").groupBy("store_code").agg(*sums)
+    # Spark rolls no rows up to nothing at all, and the grand total must be there even then.
+    no_orders = per_store.limit(0).agg(F.count("*").alias("order_rows"))
     return (
         per_store.join(star.stores.select(*levels), "store_code")
+        .unionByName(no_orders, allowMissingColumns=True)
         .rollup(*levels)
         .agg((len(levels) - F.bit_count(F.grouping_id())).alias("depth"), *sums)
+        .where((F.col("order_rows") > 0) | (F.col("depth") == 0))
         .select("depth", *levels, "order_rows", round_money(F.col("revenue")).alias("revenue"))
     )
 

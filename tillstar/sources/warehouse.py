@@ -202,8 +202,8 @@ def _apply(change: Staged, entry: dict | None) -> dict:
     if entry and change.replaces is not None:
         if tuple(entry["partition_by"]) != change.partition_by:
             raise ValueError(f"{change.table} is partitioned by {entry['partition_by']}")
-        stored_columns = StructType.fromJson(entry["schema"]).names
-        if set(stored_columns) != set(change.rows.columns):
+        stored_columns = _columns(StructType.fromJson(entry["schema"]))
+        if stored_columns != _columns(change.rows.schema):
             raise ValueError(f"{change.table} has the columns {stored_columns}")
         kept = [old for old in entry["folders"] if _partition_of(old) not in change.replaces]
     return {
@@ -211,3 +211,7 @@ def _apply(change: Staged, entry: dict | None) -> dict:
         "partition_by": change.partition_by,
         "folders": [*kept, *change.folders],
     }
+
+
+def _columns(schema: StructType) -> list[str]:
+    return sorted(field.simpleString() for field in schema)
