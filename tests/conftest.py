@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from tests.dirty_inputs import dirty_tables
+from tests.golden import golden_tables
+from tests.support import write_inputs
 from tillstar.session import build_session
 from tillstar.sources.storage import CHECKPOINT_SETTING
 from tillstar.sources.warehouse import Warehouse
 
-pytest.register_assert_rewrite("tests.support")
-
 REPOSITORY = Path(__file__).resolve().parents[1]
 
 
@@ -63,3 +64,12 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session", params=["large", "dirty", "golden", "empty"])
+def any_inputs(request, data_root, tmp_path_factory) -> str:
+    """Each of four folders of inputs in turn, from realistic to empty."""
+    if request.param == "large":
+        return str(data_root / "sf0.1")
+    tables = {"dirty": dirty_tables(seed=5), "golden": golden_tables(), "empty": {}}[request.param]
+    return write_inputs(tmp_path_factory.mktemp(request.param), **tables)
