@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,12 @@ from tillstar.sources.storage import materialize
 
 HOLD_OUT_EVERY = 5
 
-# How many of the commonest terms a model knows. This bounds its size for any catalogue.
-CATEGORY_TERMS = 50_000
-WEIGHT_TERMS = 512
+# The number of features of each model, which bounds its size for any catalogue.
+CATEGORY_FEATURES = 2**14
+WEIGHT_TERMS = 256
+
+# A term must be seen on about this many products before half of its effect is believed.
+RIDGE = 3
 
 # Predicted weights stay between a milligram and a thousand tonnes.
 LOG_KG_LIMIT = 13.8
@@ -48,8 +51,8 @@ def predict_product_category(
         pipeline = Pipeline(
             stages=[
                 StringIndexer(inputCol="category", outputCol="label"),
-                CountVectorizer(inputCol="terms", outputCol="features", vocabSize=CATEGORY_TERMS),
-                NaiveBayes(smoothing=0.5),
+                HashingTF(inputCol="terms", outputCol="features", numFeatures=CATEGORY_FEATURES),
+                NaiveBayes(smoothing=0.1),
             ]
         )
         model = pipeline.fit(training.withColumn("terms", _category_terms()))
@@ -75,17 +78,19 @@ def predict_product_weight(
     """
     products = _catalogue(spark, source).withColumnRenamed("weight", "weight_kg")
     training = products.where(~F.col("held_out") & (F.col("weight_kg") > 0))
-    if training.isEmpty():
+    size = training.count()
+    if size == 0:
         scored = products.withColumn("predicted_kg", F.lit(1.0))
     else:
+        examples = _with_weight_inputs(training).withColumn("label", F.log("weight_kg"))
         pipeline = Pipeline(
             stages=[
-                CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=WEIGHT_TERMS),
+                CountVectorizerModel.from_vocabulary(_commonest_terms(examples), "terms", "counts"),
                 VectorAssembler(inputCols=["counts", "log_price"], outputCol="features"),
-                LinearRegression(regParam=0.002, standardization=False, solver="normal"),
+                LinearRegression(regParam=RIDGE / size, standardization=False, solver="normal"),
             ]
         )
-        model = pipeline.fit(_with_weight_inputs(training).withColumn("label", F.log("weight_kg")))
+        model = pipeline.fit(examples)
         save_model(spark, model, model_dir)
         scored = score_weights(products, model)
     return scored.select("product_code", "weight_kg", "held_out", "predicted_kg")
@@ -106,6 +111,12 @@ def _terms(**facts: Column) -> Column:
     return F.array_union(F.coalesce(words, F.array()), F.array(*tags))
 
 
+def _commonest_terms(examples: DataFrame) -> list[str]:
+    """Ties go by spelling, so that the same products always give the same model."""
+    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(WEIGHT_TERMS)]
+
+
 def _category_terms() -> Column:
     return _terms(price=F.floor(F.log2("product_price")), weight=F.floor(F.log2("weight")))
 

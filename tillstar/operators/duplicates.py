@@ -13,17 +13,21 @@ from tillstar.operators.joins import lookup
 def latest_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
 ) -> DataFrame:
-    """Keep each key's row that comes last by the ``order`` columns; nulls come first.
+    """Keep each key's row that comes last by the ``order`` columns.
 
-    ``extras`` are further aggregates over all of a key's rows.
+    Rows that tie must be copies. A single ``order`` column must be filled; among several, a null
+    comes first. ``extras`` are further aggregates over all of a key's rows.
 
-    Rows that tie in ``order`` must be copies. This is an aggregate rather than a window, so a hot
-    key shrinks to one row per task before the shuffle. Each column is picked separately, which
-    lets Spark skip reading and cleaning the columns that a query does not use.
+    This is an aggregate rather than a window, so a hot key shrinks to one row per task before the
+    shuffle.
     """
-    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
-    picked = [F.max_by(name, position).alias(name) for name in frame.columns if name not in keys]
-    return frame.groupBy(*keys).agg(*picked, *extras)
+    others = [name for name in frame.columns if name not in keys]
+    grouped = frame.groupBy(*keys)
+    if len(order) == 1:
+        # Picking each column by itself lets Spark skip reading and cleaning the unused ones.
+        return grouped.agg(*(F.max_by(name, *order).alias(name) for name in others), *extras)
+    winners = grouped.agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_row"), *extras)
+    return winners.select(*("_row.*" if name == "_row" else name for name in winners.columns))
 
 
 def flag_duplicates(frame: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
