@@ -12,6 +12,7 @@ import random
 from datetime import timedelta
 
 from tests.support import at, uid
+from tillstar.plans.dimensions import DELISTED_PRODUCT_NAMES
 from tillstar.schemas import CARD_COLUMNS, PRODUCT_FILE_COLUMNS, SALE_TIME_FILE_COLUMNS
 
 ANYWHERE = (None, None, "", " ", " ", "NULL", "null", "N/A", "x <NA>", "Q7KD02MXA4", "é𝄞" * 30)
@@ -31,7 +32,9 @@ class _Maker:
 
     def pick(self, usual, odd=()):
         chance = self.random.random()
-        return self.random.choice(usual if chance < 0.8 else odd if odd and chance < 0.92 else ANYWHERE)
+        if chance < 0.8:
+            return self.random.choice(usual)
+        return self.random.choice(odd if odd and chance < 0.92 else ANYWHERE)
 
     def uuid(self, count: int):
         value = uid(self.random.randrange(count))
@@ -44,7 +47,7 @@ class _Maker:
 
     def card_number(self):
         value = f"00{self.random.randrange(300)}"
-        return self.pick((value,), ("??" + value, value[2:], value[:2] + " " + value[2:], value * 12))
+        return self.pick((value,), (f"??{value}", value[2:], f"00 {value[2:]}", value * 12))
 
     def moment(self):
         """Times on a coarse grid, so that many tie or lie exactly 30 minutes or a day apart."""
@@ -94,7 +97,7 @@ class _Maker:
     def product(self) -> dict:
         return {
             "product_name": self.pick(
-                ("Red Mug", 'Tray, 12"', "Two\r\nLines", "back\\slash"), ("LB3D71C025", "VLPCU81M30")
+                ("Red Mug", 'Tray, 12"', "Two\r\nLines", "back\\slash"), DELISTED_PRODUCT_NAMES
             ),
             "product_price": self.pick(("£2.50", "£10", "1.005", *NUMBERS), ("£", *ODD_NUMBERS)),
             "weight": self.pick(WEIGHTS, ("3lb", "2 KG", "1,5kg", "-1kg", "1234567890g", "x 5g")),
@@ -107,10 +110,11 @@ class _Maker:
         }
 
     def sale_time(self, sales: int = 120) -> dict:
-        odd_parts = ("0", "0.4", "2.5", "3.5", "13", "-1", "Nov", "2147483647", "99999999999", "1e1")
+        odd_parts = ("0", "0.4", "2.5", "3.5", "13", "-1", "Nov", "2147483647", "9" * 11, "1e1")
         return {
             "sale_time": self.pick(
-                ("09:00:00", "9:5:3", "10:00:01", "23:59:59", "0:0:0"), ("24:00:00", "12:30", "1:60:0")
+                ("09:00:00", "9:5:3", "10:00:01", "23:59:59", "0:0:0"),
+                ("24:00:00", "12:30", "1:60:0"),
             ),
             "sale_month": self.pick(("1", "02", "2.0"), odd_parts),
             "sale_year": self.pick(("2021", "2022", "2023.0"), odd_parts),
@@ -141,7 +145,7 @@ class _Maker:
             **({} if kind == "delete" else {**self.order(), "user_uuid": self.uuid(8)}),
         }
 
-    def some_of(self, names) -> list[str]:
+    def some_of(self, names) -> list:
         return self.random.sample(list(names), len(names) - (self.random.random() < 0.3))
 
     def page(self) -> str | None:
@@ -183,14 +187,15 @@ class _Maker:
         return self.pick((text.getvalue(),))
 
     def sale_time_file(self) -> str | None:
-        fields = {name: SALE_TIME_FILE_COLUMNS[name] for name in self.some_of(SALE_TIME_FILE_COLUMNS)}
+        fields = dict(self.some_of(SALE_TIME_FILE_COLUMNS.items()))
         sales = [{**self.sale_time(140), "sale_day": self.pick((5, "6"))} for _ in range(12)]
         records = [{fields[name]: sale[name] for name in self.some_of(fields)} for sale in sales]
         columns = {
             field: {str(n): record[field] for n, record in enumerate(records) if field in record}
             for field in fields.values()
         }
-        text = json.dumps(self.random.choice((records, columns)), indent=self.random.choice((None, 1)))
+        layout = self.random.choice((records, columns))
+        text = json.dumps(layout, indent=self.random.choice((None, 1)))
         return self.pick((text, "\n " + text), (text[:-1], text[: len(text) // 2], "[]", "{}"))
 
 

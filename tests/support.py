@@ -66,9 +66,10 @@ def order(sale: int | None = 1, store_code="s1", product_code="p1", quantity=1,
 
 
 def change(change_id: int, level_0: int, kind: str, time: str, **cells) -> dict:
+    identity = {"change_id": change_id, "level_0": level_0, "change_type": kind}
     times = {"changed_at": at(time), "received_at": at(time)}
     values = {} if kind == "delete" else order()
-    return {"change_id": change_id, "level_0": level_0, "change_type": kind, **times, **values, **cells}
+    return {**identity, **times, **values, **cells}
 
 
 def delivered(file_id: int, text: str | None, time: str = "2024-01-01") -> dict:
@@ -128,7 +129,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
-    for left, right in zip(*(sorted(_tuples(table), key=_sort_key) for table in (actual, expected))):
+    in_order = (sorted(_tuples(table), key=_sort_key) for table in (actual, expected))
+    for left, right in zip(*in_order):
         assert all(map(_same_value, left, right)), f"{left} != {right}"
 
 

@@ -17,9 +17,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.golden import golden_tables
-from tests.support import bag, column, frame, rows, write_inputs
+from tests.support import bag, column, frame, input_frame, order, rows, uid, user, write_inputs
 from tillstar.plans import connectors
-from tillstar.plans.build import STAR_TABLES, build_star_schema
+from tillstar.plans.build import STAR_TABLES, build_star_from_sources, build_star_schema
+from tillstar.plans.extraction import Sources, extract_sources
+from tillstar.reports.customers import sales_by_card_provider
+from tillstar.reports.months import sales_by_year_and_country
 from tillstar.sources import jdbc, pdf, rest
 
 
@@ -109,7 +112,8 @@ def test_a_crawl_retries_logs_and_resumes(spark, warehouse):
     stores = connectors.crawl_stores(crawls, warehouse, scripted_client(script))
     assert column(stores, "store_code") == ["s0", "s1"]
 
-    stores = connectors.crawl_stores(crawls, warehouse, scripted_client({"2": [found(2)], "3": [found(3)]}))
+    script = {"2": [found(2)], "3": [found(3)]}
+    stores = connectors.crawl_stores(crawls, warehouse, scripted_client(script))
     assert column(stores, "store_code") == ["s0", "s1", "s2", "s3"]
     log = warehouse.read(connectors.RESPONSES_TABLE).orderBy("request_id")
     assert len(set(column(log, "request_id"))) == 12
@@ -178,5 +182,41 @@ def test_tables_are_stacked_from_pdf_files_and_bad_files_set_aside(spark, wareho
 
 def test_another_decoder_can_be_plugged_in(spark, warehouse):
     documents = frame(spark, doc_id=[1], content=[b"card_number\n1\fcard_number\n2"])
-    cards = connectors.extract_card_tables(documents, warehouse, lambda raw: raw.decode().split("\f"))
+    cards = connectors.extract_card_tables(
+        documents, warehouse, lambda raw: raw.decode().split("\f")
+    )
     assert sorted(rows(cards, "page_no", "card_number")) == [(1, "1"), (2, "2")]
+
+
+def test_from_the_live_sources_to_the_reports(spark, warehouse, tmp_path):
+    database = new_database()
+    sale = order(1, "s0", "p1", 3, user_uuid=uid(1), card_number="002")
+    for table, records in {"raw_users": [user(1)], "raw_orders": [sale]}.items():
+        source_names = {"row_index": "index", "col_1": "1"}
+        source_rows = input_frame(spark, table, records).withColumnsRenamed(source_names)
+        jdbc.replace_table(source_rows, database, table)
+    (tmp_path / "cards.pdf").write_bytes(two_page_pdf(b""))
+    (tmp_path / "a.csv").write_text(f"product_code,uuid,product_price\np1,{uid(0)},£2.50", "utf-8")
+    (tmp_path / "a.json").write_text(json.dumps({"year": {"0": 2024}, "date_uuid": {"0": uid(1)}}))
+    script = {
+        "count": [(200, '{"number_stores": 1}')],
+        "0": [(200, '{"store_code": "s0", "country_code": "DE"}')],
+    }
+    sources = Sources(
+        database,
+        users_table="raw_users",
+        orders_table="raw_orders",
+        card_documents=f"{tmp_path}/*.pdf",
+        product_files=f"{tmp_path}/*.csv",
+        sale_time_files=f"{tmp_path}/*.json",
+        store_count_url="https://stores.example/count",
+        store_url="https://stores.example/{store_number}",
+        client=scripted_client(script),
+    )
+
+    data, root = str(tmp_path / "inputs"), warehouse.root.uri
+    assert column(extract_sources(spark, sources, data), "row_count") == [1, 1, 1, 1, 2, 2]
+    summary = build_star_from_sources(spark, data, root, strict=True)
+    assert column(summary, "linked_orders") == [None, 1, 1, 1, 1, 1]
+    assert rows(sales_by_year_and_country(spark, root)) == [(2024, "DE", 7.5)]
+    assert rows(sales_by_card_provider(spark, root)) == [("Grün (DE)", 1, 1, 7.5)]

@@ -98,7 +98,11 @@ RULES = {
     "parse_date_of_timestamps": (dates.parse_date, {datetime(2005, 1, 27, 23): date(2005, 1, 27)}),
     "parse_time": (
         dates.parse_time,
-        {"9:5:3": "09:05:03", "23:59:59": "23:59:59", "24:00:00": None, "1:60:0": None, "1:2": None},
+        {
+            "9:5:3": "09:05:03",
+            "23:59:59": "23:59:59",
+            **dict.fromkeys(["24:00:00", "1:60:0", "1:2"]),
+        },
     ),
     "parse_date_part": (
         dates.parse_date_part,
@@ -134,8 +138,14 @@ RULES = {
         retail.weight_class,
         {0.0: "Light", 1.999: "Light", 2.0: "Mid_sized", 40.0: "Heavy", 140.0: "Truck_Required"},
     ),
-    "availability_flag": (retail.availability_flag, {"Removed": False, "removed": True, None: True}),
-    "sales_channel": (retail.sales_channel, {"Web Portal": "Web", "Mall": "Offline", None: "Offline"}),
+    "availability_flag": (
+        retail.availability_flag,
+        {"Removed": False, "removed": True, None: True},
+    ),
+    "sales_channel": (
+        retail.sales_channel,
+        {"Web Portal": "Web", "Mall": "Offline", None: "Offline"},
+    ),
 }
 
 
@@ -177,4 +187,5 @@ def test_date_from_parts_needs_a_real_date(spark):
 
 def test_time_diff(spark):
     times = frame(spark, later=["10:00:01", None], earlier=["09:00:00", "09:00:00"])
-    assert rows(times.select(dates.time_diff(F.col("later"), F.col("earlier")))) == [(3601,), (None,)]
+    seconds = dates.time_diff(F.col("later"), F.col("earlier"))
+    assert rows(times.select(seconds)) == [(3601,), (None,)]

@@ -29,6 +29,11 @@ from tillstar.plans.dimensions import ORDERS_PER_BLOCK
 from tillstar.reports.months import sales_by_month
 
 
+@pytest.fixture
+def book(warehouse) -> orders.OrderBook:
+    return orders.OrderBook(warehouse)
+
+
 def contents(warehouse) -> dict[str, Counter]:
     tables = {name: warehouse.read(name) for name in warehouse.tables()}
     return {name: bag(table, *sorted(table.columns)) for name, table in tables.items()}
@@ -62,12 +67,15 @@ def test_interleaved_and_repeated_deliveries(spark, warehouse, tmp_path, job, so
     assert contents(warehouse) == before
 
 
-def test_a_late_change_undoes_neither_a_newer_one_nor_a_delete(spark, warehouse):
+@pytest.mark.parametrize("settled", [False, True])
+def test_a_late_change_undoes_neither_a_newer_one_nor_a_delete(spark, warehouse, book, settled):
     def apply(*changes):
-        orders.apply_order_changes(warehouse, input_frame(spark, "order_feed", list(changes)))
-        return sorted(rows(orders.live_orders(warehouse), "level_0", "last_change_id"))
+        book.apply(input_frame(spark, "order_feed", list(changes)))
+        if settled:
+            book.settle()
+        return sorted(rows(book.live_orders(), "level_0", "last_change_id"))
 
-    orders.open_orders(warehouse, input_frame(spark, "raw_orders", [order(), order()]))
+    book.open_with(input_frame(spark, "raw_orders", [order(), order()]))
     newer = change(1, 0, "delete", "2024-01-05"), change(2, 1, "update", "2024-01-05")
     older = change(3, 0, "update", "2024-01-04"), change(0, 1, "delete", "2024-01-05")
     assert apply(*newer) == [(1, 2)]
@@ -77,34 +85,52 @@ def test_a_late_change_undoes_neither_a_newer_one_nor_a_delete(spark, warehouse)
     assert apply(change(4, 0, "update", "2024-01-05")) == [(0, 4), (1, 2)]
 
 
-def test_a_merge_rewrites_only_its_blocks_and_a_stopped_one_nothing(spark, warehouse, monkeypatch):
-    stored = [order(level_0=block * ORDERS_PER_BLOCK) for block in range(3)]
-    orders.open_orders(warehouse, input_frame(spark, "raw_orders", stored))
-    orders.open_store_totals(warehouse)
-    before, files = contents(warehouse), set(warehouse.read(orders.CURRENT_ORDERS).inputFiles())
+def test_a_stopped_merge_changes_neither_orders_nor_totals(spark, warehouse, book, monkeypatch):
+    book.open_with(input_frame(spark, "raw_orders", [order()]))
+    book.keep_store_totals()
+    before = contents(warehouse)
     delivery = input_frame(spark, "order_feed", [change(0, 1, "insert", "2024-01-01")])
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        stop_before_commit(patch, orders.CURRENT_ORDERS)
-        orders.apply_order_changes(warehouse, delivery)
+        stop_before_commit(patch, book.recent_table)
+        book.apply(delivery)
     assert contents(warehouse) == before
 
-    orders.apply_order_changes(warehouse, delivery)
-    assert len(files & set(warehouse.read(orders.CURRENT_ORDERS).inputFiles())) == 2
-    assert rows(warehouse.read(orders.STORE_TOTALS)) == [("s1", 4, 4, 1, 1)]
+    book.apply(delivery)
+    assert rows(book.store_totals()) == [("s1", 2, 2, 1, 1)]
+
+
+def test_changes_are_settled_when_they_are_many_and_only_in_their_blocks(
+    spark, warehouse, book, monkeypatch
+):
+    def insert(level_0: int) -> set[str]:
+        delivery = [change(level_0, level_0, "insert", "2024-01-01")]
+        book.apply(input_frame(spark, "order_feed", delivery))
+        return set(warehouse.read(book.settled_table).inputFiles())
+
+    monkeypatch.setattr(orders, "SETTLE_MIN_ROWS", 0)
+    stored = [order(level_0=block * ORDERS_PER_BLOCK) for block in range(6)]
+    book.open_with(input_frame(spark, "raw_orders", stored))
+    files = set(warehouse.read(book.settled_table).inputFiles())
+
+    assert insert(1) == files
+    assert len(insert(2) & files) == 5
+    assert warehouse.read(book.recent_table).isEmpty()
+    assert book.live_orders().count() == 8
 
 
-def test_late_times_and_new_prices_reach_the_reports_of_a_published_star(spark, warehouse, tmp_path):
+def test_late_times_and_new_prices_reach_a_published_star(spark, warehouse, tmp_path):
     sales = [
         {"date_uuid": uid(99).upper(), "month": "4"},
         {"date_uuid": uid(99), "month": 5},
         {"date_uuid": uid(1), "month": "12"},
     ]
+    prices = f"product_code,uuid,product_price\np1,{uid(0)},£3\np1,bad,£4\n"
     data = write_inputs(
         tmp_path / "in",
         **golden_tables(),
         sale_time_files=[delivered(1, json.dumps(sales))],
-        product_files=[delivered(1, f"product_code,uuid,product_price\np1,{uid(0)},£3\np1,bad,£4\n")],
+        product_files=[delivered(1, prices)],
     )
     root = warehouse.root.uri
     build_star_schema(spark, data, root)

@@ -36,7 +36,8 @@ def checked(result, data: str, exact_sql: str):
 
 
 def test_segments_are_tight(spark, any_inputs):
-    users = checked(segments.customer_segments(spark, any_inputs), any_inputs, sql.BUYING_HABITS_SQL)
+    result = segments.customer_segments(spark, any_inputs)
+    users = checked(result, any_inputs, sql.BUYING_HABITS_SQL)
     assert users.segment.between(0, 4).all()
     if len(users) > 5:
         points = np.c_[np.log(users.order_rows), users.web_share, np.log(users.mean_quantity)]

@@ -40,7 +40,9 @@ def test_expand_range_spreads_a_long_range_over_tasks(spark):
 
 
 def test_latest_per_key_takes_the_winner_whole_with_its_nulls(spark):
-    versions = frame(spark, key=list("aaab"), t=[1, 2, 2, None], n=[9, 1, 2, 0], v=["x", "y", None, "z"])
+    versions = frame(
+        spark, key=list("aaab"), t=[1, 2, 2, None], n=[9, 1, 2, 0], v=["x", "y", None, "z"]
+    )
     assert set(rows(latest_per_key(versions, ["key"], ["t", "n"]))) == {
         ("a", 2, 2, None),
         ("b", None, 0, "z"),
@@ -48,7 +50,8 @@ def test_latest_per_key_takes_the_winner_whole_with_its_nulls(spark):
 
 
 def test_flag_duplicates_treats_nulls_as_equal_but_not_as_empty(spark):
-    flagged = flag_duplicates(frame(spark, id=[1, 2, 3, 4], key=[None, None, "", "a"]), ["key"], "id")
+    keyed = frame(spark, id=[1, 2, 3, 4], key=[None, None, "", "a"])
+    flagged = flag_duplicates(keyed, ["key"], "id")
     assert rows(flagged.orderBy("id"), "is_duplicate", "group_size", "first_row") == [
         (True, 2, 1),
         (True, 2, 1),
@@ -102,7 +105,7 @@ def test_gaps_skip_repeats_and_stay_within_the_day(spark):
 def test_sessions_join_at_exactly_the_quiet_time_and_inside_long_spans(spark):
     start = datetime(2024, 1, 1, 23)
     minutes = [(0, 0), (30, 30), (60, 300), (70, 70), (200, 200), (330, 330), (360.001, 360.001)]
-    first, last = ([str(start + timedelta(minutes=span[end])) for span in minutes] for end in (0, 1))
+    first, last = ([str(start + timedelta(minutes=n)) for n in ends] for ends in zip(*minutes))
     spans = frame(spark, key=["k"] * 7, first_at=first, last_at=last, n=[1] * 7).withColumns(
         {end: F.col(end).cast("timestamp_ntz") for end in ("first_at", "last_at")}
     )
@@ -139,23 +142,24 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("min_baskets", "small_basket", "tile_items"), [(3, 100, 512), (3, 4, 3), (2, 0, 5), (1, 4, 512)]
+    ("min_baskets", "small_basket", "tile_items"),
+    [(3, 100, 512), (3, 4, 3), (2, 0, 5), (1, 4, 512)],
 )
 def test_frequent_pairs_are_exact_however_baskets_are_handled(
     spark, min_baskets, small_basket, tile_items
 ):
     chance = random.Random(7)
-    baskets = [sorted(chance.sample(range(40), chance.choice([1, 2, 3, 4, 12, 30]))) for _ in range(25)]
+    sizes = [1, 2, 3, 4, 12, 30]
+    baskets = [sorted(chance.sample(range(40), chance.choice(sizes))) for _ in range(25)]
     lines = [(basket, item) for basket, items in enumerate(baskets) for item in items]
     counts = Counter(pair for items in baskets for pair in combinations(items, 2))
-    found = frequent_pairs(
-        frame(spark, **dict(zip(("basket", "item"), zip(*lines)))), min_baskets, small_basket, tile_items
-    )
+    table = frame(spark, **dict(zip(("basket", "item"), zip(*lines))))
+    found = frequent_pairs(table, min_baskets, small_basket, tile_items)
     assert bag(found) == Counter((*pair, n) for pair, n in counts.items() if n >= min_baskets)
 
 
 def test_giant_baskets_count_without_being_expanded(spark):
-    giants = spark.range(200_000).select((F.col("id") % 2).alias("basket"), F.expr("id div 2 AS item"))
+    giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     lines = giants.union(frame(spark, basket=[5, 5], item=[10, 20]))
     assert rows(frequent_pairs(lines, 3)) == [(10, 20, 3)]
 

@@ -116,7 +116,7 @@ def test_a_strict_build_publishes_a_sound_star_and_nothing_else(spark, warehouse
     assert "02" in column(warehouse.read("violations"), "value")
 
 
-def test_a_dimension_with_a_repeated_key_is_never_published(spark, warehouse, tmp_path, monkeypatch):
+def test_a_repeated_key_is_never_published(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(Dimension, "build", Dimension.typed_rows)
     data = write_inputs(tmp_path / "in", raw_cards=[card("01"), card("?01")])
     with pytest.raises(ConstraintError, match="primary_key"):
@@ -170,7 +170,8 @@ def test_republishing_a_month_leaves_the_others_alone(spark, warehouse, tmp_path
     before = files_of(warehouse)[mart.MART_TABLE]
     assert len(warehouse.partitions(mart.MART_TABLE)) == 4
 
-    moved = golden_with(raw_sale_times=[sale_time(5, "2021-1-9")], raw_orders=[order(6), order(None)])
+    more_orders = [order(6), order(None)]
+    moved = golden_with(raw_sale_times=[sale_time(5, "2021-1-9")], raw_orders=more_orders)
     data = write_inputs(tmp_path / "new", **moved)
     for year, month in [(2021, 1), (2021, 2), (None, None)]:
         mart.republish_mart_month(spark, data, root, year, month)

@@ -15,7 +15,8 @@ def golden(tmp_path_factory) -> str:
 
 
 def test_stores_by_country(spark, golden):
-    assert sorted(rows(stores.stores_by_country(spark, golden))) == [("DE", 2), ("GB", 1), ("US", 1)]
+    found = sorted(rows(stores.stores_by_country(spark, golden)))
+    assert found == [("DE", 2), ("GB", 1), ("US", 1)]
 
 
 def test_top_localities_come_most_first(spark, golden):

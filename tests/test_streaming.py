@@ -29,7 +29,7 @@ from tillstar.streaming.runner import Pace
 STREAMS = {
     intake.stream_load_orders: intake.LOADED_TABLE,
     intake.stream_orphan_keys: intake.ALERTS_TABLE,
-    totals.stream_online_vs_offline: "current_orders",
+    totals.stream_online_vs_offline: f"{totals.FEED_ORDERS}_recent",
     totals.stream_hourly_sales: totals.HOURLY_TABLE,
     pairing.stream_orders_with_sale_times: pairing.PAIRS_TABLE,
     activity.stream_time_between_sales: activity.PACE_TABLE,

@@ -43,10 +43,20 @@ def test_a_reader_keeps_its_version_when_the_table_is_replaced(spark, warehouse)
     assert spark.read.parquet(unused).count() == 2
 
 
+def test_a_snapshot_does_not_see_later_commits(spark, warehouse):
+    warehouse.replace("t", spark.range(1))
+    snapshot = warehouse.snapshot()
+    warehouse.replace("t", spark.range(2))
+    assert snapshot.read("t").count() == 1
+    with pytest.raises(ValueError, match="read-only"):
+        snapshot.commit()
+
+
 def test_partitions_are_replaced_emptied_and_appended_to(spark, warehouse):
     warehouse.replace("t", frame(spark, part=[1, 2, 3, None], v=list("abcd")), ["part"])
     replaced = [partition_name(part=2), partition_name(part=None)]
-    warehouse.commit(warehouse.stage_partitions("t", frame(spark, part=[2], v=["B"]), ["part"], replaced))
+    successor = frame(spark, part=[2], v=["B"])
+    warehouse.commit(warehouse.stage_partitions("t", successor, ["part"], replaced))
     warehouse.commit(warehouse.stage_append("t", frame(spark, v=["e"], part=[1]), ["part"]))
 
     assert column(warehouse.read("t"), "v") == ["B", "a", "c", "e"]

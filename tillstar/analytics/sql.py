@@ -38,7 +38,8 @@ ACCOUNTS_LINKED_BY_CARDS_SQL = _with_groups(
     FROM sales JOIN users USING (user_uuid) JOIN cards USING (card_number)""",
     """SELECT user_uuid, lowest AS group_id, group_users, group_cards
     FROM grouped JOIN (
-        SELECT lowest, count(DISTINCT user_uuid) AS group_users, count(DISTINCT token) AS group_cards
+        SELECT lowest, count(DISTINCT user_uuid) AS group_users,
+            count(DISTINCT token) AS group_cards
         FROM grouped JOIN links USING (user_uuid) GROUP BY ALL
     ) USING (lowest)""",
 )

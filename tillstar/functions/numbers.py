@@ -62,8 +62,8 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 def rounded_quotient(dividend: Column, divisor: Column) -> Column:
     """The quotient to two places, halves away from zero, as a double; null for a zero divisor.
 
-    Dividing wide decimals already rounds to six places, and rounding that again would now and
-    then be off by a cent. Integer division rounds only once.
+    A quotient of wide decimals is already rounded to six places, and rounding it again would now
+    and then be off by a cent. Integer division avoids the first rounding.
     """
     size = F.abs(divisor)
     hundredths = whole_quotient(F.abs(dividend) * 200 + size, size * 2)

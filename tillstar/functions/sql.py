@@ -6,6 +6,8 @@ run both and compare; nothing else uses them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 _DECIMAL = r"([0-9]+\.?[0-9]*|\.[0-9]+)"
 _MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
 
@@ -58,8 +60,12 @@ def number(cell: str, number_type: str = "DOUBLE") -> str:
     return f"CASE WHEN {is_decimal(cell)} THEN try_cast({cell} AS {number_type}) END"
 
 
+def no_pounds(cell: str) -> str:
+    return f"replace({cell}, '£', '')"
+
+
 def price_text(cell: str) -> str:
-    return no_junk(f"replace({cell}, '£', '')")
+    return no_junk(no_pounds(cell))
 
 
 def before_last_comma(cell: str) -> str:
@@ -109,5 +115,5 @@ def channel(store_type: str) -> str:
     return f"if({store_type} = 'Web Portal', 'Web', 'Offline')"
 
 
-def union_all(selects) -> str:
+def union_all(selects: Iterable[str]) -> str:
     return "\nUNION ALL\n".join(f"({select})" for select in selects)

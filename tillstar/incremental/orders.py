@@ -1,12 +1,17 @@
 """Applying the feed of inserted, corrected and cancelled orders.
 
+Corrections are scattered over the whole history, so putting each delivery in place would rewrite
+most of the table. The stored orders therefore have two parts: the *settled* rows, and the *recent*
+changes that override them. A delivery only appends to the latter, and they are settled once they
+have grown to a fifth of the table.
+
 A stored order remembers the change that made it, and a cancelled one stays behind as a marker. An
 older change that arrives late therefore loses, and deliveries can come in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +21,14 @@ from tillstar.functions.numbers import as_smallint
 from tillstar.operators.duplicates import latest_per_key
 from tillstar.plans.dimensions import ORDER_BLOCK, ORDERS_EXTRACT, with_order_block
 from tillstar.schemas import EXTRACTS, ORDER_COLUMNS
-from tillstar.session import in_parallel
 from tillstar.sources.inputs import read_input, split_into_deliveries
-from tillstar.sources.storage import ScratchFolder
 from tillstar.sources.warehouse import Staged, Warehouse, partitions_of
 
-CURRENT_ORDERS = "current_orders"
-STORE_TOTALS = "store_totals"
+# Recent changes are settled when they exceed both this share of the table and this number of rows.
+SETTLE_SHARE = 0.2
+SETTLE_MIN_ROWS = 1_000_000
 
-_STORED_ORDER = (
+_ORDER = (
     StructType([EXTRACTS[ORDERS_EXTRACT][name] for name in ("level_0", *ORDER_COLUMNS)])
     .add("changed_at", TimestampNTZType())
     .add("last_change_id", LongType())
@@ -35,80 +39,128 @@ _VERSION = ("changed_at", "last_change_id")
 _TOTALS = ("order_rows", "units", "rows_change", "units_change")
 
 
-def open_orders(warehouse: Warehouse, raw_orders: DataFrame) -> None:
-    """Store an extract as the orders before any change, unless orders are stored already."""
-    if CURRENT_ORDERS not in warehouse.tables():
-        orders = with_order_block(raw_orders).withColumn("cancelled", F.lit(False))
-        warehouse.replace(CURRENT_ORDERS, orders.to(_STORED_ORDER), [ORDER_BLOCK])
-
-
-def open_store_totals(warehouse: Warehouse) -> None:
-    """Start keeping totals per store, from the orders stored so far, unless they are kept."""
-    if STORE_TOTALS not in warehouse.tables():
-        no_change = F.lit(0).cast("bigint")
-        per_store = live_orders(warehouse).groupBy("store_code")
-        totals = per_store.agg(
-            F.count("*").alias("order_rows"),
-            F.sum(countable_units(F.col("product_quantity"))).alias("units"),
-            no_change.alias("rows_change"),
-            no_change.alias("units_change"),
-        )
-        warehouse.replace(STORE_TOTALS, totals)
-
-
-def live_orders(warehouse: Warehouse) -> DataFrame:
-    """The stored orders that are not cancelled."""
-    stored = warehouse.read(CURRENT_ORDERS, like=_STORED_ORDER)
-    return stored.where(~F.col("cancelled")).select("level_0", *ORDER_COLUMNS, "last_change_id")
-
-
 def countable_units(quantity: Column) -> Column:
     """A quantity for running totals, in which a missing or impossible one counts as 0."""
     return F.coalesce(as_smallint(quantity), F.lit(0)).cast("bigint")
 
 
-def apply_order_changes(
-    warehouse: Warehouse,
-    delivery: DataFrame,
-    from_totals: Callable[[DataFrame], Staged] | None = None,
-) -> None:
-    """Merge a delivery of the feed, rewriting only the blocks of orders that it changes.
-
-    If the warehouse keeps totals per store, they move in the same commit, as does the table that
-    ``from_totals`` stages from them.
-    """
-    winners = with_order_block(latest_per_key(_as_orders(delivery), ["level_0"], _VERSION))
-    named_blocks = partitions_of(with_order_block(delivery), ORDER_BLOCK)
-    stored = warehouse.read(CURRENT_ORDERS, named_blocks, like=_STORED_ORDER)
-    with ScratchFolder(warehouse.spark) as scratch:
-        changes = scratch.hold(_newer_than_stored(winners, stored))
-        blocks = partitions_of(changes, ORDER_BLOCK)
-        if not blocks:
+class OrderBook:
+    """Orders that follow the feed, kept in the warehouse tables whose names start with ``name``."""
+
+    def __init__(self, warehouse: Warehouse, name: str = "current_orders") -> None:
+        self._warehouse = warehouse
+        self.settled_table = f"{name}_settled"
+        self.recent_table = f"{name}_recent"
+        self.totals_table = f"{name}_by_store"
+
+    def open_with(self, raw_orders: DataFrame) -> None:
+        """Store an extract as the orders before any change, unless the book is in use already."""
+        own_tables = {self.settled_table, self.recent_table, self.totals_table}
+        if own_tables.isdisjoint(self._warehouse.tables()):
+            orders = with_order_block(raw_orders).withColumn("cancelled", F.lit(False))
+            settled = self._warehouse.stage(self.settled_table, orders.to(_ORDER), [ORDER_BLOCK])
+            self._warehouse.commit(settled, marks=self._size_marks(settled.rows.count(), 0))
+
+    def keep_store_totals(self) -> None:
+        """Add up the orders per store once. From then on, every delivery moves the totals."""
+        if self.totals_table not in self._warehouse.tables():
+            no_change = F.lit(0).cast("bigint")
+            per_store = self.live_orders().groupBy("store_code")
+            totals = per_store.agg(
+                F.count("*").alias("order_rows"),
+                F.sum(countable_units(F.col("product_quantity"))).alias("units"),
+                no_change.alias("rows_change"),
+                no_change.alias("units_change"),
+            )
+            self._warehouse.replace(self.totals_table, totals)
+
+    def live_orders(self) -> DataFrame:
+        """The orders as they are now, without the cancelled ones."""
+        live = _overridden(*self._parts()).where(~F.col("cancelled"))
+        return live.select("level_0", *ORDER_COLUMNS, "last_change_id")
+
+    def store_totals(self) -> DataFrame:
+        return self._warehouse.read(self.totals_table)
+
+    def apply(
+        self, delivery: DataFrame, from_totals: Callable[[DataFrame], Staged] | None = None
+    ) -> None:
+        """Merge a delivery of the feed, writing only the changes that take effect.
+
+        If totals per store are kept, they move in the same commit, as does the table that
+        ``from_totals`` stages from them.
+        """
+        warehouse = self._warehouse
+        changes = warehouse.stage_append(self.recent_table, self._effective_changes(delivery))
+        added = changes.rows.count()
+        if not added:
             return
-
-        def stage_orders() -> Sequence[Staged]:
-            before = warehouse.read(CURRENT_ORDERS, blocks, like=_STORED_ORDER)
-            after = before.join(changes, "level_0", "left_anti").unionByName(changes.drop("was"))
-            return [warehouse.stage_partitions(CURRENT_ORDERS, after, [ORDER_BLOCK], blocks)]
-
-        def stage_totals() -> Sequence[Staged]:
-            if STORE_TOTALS not in warehouse.tables():
-                return []
-            totals = warehouse.stage(STORE_TOTALS, _moved(warehouse.read(STORE_TOTALS), changes))
-            return [totals, from_totals(totals.rows)] if from_totals else [totals]
-
-        orders, totals = in_parallel(warehouse.spark, [stage_orders, stage_totals])
-        warehouse.commit(*orders, *totals)
+        staged = [changes]
+        if self.totals_table in warehouse.tables():
+            totals = warehouse.stage(self.totals_table, _moved(self.store_totals(), changes.rows))
+            staged += [totals, from_totals(totals.rows)] if from_totals else [totals]
+        settled_rows, recent_rows = self._sizes()
+        warehouse.commit(*staged, marks=self._size_marks(settled_rows, recent_rows + added))
+        if recent_rows + added > max(SETTLE_SHARE * settled_rows, SETTLE_MIN_ROWS):
+            self.settle()
+
+    def settle(self) -> None:
+        """Put the recent changes in place, rewriting only the blocks of orders that they touch."""
+        warehouse = self._warehouse
+        settled_rows, recent_rows = self._sizes()
+        if not recent_rows:
+            return
+        changes = warehouse.read(self.recent_table)
+        blocks = partitions_of(changes, ORDER_BLOCK)
+        before, recent = self._parts(blocks)
+        after = warehouse.stage_partitions(
+            self.settled_table, _overridden(before, recent), [ORDER_BLOCK], blocks
+        )
+        marks = self._size_marks(settled_rows - before.count() + after.rows.count(), 0)
+        warehouse.commit(after, warehouse.stage(self.recent_table, changes.limit(0)), marks=marks)
+
+    def _parts(self, blocks: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
+        """The settled orders, of all or some blocks, and the recent changes."""
+        now = self._warehouse.snapshot()
+        recent = now.read(self.recent_table, like=_ORDER).drop("was")
+        return now.read(self.settled_table, blocks, like=_ORDER), recent
+
+    def _sizes(self) -> list[int]:
+        marks = self._warehouse.marks()
+        return [int(marks.get(table, 0)) for table in (self.settled_table, self.recent_table)]
+
+    def _size_marks(self, settled_rows: int, recent_rows: int) -> dict[str, str]:
+        return {self.settled_table: str(settled_rows), self.recent_table: str(recent_rows)}
+
+    def _effective_changes(self, delivery: DataFrame) -> DataFrame:
+        """Each order's last change, if it beats the stored one, with what the order ``was``."""
+        changes = with_order_block(delivery).withColumns(
+            {"last_change_id": F.col("change_id"), "cancelled": F.col("change_type") == "delete"}
+        )
+        winners = latest_per_key(changes.to(_ORDER), ["level_0"], _VERSION)
+        settled, recent = self._parts(partitions_of(changes, ORDER_BLOCK))
+        # The semi join lets a small delivery filter the stored orders without shuffling them.
+        affected = (
+            settled.unionByName(recent)
+            .select("level_0", *_VERSION, "cancelled", "store_code", "product_quantity")
+            .join(winners, "level_0", "left_semi")
+        )
+        stored = latest_per_key(affected, ["level_0"], _VERSION)
+        was = stored.select("level_0", F.struct(*stored.columns[1:]).alias("was"))
+        # Nulls sort first, so any change beats an order that is absent or was never changed.
+        is_newer = F.struct(*_VERSION) > F.struct(*(f"was.{name}" for name in _VERSION))
+        return winners.join(was, "level_0", "left").where(is_newer)
 
 
 def merge_order_feed(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
     """Apply the feed to the stored orders, in ``deliveries`` by arrival, and return those left."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    open_orders(warehouse, read_input(spark, data_dir, ORDERS_EXTRACT))
-    _apply_feed(warehouse, data_dir, deliveries)
-    return live_orders(warehouse)
+    book = OrderBook(Warehouse(spark, warehouse_dir))
+    book.open_with(read_input(spark, data_dir, ORDERS_EXTRACT))
+    for delivery in _feed_deliveries(spark, data_dir, deliveries):
+        book.apply(delivery)
+    return book.live_orders()
 
 
 def refresh_store_totals(
@@ -118,39 +170,22 @@ def refresh_store_totals(
 
     ``rows_change`` and ``units_change`` say how far they have moved since they were first added up.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    open_orders(warehouse, read_input(spark, data_dir, ORDERS_EXTRACT))
-    open_store_totals(warehouse)
-    _apply_feed(warehouse, data_dir, deliveries)
-    return warehouse.read(STORE_TOTALS)
-
-
-def _apply_feed(warehouse: Warehouse, data_dir: str, deliveries: int) -> None:
-    feed = read_input(warehouse.spark, data_dir, "order_feed")
-    for delivery in split_into_deliveries(feed, "received_at", deliveries):
-        apply_order_changes(warehouse, delivery)
-
-
-def _as_orders(delivery: DataFrame) -> DataFrame:
-    return delivery.select(
-        "level_0",
-        *ORDER_COLUMNS,
-        "changed_at",
-        F.col("change_id").alias("last_change_id"),
-        (F.col("change_type") == "delete").alias("cancelled"),
-    )
+    book = OrderBook(Warehouse(spark, warehouse_dir))
+    book.open_with(read_input(spark, data_dir, ORDERS_EXTRACT))
+    book.keep_store_totals()
+    for delivery in _feed_deliveries(spark, data_dir, deliveries):
+        book.apply(delivery)
+    return book.store_totals()
 
 
-def _newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The changes that take effect, each with what its order ``was`` before, if anything."""
-    was = F.struct(
-        F.struct(*_VERSION).alias("version"), "cancelled", "store_code", "product_quantity"
-    )
-    # The semi join lets a small delivery filter the stored blocks without shuffling them.
-    affected = stored.join(winners, "level_0", "left_semi").select("level_0", was.alias("was"))
-    return winners.join(affected, "level_0", "left").where(
-        F.isnull("was") | (F.struct(*_VERSION) > F.col("was.version"))
-    )
+def _feed_deliveries(spark: SparkSession, data_dir: str, deliveries: int) -> list[DataFrame]:
+    feed = read_input(spark, data_dir, "order_feed")
+    return split_into_deliveries(feed, "received_at", deliveries)
+
+
+def _overridden(settled: DataFrame, recent: DataFrame) -> DataFrame:
+    latest = latest_per_key(recent, ["level_0"], _VERSION)
+    return settled.join(recent, "level_0", "left_anti").unionByName(latest)
 
 
 def _moved(totals: DataFrame, changes: DataFrame) -> DataFrame:

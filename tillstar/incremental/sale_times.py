@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.duplicates import latest_per_key
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import lookup, not_yet_in
 from tillstar.plans.build import repaired_orders
 from tillstar.plans.dimensions import (
     ORDER_BLOCK,
@@ -42,9 +42,7 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
     precedence = ["delivered_at", "file_id", "row_no", "row_label"]
     with ScratchFolder(warehouse.spark) as scratch:
         winners = scratch.hold(latest_per_key(delivered, ["date_uuid"], precedence))
-        # Finding the few known ones first spares the large stored table a shuffle.
-        known = stored.join(winners, "date_uuid", "left_semi")
-        late = scratch.hold(winners.join(known, "date_uuid", "left_anti"))
+        late = scratch.hold(not_yet_in(winners, stored, ["date_uuid"]))
         times = SALE_TIMES.declare_key(late.to(stored.schema))
         added, relinked = in_parallel(
             warehouse.spark,

@@ -30,12 +30,10 @@ def all_jobs() -> dict[str, Job]:
     for name in JOB_PACKAGES:
         package = importlib.import_module(f"tillstar.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            jobs.update(
-                (member.__name__, member)
-                for member in vars(module).values()
-                if inspect.isfunction(member) and member.__module__ == found.name and _is_job(member)
-            )
+            members = vars(importlib.import_module(found.name)).values()
+            for function in filter(inspect.isfunction, members):
+                if function.__module__ == found.name and _is_job(function):
+                    jobs[function.__name__] = function
     return jobs
 
 

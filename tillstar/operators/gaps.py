@@ -59,8 +59,9 @@ def merge_sessions(
 
     in_order = Window.partitionBy(key).orderBy("first_at")
     busy_until = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens_session = start > busy_until + F.make_dt_interval(secs=F.lit(quiet_seconds))
     return (
-        slots.withColumn("_opens", start > busy_until + F.make_dt_interval(secs=F.lit(quiet_seconds)))
+        slots.withColumn("_opens", opens_session)
         .withColumn("_session", F.count_if("_opens").over(in_order))
         .groupBy(key, "_session")
         .agg(*totals)

@@ -33,6 +33,16 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def not_yet_in(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose ``keys`` are not in a much larger table with one row per key.
+
+    An anti join can broadcast only its right side, so it would shuffle the whole history. Finding
+    the rows' own keys there first lets Spark merely scan it, as long as the rows are few.
+    """
+    found = history.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(rows, found, keys, "left_anti")
+
+
 def orphans(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is filled but is not among ``keys``."""
     return lookup(rows.where(F.col(key).isNotNull()), keys.select(key), key, "left_anti")

@@ -66,6 +66,14 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def count_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
+    """Each ``table_name`` with its number of rows in column ``name``, 0 included."""
+    return union_by_name(
+        rows.agg(F.lit(table).alias("table_name"), F.count("*").alias(name))
+        for table, rows in tables.items()
+    )
+
+
 def expand_range(frame: DataFrame, size: str, number: str) -> DataFrame:
     """Repeat each row with ``number`` from 0 to its ``size`` - 1.
 

@@ -7,14 +7,14 @@ reason. What the checks find is listed in a table of violations.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import null_orphan_keys
-from tillstar.operators.rows import union_by_name
+from tillstar.operators.rows import count_rows, union_by_name
 from tillstar.plans import constraints
 from tillstar.plans.dimensions import (
     CARDS,
@@ -49,10 +49,10 @@ VIOLATIONS_TABLE = "violations"
 
 
 class Checked(NamedTuple):
-    """Staged tables, with the query that finds their violations."""
+    """Staged tables, and the violations found in them."""
 
     tables: Sequence[Staged]
-    violations: DataFrame
+    violations: Staged
 
 
 def repaired_orders(raw: DataFrame, keys: Mapping[Dimension, DataFrame]) -> DataFrame:
@@ -80,14 +80,11 @@ def publish_star(
         spark, [partial(_stage_dimension, warehouse, *pair) for pair in zip(DIMENSIONS, raws)]
     )
     keys = {dimension: table.rows for dimension, table in zip(DIMENSIONS, staged)}
-    checked = in_parallel(
-        spark,
-        [
-            partial(_stage_orders, warehouse, extracts[ORDERS_EXTRACT], keys),
-            *(partial(_check_dimension, warehouse, *each) for each in zip(DIMENSIONS, raws, staged)),
-        ],
-    )
-    _publish(warehouse, checked, VIOLATIONS_TABLE, strict, marks)
+    steps = [
+        partial(_stage_orders, warehouse, extracts[ORDERS_EXTRACT], keys),
+        *(partial(_check_dimension, warehouse, *each) for each in zip(DIMENSIONS, raws, staged)),
+    ]
+    _publish(warehouse, in_parallel(spark, steps), strict, marks)
 
 
 def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -171,7 +168,7 @@ def star_sale_times(
 
 
 def star_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build and publish the fact table alone: every order, with orphan date and user keys nulled."""
+    """Build and publish the fact table alone, with orphan date and user keys nulled."""
     warehouse = Warehouse(spark, warehouse_dir)
 
     def keys_of(dimension: Dimension) -> DataFrame:
@@ -179,8 +176,10 @@ def star_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     keys = in_parallel(spark, [partial(keys_of, dimension) for dimension in REPAIRED_DIMENSIONS])
     raw = read_checked_input(spark, data_dir, ORDERS_EXTRACT)
-    checked = _stage_orders(warehouse, raw, dict(zip(REPAIRED_DIMENSIONS, keys)))
-    _publish(warehouse, [checked], f"{ORDERS_TABLE}_{VIOLATIONS_TABLE}")
+    checked = _stage_orders(
+        warehouse, raw, dict(zip(REPAIRED_DIMENSIONS, keys)), f"{ORDERS_TABLE}_{VIOLATIONS_TABLE}"
+    )
+    _publish(warehouse, [checked])
     return checked.tables[0].rows.select("level_0", *ORDER_COLUMNS)
 
 
@@ -190,8 +189,8 @@ def _publish_dimension(
     warehouse = Warehouse(spark, warehouse_dir)
     raw = read_checked_input(spark, data_dir, dimension.extract)
     table = _stage_dimension(warehouse, dimension, raw)
-    checked = _check_dimension(warehouse, dimension, raw, table)
-    _publish(warehouse, [checked], f"{dimension.table}_{VIOLATIONS_TABLE}")
+    violations_table = f"{dimension.table}_{VIOLATIONS_TABLE}"
+    _publish(warehouse, [_check_dimension(warehouse, dimension, raw, table, violations_table)])
     return table.rows.select(*dimension.columns)
 
 
@@ -200,7 +199,11 @@ def _stage_dimension(warehouse: Warehouse, dimension: Dimension, raw: DataFrame)
 
 
 def _check_dimension(
-    warehouse: Warehouse, dimension: Dimension, raw: DataFrame, table: Staged
+    warehouse: Warehouse,
+    dimension: Dimension,
+    raw: DataFrame,
+    table: Staged,
+    violations_table: str = VIOLATIONS_TABLE,
 ) -> Checked:
     left_out = raw.join(table.rows.select("row_index"), "row_index", "left_anti")
     reason = F.coalesce(dimension.unusable_reason(), F.lit("superseded"))
@@ -212,11 +215,14 @@ def _check_dimension(
         constraints.source_key_violations(set_aside.rows, dimension),
         constraints.primary_key_violations(table.rows, dimension),
     ]
-    return Checked([table, set_aside], union_by_name(violations))
+    return Checked([table, set_aside], warehouse.stage(violations_table, union_by_name(violations)))
 
 
 def _stage_orders(
-    warehouse: Warehouse, raw: DataFrame, keys: Mapping[Dimension, DataFrame]
+    warehouse: Warehouse,
+    raw: DataFrame,
+    keys: Mapping[Dimension, DataFrame],
+    violations_table: str = VIOLATIONS_TABLE,
 ) -> Checked:
     repaired = repaired_orders(raw, {each: keys[each] for each in REPAIRED_DIMENSIONS})
     table = warehouse.stage(ORDERS_TABLE, repaired, [ORDER_BLOCK])
@@ -227,23 +233,22 @@ def _stage_orders(
         constraints.nulled_key_violations(table.rows, REPAIRED_DIMENSIONS),
         constraints.foreign_key_violations(table.rows, by_column),
     ]
-    return Checked([table], union_by_name(violations))
+    return Checked([table], warehouse.stage(violations_table, union_by_name(violations)))
 
 
 def _publish(
     warehouse: Warehouse,
     checked: Sequence[Checked],
-    violations_table: str,
     strict: bool = False,
     marks: Mapping[str, str] | None = None,
 ) -> None:
-    """Run the checks and commit everything; or, if they fail, only the list of violations."""
-    found = warehouse.stage(violations_table, union_by_name(part.violations for part in checked))
+    """Commit everything or, if the violations forbid it, only the list of them."""
+    found = reduce(Staged.plus, (part.violations for part in checked))
     blocking = [constraints.FATAL, constraints.ERROR] if strict else [constraints.FATAL]
     try:
         constraints.require_none(
             found.rows.where(F.col("severity").isin(blocking)),
-            f"nothing was published because of violations (see table {violations_table})",
+            f"nothing was published because of violations (see table {found.table})",
         )
     except constraints.ConstraintError:
         warehouse.commit(found)
@@ -256,22 +261,19 @@ def _summary(warehouse: Warehouse, extracts: Mapping[str, DataFrame]) -> DataFra
 
     An order is linked unless its key is null or a listed violation, so no join is needed.
     """
-    orders = warehouse.read(ORDERS_TABLE)
-    tables = {dimension.table: dimension.extract for dimension in DIMENSIONS}
-    figures = []
-    for table, extract in {**tables, ORDERS_TABLE: ORDERS_EXTRACT}.items():
-        name = F.lit(table).alias("table_name")
-        figures.append(extracts[extract].agg(name, F.count("*").alias("source_rows")))
-        figures.append(warehouse.read(table).agg(name, F.count("*").alias("row_count")))
-
-    unmatched = warehouse.read(VIOLATIONS_TABLE).where(F.col("rule") == "foreign_key")
-    filled = orders.agg(*(F.count(each.key).alias(each.table) for each in DIMENSIONS))
-    lost = unmatched.agg(
-        *(
-            (-F.sum(F.when(F.col("column_name") == each.key, F.col("row_count")))).alias(each.table)
-            for each in DIMENSIONS
-        )
-    )
-    figures.append(filled.union(lost).unpivot([], None, "table_name", "linked_orders"))
-    sums = (F.sum(name).alias(name) for name in ("source_rows", "row_count", "linked_orders"))
-    return union_by_name(figures).groupBy("table_name").agg(*sums)
+    stored = warehouse.snapshot()
+    sources = {ORDERS_TABLE: ORDERS_EXTRACT, **{each.table: each.extract for each in DIMENSIONS}}
+    tables = {table: stored.read(table) for table in sources}
+    raws = {table: extracts[extract] for table, extract in sources.items()}
+
+    filled = tables[ORDERS_TABLE].agg(*(F.count(each.key).alias(each.table) for each in DIMENSIONS))
+    unmatched = stored.read(VIOLATIONS_TABLE).where(F.col("rule") == "foreign_key")
+    column, rows = F.col("column_name"), F.col("row_count")
+    lost = unmatched.agg(*(-F.sum(F.when(column == each.key, rows)) for each in DIMENSIONS))
+    figures = {
+        "source_rows": count_rows(raws, "source_rows"),
+        "row_count": count_rows(tables, "row_count"),
+        "linked_orders": filled.union(lost).unpivot([], None, "table_name", "linked_orders"),
+    }
+    sums = (F.sum(name).alias(name) for name in figures)
+    return union_by_name(figures.values()).groupBy("table_name").agg(*sums)

@@ -8,6 +8,7 @@ Parquet enforces nothing, so a constraint is checked after staging and before pu
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -167,7 +168,8 @@ def length_violations(typed: DataFrame, extract: str, table: str) -> DataFrame:
 
 def source_key_violations(set_aside: DataFrame, dimension: Dimension) -> DataFrame:
     """Clean rows that had to be set aside for the primary key to hold; no value means no key."""
-    for_the_key = set_aside.where(F.col("reason").isin("missing_key", "malformed_key", "superseded"))
+    key_reasons = ("missing_key", "malformed_key", "superseded")
+    for_the_key = set_aside.where(F.col("reason").isin(*key_reasons))
     counts = for_the_key.groupBy(F.lit(dimension.key), dimension.key_value()).count()
     return _violations(counts, dimension.table, "source_key", ERROR)
 
@@ -189,7 +191,7 @@ def nulled_key_violations(orders: DataFrame, dimensions: tuple[Dimension, ...])
 
 def foreign_key_violations(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Keys of the repaired fact table that point at nothing."""
-    severities = F.create_map(*(F.lit(part) for item in FOREIGN_KEY_SEVERITY.items() for part in item))
+    severities = F.create_map(*map(F.lit, chain(*FOREIGN_KEY_SEVERITY.items())))
     counts = unmatched_keys(orders, dimensions)
     return _violations(counts, ORDERS_TABLE, "foreign_key", severities[F.col("column_name")])
 

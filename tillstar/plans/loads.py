@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillstar.operators.rows import union_by_name
+from tillstar.operators.rows import count_rows
 from tillstar.plans.cleaning import clean_orders
 from tillstar.plans.dimensions import CARDS, ORDERS_TABLE, PRODUCTS, SALE_TIMES, STORES, USERS
 from tillstar.plans.runs import Run
@@ -164,9 +163,4 @@ def load_all_sources(
 
     in_parallel(spark, [partial(perform, load) for load in LOADS if not run.is_done(load.table)])
     run.finish()
-    return union_by_name(
-        warehouse.read(load.table).agg(
-            F.lit(load.table).alias("table_name"), F.count("*").alias("rows_written")
-        )
-        for load in LOADS
-    )
+    return count_rows({load.table: warehouse.read(load.table) for load in LOADS}, "rows_written")

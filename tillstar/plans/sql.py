@@ -168,7 +168,8 @@ def over_star(query: str, **other_tables: str) -> str:
     """Give ``query`` the tables ``sales``, ``users``, ``cards``, ``stores``, ``products`` and
     ``times``, as far as it names them."""
     tables = {**_STAR, **other_tables}
-    used = (f"{name} AS ({rows})" for name, rows in tables.items() if re.search(rf"\b{name}\b", query))
+    words = set(re.findall(r"\w+", query))
+    used = (f"{name} AS ({rows})" for name, rows in tables.items() if name in words)
     return f"WITH {', '.join(used)} SELECT * FROM ({query})"
 
 

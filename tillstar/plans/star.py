@@ -117,10 +117,10 @@ class ExtractStar(Star):
 
 
 class PublishedStar(Star):
-    """The star stored in a warehouse, which spares every query the cleaning."""
+    """The star stored in a warehouse, as of now. It spares every query the cleaning."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self._warehouse = warehouse
+        self._warehouse = warehouse.snapshot()
 
     def _orders(self) -> DataFrame:
         # A basket is still a basket when its sale time is missing, so nulled keys are put back.

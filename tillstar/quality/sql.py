@@ -35,7 +35,7 @@ CHECK_COLUMN_TYPES_SQL = rule.union_all(
         ("raw_products", "date_added", "date", rule.date),
         ("raw_stores", "longitude", "number", rule.number),
         ("raw_stores", "latitude", "number", rule.number),
-        ("raw_products", "product_price", "number", lambda c: rule.number(f"replace({c}, '£', '')")),
+        ("raw_products", "product_price", "number", lambda c: rule.number(rule.no_pounds(c))),
         ("raw_orders", "product_quantity", "smallint", lambda c: f"try({c}::SMALLINT)"),
         ("raw_stores", "staff_numbers", "smallint", lambda c: f"try({rule.digits(c)}::SMALLINT)"),
     )

@@ -86,7 +86,7 @@ def trading_hours(spark: SparkSession, source: StarSource) -> DataFrame:
 
 
 def mean_trading_day(spark: SparkSession, source: StarSource) -> DataFrame:
-    """The mean time from a day's first sale to its last in each year, in hours and smaller parts."""
+    """The mean time from a day's first sale to its last per year, in hours and smaller parts."""
     mean = mean_milliseconds(F.sum("trading_seconds"), F.count("trading_seconds"))
     years = trading_hours(spark, source).groupBy("sale_year").agg(mean.alias("mean"))
     return years.withColumns(duration_parts(F.col("mean"))).drop("mean")

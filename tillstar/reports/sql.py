@@ -103,7 +103,8 @@ FROM months AS now LEFT JOIN months AS earlier
 """)
 
 _COMPANY_GAPS = f"""
-SELECT *, lead(clock) OVER (PARTITION BY sale_year, sale_month, sale_day ORDER BY clock) - clock AS gap
+SELECT *,
+    lead(clock) OVER (PARTITION BY sale_year, sale_month, sale_day ORDER BY clock) - clock AS gap
 FROM (SELECT DISTINCT sale_year, sale_month, sale_day, {_SECOND} AS clock FROM times)
 """
 _MEAN_GAP_MS = "((sum(gap) * 10000000 // nullif(count(gap), 0) + 5) // 10000)::BIGINT"

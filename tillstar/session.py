@@ -35,7 +35,7 @@ def build_session(
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Submit independent Spark jobs at once, so that small ones fill the gaps that large ones leave.
+    """Submit independent Spark jobs at once, so that together they keep the cluster busy.
 
     Results come back in order. If a job fails, the others finish before its error is raised.
     """

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.rows import require_columns
@@ -24,14 +24,20 @@ def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_input(spark, data_dir, name)
 
 
+def file_id() -> Column:
+    """An id for the file that a row is read from: the same on every read, and higher if newer."""
+    second = F.unix_seconds("_metadata.file_modification_time")
+    return F.shiftleft(second, 31) + F.pmod(F.xxhash64("_metadata.file_path"), F.lit(2**31))
+
+
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of UTF-8 files in the form of ``product_files`` and ``sale_time_files``.
 
-    A file's id is a hash of its path, and it counts as delivered when it was last changed.
+    A file counts as delivered when it was last changed, in UTC.
     """
     changed_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return spark.read.text(path, wholetext=True).select(
-        F.xxhash64("_metadata.file_path").alias("file_id"),
+        file_id().alias("file_id"),
         F.convert_timezone(None, F.lit("UTC"), changed_at).alias("delivered_at"),
         F.col("value").alias("file_text"),
     )

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import not_yet_in
 from tillstar.sources.warehouse import Staged, Warehouse, partitions_of
 
 DAY = "day"
@@ -45,6 +46,5 @@ def stage_unseen(
     unseen = rows.withColumn(DAY, day).distinct()
     if warehouse.partitions(table):
         days = partitions_of((rows if derived_from is None else derived_from).select(day), DAY)
-        stored = warehouse.read(table, days)
-        unseen = unseen.join(stored, list(keys), "left_anti").select(*unseen.columns)
+        unseen = not_yet_in(unseen, warehouse.read(table, days), keys)
     return warehouse.stage_append(table, unseen, [DAY])

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.sources.deliveries import Unpacked
+from tillstar.sources.inputs import file_id
 from tillstar.sources.storage import materialize
 
 Decoder = Callable[[bytes], list[str]]
@@ -29,9 +30,9 @@ _UNSUPPORTED_TOKENS = (b"(", b"<", b"T*", b"'", b'"', b"cm", b"Do")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """The PDF files in a folder as ``path``, ``doc_id``, which is a hash of it, and ``content``."""
+    """The PDF files in a folder as ``doc_id``, ``path`` and ``content``."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[pP][dD][fF]").load(path)
-    return files.select(F.xxhash64("path").alias("doc_id"), "path", "content")
+    return files.select(file_id().alias("doc_id"), "path", "content")
 
 
 def document_pages(documents: DataFrame, decode: Decoder) -> Unpacked:

@@ -96,7 +96,10 @@ def _rows_by_header(
     )
     positions = [F.array_position("_header", header).cast("int") - 1 for header in columns.values()]
     laid_out = headed.select(
-        *origin, "_lines", F.size("_header").alias("_width"), F.array(*positions).alias("_positions")
+        *origin,
+        "_lines",
+        F.size("_header").alias("_width"),
+        F.array(*positions).alias("_positions"),
     )
     # Lines are spread out before they are parsed, so that one huge text does not hold up a task.
     numbered = (

@@ -14,6 +14,7 @@ queries keep their files. One application at a time may write to a warehouse.
 
 from __future__ import annotations
 
+import copy
 import json
 import threading
 import uuid
@@ -65,6 +66,11 @@ class Staged:
         """The partitions that received rows."""
         return frozenset(map(_partition_of, self.folders))
 
+    def plus(self, other: Staged) -> Staged:
+        """These rows and others staged for the same table, as one change."""
+        rows = self.rows.unionByName(other.rows)
+        return replace(self, rows=rows, folders=self.folders + other.folders)
+
 
 class Warehouse:
     """The tables under ``root``. Without a root they go to scratch space, for a trial run."""
@@ -73,6 +79,13 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, root) if root else ScratchFolder(spark)
         self._commits = self.root / "_commits"
+        self._pinned: dict | None = None
+
+    def snapshot(self) -> Warehouse:
+        """A read-only view as of now, for reading several tables that must belong together."""
+        view = copy.copy(self)
+        view._pinned = self._state()
+        return view
 
     def exists(self) -> bool:
         """Whether anything was ever committed here."""
@@ -142,6 +155,8 @@ class Warehouse:
 
     def commit(self, *staged: Staged, marks: Mapping[str, str] | None = None) -> None:
         """Make staged rows, and notes on progress, visible in one step."""
+        if self._pinned is not None:
+            raise ValueError("a snapshot is read-only")
         with _COMMIT_LOCK:
             state = self._state()
             for change in staged:
@@ -183,6 +198,8 @@ class Warehouse:
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _state(self) -> dict:
+        if self._pinned is not None:
+            return self._pinned
         latest = self._commits.last_name("*.json")
         if latest is None:
             return {"version": 0, "tables": {}, "marks": {}}

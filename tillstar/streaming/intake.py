@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.identifiers import canonical_uuid, is_uuid
 from tillstar.functions.numbers import as_smallint
-from tillstar.operators.joins import lookup
+from tillstar.operators.joins import not_yet_in
 from tillstar.operators.rows import first_reason, union_by_name
 from tillstar.plans.constraints import MAX_LENGTHS
 from tillstar.plans.dimensions import ORDERS_EXTRACT
@@ -82,10 +82,7 @@ def alert_on_batch(warehouse: Warehouse, known: DataFrame, changes: DataFrame) -
     value = F.col("key_value")
     comparable = F.when(F.col("column_name") == "user_uuid", F.lower(value)).otherwise(value)
     keyed = named.where(value.isNotNull()).withColumn("key", comparable)
-    on = ["column_name", "key"]
-    # Finding the batch's keys first lets the large table of known keys be scanned, not shuffled.
-    found = known.join(keyed.select(*on).distinct(), on, "left_semi")
-    alerts = lookup(keyed, found, on, "left_anti").drop("key")
+    alerts = not_yet_in(keyed, known, ["column_name", "key"]).drop("key")
     alert_key = ["change_id", "column_name"]
     warehouse.commit(
         stage_unseen(warehouse, ALERTS_TABLE, alerts, alert_key, "changed_at", derived_from=changes)

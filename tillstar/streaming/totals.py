@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import hour_start
 from tillstar.functions.numbers import as_smallint, round_money
 from tillstar.functions.retail import line_revenue
-from tillstar.incremental.orders import STORE_TOTALS, apply_order_changes, open_store_totals
+from tillstar.incremental.orders import OrderBook
 from tillstar.operators.joins import lookup
 from tillstar.plans.star import StarSource, open_star
 from tillstar.reports.channels import channel_totals
@@ -23,6 +23,7 @@ from tillstar.sources.storage import materialize
 from tillstar.sources.warehouse import Staged, Warehouse
 from tillstar.streaming.runner import CATCH_UP, Pace, consume, new_orders, open_stream
 
+FEED_ORDERS = "feed_orders"
 CHANNEL_TABLE = "channel_totals"
 HOURLY_TABLE = "hourly_sales"
 HOURLY_LEDGER = "hourly_sales_orders"
@@ -37,16 +38,17 @@ def stream_online_vs_offline(
 ) -> DataFrame:
     """Keep orders and units per channel current as orders are placed, corrected and cancelled.
 
-    The totals cover the warehouse's stored orders, which in a new warehouse are the feed's alone.
+    Only the feed's orders count. Each batch takes back what its orders were and adds what they are.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    book = OrderBook(warehouse, FEED_ORDERS)
     star = open_star(spark, dimensions or data_dir)
     stores, feed, _ = in_parallel(
         spark,
         [
             partial(materialize, star.stores.select("store_code", "channel")),
             partial(open_stream, warehouse, data_dir, "order_feed", pace),
-            partial(open_store_totals, warehouse),
+            book.keep_store_totals,
         ],
     )
 
@@ -54,9 +56,8 @@ def stream_online_vs_offline(
         selling = store_totals.where(F.col("order_rows") > 0)
         return warehouse.stage(CHANNEL_TABLE, channel_totals(selling, stores))
 
-    warehouse.commit(stage_channels(warehouse.read(STORE_TOTALS)))
-    apply_batch = partial(apply_order_changes, warehouse, from_totals=stage_channels)
-    consume(warehouse, CHANNEL_TABLE, feed, apply_batch, pace)
+    warehouse.commit(stage_channels(book.store_totals()))
+    consume(warehouse, CHANNEL_TABLE, feed, partial(book.apply, from_totals=stage_channels), pace)
     return warehouse.read(CHANNEL_TABLE)
 
 
