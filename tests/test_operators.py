@@ -31,7 +31,8 @@ def test_union_by_name_keeps_repeats_and_fills_absent_columns(spark):
     assert bag(stacked) == {(1, "x", None): 2, (2, None, True): 1}
 
 
-def test_expand_range_spreads_a_long_range_over_tasks(spark):
+def test_expand_range_spreads_a_long_range_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
     long = 20 * RANGE_CHUNK + 1
     numbers = expand_range(frame(spark, size=[0, -1, None, 1, long]), "size", "n")
     figures = numbers.groupBy("size").agg(F.count("n"), F.count_distinct("n"), F.max("n"))

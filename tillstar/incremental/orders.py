@@ -58,7 +58,9 @@ class OrderBook:
         own_tables = {self.settled_table, self.recent_table, self.totals_table}
         if own_tables.isdisjoint(self._warehouse.tables()):
             orders = with_order_block(raw_orders).withColumn("cancelled", F.lit(False))
-            settled = self._warehouse.stage(self.settled_table, orders.to(_ORDER), [ORDER_BLOCK])
+            settled = self._warehouse.stage(
+                self.settled_table, orders.to(_ORDER), [ORDER_BLOCK], in_order=True
+            )
             self._warehouse.commit(settled, marks=self._size_marks(settled.rows.count(), 0))
 
     def keep_store_totals(self) -> None:

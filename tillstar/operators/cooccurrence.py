@@ -21,7 +21,7 @@ from tillstar.operators.ordering import top_per_group
 from tillstar.sources.storage import materialize
 
 SMALL_BASKET = 32
-TILE_ITEMS = 512
+TILE_ITEMS = 256
 
 
 def frequent_pairs(
@@ -76,9 +76,8 @@ def _meetings_in_prefixes(lines: DataFrame, tile_items: int) -> DataFrame:
     left = tiled.toDF("basket", "item_a", "tile_a", "tile_b")
     right = tiled.toDF("basket", "item_b", "tile_b", "tile_a")
     tile = ["basket", "tile_a", "tile_b"]
-    tasks = lines.sparkSession.sparkContext.defaultParallelism
     return (
-        left.repartition(tasks, *tile)
+        left.repartition(*tile)
         .join(right, tile)
         .where(F.col("item_a") < F.col("item_b"))
         .select("item_a", "item_b")

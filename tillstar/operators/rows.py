@@ -8,7 +8,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RANGE_CHUNK = 10_000
+RANGE_CHUNK = 1000
 
 Rule = Callable[[Column], Column]
 
@@ -84,7 +84,6 @@ def expand_range(frame: DataFrame, size: str, number: str) -> DataFrame:
         number, F.explode(F.sequence(F.lit(0), last, F.lit(RANGE_CHUNK)))
     )
     chunk_end = F.least(F.col(number) + (RANGE_CHUNK - 1), last)
-    tasks = frame.sparkSession.sparkContext.defaultParallelism
-    return chunks.repartition(tasks, *chunks.columns).withColumn(
+    return chunks.repartition(*chunks.columns).withColumn(
         number, F.explode(F.sequence(F.col(number), chunk_end))
     )

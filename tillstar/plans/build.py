@@ -230,7 +230,7 @@ def _stage_orders(
     violations = [
         constraints.type_violations(raw, ORDERS_EXTRACT, ORDERS_TABLE),
         constraints.length_violations(table.rows, ORDERS_EXTRACT, ORDERS_TABLE),
-        constraints.nulled_key_violations(table.rows, REPAIRED_DIMENSIONS),
+        constraints.nulled_key_violations(raw, table.rows),
         constraints.foreign_key_violations(table.rows, by_column),
     ]
     return Checked([table], warehouse.stage(violations_table, union_by_name(violations)))

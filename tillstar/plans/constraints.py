@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import parse_date
 from tillstar.functions.identifiers import is_uuid
 from tillstar.functions.numbers import PLAIN_DECIMAL, as_smallint, digits_as_number, strip_currency
+from tillstar.functions.retail import weight_to_kg
 from tillstar.functions.text import BLANK, MISSING_MARKERS
 from tillstar.operators.rows import union_by_name
 from tillstar.plans.cleaning import EMPTY_OR_NULL
@@ -24,11 +25,11 @@ from tillstar.plans.dimensions import (
     CARDS,
     ORDERS_TABLE,
     PRODUCTS,
+    REPAIRED_DIMENSIONS,
     SALE_TIMES,
     STORES,
     USERS,
     Dimension,
-    unmatched_column,
 )
 
 WARNING = "warning"
@@ -68,6 +69,11 @@ CELL_TYPES = {
     "raw_sale_times": {"date_uuid": _UUID},
 }
 
+# Free text that cleaning reads as well as it can. Losing a value is reported but breaks nothing.
+BEST_EFFORT_TYPES = {
+    "raw_products": {"weight": CellType("weight", lambda cell: F.isnotnull(weight_to_kg(cell)))}
+}
+
 # The greatest number of characters that the warehouse allows in its text columns.
 MAX_LENGTHS = {
     "raw_orders": {"card_number": 40, "store_code": 40, "product_code": 40},
@@ -101,20 +107,24 @@ class ConstraintError(ValueError):
 
 
 def require_none(violations: DataFrame, what: str) -> None:
-    """Raise ``ConstraintError``, with a few examples, unless ``violations`` is empty."""
-    examples = violations.take(EXAMPLES_IN_MESSAGE)
+    """Raise ``ConstraintError``, with a few examples, unless ``violations`` is empty.
+
+    The examples leave out the offending values, which may be card numbers or names, because error
+    messages end up in logs.
+    """
+    examples = violations.drop("value", "cell", "key_value").take(EXAMPLES_IN_MESSAGE)
     if examples:
         raise ConstraintError(f"{what}, such as {[row.asDict() for row in examples]}")
 
 
-def failing_cells(rows: DataFrame, extract: str, *row_id: str) -> DataFrame:
+def failing_cells(rows: DataFrame, types: Mapping[str, CellType], *row_id: str) -> DataFrame:
     """``column_name``, ``expected`` and ``cell`` of each filled cell that cannot take its type."""
     checks = []
-    for name, cell_type in CELL_TYPES[extract].items():
+    for name, cell_type in types.items():
         text = F.col(name).cast("string")
         fails = ~cell_type.accepts(F.col(name)) & ~text.isin(*EMPTY_OR_NULL)
         checks += [F.lit(name), F.lit(cell_type.name), F.when(fails, text)]
-    stacked = F.stack(F.lit(len(CELL_TYPES[extract])), *checks)
+    stacked = F.stack(F.lit(len(types)), *checks)
     cells = rows.select(*row_id, stacked.alias("column_name", "expected", "cell"))
     return cells.where(F.isnotnull("cell"))
 
@@ -152,8 +162,11 @@ def unmatched_keys(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
 def type_violations(raw: DataFrame, extract: str, table: str) -> DataFrame:
     """Cells that hold a value, not just a marker for none, and lose it when they are typed."""
     cell = F.col("cell")
-    lost = failing_cells(raw, extract).where(~cell.isin(*MISSING_MARKERS) & ~cell.rlike(BLANK))
-    return _violations(lost.groupBy("column_name", "cell").count(), table, "type", ERROR)
+    declared = CELL_TYPES[extract]
+    failing = failing_cells(raw, {**declared, **BEST_EFFORT_TYPES.get(extract, {})})
+    lost = failing.where(~cell.isin(*MISSING_MARKERS) & ~cell.rlike(BLANK))
+    severity = F.when(F.col("column_name").isin(*declared), ERROR).otherwise(WARNING)
+    return _violations(lost.groupBy("column_name", "cell").count(), table, "type", severity)
 
 
 def length_violations(typed: DataFrame, extract: str, table: str) -> DataFrame:
@@ -181,12 +194,18 @@ def primary_key_violations(typed: DataFrame, dimension: Dimension) -> DataFrame:
     return _violations(counts, dimension.table, "primary_key", FATAL)
 
 
-def nulled_key_violations(orders: DataFrame, dimensions: tuple[Dimension, ...]) -> DataFrame:
-    """How many well-formed keys of each column were nulled because they matched nothing."""
-    totals = orders.agg(*(F.count(unmatched_column(each)).alias(each.key) for each in dimensions))
-    counts = totals.unpivot([], None, "column_name", "nulled").where(F.col("nulled") > 0)
-    counts = counts.select("column_name", F.lit(None).cast("string"), "nulled")
-    return _violations(counts, ORDERS_TABLE, "nulled_key", WARNING)
+def nulled_key_violations(raw: DataFrame, repaired: DataFrame) -> DataFrame:
+    """How many date and user keys were nulled, for being malformed or for matching nothing."""
+    keys = [dimension.key for dimension in REPAIRED_DIMENSIONS]
+    before = raw.agg(*(F.count(key).alias(key) for key in keys))
+    after = repaired.agg(*(-F.count(key) for key in keys))
+    counts = (
+        before.union(after)
+        .unpivot([], keys, "column_name", "filled")
+        .groupBy("column_name", F.lit(None).cast("string"))
+        .agg(F.sum("filled").alias("nulled"))
+    )
+    return _violations(counts.where(F.col("nulled") > 0), ORDERS_TABLE, "nulled_key", WARNING)
 
 
 def foreign_key_violations(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -27,7 +27,8 @@ def check_column_types(
         rows = read_input(spark, data_dir, extract).withColumns(
             {"table_name": F.lit(extract), "row_id": F.col(row_id)}
         )
-        return constraints.failing_cells(rows, extract, "table_name", "row_id")
+        types = constraints.CELL_TYPES[extract]
+        return constraints.failing_cells(rows, types, "table_name", "row_id")
 
     cells = union_by_name(map(failing, constraints.CELL_TYPES))
     stored = Warehouse(spark, warehouse_dir).replace(TYPE_VIOLATIONS_TABLE, cells)

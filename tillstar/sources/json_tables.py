@@ -64,7 +64,7 @@ def json_table_rows(files: DataFrame, text: str, columns: Mapping[str, str]) ->
     )
     # Looking a label up in a Spark map scans the map, so cells are regrouped by label instead.
     cell_of = {
-        name: F.first(F.when(F.col("_field") == field, F.col("_cell")), ignorenulls=True)
+        name: F.last(F.when(F.col("_field") == field, F.col("_cell")), ignorenulls=True)
         for name, field in columns.items()
     }
     regrouped = (
@@ -91,4 +91,4 @@ def _by_record(columns: Mapping[str, str]) -> ArrayType:
 
 
 def _is_array(text: Column) -> Column:
-    return F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+    return text.rlike(r"\A\s*+\[")

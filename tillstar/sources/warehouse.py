@@ -127,13 +127,18 @@ class Warehouse:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return self._scan(table, StructType.fromJson(entry["schema"]), folders)
 
-    def stage(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Staged:
-        """Write rows that are to replace the whole table."""
+    def stage(
+        self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), in_order: bool = False
+    ) -> Staged:
+        """Write rows that are to replace the whole table.
+
+        Partitioned rows are rebalanced, which gives a small partition one file and splits a crowded
+        one among tasks. Rows that are roughly ``in_order`` of their partitions can skip that.
+        """
         write = f"write={datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
         target = self.root / f"{table}/{write}"
         if partition_by:
-            # Rebalancing gives a small partition one file and splits a crowded one among tasks.
-            balanced = rows.hint("rebalance", *partition_by)
+            balanced = rows if in_order else rows.hint("rebalance", *partition_by)
             balanced.write.partitionBy(*partition_by).parquet(target.uri)
             written = target.glob("/".join(f"{column}=*" for column in partition_by))
             folders = tuple(f"{write}/{partition}" for partition in written)
