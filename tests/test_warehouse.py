@@ -61,11 +61,22 @@ def test_partitions_are_replaced_emptied_and_appended_to(spark, warehouse):
 
     assert column(warehouse.read("t"), "v") == ["B", "a", "c", "e"]
     assert column(warehouse.read("t", ["part=1"]), "v") == ["a", "e"]
-    warehouse.compact("t")
+    assert [path.rpartition("/")[2] for path in warehouse.unused_folders()] == replaced
+    uncrowded = warehouse.read("t", ["part=3"]).inputFiles()
+    warehouse.compact("t", min_folders=2)
+    assert warehouse.read("t", ["part=3"]).inputFiles() == uncrowded
     assert len(warehouse.read("t").inputFiles()) == 3
     assert column(warehouse.read("t"), "v") == ["B", "a", "c", "e"]
 
 
+def test_an_unpartitioned_table_is_compacted_whole(spark, warehouse):
+    for number in range(3):
+        warehouse.commit(warehouse.stage_append("t", frame(spark, n=[number])))
+    warehouse.compact("t", min_folders=3)
+    assert len(warehouse.read("t").inputFiles()) == 1
+    assert column(warehouse.read("t"), "n") == [0, 1, 2]
+
+
 def test_an_append_must_fit_the_table(spark, warehouse):
     warehouse.replace("t", frame(spark, part=[1], v=[1]))
     with pytest.raises(ValueError, match="partitioned by"):

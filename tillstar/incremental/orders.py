@@ -93,6 +93,7 @@ class OrderBook:
         ``from_totals`` stages from them.
         """
         warehouse = self._warehouse
+        warehouse.compact(self.recent_table)
         changes = warehouse.stage_append(self.recent_table, self._effective_changes(delivery))
         added = changes.rows.count()
         if not added:

@@ -18,7 +18,7 @@ from tillstar.plans.dimensions import (
     unmatched_column,
 )
 from tillstar.session import in_parallel
-from tillstar.sources.deliveries import unpack_sale_time_files
+from tillstar.sources.deliveries import SALE_TIME_FILES
 from tillstar.sources.inputs import read_input
 from tillstar.sources.storage import ScratchFolder
 from tillstar.sources.warehouse import Staged, Warehouse
@@ -36,12 +36,9 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
     The orders that were relinked are added to ``relinked_orders``.
     """
     stored = SALE_TIMES.read(warehouse)
-    delivered = SALE_TIMES.typed_rows(unpack_sale_time_files(files).rows).withColumn(
-        "row_no", F.col("row_label").try_cast("bigint")
-    )
-    precedence = ["delivered_at", "file_id", "row_no", "row_label"]
+    delivered = SALE_TIMES.typed_rows(SALE_TIME_FILES.unpack(files).rows)
     with ScratchFolder(warehouse.spark) as scratch:
-        winners = scratch.hold(latest_per_key(delivered, ["date_uuid"], precedence))
+        winners = scratch.hold(latest_per_key(delivered, ["date_uuid"], SALE_TIME_FILES.precedence))
         late = scratch.hold(not_yet_in(winners, stored, ["date_uuid"]))
         times = SALE_TIMES.declare_key(late.to(stored.schema))
         added, relinked = in_parallel(

@@ -6,7 +6,6 @@ order in which deliveries are applied, and any delivered row beats one from the
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +16,7 @@ from tillstar.operators.duplicates import latest_per_key
 from tillstar.operators.rows import union_by_name
 from tillstar.plans.dimensions import CARDS, PRODUCTS, Dimension
 from tillstar.session import in_parallel
-from tillstar.sources.deliveries import Unpacked, unpack_card_pages, unpack_product_files
+from tillstar.sources.deliveries import CARD_PAGES, PRODUCT_FILES, DeliveryKind, Unpacked
 from tillstar.sources.inputs import read_input
 from tillstar.sources.warehouse import Warehouse
 
@@ -27,12 +26,7 @@ class Upsert:
     """How the deliveries of one source are merged into a dimension."""
 
     dimension: Dimension
-    source: str
-    unpack: Callable[[DataFrame], Unpacked]
-    place: tuple[str, ...]
-    """The columns that identify a delivered row."""
-    precedence: tuple[str, ...]
-    """The columns by which the greatest of a key's delivered rows wins."""
+    kind: DeliveryKind
 
     def apply_delivery(self, warehouse: Warehouse, delivery: DataFrame) -> None:
         """Merge a delivery into the stored dimension, whose ``outcome`` column says what happened.
@@ -40,13 +34,13 @@ class Upsert:
         A key is ``kept`` as extracted, ``updated`` by a delivery, or ``inserted`` by one. Rows that
         cannot be used are added to ``<table>_rejected``.
         """
-        unpacked = self.unpack(delivery)
+        unpacked = self.kind.unpack(delivery)
         table = self.dimension.table
         delivered = self.dimension.typed_rows(unpacked.rows)
         merged = self._merge(self.dimension.read(warehouse), delivered)
         rejected = self._rejected(unpacked)
         known = warehouse.read(f"{table}_rejected", like=rejected.schema)
-        newly_rejected = rejected.join(known, list(self.place), "left_anti")
+        newly_rejected = rejected.join(known, list(self.kind.place), "left_anti")
         writes = [
             partial(warehouse.stage, table, merged),
             partial(warehouse.stage_append, f"{table}_rejected", newly_rejected),
@@ -59,21 +53,21 @@ class Upsert:
         if dimension.table not in warehouse.tables():
             raw = read_input(spark, data_dir, dimension.extract)
             warehouse.replace(dimension.table, dimension.build(raw))
-        self.apply_delivery(warehouse, read_input(spark, data_dir, self.source))
+        self.apply_delivery(warehouse, read_input(spark, data_dir, self.kind.source))
         return warehouse.read(dimension.table)
 
     def _merge(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
-        key = self.dimension.key
+        key, precedence = self.dimension.key, self.kind.precedence
         if "outcome" not in stored.columns:
             stored = stored.withColumn("outcome", F.lit("kept"))
-        rows = union_by_name([stored, delivered.select(*self.dimension.columns, *self.precedence)])
+        rows = union_by_name([stored, delivered.select(*self.dimension.columns, *precedence)])
         was_extracted = F.bool_or(F.col("outcome") != "inserted").alias("was_extracted")
         outcome = (
-            F.when(F.isnull(self.precedence[0]), "kept")
+            F.when(F.isnull(precedence[0]), "kept")
             .when(F.col("was_extracted"), "updated")
             .otherwise("inserted")
         )
-        winners = latest_per_key(rows, [key], self.precedence, was_extracted)
+        winners = latest_per_key(rows, [key], precedence, was_extracted)
         merged = winners.withColumn("outcome", outcome).drop("was_extracted")
         return self.dimension.declare_key(merged)
 
@@ -83,20 +77,8 @@ class Upsert:
         return union_by_name([rows.where(F.isnotnull("reason")), unreadable])
 
 
-PRODUCT_UPSERT = Upsert(
-    PRODUCTS,
-    "product_files",
-    unpack_product_files,
-    place=("file_id", "record_no"),
-    precedence=("delivered_at", "file_id", "record_no"),
-)
-CARD_UPSERT = Upsert(
-    CARDS,
-    "card_pages",
-    unpack_card_pages,
-    place=("doc_id", "page_no", "line_no"),
-    precedence=("doc_id", "page_no", "line_no"),
-)
+PRODUCT_UPSERT = Upsert(PRODUCTS, PRODUCT_FILES)
+CARD_UPSERT = Upsert(CARDS, CARD_PAGES)
 
 
 def merge_product_files(

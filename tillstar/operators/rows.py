@@ -84,6 +84,8 @@ def expand_range(frame: DataFrame, size: str, number: str) -> DataFrame:
         number, F.explode(F.sequence(F.lit(0), last, F.lit(RANGE_CHUNK)))
     )
     chunk_end = F.least(F.col(number) + (RANGE_CHUNK - 1), last)
-    return chunks.repartition(*chunks.columns).withColumn(
+    # A fixed number of tasks, because Spark would merge partitions that look small before this.
+    tasks = frame.sparkSession.sparkContext.defaultParallelism
+    return chunks.repartition(tasks, *chunks.columns).withColumn(
         number, F.explode(F.sequence(F.col(number), chunk_end))
     )

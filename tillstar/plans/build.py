@@ -34,12 +34,7 @@ from tillstar.plans.dimensions import (
 )
 from tillstar.schemas import EXTRACTS, ORDER_COLUMNS
 from tillstar.session import in_parallel
-from tillstar.sources.deliveries import (
-    unpack_card_pages,
-    unpack_product_files,
-    unpack_sale_time_files,
-    unpack_store_responses,
-)
+from tillstar.sources.deliveries import CARD_PAGES, PRODUCT_FILES, SALE_TIME_FILES, STORE_RESPONSES
 from tillstar.sources.inputs import read_checked_input
 from tillstar.sources.storage import materialize
 from tillstar.sources.warehouse import Staged, Warehouse
@@ -47,6 +42,13 @@ from tillstar.sources.warehouse import Staged, Warehouse
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), ORDERS_TABLE)
 VIOLATIONS_TABLE = "violations"
 
+DELIVERED_AS = {
+    CARDS: CARD_PAGES,
+    STORES: STORE_RESPONSES,
+    PRODUCTS: PRODUCT_FILES,
+    SALE_TIMES: SALE_TIME_FILES,
+}
+
 
 class Checked(NamedTuple):
     """Staged tables, and the violations found in them."""
@@ -109,31 +111,23 @@ def build_star_from_sources(
     """Like ``build_star_schema``, but straight from the sources that ``load_all_sources`` reads.
 
     Cards, stores, products and sale times come from their documents, responses and files. Of the
-    rows with one key, the one delivered last wins.
+    rows with one key, the one delivered last wins. What cannot be read goes to
+    ``<table>_unreadable``.
     """
-    label = F.col("row_label")
-    deliveries = {
-        CARDS: ("card_pages", unpack_card_pages, ["doc_id", "page_no", "line_no"]),
-        STORES: ("store_responses", unpack_store_responses, ["request_id"]),
-        PRODUCTS: ("product_files", unpack_product_files, ["delivered_at", "file_id", "record_no"]),
-        SALE_TIMES: (
-            "sale_time_files",
-            unpack_sale_time_files,
-            ["delivered_at", "file_id", label.try_cast("bigint"), label],
-        ),
-    }
+    warehouse = Warehouse(spark, warehouse_dir)
 
     def as_extract(dimension: Dimension) -> DataFrame:
-        source, unpack, place = deliveries[dimension]
-        rows = unpack(read_checked_input(spark, data_dir, source)).rows
-        placed = rows.orderBy(*place).withColumn("row_index", F.monotonically_increasing_id())
-        return materialize(placed.select(*EXTRACTS[dimension.extract].names))
-
-    unpacked = in_parallel(spark, [partial(as_extract, dimension) for dimension in deliveries])
-    extracts = {dimension.extract: rows for dimension, rows in zip(deliveries, unpacked)}
+        kind = DELIVERED_AS[dimension]
+        rows, unreadable = kind.unpack(read_checked_input(spark, data_dir, kind.source))
+        warehouse.replace(f"{dimension.table}_unreadable", unreadable)
+        in_order = rows.orderBy(*kind.precedence)
+        numbered = in_order.withColumn("row_index", F.monotonically_increasing_id())
+        return materialize(numbered.select(*EXTRACTS[dimension.extract].names))
+
+    unpacked = in_parallel(spark, [partial(as_extract, dimension) for dimension in DELIVERED_AS])
+    extracts = {dimension.extract: rows for dimension, rows in zip(DELIVERED_AS, unpacked)}
     for name in (USERS.extract, ORDERS_EXTRACT):
         extracts[name] = read_checked_input(spark, data_dir, name)
-    warehouse = Warehouse(spark, warehouse_dir)
     publish_star(warehouse, extracts, strict)
     return _summary(warehouse, extracts)
 

@@ -6,7 +6,7 @@ the table then holds. Without a warehouse folder it makes a trial run in scratch
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,16 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators.rows import count_rows
 from tillstar.plans.cleaning import clean_orders
-from tillstar.plans.dimensions import CARDS, ORDERS_TABLE, PRODUCTS, SALE_TIMES, STORES, USERS
+from tillstar.plans.dimensions import (
+    CARDS,
+    ORDERS_EXTRACT,
+    ORDERS_TABLE,
+    PRODUCTS,
+    SALE_TIMES,
+    STORES,
+    USERS,
+    Dimension,
+)
 from tillstar.plans.runs import Run
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import (
+    CARD_PAGES,
+    PRODUCT_FILES,
+    SALE_TIME_FILES,
+    STORE_RESPONSES,
+    DeliveryKind,
     Unpacked,
-    unpack_card_pages,
-    unpack_product_files,
-    unpack_sale_time_files,
-    unpack_store_responses,
 )
 from tillstar.sources.inputs import read_checked_input
 from tillstar.sources.warehouse import Warehouse
@@ -39,6 +49,15 @@ class Load:
     columns: tuple[str, ...]
     unpack: Callable[[DataFrame], Unpacked] | None = None
 
+    @classmethod
+    def of_extract(cls, dimension: Dimension, columns: Sequence[str]) -> Load:
+        return cls(dimension.extract, dimension.table, dimension.clean, ("row_index", *columns))
+
+    @classmethod
+    def of_delivery(cls, kind: DeliveryKind, dimension: Dimension, columns: Sequence[str]) -> Load:
+        placed = (*kind.place, *columns)
+        return cls(kind.source, dimension.table, dimension.clean, placed, kind.unpack)
+
     def into(
         self, warehouse: Warehouse, source: DataFrame, marks: Mapping[str, str] | None = None
     ) -> DataFrame:
@@ -68,36 +87,12 @@ _PRODUCT_COLUMNS = (
     "removed",
 )
 
-USER_LOAD = Load("raw_users", USERS.table, USERS.clean, ("row_index", *USERS.columns))
-CARD_LOAD = Load(
-    "card_pages",
-    CARDS.table,
-    CARDS.clean,
-    ("doc_id", "page_no", "line_no", *CARDS.columns),
-    unpack_card_pages,
-)
-STORE_LOAD = Load(
-    "store_responses",
-    STORES.table,
-    STORES.clean,
-    ("crawl_id", "store_number", *STORES.columns),
-    unpack_store_responses,
-)
-PRODUCT_LOAD = Load(
-    "product_files",
-    PRODUCTS.table,
-    PRODUCTS.clean,
-    ("file_id", "record_no", *_PRODUCT_COLUMNS),
-    unpack_product_files,
-)
-ORDER_LOAD = Load("raw_orders", ORDERS_TABLE, clean_orders, ORDER_COLUMNS)
-SALE_TIME_LOAD = Load(
-    "sale_time_files",
-    SALE_TIMES.table,
-    SALE_TIMES.clean,
-    ("file_id", "row_label", *SALE_TIMES.columns),
-    unpack_sale_time_files,
-)
+USER_LOAD = Load.of_extract(USERS, USERS.columns)
+CARD_LOAD = Load.of_delivery(CARD_PAGES, CARDS, CARDS.columns)
+STORE_LOAD = Load.of_delivery(STORE_RESPONSES, STORES, STORES.columns)
+PRODUCT_LOAD = Load.of_delivery(PRODUCT_FILES, PRODUCTS, _PRODUCT_COLUMNS)
+ORDER_LOAD = Load(ORDERS_EXTRACT, ORDERS_TABLE, clean_orders, ORDER_COLUMNS)
+SALE_TIME_LOAD = Load.of_delivery(SALE_TIME_FILES, SALE_TIMES, SALE_TIMES.columns)
 
 LOADS = (USER_LOAD, CARD_LOAD, STORE_LOAD, PRODUCT_LOAD, ORDER_LOAD, SALE_TIME_LOAD)
 
@@ -132,8 +127,7 @@ def load_products_from_extract(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Clean the full catalogue extract into ``dim_products``, for when there are no files."""
-    load = Load(PRODUCTS.extract, PRODUCTS.table, PRODUCTS.clean, ("row_index", *_PRODUCT_COLUMNS))
-    return load.run(spark, data_dir, warehouse_dir)
+    return Load.of_extract(PRODUCTS, _PRODUCT_COLUMNS).run(spark, data_dir, warehouse_dir)
 
 
 def load_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -221,8 +221,7 @@ DELIVERED_PRODUCTS_SQL = product_dimension(
     PRODUCT_FILE_ROWS_SQL, "struct_pack(delivered_at, file_id, record_no) AS row_index"
 )
 DELIVERED_SALE_TIMES_SQL = sale_time_dimension(
-    SALE_TIME_FILE_ROWS_SQL,
-    "struct_pack(delivered_at, file_id, row_no := try_cast(row_label AS BIGINT)) AS row_index",
+    SALE_TIME_FILE_ROWS_SQL, "struct_pack(delivered_at, file_id, row_no) AS row_index"
 )
 
 BUILD_STAR_FROM_SOURCES_SQL = over_star(

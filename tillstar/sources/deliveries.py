@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -36,24 +37,37 @@ class Unpacked(NamedTuple):
     unreadable: DataFrame
 
 
+@dataclass(frozen=True)
+class DeliveryKind:
+    """How one input table of deliveries is read."""
+
+    source: str
+    unpack: Callable[[DataFrame], Unpacked]
+    place: tuple[str, ...]
+    """The columns that identify an unpacked row."""
+    precedence: tuple[str, ...]
+    """The columns that put unpacked rows in the order of their delivery."""
+
+
 def unpack_card_pages(pages: DataFrame) -> Unpacked:
     """Stack the card tables of all pages. A page that came twice counts once."""
     once = pages.select("doc_id", "page_no", "page_text").distinct()
-    place = ("doc_id", "page_no", "line_no")
-    cards, skipped = _split_complete(page_table_lines(once, "page_text", CARD_COLUMNS), place)
+    lines = page_table_lines(once, "page_text", CARD_COLUMNS)
+    cards, skipped = _split_complete(lines, CARD_PAGES.place)
     return Unpacked(cards, skipped.where(F.trim("raw_text") != ""))
 
 
 def unpack_product_files(files: DataFrame) -> Unpacked:
     """The records of the catalogue's CSV files."""
     records = csv_records(files, "file_text", PRODUCT_FILE_COLUMNS)
-    return _split_complete(records, ("file_id", "record_no"))
+    return _split_complete(records, PRODUCT_FILES.place)
 
 
 def unpack_sale_time_files(files: DataFrame) -> Unpacked:
-    """The rows of the JSON files of sale times."""
+    """The rows of the JSON files of sale times; ``row_no`` is their label as a number."""
+    rows = json_table_rows(files, "file_text", SALE_TIME_FILE_COLUMNS)
     return Unpacked(
-        json_table_rows(files, "file_text", SALE_TIME_FILE_COLUMNS),
+        rows.withColumn("row_no", F.col("row_label").try_cast("bigint")),
         unreadable_json_tables(files, "file_text", SALE_TIME_FILE_COLUMNS),
     )
 
@@ -70,6 +84,32 @@ def unpack_store_responses(responses: DataFrame) -> Unpacked:
     return Unpacked(stores, failed.distinct())
 
 
+CARD_PAGES = DeliveryKind(
+    "card_pages",
+    unpack_card_pages,
+    place=("doc_id", "page_no", "line_no"),
+    precedence=("doc_id", "page_no", "line_no"),
+)
+PRODUCT_FILES = DeliveryKind(
+    "product_files",
+    unpack_product_files,
+    place=("file_id", "record_no"),
+    precedence=("delivered_at", "file_id", "record_no"),
+)
+SALE_TIME_FILES = DeliveryKind(
+    "sale_time_files",
+    unpack_sale_time_files,
+    place=("file_id", "row_label"),
+    precedence=("delivered_at", "file_id", "row_no", "row_label"),
+)
+STORE_RESPONSES = DeliveryKind(
+    "store_responses",
+    unpack_store_responses,
+    place=("crawl_id", "store_number"),
+    precedence=("request_id",),
+)
+
+
 def store_answers(responses: DataFrame) -> DataFrame:
     """The good responses about single stores, with the fields of their bodies as columns.
 

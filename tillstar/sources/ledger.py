@@ -45,6 +45,7 @@ def stage_unseen(
     day = F.col(time_column).cast("date").alias(DAY)
     unseen = rows.withColumn(DAY, day).distinct()
     if warehouse.partitions(table):
+        warehouse.compact(table)
         days = partitions_of((rows if derived_from is None else derived_from).select(day), DAY)
         unseen = not_yet_in(unseen, warehouse.read(table, days), keys)
     return warehouse.stage_append(table, unseen, [DAY])

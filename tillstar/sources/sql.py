@@ -61,7 +61,7 @@ _SALE_TIME_CELLS = ", ".join(
 )
 
 SALE_TIME_FILE_ROWS_SQL = f"""
-SELECT file_id, delivered_at, row_label, {_SALE_TIME_CELLS}
+SELECT file_id, delivered_at, row_label, {_SALE_TIME_CELLS}, try_cast(row_label AS BIGINT) AS row_no
 FROM (
     SELECT file_id, delivered_at, cells.value ->> '$' AS cell,
         if(layout = 'ARRAY', parts.key, cells.key) AS row_label,

@@ -9,7 +9,8 @@ it adds one small file that lists the folders now making up each table::
     sales_mart/write=20240115T021000-07bd33c4/sale_year=2023/sale_month=11/part-....parquet
 
 A job that stops before its commit has changed nothing. Nothing is ever deleted, so running
-queries keep their files. One application at a time may write to a warehouse.
+queries keep their files. One application at a time may write to a warehouse, and one job at a time
+to a table.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import copy
 import json
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timezone
@@ -29,6 +31,7 @@ from pyspark.sql.types import StructType
 from tillstar.sources.storage import Location, ScratchFolder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+CROWDED_FOLDERS = 64
 
 _COMMIT_LOCK = threading.Lock()
 
@@ -176,22 +179,33 @@ class Warehouse:
         self.commit(staged)
         return staged.rows
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have left in many small files."""
-        rows = self.read(table)
-        partition_by = self._state()["tables"][table]["partition_by"]
-        self.replace(table, rows if partition_by else rows.hint("rebalance"), partition_by)
+    def compact(self, table: str, min_folders: int = CROWDED_FOLDERS) -> None:
+        """Rewrite the partitions of a table that appends have spread over many folders."""
+        entry = self._state()["tables"].get(table, {"folders": ()})
+        folders = Counter(map(_partition_of, entry["folders"]))
+        crowded = [partition for partition, count in folders.items() if count >= min_folders]
+        if crowded:
+            rows, partition_by = self.read(table, crowded), entry["partition_by"]
+            merged = rows if partition_by else rows.hint("rebalance")
+            self.commit(self.stage_partitions(table, merged, partition_by, crowded))
 
     def unused_folders(self) -> list[str]:
-        """Folders that no table uses now, for whoever decides how long old versions are kept."""
+        """Folders that no table uses now, for whoever decides how long old versions are kept.
+
+        A running job's staged folders are among them, so only old ones are safe to remove.
+        """
         in_use = {
-            f"{table}/{folder.partition('/')[0]}"
+            f"{table}/{folder}"
             for table, entry in self._state()["tables"].items()
             for folder in entry["folders"]
         }
-        return [
-            f"{self.root.uri}/{path}" for path in self.root.glob("*/write=*") if path not in in_use
-        ]
+        depths = {"/".join(path.split("/")[:2]): path.count("/") - 1 for path in in_use}
+        stored = (
+            path
+            for write in self.root.glob("*/write=*")
+            for path in self.root.glob(write + "/*=*" * depths.get(write, 0))
+        )
+        return [f"{self.root.uri}/{path}" for path in stored if path not in in_use]
 
     def register_views(self, tables: Sequence[str] | None = None) -> None:
         """Make tables, by default all, available to ``spark.sql`` under their names."""
