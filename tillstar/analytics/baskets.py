@@ -25,9 +25,8 @@ def products_bought_together(
         .dropna()
         .distinct()
     )
-    # A product in fewer baskets than a pair needs is in no pair.
     frequent = lines.groupBy("item").count().where(F.col("count") >= min_baskets)
-    pairs = frequent_pairs(lookup(lines, frequent, "item", "left_semi"), min_baskets)
+    pairs = frequent_pairs(lines, min_baskets)
     pairs = lookup(pairs, frequent.toDF("item_a", "with_a"), "item_a")
     pairs = lookup(pairs, frequent.toDF("item_b", "with_b"), "item_b")
 

@@ -35,10 +35,10 @@ def frequent_pairs(
     ``lines`` holds distinct, non-null ``basket`` and ``item`` values. The two sizes only steer
     how the work is done; the result does not depend on them.
     """
-    sizes = lines.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(lines, sizes, "basket"))
-    small = sized.where(F.col("size") <= small_basket)
-    large = sized.where(F.col("size") > small_basket)
+    sizes = lines.groupBy("basket").agg(F.count("*").alias("size"))
+    large_baskets = materialize(sizes.where(F.col("size") > small_basket))
+    small = lookup(lines, large_baskets, "basket", "left_anti")
+    large = materialize(lookup(lines, large_baskets, "basket"))
 
     held_back = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1)
     held_back = held_back.select("basket", "item")
@@ -58,6 +58,7 @@ def frequent_pairs(
 
 
 def _meetings_in_small_baskets(lines: DataFrame) -> DataFrame:
+    """Each list is no longer than a small basket, so a line takes part in few meetings."""
     baskets = lines.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
     firsts = baskets.select("items", F.posexplode("items").alias("position", "item_a"))
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
