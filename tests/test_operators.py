@@ -17,7 +17,7 @@ from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.duplicates import flag_duplicates, latest_per_key
 from tillstar.operators.gaps import gaps_within_day, merge_sessions
 from tillstar.operators.joins import null_orphan_keys, orphans
-from tillstar.operators.ordering import Slices, top_per_group
+from tillstar.operators.ordering import Slices, as_of_join, top_per_group
 from tillstar.operators.rows import RANGE_CHUNK, drop_columns, expand_range, union_by_name
 
 
@@ -92,6 +92,23 @@ def test_slices_carry_totals_and_neighbours_across_cuts(spark, settings, groups)
     assert sliced.frame.where("group = 'hot'").select("_slice").distinct().count() > 3
 
 
+def test_as_of_join_takes_the_latest_version_up_to_and_including_the_time(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = random.Random(9)
+    events = [(chance.choice("aaaabc"), chance.randrange(40)) for _ in range(300)]
+    versions = sorted({(chance.choice("aab"), chance.randrange(5, 40)) for _ in range(25)})
+    found = as_of_join(
+        frame(spark, **dict(zip(("key", "time"), zip(*events)))),
+        frame(spark, **dict(zip(("key", "time"), zip(*versions)))).withColumn("v", F.col("time")),
+        "key",
+        "time",
+    )
+    assert bag(found) == Counter(
+        (key, time, max((t for k, t in versions if k == key and t <= time), default=None))
+        for key, time in events
+    )
+
+
 def test_gaps_skip_repeats_and_stay_within_the_day(spark):
     events = frame(spark, day=[1, 1, 1, 1, 2], second=[50, 10, 10, 15, 0])
     assert set(rows(gaps_within_day(events, ["day"], "second"))) == {

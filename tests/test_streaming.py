@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -77,6 +78,15 @@ def test_a_recorded_log_is_read_in_batches_and_only_once(spark, warehouse, tmp_p
         assert warehouse.version() == 3
 
 
+def test_a_file_with_an_old_date_is_not_ignored(spark, warehouse, tmp_path):
+    land(tmp_path, "order_feed", "recent", [change(1, 1, "insert", "2024-01-01")])
+    intake.stream_load_orders(spark, tmp_path, warehouse.root.uri)
+    land(tmp_path, "order_feed", "restored", [change(2, 2, "insert", "2024-01-01")])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(tmp_path / "order_feed.parquet/restored.parquet", (a_year_ago, a_year_ago))
+    assert intake.stream_load_orders(spark, tmp_path, warehouse.root.uri).count() == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, warehouse, tmp_path):
     def wait_for_commits(count: int) -> None:
         deadline = time.monotonic() + 120

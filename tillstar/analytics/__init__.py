@@ -1 +1 @@
-"""How things are connected: products through baskets, and accounts through shared details."""
+"""How things are connected: products by baskets, accounts by details, orders by past prices."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from tillstar.plans.sql import over_star
+from tillstar.functions.sql import number
+from tillstar.plans.sql import IS_DELISTED, cleaned_products, over_star
+from tillstar.sources.sql import PRODUCT_FILE_ROWS_SQL
 
 PRODUCTS_BOUGHT_TOGETHER_SQL = over_star("""
 WITH lines AS (
@@ -52,3 +54,37 @@ RESOLVE_DUPLICATE_USERS_SQL = _with_groups(
     "SELECT user_uuid, lowest AS person_id, count(*) OVER (PARTITION BY lowest) AS accounts "
     "FROM grouped",
 )
+
+_LISTED_PRICES = f"""
+SELECT DISTINCT ON (product_code, delivered_at) product_code, delivered_at,
+    {number("product_price", "DECIMAL(12, 2)")} AS price
+FROM ({cleaned_products(PRODUCT_FILE_ROWS_SQL, "delivered_at, file_id, record_no")})
+WHERE product_code IS NOT NULL AND price IS NOT NULL AND NOT {IS_DELISTED}
+ORDER BY file_id DESC, record_no DESC
+"""
+
+PRICE_CHANGES_SQL = over_star(f"""
+SELECT product_code, delivered_at AS changed_at,
+    coalesce(lag(price) OVER (PARTITION BY product_code ORDER BY delivered_at), product_price)
+        AS old_price,
+    price AS new_price
+FROM ({_LISTED_PRICES}) LEFT JOIN products USING (product_code)
+QUALIFY old_price IS DISTINCT FROM new_price
+""")
+
+REVENUE_AT_HISTORIC_PRICES_SQL = over_star(f"""
+WITH listed AS ({_LISTED_PRICES}), placed AS (
+    SELECT DISTINCT change_id, changed_at, product_code,
+        try_cast(product_quantity AS SMALLINT) AS quantity
+    FROM order_feed WHERE change_type = 'insert'
+), priced AS (
+    SELECT placed.*, price FROM placed ASOF LEFT JOIN listed
+        ON placed.product_code = listed.product_code AND changed_at >= delivered_at
+)
+SELECT changed_at::DATE AS sale_date, count(*) AS order_rows,
+    sum(quantity * coalesce(price, product_price))::DOUBLE AS revenue,
+    sum(quantity * coalesce(latest, product_price))::DOUBLE AS revenue_at_latest_prices
+FROM priced LEFT JOIN products USING (product_code) LEFT JOIN (
+    SELECT product_code, arg_max(price, delivered_at) AS latest FROM listed GROUP BY ALL
+) USING (product_code) GROUP BY ALL
+""")

@@ -10,9 +10,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillstar.operators.joins import lookup
 from tillstar.sources.storage import ScratchFolder
 
 _GROUP = "_group"
@@ -54,7 +55,7 @@ class Slices:
         order: Sequence[Column | str],
         scratch: ScratchFolder | None = None,
     ) -> Slices:
-        """Slice ``frame``. ``order`` must leave no ties within a group.
+        """Slice ``frame``. Rows of a group that tie in ``order`` come in any order.
 
         The cuts come from a random sample, so they are written down once: a task that is run
         again must see the same ones.
@@ -70,16 +71,11 @@ class Slices:
     def with_running_totals(self, amounts: Mapping[str, Column]) -> Slices:
         """Add the group's sum of each non-null amount up to and including the row."""
         earlier_slices = _across_slices().rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts))
         carried = (
             self.frame.groupBy(_GROUP, _SLICE)
             .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(
-                _GROUP,
-                _SLICE,
-                F.struct(*(F.sum(name).over(earlier_slices).alias(name) for name in amounts)).alias(
-                    "_carried"
-                ),
-            )
+            .select(_GROUP, _SLICE, before.alias("_carried"))
         )
         so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow)
         totals = {
@@ -100,7 +96,7 @@ class Slices:
         previous = F.coalesce(F.lag(value).over(self._within_slice()), "_carried")
         return self._with_carried(carried, {name: previous})
 
-    def _within_slice(self):
+    def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_GROUP, _SLICE).orderBy(*self.order)
 
     def _with_carried(self, carried: DataFrame, columns: Mapping[str, Column]) -> Slices:
@@ -108,5 +104,22 @@ class Slices:
         return replace(self, frame=joined.withColumns(dict(columns)).drop("_carried"))
 
 
-def _across_slices():
+def as_of_join(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+    """Give each event the columns of its key's latest version at or before its ``time``, if any.
+
+    ``versions`` has at most one row per key and time. Comparing every event with every version of
+    its key would be quadratic for a hot key. Instead both are put on one time line, on which the
+    running count of versions tells each event the number of its own.
+    """
+    marks = versions.select(key, time, F.lit(1).alias("_opens"))
+    time_line = events.withColumn("_opens", F.lit(0)).unionByName(marks, allowMissingColumns=True)
+    counted = Slices.cut(time_line, [key], [time, F.desc("_opens"), F.xxhash64(*events.columns)])
+    placed = counted.with_running_totals({"_version": F.col("_opens")}).rows()
+    numbered = Slices.cut(versions, [key], [time]).with_running_totals({"_version": F.lit(1)})
+    return lookup(
+        placed.where(F.col("_opens") == 0), numbered.rows().drop(time), [key, "_version"], "left"
+    ).drop("_opens", "_version")
+
+
+def _across_slices() -> WindowSpec:
     return Window.partitionBy(_GROUP).orderBy(_SLICE)

@@ -1,7 +1,9 @@
-"""Gaps in the crawls of the store service."""
+"""How completely and how promptly the source systems deliver."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,22 @@ def stores_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     owed = union_by_name([unanswered_stores(responses), uncounted])
     return lookup(owed, attempts, call, "left").fillna({"attempts": 0})
+
+
+def feed_punctuality(
+    spark: SparkSession, data_dir: str, late_after: timedelta = timedelta(minutes=5)
+) -> DataFrame:
+    """How many of each day's order changes came late or more than once, and the longest delay."""
+    changes = (
+        read_input(spark, data_dir, "order_feed")
+        .groupBy("change_id", "changed_at", "received_at")
+        .agg((F.count("*") - 1).alias("redeliveries"))
+    )
+    changed_at, received_at = F.col("changed_at"), F.col("received_at")
+    due_at = changed_at + F.make_dt_interval(secs=F.lit(int(late_after.total_seconds())))
+    return changes.groupBy(changed_at.cast("date").alias("change_date")).agg(
+        F.count("*").alias("changes"),
+        F.sum("redeliveries").alias("redeliveries"),
+        F.count_if(received_at > due_at).alias("late_changes"),
+        F.max(F.timestamp_diff("SECOND", changed_at, received_at)).alias("longest_delay_seconds"),
+    )

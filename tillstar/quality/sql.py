@@ -227,3 +227,12 @@ WHERE product_code IS NOT NULL AND product_code NOT IN (SELECT product_code FROM
 SALE_TIMES_WITHOUT_ORDERS_SQL = over_star("""
 SELECT * EXCLUDE (row_index) FROM times ANTI JOIN sales USING (date_uuid)
 """)
+
+FEED_PUNCTUALITY_SQL = """
+SELECT changed_at::DATE AS change_date, count(DISTINCT change_id) AS changes,
+    count(*) - changes AS redeliveries,
+    count(DISTINCT change_id) FILTER (received_at > changed_at + INTERVAL 5 MINUTES)
+        AS late_changes,
+    max(date_sub('second', changed_at, received_at)) AS longest_delay_seconds
+FROM order_feed GROUP BY change_date
+"""

@@ -110,6 +110,11 @@ STORE_RESPONSES = DeliveryKind(
 )
 
 
+def new_orders(changes: DataFrame) -> DataFrame:
+    """The changes of the order feed that place an order."""
+    return changes.where(F.col("change_type") == "insert")
+
+
 def store_answers(responses: DataFrame) -> DataFrame:
     """The good responses about single stores, with the fields of their bodies as columns.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,16 +46,16 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_into_deliveries(log: DataFrame, time_column: str, deliveries: int) -> list[DataFrame]:
-    """Cut a log into equal stretches of time, earliest first. Every row is in exactly one."""
+    """Cut a log into equal stretches of its filled, zoneless ``time_column``, earliest first."""
     if deliveries == 1:
         return [log]
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    second = F.coalesce(F.timestamp_diff("SECOND", epoch, F.col(time_column)), F.lit(0))
-    first, last = log.agg(F.min(second), F.max(second)).first()
-    if first is None:
+    time = F.col(time_column)
+    first, last = log.agg(F.min(time), F.max(time)).first()
+    if first == last:
         return [log]
-    length = (last - first) // deliveries + 1
-    return [
-        log.where(second.between(start, start + length - 1))
-        for start in range(first, last + 1, length)
+    starts = [
+        F.lit(str(first + (last - first) * part / deliveries)).cast("timestamp_ntz")
+        for part in range(deliveries)
     ]
+    earlier = [log.where((time >= start) & (time < end)) for start, end in pairwise(starts)]
+    return [*earlier, log.where(time >= starts[-1])]

@@ -12,9 +12,10 @@ from tillstar.functions.dates import timestamp_second_of_day
 from tillstar.functions.identifiers import canonical_uuid
 from tillstar.incremental.orders import countable_units
 from tillstar.operators.gaps import gap_statistics, gaps_within_day, merge_sessions
+from tillstar.sources.deliveries import new_orders
 from tillstar.sources.ledger import DAY, day_of, stage_unseen
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import CATCH_UP, Pace, consume, new_orders, open_stream
+from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
 PACE_TABLE = "store_pace"
 MOMENTS_TABLE = "store_pace_moments"

@@ -16,10 +16,11 @@ from tillstar.plans.dimensions import ORDERS_EXTRACT
 from tillstar.plans.star import StarSource, open_star
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import in_parallel
+from tillstar.sources.deliveries import new_orders
 from tillstar.sources.ledger import stage_unseen
 from tillstar.sources.storage import materialize
 from tillstar.sources.warehouse import Warehouse
-from tillstar.streaming.runner import CATCH_UP, Pace, consume, new_orders, open_stream
+from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
 LOADED_TABLE = "streamed_orders"
 QUARANTINE_TABLE = "streamed_orders_quarantine"

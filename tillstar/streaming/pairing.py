@@ -13,10 +13,10 @@ from tillstar.operators.rows import union_by_name
 from tillstar.plans.dimensions import SALE_TIMES
 from tillstar.schemas import DELIVERIES
 from tillstar.session import in_parallel
-from tillstar.sources.deliveries import unpack_sale_time_files
+from tillstar.sources.deliveries import new_orders, unpack_sale_time_files
 from tillstar.sources.ledger import DAY, stage_unseen, with_neighbouring_days
 from tillstar.sources.warehouse import Staged, Warehouse
-from tillstar.streaming.runner import CATCH_UP, Pace, consume, new_orders, open_stream
+from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
 PAIRS_TABLE = "orders_with_sale_times"
 ORDERS_LEDGER = "orders_with_sale_times_orders"

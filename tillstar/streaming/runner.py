@@ -15,6 +15,8 @@ from tillstar.sources.storage import Location
 from tillstar.sources.warehouse import Warehouse
 
 PIECE_BYTES = 128 * 2**20
+# By default Spark ignores a new file that is dated more than a week before the newest.
+MAX_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
@@ -44,8 +46,8 @@ def open_stream(warehouse: Warehouse, data_dir: str, name: str, pace: Pace) -> D
     files = pace.max_files_per_batch
     if pace.interval is None:
         files = min(files, ceil(source.count_files("*.parquet") / pace.batches) or 1)
-    reader = warehouse.spark.readStream.schema(INPUTS[name]).option("maxFilesPerTrigger", files)
-    return reader.parquet(source.uri)
+    reader = warehouse.spark.readStream.schema(INPUTS[name])
+    return reader.options(maxFilesPerTrigger=files, maxFileAge=MAX_FILE_AGE).parquet(source.uri)
 
 
 def consume(
@@ -72,11 +74,6 @@ def consume(
         apply_batch(warehouse.empty(stream.schema))
 
 
-def new_orders(changes: DataFrame) -> DataFrame:
-    """The changes that place an order."""
-    return changes.where(F.col("change_type") == "insert")
-
-
 def _cut_into_pieces(warehouse: Warehouse, data_dir: str, name: str, batches: int) -> Location:
     log = Location(warehouse.spark, input_path(data_dir, name))
     folder = warehouse.root / f"_landing/{name}"

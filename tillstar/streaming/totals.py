@@ -18,10 +18,11 @@ from tillstar.operators.joins import lookup
 from tillstar.plans.star import StarSource, open_star
 from tillstar.reports.channels import channel_totals
 from tillstar.session import in_parallel
+from tillstar.sources.deliveries import new_orders
 from tillstar.sources.ledger import DAY, stage_unseen
 from tillstar.sources.storage import materialize
 from tillstar.sources.warehouse import Staged, Warehouse
-from tillstar.streaming.runner import CATCH_UP, Pace, consume, new_orders, open_stream
+from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
 FEED_ORDERS = "feed_orders"
 CHANNEL_TABLE = "channel_totals"
