@@ -119,6 +119,18 @@ def test_changes_are_settled_when_they_are_many_and_only_in_their_blocks(
     assert book.live_orders().count() == 8
 
 
+def test_settling_between_deliveries_changes_neither_orders_nor_totals(spark, book, tmp_path):
+    tables = dirty_tables(seed=8)
+    book.open_with(input_frame(spark, "raw_orders", tables["raw_orders"]))
+    book.keep_store_totals()
+    for part in (1, 0):
+        book.apply(input_frame(spark, "order_feed", tables["order_feed"][part::2]))
+        book.settle()
+    data = write_inputs(tmp_path / "all", **tables)
+    assert_same_table(book.live_orders().toArrow(), run_sql(data, sql.MERGE_ORDER_FEED_SQL))
+    assert_same_table(book.store_totals().toArrow(), run_sql(data, sql.REFRESH_STORE_TOTALS_SQL))
+
+
 def test_late_times_and_new_prices_reach_a_published_star(spark, warehouse, tmp_path):
     sales = [
         {"date_uuid": uid(99).upper(), "month": "4"},

@@ -13,6 +13,7 @@ from tests.support import (
     card,
     column,
     order,
+    product,
     rows,
     sale_time,
     sql_rows,
@@ -25,6 +26,7 @@ from tests.support import (
 from tillstar.plans import build, loads, mart
 from tillstar.plans.constraints import ConstraintError
 from tillstar.plans.dimensions import DIMENSIONS, Dimension
+from tillstar.plans.runs import Run
 from tillstar.plans.sql import LOAD_ALL_SOURCES_SQL
 from tillstar.quality import checks, dirt
 from tillstar.reports.refresh import STANDARD_REPORTS, refresh_warehouse_and_reports
@@ -56,6 +58,13 @@ def test_a_stopped_load_redoes_only_the_rest_and_the_next_run_everything(
     assert not any(warehouse.read(table).isEmpty() for table in unreadable)
 
 
+def test_a_run_resumes_only_from_the_same_source(warehouse):
+    warehouse.commit(marks=Run(warehouse, "job", "monday").mark("step"))
+    assert Run(warehouse, "job", "monday").is_done("step")
+    assert not Run(warehouse, "job", "monday").is_done("other step")
+    assert not Run(warehouse, "job", "tuesday").is_done("step")
+
+
 def test_loading_orders_fails_if_a_column_to_drop_is_absent(spark, tmp_path):
     data = write_inputs(tmp_path, raw_orders=[order()])
     path = tmp_path / "raw_orders.parquet"
@@ -78,6 +87,7 @@ def test_the_build_accounts_for_every_row_and_lists_every_violation(spark, wareh
             user(3, user_uuid="z" * 36),
         ],
         raw_cards=[card("????")],
+        raw_products=[product("p4", weight="3lb")],
         raw_stores=[store("s5", latitude="52,5"), store(None, locality="Town")],
         raw_orders=[order(1, "s9", "p1", 40_000, user_uuid=uid(2), card_number="02")],
     )
@@ -91,6 +101,7 @@ def test_the_build_accounts_for_every_row_and_lists_every_violation(spark, wareh
         ("dim_card_details", "card_number", "source_key", None, 1, "error"),
         ("dim_store_details", "latitude", "type", "52,5", 1, "error"),
         ("dim_store_details", "store_code", "source_key", None, 1, "error"),
+        ("dim_products", "weight", "type", "3lb", 1, "warning"),
         ("dim_orders", "product_quantity", "type", "40000", 1, "error"),
         ("dim_orders", "date_uuid", "nulled_key", None, 1, "warning"),
         ("dim_orders", "user_uuid", "nulled_key", None, 1, "warning"),
@@ -110,8 +121,9 @@ def test_a_strict_build_publishes_a_sound_star_and_nothing_else(spark, warehouse
     published = {table: files_of(warehouse)[table] for table in build.STAR_TABLES}
 
     broken = write_inputs(tmp_path / "broken", **golden_with(raw_orders=[order(card_number="02")]))
-    with pytest.raises(ConstraintError, match="card_number"):
+    with pytest.raises(ConstraintError, match="card_number") as failure:
         build.build_star_schema(spark, broken, warehouse.root.uri, strict=True)
+    assert "02" not in str(failure.value)
     assert published.items() <= files_of(warehouse).items()
     assert "02" in column(warehouse.read("violations"), "value")
 
@@ -164,6 +176,14 @@ def test_the_quarantine_holds_dropped_rows_whole(spark, warehouse, tmp_path):
     ]
 
 
+def test_a_mart_that_gained_rows_is_not_published(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(Dimension, "build", Dimension.typed_rows)
+    data = write_inputs(tmp_path / "in", **golden_with(raw_stores=[store("s4")]))
+    with pytest.raises(ConstraintError, match="read 7 orders but wrote 8 rows"):
+        mart.publish_sales_mart(spark, data, warehouse.root.uri)
+    assert warehouse.tables() == []
+
+
 def test_republishing_a_month_leaves_the_others_alone(spark, warehouse, tmp_path):
     root = warehouse.root.uri
     mart.publish_sales_mart(spark, write_inputs(tmp_path / "old", **golden_tables()), root)

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.golden import golden_tables, golden_with
-from tests.support import order, product, rows, sale_time, store, write_inputs
+from tests.support import input_frame, order, product, rows, sale_time, store, write_inputs
+from tillstar.plans.star import ExtractStar
 from tillstar.reports import channels, months, pace, products, stores
 
 
@@ -70,6 +71,12 @@ def test_price_list_comes_dearest_first(spark, golden):
     assert rows(products.price_list(spark, golden), "product_code") == [("p2",), ("p1",), ("p3",)]
 
 
+def test_a_report_runs_on_frames_as_well_as_folders(spark):
+    frames = {name: input_frame(spark, name, table) for name, table in golden_tables().items()}
+    found = rows(months.sales_by_month(spark, ExtractStar(frames.get)))
+    assert found == [(1, 50.0), (2, 50.0), (3, 5.0)]
+
+
 def test_a_null_total_comes_last_and_never_wins(spark, tmp_path):
     tables = golden_with(
         raw_stores=[store("s5", country_code="DE", store_type="Kiosk")],

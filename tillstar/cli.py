@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -18,17 +19,22 @@ _OPTION_TYPES = {
     "int | None": {"type": int},
     "float": {"type": float},
     "timedelta": {"type": lambda text: timedelta(minutes=float(text)), "metavar": "MINUTES"},
-    "Pace": {
-        "type": lambda text: Pace(interval=text),
-        "metavar": "INTERVAL",
-        "help": "keep running, and look for new files this often, as '1 minute'",
-    },
+    "Pace": {"type": lambda text: Pace(interval=text), "metavar": "INTERVAL"},
+}
+_OPTION_HELP = {
+    "warehouse_dir": "where to store tables; without it, this is a trial run that keeps nothing",
+    "model_dir": "a new folder in which to save the model",
+    "dimensions": "a warehouse or folder of extracts to take the dimensions from",
+    "pace": "keep running, and look for new files this often, as '1 minute'",
+    "strict": "fail if a constraint is broken",
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, folder, output, rows = (options.pop(name) for name in ("job", "folder", "output", "rows"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillstar").setLevel(logging.INFO)
     result = job(build_session(f"tillstar {job.__name__}"), folder, **options)
     if output:
         result.write.parquet(output)
@@ -40,8 +46,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job)
-        summary = description.splitlines()[0].replace("``", "").replace("%", "%%")
+        description = inspect.getdoc(job).replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
@@ -52,10 +58,12 @@ def _add_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     command.add_argument("folder", help=f"the folder of the {accepted}")
     for parameter in parameters:
+        required = parameter.default is parameter.empty
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             default=parameter.default,
-            required=parameter.default is parameter.empty,
+            required=required,
+            help=_OPTION_HELP.get(parameter.name, None if required else "default: %(default)s"),
             **_OPTION_TYPES.get(parameter.annotation, {}),
         )
     command.add_argument("--output", help="write the result as Parquet into this new folder")

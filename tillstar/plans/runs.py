@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+
 from tillstar.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 class Run:
     """The current run of a job: the unfinished one if there is one, otherwise a new one.
@@ -21,7 +25,10 @@ class Run:
 
     def is_done(self, step: str) -> bool:
         """Whether an earlier attempt at this run finished ``step``."""
-        return self.mark(step).items() <= self._marks_at_start.items()
+        done = self.mark(step).items() <= self._marks_at_start.items()
+        if done:
+            log.info("%s, %s: %s is done already", self._job, self._label, step)
+        return done
 
     def mark(self, step: str) -> dict[str, str]:
         """What to commit along with the tables of ``step``."""

@@ -18,7 +18,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import copy
 import json
+import logging
 import threading
 import uuid
 from collections import Counter
@@ -35,6 +36,8 @@ CROWDED_FOLDERS = 64
 
 _COMMIT_LOCK = threading.Lock()
 
+log = logging.getLogger(__name__)
+
 
 def partition_name(**values: object) -> str:
     """The folder of a partition with these numbers or dates, as ``sale_year=2023/sale_month=7``."""
@@ -172,6 +175,8 @@ class Warehouse:
             state["marks"].update(marks or {})
             state["version"] += 1
             (self._commits / f"{state['version']:010d}.json").create(json.dumps(state))
+        tables = [change.table for change in staged]
+        log.info("committed %s as version %d of %s", tables, state["version"], self.root.uri)
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace one table and return its stored rows."""
