@@ -12,7 +12,9 @@ from tillstar.jobs import all_jobs
 from tillstar.operators.duplicates import flag_duplicates, latest_per_key
 from tillstar.operators.joins import lookup
 from tillstar.plans import cleaning
+from tillstar.plans.build import build_star_schema
 from tillstar.plans.dimensions import DIMENSIONS
+from tillstar.plans.star import PublishedStar
 from tillstar.reports import channels, months, products
 from tillstar.sources.deliveries import unpack_product_files
 from tillstar.sources.inputs import read_input
@@ -67,6 +69,17 @@ def test_sale_times_are_shuffled_only_once_for_the_monthly_reports(spark, settin
     assert len(re.findall(r"Exchange hashpartitioning\((?:coalesce\()?date_uuid", plan)) == 2
 
 
+def test_both_monthly_reports_reuse_cached_monthly_revenue(spark, warehouse, sample):
+    build_star_schema(spark, sample, warehouse.root.uri)
+    star = PublishedStar(warehouse)
+    shared = months.monthly_revenue(star).persist()
+    try:
+        for report in (months.sales_by_month, months.best_month_per_year):
+            assert "InMemoryTableScan" in physical_plan(report(spark, star))
+    finally:
+        shared.unpersist()
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample):
     plan = physical_plan(products.top_products_per_country(spark, sample))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -85,7 +85,10 @@ class Slices:
         return self._with_carried(carried, totals)
 
     def with_previous(self, name: str, value: Column) -> Slices:
-        """Add the non-null ``value`` of the row before in the group; null for the first row."""
+        """Add the non-null ``value`` of the row before in the group; null for the first row.
+
+        The order must leave no ties.
+        """
         carried = (
             self.frame.withColumns(
                 {"_last": value, "_next": F.lead(value).over(self._within_slice())}

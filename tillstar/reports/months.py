@@ -26,23 +26,25 @@ def dated_baskets(star: Star, *store_columns: str) -> DataFrame:
     )
 
 
-def revenue_by_period(star: Star, *period: str) -> DataFrame:
-    """Exact ``revenue`` of the orders with a product and a sale time, by columns of the latter."""
-    return dated_baskets(star).groupBy(*period).agg(F.sum("revenue").alias("revenue"))
+def monthly_revenue(star: Star) -> DataFrame:
+    """Exact ``revenue`` per year and month of the orders that have a product and a sale time."""
+    months = dated_baskets(star).groupBy("sale_year", "sale_month")
+    return months.agg(F.sum("revenue").alias("revenue"))
 
 
 def sales_by_month(spark: SparkSession, source: StarSource) -> DataFrame:
     """Revenue per month number across all years, highest first."""
     return (
-        revenue_by_period(open_star(spark, source), "sale_month")
-        .select("sale_month", round_money(F.col("revenue")).alias("total_sales"))
+        monthly_revenue(open_star(spark, source))
+        .groupBy("sale_month")
+        .agg(round_money(F.sum("revenue")).alias("total_sales"))
         .orderBy(F.desc("total_sales"), F.asc_nulls_last("sale_month"))
     )
 
 
 def best_month_per_year(spark: SparkSession, source: StarSource) -> DataFrame:
     """Each year's month with the most revenue, highest first. A tie goes to the earlier month."""
-    months = revenue_by_period(open_star(spark, source), "sale_year", "sale_month")
+    months = monthly_revenue(open_star(spark, source))
     return (
         top_per_group(months, ["sale_year"], _best_month_first(), 1)
         .select("sale_year", "sale_month", round_money(F.col("revenue")).alias("total_sales"))
@@ -52,7 +54,7 @@ def best_month_per_year(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def monthly_sales_growth(spark: SparkSession, source: StarSource) -> DataFrame:
     """Revenue per month, its running total in the year, and its ratio to a year before."""
-    months = revenue_by_period(open_star(spark, source), "sale_year", "sale_month").where(
+    months = monthly_revenue(open_star(spark, source)).where(
         F.isnotnull("sale_year") & F.col("sale_month").between(1, 12)
     )
     so_far = Window.partitionBy("sale_year").orderBy("sale_month")
@@ -72,7 +74,7 @@ def monthly_sales_growth(spark: SparkSession, source: StarSource) -> DataFrame:
 
 def rank_months_by_sales(spark: SparkSession, source: StarSource) -> DataFrame:
     """Every month's revenue and its ``place`` by that within its year."""
-    months = revenue_by_period(open_star(spark, source), "sale_year", "sale_month")
+    months = monthly_revenue(open_star(spark, source))
     in_year = Window.partitionBy("sale_year").orderBy(*_best_month_first())
     return months.select(
         "sale_year",

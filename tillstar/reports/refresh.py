@@ -51,7 +51,12 @@ def refresh_warehouse_and_reports(
         if not (resumed and run.is_done(name)):
             warehouse.commit(warehouse.stage(name, report(spark, star)), marks=run.mark(name))
 
-    in_parallel(spark, [partial(store, report) for report in STANDARD_REPORTS])
+    # Two reports start from these few rows, which take the largest join of all to compute.
+    shared = months.monthly_revenue(star).persist()
+    try:
+        in_parallel(spark, [partial(store, report) for report in STANDARD_REPORTS])
+    finally:
+        shared.unpersist()
     run.finish()
     return union_by_name(
         _control_totals(warehouse, report.__name__, column)
