@@ -1,14 +1,20 @@
-"""The Spark session and running independent jobs side by side in it."""
+"""The Spark session: making one, sending code to its executors, and running jobs side by side."""
 
 from __future__ import annotations
 
+import importlib
+import io
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tillstar.sources.storage import ScratchFolder
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
@@ -37,6 +43,25 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def ship_package(spark: SparkSession, name: str = "tillstar") -> None:
+    """Make a package importable on the executors, as ``--py-files`` would, once per application.
+
+    A package that was itself imported from an archive is taken to have been sent already.
+    """
+    folder = Path(importlib.import_module(name).__file__).parent
+    archive_name = f"{name}-shipped.zip"
+    context = spark.sparkContext
+    if not folder.is_dir() or any(uri.endswith(archive_name) for uri in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for module in folder.rglob("*.py"):
+            bundle.writestr(module.relative_to(folder.parent).as_posix(), module.read_bytes())
+    archive = ScratchFolder(spark) / archive_name
+    archive.create(content.getvalue())
+    context.addPyFile(archive.uri)
+
+
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs at once, so that together they keep the cluster busy.
 

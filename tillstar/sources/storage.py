@@ -64,12 +64,12 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Create this file so that it appears complete or not at all; fail if it exists."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         stream = self._fs.create(draft._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft._path, self._path):
