@@ -200,7 +200,7 @@ class _Stripper:
     def _mark_edge(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
-        if tag in _LAYOUT and not self.depth[_Part.ARTICLE]:
+        if tag in _LAYOUT and not (self.depth[_Part.ARTICLE] or self.depth[_Part.FURNITURE]):
             self.lines.append(_BLANK)
 
     def _end_line(self) -> None:
