@@ -31,7 +31,7 @@ from tillstar.llm.frames import (
     map_groups,
 )
 from tillstar.llm.multi_index import MultiIndex, turned
-from tillstar.llm.ragged import Ragged
+from tillstar.llm.ragged import Ragged, matrix
 from tillstar.llm.tiles import TILE, deal_to_tiles
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup
@@ -172,7 +172,7 @@ def _index(
 
 def _measure_recall(indexed: DataFrame, queries: pa.Table, min_cosine: float) -> tuple[int, int]:
     """Of the queries' links to all nodes by brute force: how many the index meets, and all."""
-    units, visited = _unit_vectors(queries["vector"]), _matrix(queries["cells"])
+    units, visited = _unit_vectors(queries["vector"]), matrix(queries["cells"])
     names, groups = queries["node"].to_numpy(), queries["group"].to_numpy()
 
     def compare(batch: pa.RecordBatch) -> Iterator[Columns]:
@@ -181,7 +181,7 @@ def _measure_recall(indexed: DataFrame, queries: pa.Table, min_cosine: float) ->
             query, row = np.nonzero(units @ _unit_vectors(rows["vector"]).T >= min_cosine)
             is_link = groups[query] == rows["group"].to_numpy()[row]
             is_link &= names[query] != rows["node"].to_numpy()[row]
-            these, those = visited[query[is_link]], _matrix(rows["cells"])[row[is_link]]
+            these, those = visited[query[is_link]], matrix(rows["cells"])[row[is_link]]
             met = ((these == those[:, :1]) | (those == these[:, :1])).any(axis=1)
             yield {"met": [met.sum()], "links": [len(met)]}
 
@@ -190,12 +190,8 @@ def _measure_recall(indexed: DataFrame, queries: pa.Table, min_cosine: float) ->
     return tuple(counts.agg(F.sum("met"), F.sum("links")).first())
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
-
-
 def _unit_vectors(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    vectors = _matrix(lists)
+    vectors = matrix(lists)
     # Scaling first keeps the squares of very large and very small components representable.
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -213,7 +209,7 @@ def _cells(vectors: pa.ListArray, index: MultiIndex, visits: int) -> pa.ListArra
 
 def _verify_tile(tile: pa.Table, min_cosine: float, cell_count: int) -> Columns:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    cells = _matrix(tile["cells"])
+    cells = matrix(tile["cells"])
     visitor, resident = _close_pairs(
         _unit_vectors(tile["vector"]), cells, tile["probes"].to_numpy(), min_cosine
     )

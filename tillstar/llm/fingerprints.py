@@ -30,7 +30,7 @@ from tillstar.llm.frames import (
     unused_name,
     whole_text,
 )
-from tillstar.llm.ragged import Ragged, bounds_of, slices
+from tillstar.llm.ragged import Ragged, among, bounds_of, slices
 from tillstar.llm.words import GOLDEN, Words, mix
 from tillstar.operators.joins import lookup
 
@@ -86,7 +86,7 @@ class Lexicon:
         def sign(texts: pa.Array) -> pa.Array:
             parts = (_distinct_terms(part) for part in slices(texts))
             return pa.concat_arrays(
-                [_signatures(terms, _among(terms.values, shared.value)) for terms in parts]
+                [_signatures(terms, among(terms.values, shared.value)) for terms in parts]
             )
 
         signed = batch_function(docs.sparkSession, sign, "array<int>")
@@ -129,12 +129,6 @@ def _count_terms(batch: pa.RecordBatch) -> Iterator[Columns]:
         yield {"term": terms.view(np.int64), "documents": documents}
 
 
-def _among(terms: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
-    if not len(lexicon):
-        return np.zeros(len(terms), bool)
-    return lexicon.take(np.searchsorted(lexicon, terms), mode="clip") == terms
-
-
 def _list_terms(texts: pa.Array) -> pa.Array:
     parts = [_distinct_terms(part).to_arrow() for part in slices(texts)]
     return pa.concat_arrays(parts).cast(pa.list_(pa.int64()))

@@ -10,7 +10,8 @@ Only the classes matter, so buckets are never expanded into all their pairs:
 1. Equal sets become one node.
 2. Each node is compared with the leader of each of its buckets, the node with the smallest set.
 3. Where a bucket still holds several classes, nodes that provably cannot link to another class are
-   set aside. Those left outside its largest class are compared with all the others, tile by tile.
+   set aside. Those left outside its largest class meet all the others in tiles of bounded size,
+   and a tile gives out only the links that merge two classes.
 
 So two documents that share any bucket and are alike always end in one class.
 """
@@ -19,8 +20,9 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import add
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.frames import Workspace, batch_function, document_key, keep, unused_name
-from tillstar.llm.ragged import Ragged, slices
+from tillstar.llm.frames import (
+    Columns,
+    Workspace,
+    batch_function,
+    document_key,
+    keep,
+    map_groups,
+    unused_name,
+)
+from tillstar.llm.ragged import Ragged, among, matrix, slices
 from tillstar.llm.tiles import TILE, deal_to_tiles
 from tillstar.llm.words import GOLDEN, Words, mix, word_ngrams
 from tillstar.operators.components import connected_components
@@ -37,6 +47,10 @@ from tillstar.operators.joins import lookup
 
 # A signature check lets a pair through unless it is this many standard deviations too unlike.
 SIGNATURE_MARGIN = 5
+# A longer set takes several seats in a tile, which bounds the tile in bytes as well as in rows.
+SHINGLES_PER_SEAT = 2048
+
+Sizes = TypeVar("Sizes", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -59,6 +73,12 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.band_rows
 
+    @property
+    def max_misses(self) -> float:
+        """In how many minima the signatures of linked sets may differ."""
+        miss = 1 - self.percent / 100
+        return self.hashes * miss + SIGNATURE_MARGIN * math.sqrt(self.hashes * miss * (1 - miss))
+
     def shingles(self, texts: pa.Array) -> Ragged:
         """Each text's distinct shingles as sorted 64-bit hashes."""
         words = Words.between_spaces(texts, lower=True).hashes()
@@ -94,14 +114,12 @@ class MinHash:
 
     def signatures_agree(self, first: str, second: str) -> Column:
         """Whether two signatures differ in no more minima than those of linked sets may."""
-        miss = 1 - self.percent / 100
-        allowed = self.hashes * miss + SIGNATURE_MARGIN * math.sqrt(self.hashes * miss * (1 - miss))
         words = range(math.ceil(self.hashes / 8))
         differing = (_nonzero_bytes(F.col(first)[at].bitwiseXOR(F.col(second)[at])) for at in words)
-        return reduce(add, differing) <= allowed
+        return reduce(add, differing) <= self.max_misses
 
-    def links(self, intersection: Column, union: Column) -> Column:
-        return 100 * intersection.cast("long") >= self.percent * union
+    def links(self, intersection: Sizes, union: Sizes) -> Sizes:
+        return 100 * intersection >= self.percent * union
 
 
 def near_duplicate_classes(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -168,8 +186,8 @@ def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash, workspace: Works
 
     suspects = workspace.hold(_in_mixed_buckets(_with_roots(members.drop("leader"), stars)))
     hopeful = workspace.hold(_able_to_link(suspects, sets, minhash))
-    across = _pairs_across_classes(lookup(hopeful, signatures, "node"), minhash)
-    further = workspace.hold(_confirm(across, sets, minhash))
+    details = sets.join(nodes.select("node", "signature", "buckets"), "node")
+    further = workspace.hold(_links_across_classes(hopeful, details, minhash))
     return stars if further.isEmpty() else connected_components(stars.union(further))
 
 
@@ -238,25 +256,48 @@ def _able_to_link(suspects: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
     return lookup(members, fewest, "bucket", "left_semi", only_if=at_best)
 
 
-def _pairs_across_classes(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct pairs of one bucket and two classes that pass the signature check."""
+def _links_across_classes(members: DataFrame, details: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough pairs of roots to connect all classes that have a link within some bucket."""
     classes = members.groupBy("bucket", "root").count()
-    largest = classes.groupBy("bucket").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    members = lookup(members, largest, "bucket")
+    mixed = classes.groupBy("bucket").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("classes")
+    )
     roles = F.when(F.col("root") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    both_roles = members.withColumn("probes", F.explode(roles))
-    tiled = deal_to_tiles(both_roles, "bucket", "node", F.col("probes"), minhash.tile_side)
-
-    most = F.least("shared", "other_shared")
-    conditions = [
-        *(F.col(key) == F.col(f"other_{key}") for key in ("bucket", *TILE)),
-        (F.col("other_root") == F.col("main")) | (F.col("other_root") < F.col("root")),
-        minhash.links(most, F.col("size") + F.col("other_size") - most),
-        minhash.signatures_agree("signature", "other_signature"),
-    ]
-    pairs = tiled.where("probes").join(_as_other(tiled.where(~F.col("probes"))), conditions)
-    ends = ("node", "other_node")
-    return pairs.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
+    members = lookup(members, mixed.where(F.col("classes") > 1), "bucket").select(
+        "bucket", "node", "root", "size", F.explode(roles).alias("probes")
+    )
+    weight = F.ceil(F.col("size") / SHINGLES_PER_SEAT)
+    tiled = deal_to_tiles(members, "bucket", "node", F.col("probes"), minhash.tile_side, weight)
+    link = partial(_link_tile, minhash=minhash)
+    return map_groups(lookup(tiled, details, "node"), ["bucket", *TILE], link, "node long, root long")
+
+
+def _link_tile(tile: pa.Table, minhash: MinHash) -> Columns:
+    """Merge a tile's classes. A node tries its likeliest partners first, and none of its own class."""
+    sets = Ragged.of_lists(tile["shingles"])
+    signatures, buckets = matrix(tile["signature"]).view(np.uint8), matrix(tile["buckets"])
+    earlier_buckets = buckets[:, : np.argmax(buckets[0] == tile["bucket"][0].as_py())]
+    roots, probes = tile["root"].to_numpy().copy(), tile["probes"].to_numpy()
+    merges = {"node": [], "root": []}
+    for probe in np.flatnonzero(probes):
+        partners = np.flatnonzero(~probes & (roots != roots[probe]))
+        # A pair is compared only in the first bucket that it shares.
+        partners = partners[(earlier_buckets[partners] != earlier_buckets[probe]).all(axis=1)]
+        misses = (signatures[partners] != signatures[probe]).sum(axis=1)
+        partners = partners[np.argsort(misses)][: np.count_nonzero(misses <= minhash.max_misses)]
+        step = 1
+        while len(partners):
+            tried, partners = partners[:step], partners[step:]
+            others = sets.take(tried)
+            common = others.where(among(others.values, sets[probe])).sizes
+            linked = minhash.links(common, others.sizes + len(sets[probe]) - common)
+            for root in np.unique(roots[tried[linked]]):
+                merges["node"].append(roots[probe])
+                merges["root"].append(root)
+                roots[roots == roots[probe]] = root
+            partners = partners[roots[partners] != roots[probe]]
+            step *= 4
+    return merges
 
 
 def _nonzero_bytes(word: Column) -> Column:

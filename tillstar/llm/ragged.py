@@ -32,6 +32,18 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     return (texts[first:end] for first, end in pairwise(cuts))
 
 
+def matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One or more non-null lists of equal length as the rows of a matrix."""
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
+    """Whether each value is in a sorted array."""
+    if not len(ascending):
+        return np.zeros(len(values), bool)
+    return ascending.take(np.searchsorted(ascending, values), mode="clip") == values
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Row ``i`` is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -49,6 +61,14 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
         return cls(np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
+        sizes = pc.list_value_length(lists).to_numpy()
+        return cls(pc.list_flatten(lists).to_numpy(), bounds_of(sizes))
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        return self.values[self.bounds[row] : self.bounds[row + 1]]
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -10,15 +10,17 @@ from tillstar.operators.joins import lookup
 TILE = ["tile_row", "tile_column"]
 
 
-def deal_to_tiles(rows: DataFrame, group: str, member: str, probes: Column, side: int) -> DataFrame:
+def deal_to_tiles(
+    rows: DataFrame, group: str, member: str, probes: Column, side: int, seats: Column | int = 1
+) -> DataFrame:
     """Copy rows to tiles so that each probing row of a group meets each other row exactly once.
 
-    A tile is known by ``group`` and the ``TILE`` columns, and holds about ``side`` rows of either
-    kind at most. A group that small is one tile, and a group that lacks either kind has none.
+    A tile is known by ``group`` and the ``TILE`` columns, and has about ``side`` seats for rows of
+    either kind. A group that small is one tile, and a group that lacks either kind has none.
     """
     shapes = rows.groupBy(group).agg(
-        F.ceil(F.count_if(probes) / side).alias("tile_row"),
-        F.ceil(F.count_if(~probes) / side).alias("tile_column"),
+        F.ceil(F.sum(F.when(probes, seats).otherwise(0)) / side).alias("tile_row"),
+        F.ceil(F.sum(F.when(~probes, seats).otherwise(0)) / side).alias("tile_column"),
     )
     dealt = lookup(rows, shapes.where(F.least(*TILE) > 0), group)
     for axis, picks_one in zip(TILE, (probes, ~probes)):
