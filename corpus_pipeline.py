@@ -17,6 +17,9 @@ from tillstar.llm.queries import SOURCE_WEIGHTS, judge_toxicity
 from tillstar.llm.repeats import remove_repeated_spans
 from tillstar.llm.tokens import token_pieces
 
+# About fifty short words. Shorter repeats are stock phrases rather than copied passages.
+REPEAT_BYTES = 250
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose toxicity reaches their language's threshold. Null texts stay."""
@@ -31,7 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out repeated passages, drop documents that held nothing else, and recount ``n_chars``."""
-    cut = _restore(remove_repeated_spans(_expose(docs, "doc_id", "text")), docs)
+    cut = _restore(remove_repeated_spans(_expose(docs, "doc_id", "text"), REPEAT_BYTES), docs)
     if "n_chars" not in cut.columns:
         return cut
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
