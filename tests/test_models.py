@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from heapq import nlargest
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +14,14 @@ from tests.dirty_inputs import dirty_tables
 from tests.support import (
     assert_same_table,
     order,
+    product,
     rows,
     run_sql,
     sale_time,
     sql_rows,
+    store,
     uid,
+    user,
     write_inputs,
 )
 from tillstar.models import catalogue, forecast, recommendations, retention, segments, sql
@@ -165,3 +168,41 @@ def test_nothing_is_learned_from_the_year_that_is_predicted(spark, tmp_path):
     for job in (forecast.forecast_monthly_sales, recommendations.recommend_products):
         first, second = (rows(job(spark, each).drop("actual_orders")) for each in (data, busier))
         assert sorted(first) == sorted(second)
+
+
+def test_every_earlier_year_moves_the_forecast_but_a_stray_one_barely(spark, tmp_path):
+    def forecast_total(name: str, volumes: dict[int, int]) -> float:
+        data = write_inputs(
+            tmp_path / name,
+            raw_stores=[store("s1")],
+            raw_sale_times=[sale_time(year, f"{year}-3-1") for year in volumes],
+            raw_orders=[order(year) for year, count in volumes.items() for _ in range(count)],
+        )
+        return forecast.forecast_monthly_sales(spark, data).toPandas().forecast_orders.sum()
+
+    steady = {2018: 100, 2019: 200, 2020: 300, 2021: 400, 2022: 500}
+    assert forecast_total("steady", steady) == pytest.approx(550)
+    assert forecast_total("sixth", {2017: 900, **steady}) < 530
+    assert forecast_total("stray", {13: 1, **steady}) == pytest.approx(550)
+
+
+def test_a_rare_word_moves_a_weight(spark, tmp_path):
+    words = ["".join(letters) for letters in permutations("abcdefgh", 3)]
+    names = {f"p{n}": words[n % len(words)] for n in range(4 * len(words))}
+    products = [product(code, product_name=name, weight="1kg") for code, name in names.items()]
+    products += [product(f"a{n}", product_name="anvil", weight="90kg") for n in range(3)]
+    result = catalogue.predict_product_weight(spark, write_inputs(tmp_path, raw_products=products))
+    predicted = dict(rows(result, "product_code", "predicted_kg"))
+    assert predicted["a0"] > 1.2 * predicted["p0"]
+
+
+def test_a_customer_who_left_longer_ago_is_less_likely_to_return(spark, tmp_path):
+    years = {1: [2010], 2: [2015], 3: [2016], 4: [2021, 2022], 5: [2021, 2022]}
+    data = write_inputs(
+        tmp_path,
+        raw_users=[user(number) for number in years],
+        raw_sale_times=[sale_time(year, f"{year}-1-1") for year in range(2010, 2023)],
+        raw_orders=[order(year, user_uuid=uid(n)) for n, own in years.items() for year in own],
+    )
+    chance = dict(rows(retention.predict_repeat_purchase(spark, data), "user_uuid", "probability"))
+    assert chance[uid(1)] < chance[uid(2)] < chance[uid(4)]

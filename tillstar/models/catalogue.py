@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, HashingTF, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +19,8 @@ from tillstar.sources.storage import materialize
 
 HOLD_OUT_EVERY = 5
 
-# The number of features of each model, which bounds its size for any catalogue.
-CATEGORY_FEATURES = 2**14
-WEIGHT_TERMS = 256
+# All terms are hashed to this many features, which bounds a model's size for any catalogue.
+TERM_FEATURES = 2**14
 
 # A term must be seen on about this many products before half of its effect is believed.
 RIDGE = 3
@@ -51,7 +50,7 @@ def predict_product_category(
         pipeline = Pipeline(
             stages=[
                 StringIndexer(inputCol="category", outputCol="label"),
-                HashingTF(inputCol="terms", outputCol="features", numFeatures=CATEGORY_FEATURES),
+                HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_FEATURES),
                 NaiveBayes(smoothing=0.1),
             ]
         )
@@ -85,9 +84,11 @@ def predict_product_weight(
         examples = _with_weight_inputs(training).withColumn("label", F.log("weight_kg"))
         pipeline = Pipeline(
             stages=[
-                CountVectorizerModel.from_vocabulary(_commonest_terms(examples), "terms", "counts"),
+                HashingTF(inputCol="terms", outputCol="counts", numFeatures=TERM_FEATURES),
                 VectorAssembler(inputCols=["counts", "log_price"], outputCol="features"),
-                LinearRegression(regParam=RIDGE / size, standardization=False, solver="normal"),
+                LinearRegression(
+                    regParam=RIDGE / size, standardization=False, solver="l-bfgs", maxIter=30
+                ),
             ]
         )
         model = pipeline.fit(examples)
@@ -111,12 +112,6 @@ def _terms(**facts: Column) -> Column:
     return F.array_union(F.coalesce(words, F.array()), F.array(*tags))
 
 
-def _commonest_terms(examples: DataFrame) -> list[str]:
-    """Ties go by spelling, so that the same products always give the same model."""
-    counts = examples.select(F.explode("terms").alias("term")).groupBy("term").count()
-    return [row.term for row in counts.orderBy(F.desc("count"), "term").take(WEIGHT_TERMS)]
-
-
 def _category_terms() -> Column:
     return _terms(price=F.floor(F.log2("product_price")), weight=F.floor(F.log2("weight")))
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.ordering import top_per_group
 from tillstar.plans.star import StarSource, open_star
 from tillstar.sources.storage import materialize
 
-HISTORY_YEARS = 5
+# A year counts this much less than the year after it. None is left out.
+YEARLY_FADE = 0.7
 # Only this part of the past yearly growth is expected to continue.
 TREND_DAMPING = 0.5
 
@@ -18,7 +18,8 @@ def forecast_monthly_sales(spark: SparkSession, source: StarSource, year: int =
     """Forecast each month of ``year`` for each channel that sold before it, next to the actuals.
 
     The forecast is the last year's volume plus a damped linear trend, shared among the months as
-    the channel's orders were in its last years.
+    the channel's earlier orders were. Trend and shares come from all earlier years, with weights
+    that fade with age, so that a stray date from long ago barely counts.
     """
     star = open_star(spark, source)
     baskets = star.with_store(star.orders, "channel").groupBy("date_uuid", "channel").count()
@@ -28,28 +29,35 @@ def forecast_monthly_sales(spark: SparkSession, source: StarSource, year: int =
         .groupBy("channel", "sale_year", "sale_month")
         .agg(F.sum("count").alias("orders"))
     )
-    past = months.where(F.col("sale_year") < year)
-    yearly = past.groupBy("channel", "sale_year").agg(F.sum("orders").alias("orders"))
-    recent = top_per_group(yearly, ["channel"], [F.desc("sale_year")], HISTORY_YEARS)
-    growth = F.coalesce(F.regr_slope("orders", "sale_year"), F.lit(0.0))
-    next_volume = F.max_by("orders", "sale_year") + growth * TREND_DAMPING
-    channels = recent.groupBy("channel").agg(
-        F.greatest(next_volume, F.lit(0.0)).alias("volume"),
-        F.min("sale_year").alias("since"),
-        F.sum("orders").alias("recent_orders"),
-    )
-
-    def orders_in(first_year: Column | int, last_year: int) -> Column:
-        in_years = F.col("sale_year").between(first_year, last_year)
-        return F.sum(F.when(in_years, F.col("orders")).otherwise(0))
-
-    month_share = orders_in(F.col("since"), year - 1) / F.max("recent_orders")
+    last_year = F.max("sale_year").over(Window.partitionBy("channel")).cast("double")
+    past = months.where(F.col("sale_year") < year).withColumn("age", last_year - F.col("sale_year"))
+    age, orders = F.col("age"), F.col("orders")
+
+    covariance = _faded_mean(age * orders) - _faded_mean(age) * _faded_mean(orders)
+    variance = _faded_mean(age * age) - _faded_mean(age) ** 2
+    growth = -F.zeroifnull(F.try_divide(covariance, variance))
+    next_volume = F.greatest(F.min_by(orders, age) + growth * TREND_DAMPING, F.lit(0.0))
+    yearly = past.groupBy("channel", "age").agg(F.sum(orders).alias("orders"))
+    channels = yearly.groupBy("channel").agg((next_volume / _faded_sum(orders)).alias("scale"))
+
+    slot = ["channel", "sale_month"]
+    seasons = past.groupBy(*slot).agg(_faded_sum(orders).alias("faded_orders"))
+    actuals = months.where(F.col("sale_year") == year)
     return (
         channels.withColumn("sale_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
-        .join(months, ["channel", "sale_month"], "left")
-        .groupBy("channel", "sale_month")
-        .agg(
-            orders_in(year, year).alias("actual_orders"),
-            (F.max("volume") * month_share).alias("forecast_orders"),
+        .join(seasons, slot, "left")
+        .join(actuals, slot, "left")
+        .select(
+            *slot,
+            F.zeroifnull(orders).alias("actual_orders"),
+            (F.col("scale") * F.zeroifnull("faded_orders")).alias("forecast_orders"),
         )
     )
+
+
+def _faded_sum(value: Column) -> Column:
+    return F.sum(F.pow(YEARLY_FADE, "age") * value)
+
+
+def _faded_mean(value: Column) -> Column:
+    return _faded_sum(value) / _faded_sum(F.lit(1))

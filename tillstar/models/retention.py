@@ -11,8 +11,6 @@ from tillstar.models.saving import save_model
 from tillstar.plans.star import Star, StarSource, open_star
 from tillstar.sources.storage import materialize
 
-# Buying longer ago than this many years counts the same as exactly that long ago.
-MEMORY_YEARS = 5
 _FEATURE_COUNT = 6
 
 
@@ -69,14 +67,14 @@ def _customers_before(activity: DataFrame, year: int) -> DataFrame:
     def order_rows(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("order_rows")).otherwise(0))
 
-    remembered = F.when(earlier, F.least(years_ago, F.lit(MEMORY_YEARS)))
+    age = F.when(earlier, years_ago)
     features = F.array(
         F.log1p(order_rows(earlier)),
         F.log1p(order_rows(years_ago == 1)),
         F.log1p(order_rows(years_ago == 2)),
-        F.log(F.min(remembered)),
-        F.log(F.max(remembered)),
-        F.count_if(years_ago.between(1, MEMORY_YEARS)) / F.max(remembered),
+        F.log(F.min(age)),
+        F.log(F.max(age)),
+        F.count_if(earlier) / F.max(age),
     )
     return (
         activity.groupBy("user_uuid")
