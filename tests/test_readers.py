@@ -10,9 +10,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import at, bag, change, column, frame, input_frame, rows
-from tillstar.sources.deliveries import unpack_card_pages, unpack_product_files
+from tillstar.sources.deliveries import (
+    unanswered_stores,
+    unpack_card_pages,
+    unpack_product_files,
+    unpack_store_responses,
+)
 from tillstar.sources.inputs import read_delivered_files, split_into_deliveries
-from tillstar.sources.json_tables import json_table_rows, read_json_lines, unreadable_json_tables
+from tillstar.sources.json_tables import json_tables, read_json_lines
 from tillstar.sources.text_tables import csv_records, read_csv
 
 AB = {"a": "A", "b": "B"}
@@ -81,7 +86,7 @@ def test_card_pages_are_aligned_by_header_and_skipped_lines_set_aside(spark):
 def test_both_json_layouts_give_the_same_rows(spark):
     by_column = '{"A": {"0": 1, "1": null}, "B": {"1": "y", "2": "z"}}'
     by_record = ' [{"A": 1, "C": 0}, {"A": null, "B": "y"}, {"B": "z"}]'
-    found = json_table_rows(files(spark, by_column, by_record), "text", AB)
+    found, _ = json_tables(files(spark, by_column, by_record), "text", AB)
     expected = [("0", "1", None), ("1", None, "y"), ("2", None, "z")]
     assert bag(found, "row_label", "a", "b") == dict.fromkeys(expected, 2)
 
@@ -92,6 +97,11 @@ def test_damaged_json_gives_no_rows_and_is_set_aside_whole(spark):
         '{"A": {"0": "1"}',
         '{"A": {"0": "1"}} and more',
         '{"A": {"0": "1"}}}',
+        '{"A": {"0": "1"}},"x":1',
+        '{"A": {"0": "1"}},"value":{"A": {"0": "2"}}',
+        '{"A": {"0": "1"}},"0":null}}',
+        '{"A": {"0": 01.5}}',
+        '{"A": {1.5: 2.5}}',
         "{'A': {'0': '1'}}",
         '{"A": {"0": "1"}, "B": 5}',
         '[{"A": "1"}, {"A"',
@@ -101,9 +111,26 @@ def test_damaged_json_gives_no_rows_and_is_set_aside_whole(spark):
         None,
     ]
     texts = files(spark, *damaged, "{}", "[]")
-    assert json_table_rows(texts, "text", AB).isEmpty()
-    set_aside = unreadable_json_tables(texts, "text", AB).orderBy("file")
-    assert rows(set_aside) == list(enumerate(damaged))
+    found, set_aside = json_tables(texts, "text", AB)
+    assert found.isEmpty()
+    assert rows(set_aside.orderBy("file")) == list(enumerate(damaged))
+
+
+def test_json_numbers_are_kept_as_written(spark):
+    text = r'[{"A": 1e1, "B": "1.50, \" 2e1]"}, {"A": -2.50 , "B": 7}]'
+    found, _ = json_tables(files(spark, text), "text", AB)
+    assert rows(found.orderBy("row_label"), *AB) == [("1e1", '1.50, " 2e1]'), ("-2.50", "7")]
+
+
+def test_a_body_that_goes_on_after_its_object_is_no_answer(spark):
+    bodies = {None: '{"number_stores": 1}', 0: '{"store_code":"s"},"store_type":"Mall"'}
+    calls = [
+        {"request_id": n, "crawl_id": 1, "store_number": number, "response_body": body}
+        for n, (number, body) in enumerate(bodies.items())
+    ]
+    log = input_frame(spark, "store_responses", [{**call, "http_status": 200} for call in calls])
+    assert unpack_store_responses(log).rows.isEmpty()
+    assert rows(unanswered_stores(log)) == [(1, 0)]
 
 
 def test_files_on_disk(spark, tmp_path):
@@ -112,10 +139,11 @@ def test_files_on_disk(spark, tmp_path):
     expected = {("0012", 'Mug, "£"', None), (None, None, None)}
 
     columns = {"ean": "EAN", "product_name": "product_name", "weight": "weight"}
-    assert set(rows(read_csv(spark, f"{tmp_path}/a.csv", columns))) == expected
+    assert set(rows(read_csv(spark, f"{tmp_path}/a.csv", columns), *columns)) == expected
     delivered = unpack_product_files(read_delivered_files(spark, f"{tmp_path}/a.csv"))
     assert set(rows(delivered.rows, *columns)) == expected
-    assert rows(read_json_lines(spark, f"{tmp_path}/a.json", AB)) == [("7", None), (None, "x")]
+    records = read_json_lines(spark, f"{tmp_path}/a.json", AB)
+    assert rows(records, *AB) == [("7", None), (None, "x")]
 
 
 def test_a_log_is_split_into_deliveries_by_time_without_loss(spark):

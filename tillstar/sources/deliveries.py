@@ -18,12 +18,8 @@ from tillstar.schemas import (
     SALE_TIME_FILE_COLUMNS,
     STORE_COLUMNS,
 )
-from tillstar.sources.json_tables import (
-    json_table_rows,
-    text_record,
-    unreadable_json_tables,
-    with_json,
-)
+from tillstar.sources.json_tables import json_tables, text_record, with_json
+from tillstar.sources.storage import Hold, as_planned
 from tillstar.sources.text_tables import csv_records, page_table_lines
 
 HTTP_OK = 200
@@ -42,45 +38,44 @@ class DeliveryKind:
     """How one input table of deliveries is read."""
 
     source: str
-    unpack: Callable[[DataFrame], Unpacked]
+    unpack: Callable[..., Unpacked]
+    """Takes deliveries, and optionally a ``Hold`` by which both results share one parsing."""
     place: tuple[str, ...]
     """The columns that identify an unpacked row."""
     precedence: tuple[str, ...]
     """The columns that put unpacked rows in the order of their delivery."""
 
 
-def unpack_card_pages(pages: DataFrame) -> Unpacked:
+def unpack_card_pages(pages: DataFrame, hold: Hold = as_planned) -> Unpacked:
     """Stack the card tables of all pages. A page that came twice counts once."""
     once = pages.select("doc_id", "page_no", "page_text").distinct()
     lines = page_table_lines(once, "page_text", CARD_COLUMNS)
-    cards, skipped = _split_complete(lines, CARD_PAGES.place)
+    cards, skipped = split_complete(lines, CARD_PAGES.place, hold)
     return Unpacked(cards, skipped.where(F.trim("raw_text") != ""))
 
 
-def unpack_product_files(files: DataFrame) -> Unpacked:
+def unpack_product_files(files: DataFrame, hold: Hold = as_planned) -> Unpacked:
     """The records of the catalogue's CSV files."""
     records = csv_records(files, "file_text", PRODUCT_FILE_COLUMNS)
-    return _split_complete(records, PRODUCT_FILES.place)
+    return split_complete(records, PRODUCT_FILES.place, hold)
 
 
-def unpack_sale_time_files(files: DataFrame) -> Unpacked:
+def unpack_sale_time_files(files: DataFrame, hold: Hold = as_planned) -> Unpacked:
     """The rows of the JSON files of sale times; ``row_no`` is their label as a number."""
-    rows = json_table_rows(files, "file_text", SALE_TIME_FILE_COLUMNS)
-    return Unpacked(
-        rows.withColumn("row_no", F.col("row_label").try_cast("bigint")),
-        unreadable_json_tables(files, "file_text", SALE_TIME_FILE_COLUMNS),
-    )
+    rows, unreadable = json_tables(files, "file_text", SALE_TIME_FILE_COLUMNS, hold)
+    return Unpacked(rows.withColumn("row_no", F.col("row_label").try_cast("bigint")), unreadable)
 
 
-def unpack_store_responses(responses: DataFrame) -> Unpacked:
+def unpack_store_responses(responses: DataFrame, hold: Hold = as_planned) -> Unpacked:
     """Each crawl's last good answer for every store number below the crawl's count."""
-    answers = latest_per_key(store_answers(responses), ["crawl_id", "store_number"], ["request_id"])
+    parsed = hold(_with_body(responses, [STORE_COUNT_FIELD, *STORE_COLUMNS]))
+    answers = latest_per_key(_answers(parsed), ["crawl_id", "store_number"], ["request_id"])
     stores = (
-        lookup(answers, crawl_counts(responses), "crawl_id")
+        lookup(answers.drop(STORE_COUNT_FIELD), _counts(parsed), "crawl_id")
         .where(F.col("store_number").between(0, F.col(STORE_COUNT_FIELD) - 1))
         .select("crawl_id", "store_number", "request_id", *STORE_COLUMNS)
     )
-    failed = _with_body(responses, [STORE_COUNT_FIELD]).where(F.isnull("body")).drop("body")
+    failed = parsed.where(F.isnull("body")).drop("body")
     return Unpacked(stores, failed.distinct())
 
 
@@ -120,15 +115,22 @@ def store_answers(responses: DataFrame) -> DataFrame:
 
     A response is good if its status is 200 and its body is a JSON object.
     """
-    details = _with_body(responses.where(F.isnotnull("store_number")), STORE_COLUMNS)
-    return details.where(F.isnotnull("body")).select(
+    return _answers(_with_body(responses, STORE_COLUMNS))
+
+
+def _answers(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.isnotnull("store_number") & F.isnotnull("body")).select(
         "request_id", "crawl_id", "store_number", "fetched_at", "body.*"
     )
 
 
 def crawl_counts(responses: DataFrame) -> DataFrame:
     """``number_stores`` for each crawl whose last good answer to that question holds one."""
-    counts = _with_body(responses.where(F.isnull("store_number")), [STORE_COUNT_FIELD])
+    return _counts(_with_body(responses, [STORE_COUNT_FIELD]))
+
+
+def _counts(parsed: DataFrame) -> DataFrame:
+    counts = parsed.where(F.isnull("store_number"))
     good = counts.where(F.isnotnull("body")).select("crawl_id", "request_id", "body.*")
     whole_number = F.regexp_extract(STORE_COUNT_FIELD, r"\A([0-9]+)(?:\.0*)?\z", 1).try_cast("int")
     return (
@@ -153,7 +155,9 @@ def _with_body(responses: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_json(responses, "body", text, text_record(fields))
 
 
-def _split_complete(rows: DataFrame, place: tuple[str, ...]) -> Unpacked:
+def split_complete(rows: DataFrame, place: Sequence[str], hold: Hold = as_planned) -> Unpacked:
+    """Part a reader's ``complete`` rows from the ``place`` and ``raw_text`` of the others."""
+    rows = hold(rows.withColumn("raw_text", F.when(~F.col("complete"), F.col("raw_text"))))
     return Unpacked(
         rows.where("complete").drop("complete", "raw_text"),
         rows.where(~F.col("complete")).select(*place, "raw_text"),

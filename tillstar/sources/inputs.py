@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import os
 from itertools import pairwise
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,17 @@ def read_checked_input(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return read_input(spark, data_dir, name)
 
 
+def read_settings(path: str) -> dict:
+    """A local JSON file of settings. ``${NAME}`` in a text stands for that environment variable,
+    which keeps passwords and keys out of the file."""
+
+    def expanded(settings: dict) -> dict:
+        texts = {name: value for name, value in settings.items() if isinstance(value, str)}
+        return {**settings, **{name: os.path.expandvars(text) for name, text in texts.items()}}
+
+    return json.loads(Path(path).read_text(encoding="utf-8"), object_hook=expanded)
+
+
 def file_id() -> Column:
     """An id for the file that a row is read from: the same on every read, and higher if newer."""
     second = F.unix_seconds("_metadata.file_modification_time")
@@ -45,6 +59,20 @@ def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of UTF-8 files as ``raw_text``, with their ``file``.
+
+    ``position`` puts the lines of one file in order, however it is split among tasks.
+    """
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    lines = spark.read.text(path).where(F.col("value") != "")
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        position.alias("position"),
+        F.col("value").alias("raw_text"),
+    )
+
+
 def split_into_deliveries(log: DataFrame, time_column: str, deliveries: int) -> list[DataFrame]:
     """Cut a log into equal stretches of its filled, zoneless ``time_column``, earliest first."""
     if deliveries == 1:

@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tillstar.operators.rows import with_computed
+from tillstar.sources.inputs import read_lines
+from tillstar.sources.storage import Hold, as_planned
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+_STRING_OR_FRACTION = (
+    r'"((?:[^"\\]++|\\.)*+)"'
+    r"|(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_MAY_HOLD_FRACTION = r"[0-9][.eE][-+0-9]++\s*+[,\]}]"
 _BY_COLUMN = MapType(StringType(), MapType(StringType(), StringType()))
 
 
@@ -27,33 +34,57 @@ def with_json(frame: DataFrame, name: str, text: Column, schema: DataType) -> Da
     """Add ``text`` parsed as ``schema``; null unless all of it is one JSON value of that shape.
 
     On its own ``from_json`` ignores what follows the first value and keeps what it could read of
-    a damaged one. Parsing the text inside an envelope with an end mark catches both.
+    a damaged one. So the text is parsed as one of exactly two entries of an envelope. The second
+    is named by the text's hash, which the text cannot forge. Numbers are kept as they are written.
     """
-    envelope = StructType().add("value", schema).add("end", "boolean").add("corrupt", "string")
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit(',"end":true}'))
-    parsed = F.col(name)
-    return with_computed(frame, name, F.from_json(wrapped, envelope, _STRICT)).withColumn(
-        name, F.when(parsed["end"] & parsed["corrupt"].isNull(), parsed["value"])
+    mark = F.xxhash64(text).cast("string")
+    # Read as text, 1e1 would turn into 10.0. Quoting such numbers first leaves strings as they are.
+    quoted = F.regexp_replace(text, _STRING_OR_FRACTION, '"$1$2"')
+    value = F.when(text.rlike(_MAY_HOLD_FRACTION), quoted).otherwise(text)
+    wrapped = F.concat(F.lit('{"entries":{"value":'), value, F.lit(',"'), mark, F.lit('":null}}'))
+    envelope = StructType().add("entries", MapType(StringType(), schema)).add("corrupt", "string")
+    parsed = F.struct(F.from_json(wrapped, envelope, _STRICT).alias("json"), mark.alias("mark"))
+
+    entries = F.col(f"{name}.json.entries")
+    is_intact = F.map_keys(entries) == F.array(F.lit("value"), F.col(f"{name}.mark"))
+    return with_computed(frame, name, parsed).withColumn(
+        name, F.when(is_intact & F.isnull(f"{name}.json.corrupt"), entries["value"])
     )
 
 
 def read_json_lines(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read large files of one JSON record per line; ``columns`` maps our names to the fields."""
-    records = spark.read.schema(text_record(columns.values())).json(path, mode="FAILFAST")
-    return records.toDF(*columns)
+    """Read files of one JSON object per line, which Spark splits among tasks.
+
+    ``columns`` maps our names to the fields. A row also has its ``file``, the line as ``raw_text``
+    and ``complete``, which is false if the line is no JSON object.
+    """
+    lines = with_json(read_lines(spark, path), "_record", F.col("raw_text"), _record(columns))
+    record = F.col("_record")
+    cells = (record[field].alias(name) for name, field in columns.items())
+    return lines.select("file", *cells, "raw_text", record.isNotNull().alias("complete"))
 
 
-def json_table_rows(files: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
-    """One row per ``row_label`` of each JSON ``text``; ``columns`` maps our names to the fields.
+def json_tables(
+    files: DataFrame, text: str, columns: Mapping[str, str], hold: Hold = as_planned
+) -> tuple[DataFrame, DataFrame]:
+    """One row per ``row_label`` of each JSON ``text``, and the files, whole, that are unreadable.
 
-    A document is ``{field: {row label: value}}``, or an array of records, which are labelled by
-    position from 0. Other texts give no rows; ``unreadable_json_tables`` lists them.
+    ``columns`` maps our names to the fields. A document is ``{field: {row label: value}}``, or an
+    array of records, which are labelled by position from 0.
     """
+    document, is_array = F.col(text), F.col("_is_array")
+    parsed = files.withColumn("_is_array", document.rlike(r"\A\s*+\["))
+    parsed = with_json(parsed, "_records", F.when(is_array, document), ArrayType(_record(columns)))
+    parsed = with_json(parsed, "_fields", F.when(~is_array, document), _BY_COLUMN)
+    is_unreadable = F.isnull("_records") & F.isnull("_fields")
+    parsed = hold(parsed.withColumn(text, F.when(is_unreadable, document)))
     origin = [column for column in files.columns if column != text]
-    is_array = _is_array(F.col(text))
+    return _rows(parsed, origin, columns), parsed.where(is_unreadable).select(*files.columns)
 
+
+def _rows(parsed: DataFrame, origin: list[str], columns: Mapping[str, str]) -> DataFrame:
     records = (
-        with_json(files.where(is_array), "_records", F.col(text), _by_record(columns))
+        parsed.where("_is_array")
         .select(*origin, F.posexplode("_records").alias("_position", "_record"))
         .repartition(*origin, "_position")
         .select(
@@ -68,7 +99,7 @@ def json_table_rows(files: DataFrame, text: str, columns: Mapping[str, str]) ->
         for name, field in columns.items()
     }
     regrouped = (
-        with_json(files.where(~is_array), "_fields", F.col(text), _BY_COLUMN)
+        parsed.where(~F.col("_is_array"))
         .select(*origin, F.explode("_fields").alias("_field", "_cells"))
         .select(*origin, "_field", F.explode("_cells").alias("row_label", "_cell"))
         .groupBy(*origin, "row_label")
@@ -77,18 +108,5 @@ def json_table_rows(files: DataFrame, text: str, columns: Mapping[str, str]) ->
     return regrouped.unionByName(records)
 
 
-def unreadable_json_tables(files: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
-    """The files, whole, that are in neither layout of ``json_table_rows``."""
-    document = F.col(text)
-    is_array = _is_array(document)
-    parsed = with_json(files, "_records", F.when(is_array, document), _by_record(columns))
-    parsed = with_json(parsed, "_fields", F.when(~is_array, document), _BY_COLUMN)
-    return parsed.where(F.isnull("_records") & F.isnull("_fields")).select(*files.columns)
-
-
-def _by_record(columns: Mapping[str, str]) -> ArrayType:
-    return ArrayType(text_record(columns.values()))
-
-
-def _is_array(text: Column) -> Column:
-    return text.rlike(r"\A\s*+\[")
+def _record(columns: Mapping[str, str]) -> StructType:
+    return text_record(columns.values())

@@ -8,11 +8,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Applied to a frame that several results share: ``ScratchFolder.hold`` or ``as_planned``.
+Hold = Callable[[DataFrame], DataFrame]
+
 
 class Location:
     """A file or folder on storage that the whole cluster sees."""
@@ -49,11 +53,6 @@ class Location:
     def count_files(self, pattern: str) -> int:
         return len(self._matches(pattern))
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches ``pattern``, if any."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def _matches(self, pattern: str):
         return self._fs.globStatus((self / pattern)._path) or []
 
@@ -72,6 +71,10 @@ class Location:
             stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         finally:
             stream.close()
+        self.adopt(draft)
+
+    def adopt(self, draft: Location) -> None:
+        """Give a finished draft this name; fail if the name is taken."""
         if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.uri)
 
@@ -123,3 +126,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     might change, and lets Spark plan later joins from its real size.
     """
     return ScratchFolder(frame.sparkSession).hold(frame)
+
+
+def as_planned(frame: DataFrame) -> DataFrame:
+    """Leave ``frame`` to be computed anew by each result that needs it."""
+    return frame

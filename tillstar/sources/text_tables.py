@@ -6,12 +6,15 @@ differ in their columns and the order of them, so these readers line cells up by
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.rows import with_computed
+from tillstar.operators.joins import lookup
+from tillstar.operators.rows import Rule, with_computed
+from tillstar.sources.inputs import read_lines
+from tillstar.sources.storage import materialize
 
 # Field values that stand for "no value" in a CSV export.
 CSV_NULL_MARKERS = ("", "NULL", "N/A", "NA", "NaN")
@@ -19,26 +22,27 @@ CSV_NULL_MARKERS = ("", "NULL", "N/A", "NA", "NaN")
 # The quantifiers are possessive, so matching takes linear time and no stack, however long the text.
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
 _CSV_RECORD = rf"\G(?:\A\uFEFF)?+(?!\z)({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r\n|[\r\n]|\z)"
+_CSV_OPEN_QUOTE = rf'\A(?:{_CSV_FIELD},)*+"(?:[^"]++|"")*+\z'
 
 
-def read_csv(
-    spark: SparkSession, path: str, columns: Mapping[str, str], multi_line: bool = False
-) -> DataFrame:
-    """Read large CSV files that share one header; ``columns`` maps our names to the header's.
+def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """Read CSV files of one record per line, which Spark splits among tasks.
 
-    Every column is text, and absent ones are null. Turn ``multi_line`` on only if fields hold
-    line breaks, because it stops Spark from splitting a file among tasks.
+    ``columns`` maps our names to those in each file's own header. A row also has its ``file``, the
+    line as ``raw_text`` and ``complete``, which is false if it has another number of fields than
+    the header or leaves a quote open. Fields that hold line breaks need ``csv_records``.
     """
-    records = spark.read.csv(
-        path, header=True, escape='"', multiLine=multi_line, enforceSchema=False
+    lines = read_lines(spark, path)
+    headers = lines.groupBy("file").agg(F.min_by("raw_text", "position").alias("_first_line"))
+    layouts = _with_layout(headers, F.col("_first_line"), _csv_fields, _unquote, columns)
+    # Written down, the few layouts have a known size, so that the lines need no shuffle.
+    records = lookup(lines.drop("position"), materialize(layouts), "file").where(
+        F.col("raw_text") != F.col("_first_line")
     )
-    absent = F.lit(None).cast("string")
-    return records.select(
-        *(
-            (records[f"`{header}`"] if header in records.columns else absent).alias(name)
-            for name, header in columns.items()
-        )
-    ).replace(list(CSV_NULL_MARKERS), None)
+    rows = _cells_by_layout(records, ["file"], _csv_fields, _unquote, columns)
+    return rows.withColumn(
+        "complete", F.col("complete") & ~F.col("raw_text").rlike(_CSV_OPEN_QUOTE)
+    ).replace(list(CSV_NULL_MARKERS), None, subset=list(columns))
 
 
 def csv_records(files: DataFrame, text: str, columns: Mapping[str, str]) -> DataFrame:
@@ -85,22 +89,13 @@ def _rows_by_header(
     texts: DataFrame,
     text: str,
     lines: Column,
-    split_cells: Callable[[Column], Column],
-    read_cell: Callable[[Column], Column],
+    split_cells: Rule,
+    read_cell: Rule,
     columns: Mapping[str, str],
 ) -> DataFrame:
     origin = [column for column in texts.columns if column != text]
     split = with_computed(texts, "_lines", lines)
-    headed = with_computed(
-        split, "_header", F.transform(split_cells(F.get("_lines", 0)), lambda cell: read_cell(cell))
-    )
-    positions = [F.array_position("_header", header).cast("int") - 1 for header in columns.values()]
-    laid_out = headed.select(
-        *origin,
-        "_lines",
-        F.size("_header").alias("_width"),
-        F.array(*positions).alias("_positions"),
-    )
+    laid_out = _with_layout(split, F.get("_lines", 0), split_cells, read_cell, columns)
     # Lines are spread out before they are parsed, so that one huge text does not hold up a task.
     numbered = (
         laid_out.select(
@@ -109,9 +104,28 @@ def _rows_by_header(
         .where(F.col("_number") > 0)
         .repartition(*origin, "_number")
     )
-    return with_computed(numbered, "_cells", split_cells(F.col("raw_text"))).select(
+    return _cells_by_layout(numbered, [*origin, "_number"], split_cells, read_cell, columns)
+
+
+def _with_layout(
+    rows: DataFrame, header: Column, split_cells: Rule, read_cell: Rule, columns: Mapping[str, str]
+) -> DataFrame:
+    """Add how many cells ``header`` has, and where in it each of ``columns`` stands."""
+    names = F.transform(split_cells(header), lambda cell: read_cell(cell))
+    positions = [F.array_position("_header", name).cast("int") - 1 for name in columns.values()]
+    layout = {"_width": F.size("_header"), "_positions": F.array(*positions)}
+    return with_computed(rows, "_header", names).withColumns(layout).drop("_header")
+
+
+def _cells_by_layout(
+    lines: DataFrame,
+    origin: Sequence[str],
+    split_cells: Rule,
+    read_cell: Rule,
+    columns: Mapping[str, str],
+) -> DataFrame:
+    return with_computed(lines, "_cells", split_cells(F.col("raw_text"))).select(
         *origin,
-        "_number",
         *(
             read_cell(F.get("_cells", F.get("_positions", index))).alias(name)
             for index, name in enumerate(columns)
