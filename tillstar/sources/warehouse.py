@@ -18,11 +18,12 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import re
 import threading
 import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,8 @@ class Staged:
     partition_by: tuple[str, ...]
     replaces: frozenset[str] | None = None
     """The partitions that give way to these rows; None for the whole table."""
+    marks: Mapping[str, str] = field(default_factory=dict)
+    """Notes that are committed along with the rows."""
 
     @property
     def partitions(self) -> frozenset[str]:
@@ -78,6 +81,24 @@ class Staged:
         return replace(self, rows=rows, folders=self.folders + other.folders)
 
 
+@dataclass(frozen=True)
+class View:
+    """Makes ``table`` stand for a Spark SQL query, which names other tables in braces."""
+
+    table: str
+    query: str
+
+
+@dataclass(frozen=True)
+class Dropped:
+    """Takes ``table`` out of the warehouse, if it is there. Its files stay."""
+
+    table: str
+
+
+Change = Staged | View | Dropped
+
+
 class Warehouse:
     """The tables under ``root``. Without a root they go to scratch space, for a trial run."""
 
@@ -86,6 +107,7 @@ class Warehouse:
         self.root = Location(spark, root) if root else ScratchFolder(spark)
         self._commits = self.root / "_commits"
         self._pinned: dict | None = None
+        self._last_seen = {"version": 0, "tables": {}, "marks": {}}
 
     def snapshot(self) -> Warehouse:
         """A read-only view as of now, for reading several tables that must belong together."""
@@ -111,7 +133,7 @@ class Warehouse:
 
     def marks(self) -> dict[str, str]:
         """Notes on progress that jobs have committed along with their tables."""
-        return self._state()["marks"]
+        return dict(self._state()["marks"])
 
     def read(
         self,
@@ -123,11 +145,15 @@ class Warehouse:
 
         A table that does not exist yet reads as empty if ``like`` gives its schema.
         """
-        entry = self._state()["tables"].get(table)
+        now = self.snapshot()
+        entry = now._state()["tables"].get(table)
         if entry is None:
             if like is None:
                 raise LookupError(f"no table {table} in {self.root.uri}")
             return self.empty(like)
+        if "query" in entry:
+            names = set(re.findall(r"(?<!\{)\{(\w+)\}", entry["query"]))
+            return self.spark.sql(entry["query"], **{name: now.read(name) for name in names})
         folders = entry["folders"]
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
@@ -164,17 +190,17 @@ class Warehouse:
         """Write rows that are to take the place of ``partitions``; the others stay untouched."""
         return replace(self.stage(table, rows, partition_by), replaces=frozenset(partitions))
 
-    def commit(self, *staged: Staged, marks: Mapping[str, str] | None = None) -> None:
+    def commit(self, *staged: Change, marks: Mapping[str, str] | None = None) -> None:
         """Make staged rows, and notes on progress, visible in one step."""
         if self._pinned is not None:
             raise ValueError("a snapshot is read-only")
         with _COMMIT_LOCK:
-            state = self._state()
+            state = {name: copy.copy(part) for name, part in self._state().items()}
             for change in staged:
-                state["tables"][change.table] = _apply(change, state["tables"].get(change.table))
+                _apply(change, state)
             state["marks"].update(marks or {})
             state["version"] += 1
-            (self._commits / f"{state['version']:010d}.json").create(json.dumps(state))
+            self._commit_file(state["version"]).create(json.dumps(state))
         tables = [change.table for change in staged]
         log.info("committed %s as version %d of %s", tables, state["version"], self.root.uri)
 
@@ -214,8 +240,9 @@ class Warehouse:
 
     def register_views(self, tables: Sequence[str] | None = None) -> None:
         """Make tables, by default all, available to ``spark.sql`` under their names."""
-        for table in tables or self.tables():
-            self.read(table).createOrReplaceTempView(table)
+        now = self.snapshot()
+        for table in tables or now.tables():
+            now.read(table).createOrReplaceTempView(table)
 
     def empty(self, schema: StructType | str) -> DataFrame:
         """A frame that the optimizer knows to have no rows, so that it drops joins against it."""
@@ -224,10 +251,20 @@ class Warehouse:
     def _state(self) -> dict:
         if self._pinned is not None:
             return self._pinned
-        latest = self._commits.last_name("*.json")
-        if latest is None:
-            return {"version": 0, "tables": {}, "marks": {}}
-        return json.loads((self._commits / latest).read_text())
+        state = self._last_seen
+        # Commits are numbered without gaps, so the latest is found by probing in growing steps.
+        version, step = state["version"], 1
+        while step:
+            if self._commit_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > state["version"]:
+            self._last_seen = state = json.loads(self._commit_file(version).read_text())
+        return state
+
+    def _commit_file(self, version: int) -> Location:
+        return self._commits / f"{version:010d}.json"
 
     def _scan(self, table: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -237,7 +274,18 @@ class Warehouse:
         return reader.parquet(*(f"{base}/{folder}" for folder in folders)).select(*schema.names)
 
 
-def _apply(change: Staged, entry: dict | None) -> dict:
+def _apply(change: Change, state: dict) -> None:
+    tables = state["tables"]
+    if isinstance(change, Dropped):
+        tables.pop(change.table, None)
+    elif isinstance(change, View):
+        tables[change.table] = {"query": change.query, "folders": []}
+    else:
+        tables[change.table] = _entry_after(change, tables.get(change.table))
+        state["marks"].update(change.marks)
+
+
+def _entry_after(change: Staged, entry: dict | None) -> dict:
     """A table's entry in the commit file after ``change``."""
     kept = []
     if entry and change.replaces is not None:
