@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from tests.dirty_inputs import dirty_tables
-from tests.golden import golden_tables
+from tests.golden import golden_tables, golden_with
 from tests.support import (
     Stopped,
     assert_same_table,
@@ -23,10 +23,13 @@ from tests.support import (
     uid,
     write_inputs,
 )
-from tillstar.incremental import history, orders, sale_times, sql, upserts
+from tillstar.incremental import history, orders, sale_times, sql, star, upserts
 from tillstar.plans.build import build_star_schema
 from tillstar.plans.dimensions import ORDERS_PER_BLOCK
+from tillstar.reports.channels import online_vs_offline
 from tillstar.reports.months import sales_by_month
+from tillstar.schemas import DELIVERIES
+from tillstar.streaming.intake import stream_load_orders
 
 
 @pytest.fixture
@@ -115,7 +118,7 @@ def test_changes_are_settled_when_they_are_many_and_only_in_their_blocks(
 
     assert insert(1) == files
     assert len(insert(2) & files) == 5
-    assert warehouse.read(book.recent_table).isEmpty()
+    assert book.recent_table not in warehouse.tables()
     assert book.live_orders().count() == 8
 
 
@@ -159,3 +162,59 @@ def test_late_times_and_new_prices_reach_a_published_star(spark, warehouse, tmp_
     upserts.merge_product_files(spark, data, root)
     assert rows(warehouse.read("dim_products_rejected"), "record_no", "reason") == [(2, "bad_id")]
     assert rows(sales_by_month(spark, root)) == [(1, 52.0), (2, 50.0), (3, 6.0), (5, 6.0)]
+
+
+def test_streamed_and_merged_orders_reach_reports_and_sql(spark, warehouse, book, tmp_path):
+    feed = [
+        change(1, 50, "insert", "2024-01-01", product_quantity=10, user_uuid=uid(1).upper()),
+        change(2, 51, "insert", "2024-01-01", date_uuid=uid(98)),
+        change(3, 1, "delete", "2024-01-02"),
+    ]
+    data, root = write_inputs(tmp_path / "in", **golden_with(order_feed=feed)), warehouse.root.uri
+
+    def seen() -> tuple[list, list]:
+        warehouse.register_views(["dim_orders"])
+        counts = "count(*), count(DISTINCT level_0), count(date_uuid), count(user_uuid)"
+        report = sorted(rows(online_vs_offline(spark, root)))
+        return report, rows(spark.sql(f"SELECT {counts} FROM dim_orders"))
+
+    build_star_schema(spark, data, root)
+    stream_load_orders(spark, data, root)
+    assert seen() == ([("Offline", 18, 5), ("Web", 17, 4)], [(9, 9, 7, 8)])
+    orders.merge_order_feed(spark, data, root)
+    merged = ([("Offline", 17, 4), ("Web", 17, 4)], [(8, 8, 6, 7)])
+    assert seen() == merged
+    book.settle()
+    assert seen() == merged
+
+
+def test_relinking_rewrites_only_waiting_orders_and_lists_each_once(spark, warehouse, tmp_path):
+    files = [delivered(1, json.dumps([{"date_uuid": uid(99)}]))]
+    data = write_inputs(tmp_path / "in", **golden_with(sale_time_files=files))
+    for _ in range(2):
+        build_star_schema(spark, data, warehouse.root.uri)
+        before = set(warehouse.read("dim_orders").inputFiles())
+        relinked = sale_times.relink_late_sale_times(spark, data, warehouse.root.uri)
+        assert rows(relinked, "level_0") == [(6,)]
+        (rewritten,) = before - set(warehouse.read("dim_orders").inputFiles())
+        assert "state=waiting" in rewritten
+
+
+def test_a_star_update_can_be_stopped_regrouped_and_repeated(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    tables = dirty_tables(seed=3)
+    data, root = write_inputs(tmp_path / "in", **tables), warehouse.root.uri
+    everything = {name: input_frame(spark, name, tables[name]) for name in DELIVERIES}
+    build_star_schema(spark, data, root)
+    version = warehouse.version()
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        stop_before_commit(patch, "dim_products")
+        star.apply_deliveries(warehouse, everything)
+    assert warehouse.version() == version
+
+    result = star.update_star_from_deliveries(spark, data, root, updates=3)
+    assert_same_table(result.toArrow(), run_sql(data, sql.UPDATE_STAR_FROM_DELIVERIES_SQL))
+    before = contents(warehouse)
+    star.apply_deliveries(warehouse, everything)
+    assert contents(warehouse) == before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +14,7 @@ from tests.support import (
     bag,
     card,
     column,
+    delivered,
     order,
     product,
     rows,
@@ -29,8 +32,10 @@ from tillstar.plans.dimensions import DIMENSIONS, Dimension
 from tillstar.plans.runs import Run
 from tillstar.plans.sql import LOAD_ALL_SOURCES_SQL
 from tillstar.quality import checks, dirt
+from tillstar.reports.channels import online_vs_offline
 from tillstar.reports.refresh import STANDARD_REPORTS, refresh_warehouse_and_reports
 from tillstar.reports.stores import stores_by_country
+from tillstar.sources.warehouse import Warehouse
 
 
 def files_of(warehouse) -> dict[str, set[str]]:
@@ -41,21 +46,22 @@ def test_a_stopped_load_redoes_only_the_rest_and_the_next_run_everything(
     spark, warehouse, tmp_path, monkeypatch
 ):
     data = write_inputs(tmp_path / "in", **dirty_tables(seed=2))
+    loaded = loads.loaded_layer(warehouse)
     expected = sorted(sql_rows(data, LOAD_ALL_SOURCES_SQL))
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         stop_before_commit(patch, "dim_products")
         loads.load_all_sources(spark, data, warehouse.root.uri)
-    finished = files_of(warehouse)
+    finished = files_of(loaded)
     assert "dim_products" not in finished
 
     assert sorted(rows(loads.load_all_sources(spark, data, warehouse.root.uri))) == expected
-    assert finished.items() <= files_of(warehouse).items()
+    assert finished.items() <= files_of(loaded).items()
 
     assert sorted(rows(loads.load_all_sources(spark, data, warehouse.root.uri))) == expected
-    assert files_of(warehouse)["dim_users"] != finished["dim_users"]
-    unreadable = [table for table in warehouse.tables() if table.endswith("_unreadable")]
+    assert files_of(loaded)["dim_users"] != finished["dim_users"]
+    unreadable = [table for table in loaded.tables() if table.endswith("_unreadable")]
     assert len(unreadable) == 4
-    assert not any(warehouse.read(table).isEmpty() for table in unreadable)
+    assert not any(loaded.read(table).isEmpty() for table in unreadable)
 
 
 def test_a_run_resumes_only_from_the_same_source(warehouse):
@@ -203,3 +209,72 @@ def test_republishing_a_month_leaves_the_others_alone(spark, warehouse, tmp_path
     }
     (untouched,) = before & files_of(warehouse)[mart.MART_TABLE]
     assert "/sale_year=2022/sale_month=3/" in untouched
+
+
+def test_orders_move_into_and_out_of_a_republished_month(spark, warehouse, tmp_path):
+    times = [
+        {"date_uuid": uid(99), "year": 2021, "month": 1},
+        {"date_uuid": uid(2), "year": 2021, "month": 2},
+    ]
+    data = write_inputs(
+        tmp_path / "in",
+        **golden_tables(),
+        sale_time_files=[delivered(1, json.dumps(times))],
+        product_files=[delivered(1, f"product_code,uuid,product_price\np1,{uid(0)},£3")],
+    )
+    root = warehouse.root.uri
+    mart.publish_sales_mart(spark, data, root)
+    before = files_of(warehouse)[mart.MART_TABLE]
+
+    result = mart.republish_mart_month(spark, data, root, 2021, 1)
+    assert sorted(rows(result, "level_0", "sale_month", "price", "outcome")) == [
+        (0, 1, 3, "refreshed"),
+        (1, 2, 10, "moved_out"),
+        (2, 1, 10, "refreshed"),
+        (3, 1, None, "refreshed"),
+        (4, 2, 10, "kept"),
+        (5, 3, 2.5, "kept"),
+        (6, 1, 3, "moved_in"),
+    ]
+    assert len(before & files_of(warehouse)[mart.MART_TABLE]) == 2
+    again = mart.republish_mart_month(spark, data, root, 2021, 1)
+    assert bag(again.drop("outcome")) == bag(result.drop("outcome"))
+
+
+def test_the_star_is_built_from_the_loads_and_outlives_a_later_load(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path / "in", **dirty_tables(seed=2))
+    root, direct = warehouse.root.uri, Warehouse(spark, str(tmp_path / "direct"))
+    loads.load_all_sources(spark, data, root)
+    build.build_star_from_loads(spark, str(tmp_path / "not read"), root)
+    build.build_star_from_sources(spark, data, direct.root.uri)
+    for each in DIMENSIONS:
+        assert bag(each.read(warehouse), *each.columns) == bag(each.read(direct), *each.columns)
+    assert bag(warehouse.read("dim_orders")) == bag(direct.read("dim_orders"))
+
+    report = bag(online_vs_offline(spark, root))
+    loads.load_orders(spark, write_inputs(tmp_path / "later", raw_orders=[order()]), root)
+    assert report and bag(online_vs_offline(spark, root)) == report
+
+
+def test_large_files_are_split_and_read_by_name(spark, warehouse, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.files.openCostInBytes": "1"})
+    catalogue, times = tmp_path / "catalogue", tmp_path / "times.json"
+    catalogue.mkdir()
+    records = [f'{n},{uid(n)},p{n}," Mug, ""é"" \\ "' for n in range(300)]
+    damaged = ["1,too few", f'1,{uid(1)},p1,"open']
+    lines = ["row_index,uuid,product_code,product_name", *damaged, *records]
+    (catalogue / "a.csv").write_text("\r\n".join(lines), "utf-8")
+    (catalogue / "b.csv").write_text(f"product_code,row_index,uuid\nlast,300,{uid(0)}\n")
+    sales = [json.dumps({"row_index": n, "date_uuid": uid(n), "year": 2024}) for n in range(200)]
+    times.write_text("\n".join(['{"row_index": 1, "date_', *sales]))
+
+    result = loads.load_large_files(spark, str(catalogue), str(times), warehouse.root.uri)
+    assert sorted(rows(result, "table_name", "row_index", "product_name", "sale_year")) == [
+        *(("dim_date_times", n, None, 2024) for n in range(200)),
+        *(("dim_products", n, ' Mug, "é" \\ ', None) for n in range(300)),
+        ("dim_products", 300, None, None),
+    ]
+    loaded = loads.loaded_layer(warehouse)
+    assert column(loaded.read("dim_products_unreadable"), "raw_text") == sorted(damaged)
+    assert loaded.read("dim_date_times_unreadable").count() == 1
+    assert len(loaded.read("dim_date_times").inputFiles()) > 1

@@ -1,9 +1,7 @@
 """Applying the feed of inserted, corrected and cancelled orders.
 
-Corrections are scattered over the whole history, so putting each delivery in place would rewrite
-most of the table. The stored orders therefore have two parts: the *settled* rows, and the *recent*
-changes that override them. A delivery only appends to the latter, and they are settled once they
-have grown to a fifth of the table.
+A delivery only appends to the fact table's recent changes, which reports see at once. They are
+settled, that is put in place, once they have grown to a fifth of the table.
 
 A stored order remembers the change that made it, and a cancelled one stays behind as a marker. An
 older change that arrives late therefore loses, and deliveries can come in any order.
@@ -11,31 +9,31 @@ older change that arrives late therefore loses, and deliveries can come in any o
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType, TimestampNTZType
 
 from tillstar.functions.numbers import as_smallint
 from tillstar.operators.duplicates import latest_per_key
 from tillstar.plans.dimensions import ORDER_BLOCK, ORDERS_EXTRACT, with_order_block
-from tillstar.schemas import EXTRACTS, ORDER_COLUMNS
+from tillstar.plans.facts import (
+    SENT_ORDER,
+    SETTLED_BY,
+    VERSION,
+    FactTable,
+    settled_form,
+    with_states,
+)
+from tillstar.schemas import ORDER_COLUMNS
 from tillstar.sources.inputs import read_input, split_into_deliveries
-from tillstar.sources.warehouse import Staged, Warehouse, partitions_of
+from tillstar.sources.warehouse import Change, Dropped, Staged, Warehouse, partitions_of
 
 # Recent changes are settled when they exceed both this share of the table and this number of rows.
 SETTLE_SHARE = 0.2
 SETTLE_MIN_ROWS = 1_000_000
 
-_ORDER = (
-    StructType([EXTRACTS[ORDERS_EXTRACT][name] for name in ("level_0", *ORDER_COLUMNS)])
-    .add("changed_at", TimestampNTZType())
-    .add("last_change_id", LongType())
-    .add("cancelled", BooleanType())
-    .add(ORDER_BLOCK, IntegerType())
-)
-_VERSION = ("changed_at", "last_change_id")
 _TOTALS = ("order_rows", "units", "rows_change", "units_change")
 
 
@@ -44,28 +42,25 @@ def countable_units(quantity: Column) -> Column:
     return F.coalesce(as_smallint(quantity), F.lit(0)).cast("bigint")
 
 
-class OrderBook:
-    """Orders that follow the feed, kept in the warehouse tables whose names start with ``name``."""
-
-    def __init__(self, warehouse: Warehouse, name: str = "current_orders") -> None:
-        self._warehouse = warehouse
-        self.settled_table = f"{name}_settled"
-        self.recent_table = f"{name}_recent"
-        self.totals_table = f"{name}_by_store"
+class OrderBook(FactTable):
+    """A fact table that follows the feed."""
 
     def open_with(self, raw_orders: DataFrame) -> None:
-        """Store an extract as the orders before any change, unless the book is in use already."""
-        own_tables = {self.settled_table, self.recent_table, self.totals_table}
-        if own_tables.isdisjoint(self._warehouse.tables()):
-            orders = with_order_block(raw_orders).withColumn("cancelled", F.lit(False))
-            settled = self._warehouse.stage(
-                self.settled_table, orders.to(_ORDER), [ORDER_BLOCK], in_order=True
+        """Store an extract as the orders before any change, unless one has been stored already."""
+        warehouse = self.warehouse
+        if self.extract_mark not in warehouse.marks():
+            settled, _ = self.parts()
+            unknown = raw_orders.join(settled, "level_0", "left_anti")
+            added = self.stage_extract(unknown, self.orphan_keys(unknown))
+            warehouse.commit(
+                replace(added, replaces=frozenset()),
+                self.view([self.settled_table]),
+                Dropped(self.totals_table),
             )
-            self._warehouse.commit(settled, marks=self._size_marks(settled.rows.count(), 0))
 
     def keep_store_totals(self) -> None:
         """Add up the orders per store once. From then on, every delivery moves the totals."""
-        if self.totals_table not in self._warehouse.tables():
+        if self.totals_table not in self.warehouse.tables():
             no_change = F.lit(0).cast("bigint")
             per_store = self.live_orders().groupBy("store_code")
             totals = per_store.agg(
@@ -74,15 +69,15 @@ class OrderBook:
                 no_change.alias("rows_change"),
                 no_change.alias("units_change"),
             )
-            self._warehouse.replace(self.totals_table, totals)
+            self.warehouse.replace(self.totals_table, totals)
 
     def live_orders(self) -> DataFrame:
         """The orders as they are now, without the cancelled ones."""
-        live = _overridden(*self._parts()).where(~F.col("cancelled"))
+        live = _overridden(*self.parts()).where(~F.col("cancelled"))
         return live.select("level_0", *ORDER_COLUMNS, "last_change_id")
 
     def store_totals(self) -> DataFrame:
-        return self._warehouse.read(self.totals_table)
+        return self.warehouse.read(self.totals_table)
 
     def apply(
         self, delivery: DataFrame, from_totals: Callable[[DataFrame], Staged] | None = None
@@ -92,66 +87,77 @@ class OrderBook:
         If totals per store are kept, they move in the same commit, as does the table that
         ``from_totals`` stages from them.
         """
-        warehouse = self._warehouse
+        if changes := self.stage(delivery, from_totals):
+            self.warehouse.commit(*changes)
+            self.settle_if_due()
+
+    def stage(
+        self, delivery: DataFrame, from_totals: Callable[[DataFrame], Staged] | None = None
+    ) -> list[Change]:
+        """What ``apply`` commits, for jobs that change other tables in the same step."""
+        warehouse = self.warehouse
         warehouse.compact(self.recent_table)
-        changes = warehouse.stage_append(self.recent_table, self._effective_changes(delivery))
-        added = changes.rows.count()
-        if not added:
-            return
-        staged = [changes]
+        effective = self._effective_changes(delivery)
+        appended = warehouse.stage_append(self.recent_table, effective, [ORDER_BLOCK])
+        if not appended.folders:
+            return []
+        size = {self.recent_table: str(self._recent_rows() + appended.rows.count())}
+        changes = [replace(appended, marks=size), self.view([self.recent_table])]
         if self.totals_table in warehouse.tables():
-            totals = warehouse.stage(self.totals_table, _moved(self.store_totals(), changes.rows))
-            staged += [totals, from_totals(totals.rows)] if from_totals else [totals]
-        settled_rows, recent_rows = self._sizes()
-        warehouse.commit(*staged, marks=self._size_marks(settled_rows, recent_rows + added))
-        if recent_rows + added > max(SETTLE_SHARE * settled_rows, SETTLE_MIN_ROWS):
-            self.settle()
+            totals = warehouse.stage(self.totals_table, _moved(self.store_totals(), appended.rows))
+            changes += [totals, from_totals(totals.rows)] if from_totals else [totals]
+        return changes
+
+    def settle_if_due(self) -> None:
+        """Settle the recent changes if they have grown to their share of the table."""
+        recent_rows = self._recent_rows()
+        if recent_rows > max(int(self.warehouse.marks().get(self._due_mark, 0)), SETTLE_MIN_ROWS):
+            due_at = int(SETTLE_SHARE * self.parts()[0].count())
+            if recent_rows > due_at:
+                self.settle()
+            else:
+                self.warehouse.commit(marks={self._due_mark: str(due_at)})
 
     def settle(self) -> None:
         """Put the recent changes in place, rewriting only the blocks of orders that they touch."""
-        warehouse = self._warehouse
-        settled_rows, recent_rows = self._sizes()
-        if not recent_rows:
-            return
-        changes = warehouse.read(self.recent_table)
-        blocks = partitions_of(changes, ORDER_BLOCK)
-        before, recent = self._parts(blocks)
-        after = warehouse.stage_partitions(
-            self.settled_table, _overridden(before, recent), [ORDER_BLOCK], blocks
-        )
-        marks = self._size_marks(settled_rows - before.count() + after.rows.count(), 0)
-        warehouse.commit(after, warehouse.stage(self.recent_table, changes.limit(0)), marks=marks)
-
-    def _parts(self, blocks: Collection[str] | None = None) -> tuple[DataFrame, DataFrame]:
-        """The settled orders, of all or some blocks, and the recent changes."""
-        now = self._warehouse.snapshot()
-        recent = now.read(self.recent_table, like=_ORDER).drop("was")
-        return now.read(self.settled_table, blocks, like=_ORDER), recent
+        warehouse = self.warehouse
+        if blocks := warehouse.partitions(self.recent_table):
+            orders = _overridden(*self.parts(blocks))
+            rows = settled_form(orders, self.orphan_keys(orders))
+            warehouse.commit(
+                warehouse.stage_partitions(
+                    self.settled_table, rows, SETTLED_BY, with_states(blocks)
+                ),
+                Dropped(self.recent_table),
+                self.view([self.settled_table], [self.recent_table]),
+            )
 
-    def _sizes(self) -> list[int]:
-        marks = self._warehouse.marks()
-        return [int(marks.get(table, 0)) for table in (self.settled_table, self.recent_table)]
+    @property
+    def _due_mark(self) -> str:
+        """Remembers at how many changes settling is due, so that the table is rarely counted."""
+        return f"{self.name}/settle_at"
 
-    def _size_marks(self, settled_rows: int, recent_rows: int) -> dict[str, str]:
-        return {self.settled_table: str(settled_rows), self.recent_table: str(recent_rows)}
+    def _recent_rows(self) -> int:
+        now = self.warehouse.snapshot()
+        return int(now.marks()[self.recent_table]) if self.recent_table in now.tables() else 0
 
     def _effective_changes(self, delivery: DataFrame) -> DataFrame:
         """Each order's last change, if it beats the stored one, with what the order ``was``."""
         changes = with_order_block(delivery).withColumns(
             {"last_change_id": F.col("change_id"), "cancelled": F.col("change_type") == "delete"}
         )
-        winners = latest_per_key(changes.to(_ORDER), ["level_0"], _VERSION)
-        settled, recent = self._parts(partitions_of(changes, ORDER_BLOCK))
+        winners = latest_per_key(changes.to(SENT_ORDER), ["level_0"], VERSION)
+        settled, recent = self.parts(partitions_of(changes, ORDER_BLOCK))
         # The semi join lets a small delivery filter the stored orders without shuffling them.
         affected = (
             settled.unionByName(recent)
-            .select("level_0", *_VERSION, "cancelled", "store_code", "product_quantity")
+            .select("level_0", *VERSION, "cancelled", "store_code", "product_quantity")
             .join(winners, "level_0", "left_semi")
         )
-        stored = latest_per_key(affected, ["level_0"], _VERSION)
+        stored = latest_per_key(affected, ["level_0"], VERSION)
         was = stored.select("level_0", F.struct(*stored.columns[1:]).alias("was"))
         # Nulls sort first, so any change beats an order that is absent or was never changed.
-        is_newer = F.struct(*_VERSION) > F.struct(*(f"was.{name}" for name in _VERSION))
+        is_newer = F.struct(*VERSION) > F.struct(*(f"was.{name}" for name in VERSION))
         return winners.join(was, "level_0", "left").where(is_newer)
 
 
@@ -187,7 +193,7 @@ def _feed_deliveries(spark: SparkSession, data_dir: str, deliveries: int) -> lis
 
 
 def _overridden(settled: DataFrame, recent: DataFrame) -> DataFrame:
-    latest = latest_per_key(recent, ["level_0"], _VERSION)
+    latest = latest_per_key(recent, ["level_0"], VERSION)
     return settled.join(recent, "level_0", "left_anti").unionByName(latest)
 
 

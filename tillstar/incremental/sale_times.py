@@ -7,24 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.incremental.orders import OrderBook
 from tillstar.operators.duplicates import latest_per_key
 from tillstar.operators.joins import lookup, not_yet_in
-from tillstar.plans.build import repaired_orders
-from tillstar.plans.dimensions import (
-    ORDER_BLOCK,
-    ORDERS_EXTRACT,
-    ORDERS_TABLE,
-    SALE_TIMES,
-    unmatched_column,
-)
+from tillstar.plans.dimensions import ORDER_BLOCK, ORDERS_EXTRACT, SALE_TIMES, unmatched_column
+from tillstar.plans.facts import LIVE, SETTLED_BY, STATE, WAITING, FactTable
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import SALE_TIME_FILES
 from tillstar.sources.inputs import read_input
 from tillstar.sources.storage import ScratchFolder
 from tillstar.sources.warehouse import Staged, Warehouse
 
-RELINKED_TABLE = "relinked_orders"
-
 _UNMATCHED = unmatched_column(SALE_TIMES)
 _REPORTED = ("level_0", "date_uuid", "file_id", "sale_year", "sale_month", "sale_day")
 
@@ -33,7 +26,7 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Add the sales that the stored time table lacks, and relink the orders that waited for them.
 
     A sale that already has a time keeps it. Of several rows for a new one, the last delivered wins.
-    The orders that were relinked are added to ``relinked_orders``.
+    The orders that were relinked are added to ``dim_orders_relinked``.
     """
     stored = SALE_TIMES.read(warehouse)
     delivered = SALE_TIMES.typed_rows(SALE_TIME_FILES.unpack(files).rows)
@@ -45,7 +38,7 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
             warehouse.spark,
             [
                 partial(warehouse.stage_append, SALE_TIMES.table, times),
-                partial(_stage_relinked_orders, warehouse, late),
+                partial(stage_relinked_orders, FactTable(warehouse), late),
             ],
         )
         warehouse.commit(added, *relinked)
@@ -54,34 +47,40 @@ def apply_sale_time_files(warehouse: Warehouse, files: DataFrame) -> None:
 def relink_late_sale_times(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Apply the files of sale times to the stored star, and list the orders relinked so far."""
+    """Apply the files of sale times to the star, and list the orders relinked since its build."""
     warehouse = Warehouse(spark, warehouse_dir)
-    if not {SALE_TIMES.table, ORDERS_TABLE} <= set(warehouse.tables()):
+    if SALE_TIMES.table not in warehouse.tables():
         raw_times = read_input(spark, data_dir, SALE_TIMES.extract)
-        times = warehouse.stage(SALE_TIMES.table, SALE_TIMES.build(raw_times))
-        raw_orders = read_input(spark, data_dir, ORDERS_EXTRACT)
-        orders = repaired_orders(raw_orders, {SALE_TIMES: times.rows})
-        warehouse.commit(times, warehouse.stage(ORDERS_TABLE, orders, [ORDER_BLOCK]))
+        warehouse.replace(SALE_TIMES.table, SALE_TIMES.build(raw_times))
+    book = OrderBook(warehouse)
+    book.open_with(read_input(spark, data_dir, ORDERS_EXTRACT))
     apply_sale_time_files(warehouse, read_input(spark, data_dir, "sale_time_files"))
-    return warehouse.read(RELINKED_TABLE).select(*_REPORTED)
+    log = warehouse.read(book.relinked_table)
+    return latest_per_key(log, ["level_0"], ["warehouse_version"]).select(*_REPORTED)
 
 
-def _stage_relinked_orders(warehouse: Warehouse, late: DataFrame) -> list[Staged]:
-    waiting = warehouse.read(ORDERS_TABLE).where(F.isnotnull(_UNMATCHED))
-    found = lookup(waiting.withColumn("date_uuid", F.col(_UNMATCHED)), late, "date_uuid")
-    log = warehouse.stage_append(
-        RELINKED_TABLE, found.select(*_REPORTED, ORDER_BLOCK), [ORDER_BLOCK]
-    )
+def stage_relinked_orders(facts: FactTable, times: DataFrame) -> list[Staged]:
+    """Stage the move of the orders that wait for one of ``times`` to the live ones, and its log.
+
+    Only folders of waiting orders are read, and only those that lose one are rewritten. Recent
+    changes need nothing, since their keys are looked up when they are read.
+    """
+    warehouse, table = facts.warehouse, facts.settled_table
+    folders = [name for name in warehouse.partitions(table) if name.endswith(WAITING)]
+    waiting = warehouse.read(table, folders).withColumn("date_uuid", F.col(_UNMATCHED))
+    version = F.lit(warehouse.version()).alias("warehouse_version")
+    found = lookup(waiting, times, "date_uuid").select(*_REPORTED, version, ORDER_BLOCK)
+    log = warehouse.stage_append(facts.relinked_table, found, [ORDER_BLOCK])
+
+    losing = [f"{block}/{STATE}={WAITING}" for block in log.partitions]
     restored_keys = log.rows.select("level_0", F.col("date_uuid").alias("restored"))
-    blocks = (
-        warehouse.read(ORDERS_TABLE, log.partitions)
-        .join(restored_keys, "level_0", "left")
-        .withColumns(
-            {
-                "date_uuid": F.coalesce("restored", "date_uuid"),
-                _UNMATCHED: F.when(F.isnull("restored"), F.col(_UNMATCHED)),
-            }
-        )
-        .drop("restored")
+    orders = warehouse.read(table, losing).join(restored_keys, "level_0", "left")
+    still_waits = F.isnull("restored")
+    relinked = orders.withColumns(
+        {
+            "date_uuid": F.col("restored"),
+            _UNMATCHED: F.when(still_waits, F.col(_UNMATCHED)),
+            STATE: F.when(still_waits, WAITING).otherwise(LIVE),
+        }
     )
-    return [log, warehouse.stage_partitions(ORDERS_TABLE, blocks, [ORDER_BLOCK], log.partitions)]
+    return [log, warehouse.stage_partitions(table, relinked.drop("restored"), SETTLED_BY, losing)]

@@ -8,9 +8,11 @@ from tillstar.plans.sql import (
     DELIVERED_SALE_TIMES_SQL,
     over_star,
     store_cells,
+    store_dimension,
+    updated,
 )
 from tillstar.schemas import ORDER_COLUMNS
-from tillstar.sources.sql import STORE_ANSWERS_SQL
+from tillstar.sources.sql import STORE_ANSWERS_SQL, STORE_RESPONSE_ROWS_SQL
 
 UNITS = "coalesce(try_cast(product_quantity AS SMALLINT), 0)::BIGINT"
 
@@ -82,3 +84,19 @@ RELINK_LATE_SALE_TIMES_SQL = over_star(f"""
 SELECT level_0, date_uuid, row_index.file_id, sale_year, sale_month, sale_day
 FROM sales ANTI JOIN times USING (date_uuid) JOIN ({DELIVERED_SALE_TIMES_SQL}) USING (date_uuid)
 """)
+
+_DELIVERED_STORES_SQL = store_dimension(STORE_RESPONSE_ROWS_SQL, "request_id AS row_index")
+
+UPDATE_STAR_FROM_DELIVERIES_SQL = over_star(f"""
+SELECT level_0, t.date_uuid, u.user_uuid, card_number, store_code, product_code,
+    try_cast(o.product_quantity AS SMALLINT) AS product_quantity, sale_year, sale_month, store_type,
+    expiry_date,
+    (try_cast(o.product_quantity AS SMALLINT) * product_price)::DECIMAL(18, 2) AS revenue
+FROM ({MERGE_ORDER_FEED_SQL}) o
+    LEFT JOIN ({updated("times", DELIVERED_SALE_TIMES_SQL, "date_uuid")}) t
+        ON lower(o.date_uuid) = t.date_uuid
+    LEFT JOIN users u ON lower(o.user_uuid) = u.user_uuid
+    LEFT JOIN ({updated("cards", DELIVERED_CARDS_SQL, "card_number")}) USING (card_number)
+    LEFT JOIN ({updated("stores", _DELIVERED_STORES_SQL, "store_code")}) USING (store_code)
+    LEFT JOIN ({updated("products", DELIVERED_PRODUCTS_SQL, "product_code")}) USING (product_code)
+""")

@@ -1,4 +1,4 @@
-"""Upserting delivered products and cards.
+"""Upserting delivered rows into a dimension.
 
 A stored row keeps its place in the delivery that brought it. So the latest row wins whatever the
 order in which deliveries are applied, and any delivered row beats one from the extract.
@@ -7,18 +7,20 @@ order in which deliveries are applied, and any delivered row beats one from the
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.duplicates import latest_per_key
+from tillstar.operators.joins import lookup
 from tillstar.operators.rows import union_by_name
+from tillstar.plans.constraints import primary_key_violations, require_none
 from tillstar.plans.dimensions import CARDS, PRODUCTS, Dimension
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import CARD_PAGES, PRODUCT_FILES, DeliveryKind, Unpacked
 from tillstar.sources.inputs import read_input
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.storage import ScratchFolder
+from tillstar.sources.warehouse import Staged, Warehouse
 
 
 @dataclass(frozen=True)
@@ -34,18 +36,44 @@ class Upsert:
         A key is ``kept`` as extracted, ``updated`` by a delivery, or ``inserted`` by one. Rows that
         cannot be used are added to ``<table>_rejected``.
         """
-        unpacked = self.kind.unpack(delivery)
-        table = self.dimension.table
-        delivered = self.dimension.typed_rows(unpacked.rows)
-        merged = self._merge(self.dimension.read(warehouse), delivered)
-        rejected = self._rejected(unpacked)
-        known = warehouse.read(f"{table}_rejected", like=rejected.schema)
-        newly_rejected = rejected.join(known, list(self.kind.place), "left_anti")
-        writes = [
-            partial(warehouse.stage, table, merged),
-            partial(warehouse.stage_append, f"{table}_rejected", newly_rejected),
-        ]
-        warehouse.commit(*in_parallel(warehouse.spark, writes))
+        with ScratchFolder(warehouse.spark) as scratch:
+            _, changes = self.stage(warehouse, delivery, scratch)
+        warehouse.commit(*changes)
+
+    def stage(
+        self, warehouse: Warehouse, delivery: DataFrame, scratch: ScratchFolder
+    ) -> tuple[DataFrame, list[Staged]]:
+        """The delivery's last row for each key, and the checked changes that merge those.
+
+        Only the stored rows with those keys are merged. If there are none, nothing is rewritten.
+        """
+        dimension, key = self.dimension, self.dimension.key
+        unpacked = self.kind.unpack(delivery, scratch.hold)
+        delivered = dimension.typed_rows(unpacked.rows).select(
+            *dimension.columns, *self.kind.precedence
+        )
+        winners = scratch.hold(latest_per_key(delivered, [key], self.kind.precedence))
+
+        def stage_table() -> Staged:
+            stored = dimension.read(warehouse)
+            affected = stored.join(winners, key, "left_semi")
+            merged = self._merge(affected, winners)
+            if "outcome" in stored.columns and affected.isEmpty():
+                staged = warehouse.stage_append(dimension.table, dimension.declare_key(merged))
+            else:
+                others = _with_outcome(stored).join(winners, key, "left_anti")
+                rows = dimension.declare_key(union_by_name([merged, others]))
+                staged = warehouse.stage(dimension.table, rows)
+            require_none(primary_key_violations(staged.rows, dimension), "a merge repeats keys")
+            return staged
+
+        def stage_rejected() -> Staged:
+            table, rejected = f"{dimension.table}_rejected", self._rejected(unpacked)
+            known = warehouse.read(table, like=rejected.schema)
+            place = list(dict.fromkeys((*self.kind.place, *self.kind.precedence)))
+            return warehouse.stage_append(table, lookup(rejected, known, place, "left_anti"))
+
+        return winners, in_parallel(warehouse.spark, [stage_table, stage_rejected])
 
     def run(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
         warehouse = Warehouse(spark, warehouse_dir)
@@ -58,9 +86,7 @@ class Upsert:
 
     def _merge(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         key, precedence = self.dimension.key, self.kind.precedence
-        if "outcome" not in stored.columns:
-            stored = stored.withColumn("outcome", F.lit("kept"))
-        rows = union_by_name([stored, delivered.select(*self.dimension.columns, *precedence)])
+        rows = union_by_name([_with_outcome(stored), delivered])
         was_extracted = F.bool_or(F.col("outcome") != "inserted").alias("was_extracted")
         outcome = (
             F.when(F.isnull(precedence[0]), "kept")
@@ -68,8 +94,7 @@ class Upsert:
             .otherwise("inserted")
         )
         winners = latest_per_key(rows, [key], precedence, was_extracted)
-        merged = winners.withColumn("outcome", outcome).drop("was_extracted")
-        return self.dimension.declare_key(merged)
+        return winners.withColumn("outcome", outcome).drop("was_extracted")
 
     def _rejected(self, unpacked: Unpacked) -> DataFrame:
         rows = unpacked.rows.withColumn("reason", self.dimension.unusable_reason())
@@ -77,6 +102,10 @@ class Upsert:
         return union_by_name([rows.where(F.isnotnull("reason")), unreadable])
 
 
+def _with_outcome(stored: DataFrame) -> DataFrame:
+    return stored if "outcome" in stored.columns else stored.withColumn("outcome", F.lit("kept"))
+
+
 PRODUCT_UPSERT = Upsert(PRODUCTS, PRODUCT_FILES)
 CARD_UPSERT = Upsert(CARDS, CARD_PAGES)
 

@@ -45,7 +45,8 @@ def all_null(*cells: Column | str) -> Column:
 
 def first_reason(rules: Mapping[str, Column]) -> Column:
     """The name of the first rule whose condition holds; null if none does."""
-    return F.coalesce(*(F.when(condition, reason) for reason, condition in rules.items()))
+    reasons = [F.when(condition, reason) for reason, condition in rules.items()]
+    return F.coalesce(*reasons) if reasons else F.lit(None).cast("string")
 
 
 def drop_rows(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

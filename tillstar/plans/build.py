@@ -7,19 +7,19 @@ reason. What the checks find is listed in a table of violations.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.operators.joins import null_orphan_keys
+from tillstar.operators.joins import lookup
 from tillstar.operators.rows import count_rows, union_by_name
 from tillstar.plans import constraints
 from tillstar.plans.dimensions import (
     CARDS,
     DIMENSIONS,
-    ORDER_BLOCK,
     ORDERS_EXTRACT,
     ORDERS_TABLE,
     PRODUCTS,
@@ -28,16 +28,15 @@ from tillstar.plans.dimensions import (
     STORES,
     USERS,
     Dimension,
-    typed_orders,
-    unmatched_column,
-    with_order_block,
 )
+from tillstar.plans.facts import FactTable
+from tillstar.plans.loads import LOADS, ORDER_NUMBER, load_all_sources, loaded_layer
 from tillstar.schemas import EXTRACTS, ORDER_COLUMNS
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import CARD_PAGES, PRODUCT_FILES, SALE_TIME_FILES, STORE_RESPONSES
 from tillstar.sources.inputs import read_checked_input
-from tillstar.sources.storage import materialize
-from tillstar.sources.warehouse import Staged, Warehouse
+from tillstar.sources.storage import ScratchFolder, materialize
+from tillstar.sources.warehouse import Change, Staged, Warehouse
 
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), ORDERS_TABLE)
 VIOLATIONS_TABLE = "violations"
@@ -53,38 +52,31 @@ DELIVERED_AS = {
 class Checked(NamedTuple):
     """Staged tables, and the violations found in them."""
 
-    tables: Sequence[Staged]
+    tables: Sequence[Change]
     violations: Staged
 
 
-def repaired_orders(raw: DataFrame, keys: Mapping[Dimension, DataFrame]) -> DataFrame:
-    """The fact table as it is stored: typed, and with keys nulled that ``keys`` do not hold."""
-    orders = typed_orders(raw)
-    for dimension, known in keys.items():
-        orders = null_orphan_keys(orders, known, dimension.key, unmatched_column(dimension))
-    return with_order_block(orders)
-
-
 def publish_star(
     warehouse: Warehouse,
     extracts: Mapping[str, DataFrame],
     strict: bool = False,
     marks: Mapping[str, str] | None = None,
+    dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> None:
-    """Build all six tables from the raw ``extracts``, check them, and publish them together.
+    """Build all six tables from their ``extracts``, check them, and publish them together.
 
     With ``strict``, a failed type, length or primary key, or an unknown card, raises
     ``ConstraintError`` and leaves the previous star in place.
     """
     spark = warehouse.spark
-    raws = [extracts[dimension.extract] for dimension in DIMENSIONS]
+    raws = [extracts[dimension.extract] for dimension in dimensions]
     staged = in_parallel(
-        spark, [partial(_stage_dimension, warehouse, *pair) for pair in zip(DIMENSIONS, raws)]
+        spark, [partial(_stage_dimension, warehouse, *pair) for pair in zip(dimensions, raws)]
     )
-    keys = {dimension: table.rows for dimension, table in zip(DIMENSIONS, staged)}
+    keys = {dimension.key: table.rows for dimension, table in zip(dimensions, staged)}
     steps = [
         partial(_stage_orders, warehouse, extracts[ORDERS_EXTRACT], keys),
-        *(partial(_check_dimension, warehouse, *each) for each in zip(DIMENSIONS, raws, staged)),
+        *(partial(_check_dimension, warehouse, *each) for each in zip(dimensions, raws, staged)),
     ]
     _publish(warehouse, in_parallel(spark, steps), strict, marks)
 
@@ -116,19 +108,42 @@ def build_star_from_sources(
     """
     warehouse = Warehouse(spark, warehouse_dir)
 
-    def as_extract(dimension: Dimension) -> DataFrame:
+    def unpack(dimension: Dimension) -> DataFrame:
         kind = DELIVERED_AS[dimension]
-        rows, unreadable = kind.unpack(read_checked_input(spark, data_dir, kind.source))
+        rows, unreadable = kind.unpack(
+            read_checked_input(spark, data_dir, kind.source), materialize
+        )
         warehouse.replace(f"{dimension.table}_unreadable", unreadable)
-        in_order = rows.orderBy(*kind.precedence)
-        numbered = in_order.withColumn("row_index", F.monotonically_increasing_id())
-        return materialize(numbered.select(*EXTRACTS[dimension.extract].names))
+        return materialize(rows)
 
-    unpacked = in_parallel(spark, [partial(as_extract, dimension) for dimension in DELIVERED_AS])
+    unpacked = in_parallel(spark, [partial(unpack, dimension) for dimension in DELIVERED_AS])
     extracts = {dimension.extract: rows for dimension, rows in zip(DELIVERED_AS, unpacked)}
     for name in (USERS.extract, ORDERS_EXTRACT):
         extracts[name] = read_checked_input(spark, data_dir, name)
-    publish_star(warehouse, extracts, strict)
+    publish_star(warehouse, extracts, strict, dimensions=_in_order_of_delivery())
+    return _summary(warehouse, extracts)
+
+
+def build_star_from_loads(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Type, key and publish the star from the warehouse's loaded tables, and summarize it.
+
+    No source is read again: only if some table has never been loaded does ``load_all_sources``
+    run first. Of the rows with one key, the one delivered last wins.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    if not {load.table for load in LOADS} <= set(loaded_layer(warehouse).tables()):
+        load_all_sources(spark, data_dir, warehouse.root.uri)
+    loaded = loaded_layer(warehouse).snapshot()
+    tables = {load.table: load.read_with_origin(loaded) for load in LOADS}
+    extracts = {dimension.extract: tables[dimension.table] for dimension in DIMENSIONS}
+    extracts[ORDERS_EXTRACT] = tables[ORDERS_TABLE].withColumnRenamed(ORDER_NUMBER, "level_0")
+    dimensions = [
+        (extracted if "row_index" in tables[extracted.table].columns else delivered).already_clean()
+        for extracted, delivered in zip(DIMENSIONS, _in_order_of_delivery())
+    ]
+    publish_star(warehouse, extracts, strict, dimensions=dimensions)
     return _summary(warehouse, extracts)
 
 
@@ -170,13 +185,19 @@ def star_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     keys = in_parallel(spark, [partial(keys_of, dimension) for dimension in REPAIRED_DIMENSIONS])
     raw = read_checked_input(spark, data_dir, ORDERS_EXTRACT)
-    checked = _stage_orders(
-        warehouse, raw, dict(zip(REPAIRED_DIMENSIONS, keys)), f"{ORDERS_TABLE}_{VIOLATIONS_TABLE}"
-    )
+    by_column = {dimension.key: known for dimension, known in zip(REPAIRED_DIMENSIONS, keys)}
+    checked = _stage_orders(warehouse, raw, by_column, f"{ORDERS_TABLE}_{VIOLATIONS_TABLE}")
     _publish(warehouse, [checked])
     return checked.tables[0].rows.select("level_0", *ORDER_COLUMNS)
 
 
+def _in_order_of_delivery() -> list[Dimension]:
+    return [
+        replace(each, precedence=DELIVERED_AS[each].precedence) if each in DELIVERED_AS else each
+        for each in DIMENSIONS
+    ]
+
+
 def _publish_dimension(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, dimension: Dimension
 ) -> DataFrame:
@@ -199,7 +220,8 @@ def _check_dimension(
     table: Staged,
     violations_table: str = VIOLATIONS_TABLE,
 ) -> Checked:
-    left_out = raw.join(table.rows.select("row_index"), "row_index", "left_anti")
+    place = dimension.precedence
+    left_out = lookup(raw, table.rows.select(*place), place, "left_anti")
     reason = F.coalesce(dimension.unusable_reason(), F.lit("superseded"))
     set_aside = warehouse.stage(f"{table.table}_set_aside", left_out.withColumn("reason", reason))
     kept = raw.where(dimension.drop_reason().isNull())
@@ -215,19 +237,25 @@ def _check_dimension(
 def _stage_orders(
     warehouse: Warehouse,
     raw: DataFrame,
-    keys: Mapping[Dimension, DataFrame],
+    keys: Mapping[str, DataFrame],
     violations_table: str = VIOLATIONS_TABLE,
 ) -> Checked:
-    repaired = repaired_orders(raw, {each: keys[each] for each in REPAIRED_DIMENSIONS})
-    table = warehouse.stage(ORDERS_TABLE, repaired, [ORDER_BLOCK])
-    by_column = {dimension.key: known for dimension, known in keys.items()}
-    violations = [
-        constraints.type_violations(raw, ORDERS_EXTRACT, ORDERS_TABLE),
-        constraints.length_violations(table.rows, ORDERS_EXTRACT, ORDERS_TABLE),
-        constraints.nulled_key_violations(raw, table.rows),
-        constraints.foreign_key_violations(table.rows, by_column),
-    ]
-    return Checked([table], warehouse.stage(violations_table, union_by_name(violations)))
+    """Two passes over the orders: one finds all flawed values, and one writes the repaired rows."""
+    facts = FactTable(warehouse)
+    with ScratchFolder(warehouse.spark) as scratch:
+        flawed = scratch.hold(constraints.flawed_order_values(raw, keys))
+        unmatched = flawed.where("unmatched")
+        orphans = {
+            each.key: unmatched.where(
+                F.col("column_name") == each.key
+            ).select("value").toDF(each.key)
+            for each in REPAIRED_DIMENSIONS
+        }
+        table = facts.stage_extract(raw, orphans, flawed.count())
+        violations = constraints.order_violations(flawed, table.rows)
+        return Checked(
+            [table, *facts.starting_over()], warehouse.stage(violations_table, violations)
+        )
 
 
 def _publish(

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import parse_date
-from tillstar.functions.identifiers import is_uuid
+from tillstar.functions.identifiers import canonical_uuid, is_uuid
 from tillstar.functions.numbers import PLAIN_DECIMAL, as_smallint, digits_as_number, strip_currency
 from tillstar.functions.retail import weight_to_kg
 from tillstar.functions.text import BLANK, MISSING_MARKERS
@@ -23,6 +23,7 @@ from tillstar.operators.rows import union_by_name
 from tillstar.plans.cleaning import EMPTY_OR_NULL
 from tillstar.plans.dimensions import (
     CARDS,
+    ORDERS_EXTRACT,
     ORDERS_TABLE,
     PRODUCTS,
     REPAIRED_DIMENSIONS,
@@ -30,7 +31,9 @@ from tillstar.plans.dimensions import (
     STORES,
     USERS,
     Dimension,
+    unmatched_column,
 )
+from tillstar.schemas import text_columns
 
 WARNING = "warning"
 """Worth knowing; never stops a run."""
@@ -160,11 +163,12 @@ def unmatched_keys(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
 
 
 def type_violations(raw: DataFrame, extract: str, table: str) -> DataFrame:
-    """Cells that hold a value, not just a marker for none, and lose it when they are typed."""
-    cell = F.col("cell")
-    declared = CELL_TYPES[extract]
-    failing = failing_cells(raw, {**declared, **BEST_EFFORT_TYPES.get(extract, {})})
-    lost = failing.where(~cell.isin(*MISSING_MARKERS) & ~cell.rlike(BLANK))
+    """Text cells that hold a value, not just a marker for none, and lose it when they are typed."""
+    declared, texts = CELL_TYPES[extract], text_columns(raw.schema)
+    types = {**declared, **BEST_EFFORT_TYPES.get(extract, {})}
+    typed_already = {name: F.lit(None).cast("string") for name in types if name not in texts}
+    failing = failing_cells(raw.withColumns(typed_already), types)
+    lost = failing.where(_holds_value(F.col("cell")))
     severity = F.when(F.col("column_name").isin(*declared), ERROR).otherwise(WARNING)
     return _violations(lost.groupBy("column_name", "cell").count(), table, "type", severity)
 
@@ -194,25 +198,74 @@ def primary_key_violations(typed: DataFrame, dimension: Dimension) -> DataFrame:
     return _violations(counts, dimension.table, "primary_key", FATAL)
 
 
-def nulled_key_violations(raw: DataFrame, repaired: DataFrame) -> DataFrame:
-    """How many date and user keys were nulled, for being malformed or for matching nothing."""
-    keys = [dimension.key for dimension in REPAIRED_DIMENSIONS]
-    before = raw.agg(*(F.count(key).alias(key) for key in keys))
-    after = repaired.agg(*(-F.count(key) for key in keys))
-    counts = (
-        before.union(after)
-        .unpivot([], keys, "column_name", "filled")
-        .groupBy("column_name", F.lit(None).cast("string"))
-        .agg(F.sum("filled").alias("nulled"))
+def flawed_order_values(raw: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``value`` in the orders that is ``malformed``, ``too_long`` or ``unmatched``.
+
+    ``dimensions`` maps the key columns to look up to their tables. This is the only scan that the
+    checks of the fact table need. Orders are counted per ``column_name`` and value first, into
+    ``row_count``, so that the join sees a hot key once.
+    """
+    limits = MAX_LENGTHS[ORDERS_EXTRACT]
+    uuids = [dimension.key for dimension in REPAIRED_DIMENSIONS]
+    quantity = F.col("product_quantity")
+    cells = {
+        **{key: F.coalesce(canonical_uuid(F.col(key)), key) for key in uuids},
+        **{
+            name: F.col(name) if name in dimensions else F.when(F.length(name) > limit, F.col(name))
+            for name, limit in limits.items()
+        },
+        "product_quantity": F.when(as_smallint(quantity).isNull(), quantity.cast("string")),
+    }
+    place = ["column_name", "value"]
+    used = raw.withColumns(cells).unpivot([], list(cells), *place).dropna().groupBy(*place).count()
+    known = union_by_name(
+        table.select(F.lit(key), key, F.lit(True)).toDF(*place, "known")
+        for key, table in dimensions.items()
     )
-    return _violations(counts.where(F.col("nulled") > 0), ORDERS_TABLE, "nulled_key", WARNING)
+    column, value = map(F.col, place)
+    malformed = (column == "product_quantity") | (column.isin(uuids) & ~is_uuid(value))
+    flaws = {
+        "malformed": F.isnull("known") & malformed,
+        "too_long": F.length(value) > _per_column(limits),
+        "unmatched": F.isnull("known") & column.isin(*dimensions) & ~malformed,
+    }
+    flagged = used.withColumnRenamed("count", "row_count").join(known, place, "left")
+    return flagged.withColumns(flaws).where(" OR ".join(flaws)).drop("known")
+
+
+def order_violations(flawed: DataFrame, repaired: DataFrame) -> DataFrame:
+    """What ``flawed_order_values`` found, and any orphan key that is left in ``repaired``."""
+    uuids = {each.key: unmatched_column(each) for each in REPAIRED_DIMENSIONS}
+    is_repaired = F.col("column_name").isin(*uuids)
+    malformed, unmatched = F.col("malformed"), F.col("unmatched")
+
+    def values(condition: Column) -> DataFrame:
+        return flawed.where(condition).select("column_name", "value", "row_count")
+
+    def totals(counts: DataFrame) -> DataFrame:
+        per_column = counts.groupBy("column_name", F.lit(None).cast("string"))
+        return per_column.agg(F.sum("row_count").alias("total")).where(F.col("total") != 0)
+
+    set_aside = repaired.agg(*((-F.count(spare)).alias(key) for key, spare in uuids.items()))
+    left_over = union_by_name(
+        [values(is_repaired & unmatched), set_aside.unpivot([], None, "column_name", "row_count")]
+    )
+    found = [
+        (values(malformed & _holds_value(F.col("value"))), "type", ERROR),
+        (values(F.col("too_long")), "length", ERROR),
+        (totals(values(is_repaired & (malformed | unmatched))), "nulled_key", WARNING),
+        (values(unmatched & ~is_repaired), "foreign_key", _per_column(FOREIGN_KEY_SEVERITY)),
+        (totals(left_over), "foreign_key", FATAL),
+    ]
+    return union_by_name(_violations(counts, ORDERS_TABLE, *kind) for counts, *kind in found)
+
+
+def _holds_value(cell: Column) -> Column:
+    return ~cell.isin(*EMPTY_OR_NULL, *MISSING_MARKERS) & ~cell.rlike(BLANK)
 
 
-def foreign_key_violations(orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Keys of the repaired fact table that point at nothing."""
-    severities = F.create_map(*map(F.lit, chain(*FOREIGN_KEY_SEVERITY.items())))
-    counts = unmatched_keys(orders, dimensions)
-    return _violations(counts, ORDERS_TABLE, "foreign_key", severities[F.col("column_name")])
+def _per_column(values: Mapping[str, object]) -> Column:
+    return F.create_map(*map(F.lit, chain(*values.items())))[F.col("column_name")]
 
 
 def _violations(counts: DataFrame, table: str, rule: str, severity: str | Column) -> DataFrame:

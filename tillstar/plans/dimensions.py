@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,12 @@ ORDER_BLOCK = "order_block"
 ORDERS_PER_BLOCK = 2**24
 MAX_ORDER_BLOCKS = 1024
 
+ORDER_RULES = {
+    "date_uuid": canonical_uuid,
+    "user_uuid": canonical_uuid,
+    "product_quantity": as_smallint,
+}
+
 DropRules = Callable[[], Mapping[str, Column]]
 
 
@@ -55,11 +61,17 @@ class Dimension:
     """Retypes and adds columns after cleaning."""
     exclusions: DropRules = dict
     """Why a clean row is kept out of the star."""
+    precedence: tuple[str, ...] = ("row_index",)
+    """The columns that tell source rows apart, and by which the last row of a key wins."""
 
     @property
     def columns(self) -> tuple[str, ...]:
         return (self.key, *self.attributes)
 
+    def already_clean(self) -> Dimension:
+        """This dimension for rows that a load has cleaned. Cleaning twice would change them."""
+        return replace(self, clean=lambda rows: rows, drop_rules=dict)
+
     def key_value(self) -> Column:
         return ruled_column(self.key, self.read_key)
 
@@ -80,9 +92,15 @@ class Dimension:
         return self.conform(keyed) if self.conform else keyed
 
     def build(self, raw: DataFrame) -> DataFrame:
-        """The dimension: each key's usable row with the highest ``row_index``, which it keeps."""
-        typed = self.typed_rows(raw).select(*self.columns, "row_index")
-        return self.declare_key(latest_per_key(typed, [self.key], ["row_index"]))
+        """The dimension: each key's usable row that is last by ``precedence``, which it keeps.
+
+        Rows that are not from an extract have a null ``row_index``.
+        """
+        typed = self.typed_rows(raw).select(*self.columns, *self.precedence)
+        rows = latest_per_key(typed, [self.key], self.precedence)
+        if "row_index" not in self.precedence:
+            rows = rows.withColumn("row_index", F.lit(None).cast("bigint"))
+        return self.declare_key(rows)
 
     def declare_key(self, rows: DataFrame) -> DataFrame:
         """Note in the schema, which the warehouse stores, that ``rows`` have one row per key."""
@@ -225,9 +243,7 @@ def typed_orders(raw: DataFrame) -> DataFrame:
     """Every order with its final types, identified by ``level_0``. Keys are not looked up yet."""
     return apply_rules(
         raw.select("level_0", *ORDER_COLUMNS),
-        date_uuid=[canonical_uuid],
-        user_uuid=[canonical_uuid],
-        product_quantity=[as_smallint],
+        **{name: [rule] for name, rule in ORDER_RULES.items()},
     )
 
 

@@ -2,17 +2,21 @@
 
 Each job takes the folder of the input tables and the warehouse folder, and returns the rows that
 the table then holds. Without a warehouse folder it makes a trial run in scratch space.
+
+Loaded tables are clean, but not yet typed or keyed. They form a layer of their own, so that a load
+never disturbs the published star; ``build_star_from_loads`` makes the one from the other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstar.operators.rows import count_rows
+from tillstar.operators.rows import count_rows, union_by_name
 from tillstar.plans.cleaning import clean_orders
 from tillstar.plans.dimensions import (
     CARDS,
@@ -25,7 +29,7 @@ from tillstar.plans.dimensions import (
     Dimension,
 )
 from tillstar.plans.runs import Run
-from tillstar.schemas import ORDER_COLUMNS
+from tillstar.schemas import ORDER_COLUMNS, PRODUCT_FILE_COLUMNS, SALE_TIME_FILE_COLUMNS
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import (
     CARD_PAGES,
@@ -34,9 +38,19 @@ from tillstar.sources.deliveries import (
     STORE_RESPONSES,
     DeliveryKind,
     Unpacked,
+    split_complete,
 )
 from tillstar.sources.inputs import read_checked_input
-from tillstar.sources.warehouse import Warehouse
+from tillstar.sources.json_tables import read_json_lines
+from tillstar.sources.text_tables import read_csv
+from tillstar.sources.warehouse import Dropped, View, Warehouse
+
+ORDER_NUMBER = "order_number"
+
+
+def loaded_layer(warehouse: Warehouse) -> Warehouse:
+    """The part of a warehouse in which the loads keep their tables."""
+    return Warehouse(warehouse.spark, f"{warehouse.root.uri}/loaded")
 
 
 @dataclass(frozen=True)
@@ -48,6 +62,8 @@ class Load:
     clean: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
     unpack: Callable[[DataFrame], Unpacked] | None = None
+    origin: tuple[str, ...] = ()
+    """Columns that the star needs to tell rows apart, but that the table does not show."""
 
     @classmethod
     def of_extract(cls, dimension: Dimension, columns: Sequence[str]) -> Load:
@@ -56,19 +72,31 @@ class Load:
     @classmethod
     def of_delivery(cls, kind: DeliveryKind, dimension: Dimension, columns: Sequence[str]) -> Load:
         placed = (*kind.place, *columns)
-        return cls(kind.source, dimension.table, dimension.clean, placed, kind.unpack)
+        origin = tuple(column for column in kind.precedence if column not in placed)
+        return cls(kind.source, dimension.table, dimension.clean, placed, kind.unpack, origin)
+
+    @property
+    def _full_table(self) -> str:
+        return f"{self.table}_with_origin"
+
+    def read_with_origin(self, loaded: Warehouse) -> DataFrame:
+        """The loaded table, with the ``origin`` columns of whichever load wrote it last."""
+        return loaded.read(self._full_table if self._full_table in loaded.tables() else self.table)
 
     def into(
         self, warehouse: Warehouse, source: DataFrame, marks: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Replace the table with the cleaned rows of ``source``, and return them."""
+        """Replace the loaded table with the cleaned rows of ``source``, and return them."""
+        loaded = loaded_layer(warehouse)
         rows, unreadable = self.unpack(source) if self.unpack else (source, None)
-        writes = [partial(warehouse.stage, self.table, self.clean(rows).select(*self.columns))]
+        cleaned = self.clean(rows).select(*self.columns, *self.origin)
+        writes = [partial(loaded.stage, self._full_table if self.origin else self.table, cleaned)]
         if unreadable is not None:
-            writes.append(partial(warehouse.stage, f"{self.table}_unreadable", unreadable))
-        staged = in_parallel(warehouse.spark, writes)
-        warehouse.commit(*staged, marks=marks)
-        return staged[0].rows
+            writes.append(partial(loaded.stage, f"{self.table}_unreadable", unreadable))
+        changes = in_parallel(warehouse.spark, writes)
+        view = View(self.table, f"SELECT {', '.join(self.columns)} FROM {{{self._full_table}}}")
+        loaded.commit(*changes, view if self.origin else Dropped(self._full_table), marks=marks)
+        return changes[0].rows.select(*self.columns)
 
     def run(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
         source = read_checked_input(spark, data_dir, self.source)
@@ -91,7 +119,13 @@ USER_LOAD = Load.of_extract(USERS, USERS.columns)
 CARD_LOAD = Load.of_delivery(CARD_PAGES, CARDS, CARDS.columns)
 STORE_LOAD = Load.of_delivery(STORE_RESPONSES, STORES, STORES.columns)
 PRODUCT_LOAD = Load.of_delivery(PRODUCT_FILES, PRODUCTS, _PRODUCT_COLUMNS)
-ORDER_LOAD = Load(ORDERS_EXTRACT, ORDERS_TABLE, clean_orders, ORDER_COLUMNS)
+ORDER_LOAD = Load(
+    ORDERS_EXTRACT,
+    ORDERS_TABLE,
+    lambda raw: clean_orders(raw.withColumn(ORDER_NUMBER, raw["level_0"])),
+    ORDER_COLUMNS,
+    origin=(ORDER_NUMBER,),
+)
 SALE_TIME_LOAD = Load.of_delivery(SALE_TIME_FILES, SALE_TIMES, SALE_TIMES.columns)
 
 LOADS = (USER_LOAD, CARD_LOAD, STORE_LOAD, PRODUCT_LOAD, ORDER_LOAD, SALE_TIME_LOAD)
@@ -142,6 +176,32 @@ def load_sale_times_from_json(
     return SALE_TIME_LOAD.run(spark, data_dir, warehouse_dir)
 
 
+def load_large_files(
+    spark: SparkSession, catalogue_path: str, sale_times_path: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load exports that are too large for one task into ``dim_products`` and ``dim_date_times``.
+
+    The catalogue is CSV and the sale times are JSON, each with one record per line that carries its
+    ``row_index``, so that even a single file is read in parallel. An unreadable line is set aside
+    and the rest of its file kept. Returns the rows of both tables, with their ``table_name``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+
+    def perform(load: Load, read: Callable, path: str, fields: Mapping[str, str]) -> DataFrame:
+        lines = read(spark, path, {"row_index": "row_index", **fields})
+        numbered = lines.withColumn("row_index", F.col("row_index").try_cast("bigint"))
+        load = replace(load, unpack=partial(split_complete, place=["file"]))
+        return load.into(warehouse, numbered).select(F.lit(load.table).alias("table_name"), "*")
+
+    products = Load.of_extract(PRODUCTS, _PRODUCT_COLUMNS)
+    sale_times = Load.of_extract(SALE_TIMES, SALE_TIMES.columns)
+    steps = [
+        partial(perform, products, read_csv, catalogue_path, PRODUCT_FILE_COLUMNS),
+        partial(perform, sale_times, read_json_lines, sale_times_path, SALE_TIME_FILE_COLUMNS),
+    ]
+    return union_by_name(in_parallel(spark, steps))
+
+
 def load_all_sources(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -150,11 +210,12 @@ def load_all_sources(
     After a stop, calling it again redoes only the loads that had not finished.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    run = Run(warehouse, "load_all_sources", data_dir)
+    loaded = loaded_layer(warehouse)
+    run = Run(loaded, "load_all_sources", data_dir)
 
     def perform(load: Load) -> None:
         load.into(warehouse, read_checked_input(spark, data_dir, load.source), run.mark(load.table))
 
     in_parallel(spark, [partial(perform, load) for load in LOADS if not run.is_done(load.table)])
     run.finish()
-    return count_rows({load.table: warehouse.read(load.table) for load in LOADS}, "rows_written")
+    return count_rows({load.table: loaded.read(load.table) for load in LOADS}, "rows_written")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.plans.constraints import ConstraintError
+from tillstar.operators.rows import union_by_name
+from tillstar.plans.constraints import ConstraintError, require_none
+from tillstar.plans.dimensions import PRODUCTS, SALE_TIMES
 from tillstar.plans.star import Star, StarSource, open_star
-from tillstar.sources.warehouse import Staged, Warehouse, partition_name
+from tillstar.sources.deliveries import PRODUCT_FILES, SALE_TIME_FILES
+from tillstar.sources.storage import ScratchFolder
+from tillstar.sources.warehouse import Staged, Warehouse, partition_name, partitions_of
 
 MART_TABLE = "sales_mart"
 PERIOD = ("sale_year", "sale_month")
@@ -29,19 +33,65 @@ def publish_sales_mart(
 def republish_mart_month(
     spark: SparkSession,
     source: StarSource,
-    warehouse_dir: str,
-    year: int | None,
-    month: int | None,
+    warehouse_dir: str | None = None,
+    year: int | None = 2022,
+    month: int | None = 7,
 ) -> DataFrame:
-    """Replace one month of the mart, leaving the others' files alone, and return its rows."""
-    star = open_star(spark, source)
+    """Replace one month of the mart after late sale times or new prices, and return the mart.
+
+    An order takes its fresh row if that or its old row lies in the month, so orders can move in
+    from other folders and out to them. No other row changes, and no other folder is rewritten.
+    ``outcome`` says whether a row was ``refreshed``, ``moved_in``, ``moved_out`` or ``kept``.
+
+    Fresh rows come from a published star as it is, or from a folder's extracts together with its
+    delivered products and sale times. A warehouse without a mart first gets one.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    orders = _dated_orders(star).where(
-        F.col("sale_year").eqNullSafe(year) & F.col("sale_month").eqNullSafe(month)
+    if MART_TABLE not in warehouse.tables():
+        publish_sales_mart(spark, source, warehouse.root.uri)
+    star = open_star(
+        spark, source, delivered={PRODUCTS: PRODUCT_FILES, SALE_TIMES: SALE_TIME_FILES}
     )
+    in_month = F.col("sale_year").eqNullSafe(year) & F.col("sale_month").eqNullSafe(month)
     folder = partition_name(sale_year=year, sale_month=month)
-    staged = warehouse.stage_partitions(MART_TABLE, _widen(star, orders), PERIOD, [folder])
-    return _commit_if_complete(warehouse, staged, orders)
+
+    old = warehouse.snapshot()
+    were_in = old.read(MART_TABLE, [folder]).select("level_0", F.lit(True).alias("was_in"))
+    concerned = _dated_orders(star).join(
+        were_in, "level_0", "left"
+    ).where(in_month | F.col("was_in"))
+    with ScratchFolder(spark) as scratch:
+        fresh = scratch.hold(_widen(star, concerned))
+        leaving = old.read(MART_TABLE).join(fresh, "level_0", "left_semi")
+        losing = partitions_of(leaving, *PERIOD) - {folder}
+        staying = old.read(MART_TABLE, losing).join(fresh, "level_0", "left_anti")
+        rows = fresh.unionByName(staying)
+        staged = warehouse.stage_partitions(MART_TABLE, rows, PERIOD, {folder, *losing})
+        _require_each_order_once(old, staged, folder, fresh)
+    warehouse.commit(staged)
+
+    outcome = (
+        F.when(in_month & F.col("was_in"), "refreshed")
+        .when(in_month, "moved_in")
+        .when(F.col("was_in"), "moved_out")
+        .otherwise("kept")
+    )
+    mart = warehouse.read(MART_TABLE).join(were_in, "level_0", "left")
+    return mart.withColumn("outcome", outcome).drop("was_in")
+
+
+def _require_each_order_once(old: Warehouse, staged: Staged, month: str, fresh: DataFrame) -> None:
+    """Fail unless the mart will hold exactly once each fresh order and each of another month."""
+    folders = old.partitions(MART_TABLE)
+    stored = [old.read(MART_TABLE, folders - staged.replaces), staged.rows]
+    expected = [old.read(MART_TABLE, staged.replaces - {month}), fresh]
+    tallies = union_by_name(
+        part.select("level_0", F.lit(copies).alias("copies"))
+        for copies, parts in enumerate((expected, stored))
+        for part in parts
+    )
+    wrong = tallies.groupBy("level_0").agg(F.sum("copies").alias("copies")).where("copies <> 1")
+    require_none(wrong, "nothing was published, as the mart would lose or repeat orders")
 
 
 def _dated_orders(star: Star) -> DataFrame:

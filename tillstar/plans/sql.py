@@ -240,10 +240,43 @@ BUILD_STAR_FROM_SOURCES_SQL = over_star(
     products=DELIVERED_PRODUCTS_SQL,
 )
 
-PUBLISH_SALES_MART_SQL = over_star(f"""
-SELECT level_0, sale_year, sale_month, store_code, country_code, store_type, product_code,
-    quantity AS product_quantity, product_price AS price,
-    ({LINE_REVENUE})::DECIMAL(18, 2) AS revenue
-FROM sales LEFT JOIN stores USING (store_code) LEFT JOIN products USING (product_code)
-    LEFT JOIN times USING (date_uuid)
+BUILD_STAR_FROM_LOADS_SQL = f"""
+SELECT table_name, rows_written AS source_rows, row_count, linked_orders
+FROM ({BUILD_STAR_FROM_SOURCES_SQL}) JOIN ({LOAD_ALL_SOURCES_SQL}) USING (table_name)
+"""
+
+
+def updated(table: str, delivered: str, key: str) -> str:
+    """A dimension in which the ``delivered`` rows have replaced or joined the stored ones."""
+    return f"""
+    SELECT * EXCLUDE (row_index) FROM ({delivered})
+    UNION ALL SELECT * EXCLUDE (row_index) FROM {table} ANTI JOIN ({delivered}) USING ({key})
+    """
+
+
+def _mart(catalogue: str = "products", moments: str = "times") -> str:
+    return f"""
+    SELECT level_0, sale_year, sale_month, store_code, country_code, store_type, product_code,
+        quantity AS product_quantity, product_price AS price,
+        ({LINE_REVENUE})::DECIMAL(18, 2) AS revenue
+    FROM sales LEFT JOIN stores USING (store_code) LEFT JOIN {catalogue} USING (product_code)
+        LEFT JOIN {moments} USING (date_uuid)
+    """
+
+
+PUBLISH_SALES_MART_SQL = over_star(_mart())
+
+_FRESH_MART = _mart(
+    f"({updated('products', DELIVERED_PRODUCTS_SQL, 'product_code')})",
+    f"({updated('times', DELIVERED_SALE_TIMES_SQL, 'date_uuid')})",
+)
+_IN_MONTH = "coalesce(sale_year = 2022 AND sale_month = 7, false)"
+
+REPUBLISH_MART_MONTH_SQL = over_star(f"""
+SELECT unnest(if(was_in OR is_in, fresh_row, old_row)),
+    CASE WHEN was_in AND is_in THEN 'refreshed' WHEN is_in THEN 'moved_in'
+        WHEN was_in THEN 'moved_out' ELSE 'kept' END AS outcome
+FROM (SELECT level_0, old_row, {_IN_MONTH} AS was_in FROM ({_mart()}) old_row)
+    JOIN (SELECT level_0, fresh_row, {_IN_MONTH} AS is_in FROM ({_FRESH_MART}) fresh_row)
+    USING (level_0)
 """)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,20 +15,22 @@ from tillstar.operators.joins import lookup
 from tillstar.plans.dimensions import (
     CARDS,
     ORDERS_EXTRACT,
-    ORDERS_TABLE,
     PRODUCTS,
-    REPAIRED_DIMENSIONS,
     SALE_TIMES,
     STORES,
     USERS,
     Dimension,
     typed_orders,
-    unmatched_column,
 )
-from tillstar.schemas import ORDER_COLUMNS
+from tillstar.plans.facts import FactTable
+from tillstar.plans.loads import loaded_layer
+from tillstar.sources.deliveries import DeliveryKind
 from tillstar.sources.inputs import read_input
+from tillstar.sources.storage import materialize
 from tillstar.sources.warehouse import Warehouse
 
+Delivered = Mapping[Dimension, DeliveryKind] | None
+
 
 class Star(ABC):
     """Six typed tables, each planned on first use. A dimension has one row per key.
@@ -69,19 +72,19 @@ class Star(ABC):
 
     def with_user(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Add these columns of each row's user. By default, rows without one are dropped."""
-        return lookup(rows, self.users.select(USERS.key, *columns), USERS.key, how)
+        return _joined(rows, self.users.select(USERS.key, *columns), USERS.key, how)
 
     def with_card(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, self.cards.select(CARDS.key, *columns), CARDS.key, how)
+        return _joined(rows, self.cards.select(CARDS.key, *columns), CARDS.key, how)
 
     def with_store(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, self.stores.select(STORES.key, *columns), STORES.key, how)
+        return _joined(rows, self.stores.select(STORES.key, *columns), STORES.key, how)
 
     def with_product(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, self.products.select(PRODUCTS.key, *columns), PRODUCTS.key, how)
+        return _joined(rows, self.products.select(PRODUCTS.key, *columns), PRODUCTS.key, how)
 
     def with_sale_time(self, rows: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-        return lookup(rows, self.sale_times.select(SALE_TIMES.key, *columns), SALE_TIMES.key, how)
+        return _joined(rows, self.sale_times.select(SALE_TIMES.key, *columns), SALE_TIMES.key, how)
 
     def with_revenue(self, orders: DataFrame, how: str = "inner") -> DataFrame:
         """Add each order's ``product_price`` and exact ``revenue``."""
@@ -103,17 +106,35 @@ class Star(ABC):
         )
 
 
+def _joined(rows: DataFrame, dimension: DataFrame, key: str, how: str) -> DataFrame:
+    # No dimension has a null key, so an inner join need not read or shuffle rows with one.
+    return lookup(rows.where(F.isnotnull(key)) if how == "inner" else rows, dimension, key, how)
+
+
 class ExtractStar(Star):
-    """A star derived on the fly from raw extracts, which ``read_extract`` returns by name."""
+    """A star derived on the fly from raw extracts, which ``read_extract`` returns by name.
 
-    def __init__(self, read_extract: Callable[[str], DataFrame]) -> None:
+    In the dimensions listed as ``delivered``, the last delivered row of a key beats the extract's.
+    """
+
+    def __init__(
+        self, read_extract: Callable[[str], DataFrame], delivered: Delivered = None
+    ) -> None:
         self._read_extract = read_extract
+        self._delivered = delivered or {}
 
     def _orders(self) -> DataFrame:
         return typed_orders(self._read_extract(ORDERS_EXTRACT))
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
-        return dimension.build(self._read_extract(dimension.extract))
+        extracted = dimension.build(self._read_extract(dimension.extract))
+        if dimension not in self._delivered:
+            return extracted
+        kind = self._delivered[dimension]
+        rows = kind.unpack(self._read_extract(kind.source)).rows
+        newer = materialize(replace(dimension, precedence=kind.precedence).build(rows))
+        older = extracted.join(newer, dimension.key, "left_anti")
+        return older.unionByName(newer.select(*extracted.columns))
 
 
 class PublishedStar(Star):
@@ -124,12 +145,7 @@ class PublishedStar(Star):
 
     def _orders(self) -> DataFrame:
         # A basket is still a basket when its sale time is missing, so nulled keys are put back.
-        restored = {
-            dimension.key: F.coalesce(dimension.key, unmatched_column(dimension))
-            for dimension in REPAIRED_DIMENSIONS
-        }
-        stored = self._warehouse.read(ORDERS_TABLE)
-        return stored.withColumns(restored).select("level_0", *ORDER_COLUMNS)
+        return FactTable(self._warehouse).typed()
 
     def _dimension(self, dimension: Dimension) -> DataFrame:
         return dimension.read(self._warehouse)
@@ -138,11 +154,16 @@ class PublishedStar(Star):
 StarSource = str | Star
 
 
-def open_star(spark: SparkSession, source: StarSource) -> Star:
-    """The star of a warehouse folder or a folder of raw extracts. Both give the same answers."""
+def open_star(spark: SparkSession, source: StarSource, delivered: Delivered = None) -> Star:
+    """The star of a warehouse folder or a folder of raw extracts. Both give the same answers.
+
+    ``delivered`` applies only to a folder of extracts, as in ``ExtractStar``.
+    """
     if isinstance(source, Star):
         return source
     warehouse = Warehouse(spark, source)
     if warehouse.exists():
         return PublishedStar(warehouse)
-    return ExtractStar(partial(read_input, spark, source))
+    if loaded_layer(warehouse).exists():
+        raise ValueError(f"the tables loaded into {source} have no primary key yet; build the star")
+    return ExtractStar(partial(read_input, spark, source), delivered)

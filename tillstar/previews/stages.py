@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.retail import availability_flag, weight_class
+from tillstar.operators.joins import null_orphan_keys
 from tillstar.operators.rows import apply_rules, drop_columns, drop_rows
 from tillstar.plans import cleaning
-from tillstar.plans.build import repaired_orders
 from tillstar.plans.dimensions import PRODUCTS, SALE_TIMES, typed_orders, unmatched_column
 from tillstar.sources import deliveries
 from tillstar.sources.inputs import read_input
@@ -110,5 +110,6 @@ def orders_with_final_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_with_repaired_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's date key after repair, next to the key that was taken from it, if any."""
     known = SALE_TIMES.keys(read_input(spark, data_dir, SALE_TIMES.extract))
-    repaired = repaired_orders(read_input(spark, data_dir, "raw_orders"), {SALE_TIMES: known})
+    orders = typed_orders(read_input(spark, data_dir, "raw_orders"))
+    repaired = null_orphan_keys(orders, known, SALE_TIMES.key, unmatched_column(SALE_TIMES))
     return repaired.select("level_0", SALE_TIMES.key, unmatched_column(SALE_TIMES))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.identifiers import canonical_uuid, is_uuid
 from tillstar.functions.numbers import as_smallint
+from tillstar.incremental.orders import OrderBook
 from tillstar.operators.joins import not_yet_in
 from tillstar.operators.rows import first_reason, union_by_name
 from tillstar.plans.constraints import MAX_LENGTHS
@@ -42,7 +43,11 @@ def order_problem() -> Column:
 
 
 def load_order_batch(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Append a batch's new orders to the fact table, or to the quarantine with their problem."""
+    """Append a batch's new orders to the fact table, or to the quarantine with their problem.
+
+    ``streamed_orders`` records which changes were loaded. An order that a merge of the feed has
+    already added, corrected or cancelled is recorded there but changes nothing.
+    """
     uuids = {key: F.coalesce(canonical_uuid(F.col(key)), key) for key in ("date_uuid", "user_uuid")}
     orders = (
         new_orders(changes)
@@ -57,7 +62,11 @@ def load_order_batch(warehouse: Warehouse, changes: DataFrame) -> None:
         partial(stage_unseen, warehouse, table, rows, ["change_id"], "changed_at")
         for table, rows in destinations.items()
     ]
-    warehouse.commit(*in_parallel(warehouse.spark, writes))
+    book = OrderBook(warehouse)
+    valid = new_orders(changes).where(order_problem().isNull())
+    *recorded, added = in_parallel(warehouse.spark, [*writes, partial(book.stage, valid)])
+    warehouse.commit(*recorded, *added)
+    book.settle_if_due()
 
 
 def stream_load_orders(
