@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from tests.dirty_inputs import dirty_tables
 from tests.support import (
     assert_same_table,
     at,
     change,
+    delivered,
     input_frame,
     input_table,
     rows,
@@ -23,6 +27,8 @@ from tests.support import (
     uid,
     write_inputs,
 )
+from tillstar.operators.gaps import gaps_within_day
+from tillstar.operators.rows import union_by_name
 from tillstar.schemas import EXTRACTS
 from tillstar.streaming import activity, intake, pairing, sql, totals
 from tillstar.streaming.runner import Pace
@@ -124,3 +130,54 @@ def test_a_late_order_joins_two_visits_and_leaves_older_days_alone(spark, wareho
         (at("2024-01-01 23:40"), at("2024-01-02 00:40"), 3)
     ]
     assert set(old_day) < set(visits.inputFiles())
+
+
+def entries_written_by(warehouse, table: str, step) -> DataFrame:
+    """The entries that ``step`` adds to a revised table, none of whose files it may rewrite."""
+    before = set(warehouse.read(f"{table}_entries").inputFiles())
+    step()
+    after = set(warehouse.read(f"{table}_entries").inputFiles())
+    assert before < after
+    return warehouse.spark.read.parquet(*(after - before))
+
+
+def test_a_late_order_revises_only_its_own_customer(spark, warehouse):
+    def place(numbers: range, time: str) -> None:
+        batch = [change(n, n, "insert", time, user_uuid=uid(n % 10)) for n in numbers]
+        activity.update_visits(
+            warehouse, activity.VISIT_QUIET, input_frame(spark, "order_feed", batch)
+        )
+
+    place(range(10), "2024-01-01 10:00")
+    late = partial(place, range(13, 14), "2024-01-01 09:30")
+    entries = entries_written_by(warehouse, activity.VISITS_TABLE, late)
+    assert sorted(
+        rows(entries, "user_uuid", "order_rows", "sign")
+    ) == [(uid(3), 1, -1), (uid(3), 2, 1)]
+
+
+def test_a_late_file_revises_only_its_own_sale(spark, warehouse):
+    def arrive(feed: list[dict], files: list[dict]) -> None:
+        parts = input_frame(spark, "order_feed", feed), input_frame(spark, "sale_time_files", files)
+        pairing.pair_batch(warehouse, union_by_name(parts))
+
+    arrive([change(n, n, "insert", "2024-01-01", date_uuid=uid(n)) for n in range(10)], [])
+    late = partial(arrive, [], [delivered(7, json.dumps([{"date_uuid": uid(3)}]), "2024-01-02")])
+    entries = entries_written_by(warehouse, pairing.PAIRS_TABLE, late)
+    assert set(rows(entries, "change_id", "file_id", "sign")) == {(3, None, -1), (3, 7, 1)}
+
+
+def test_a_late_order_sorts_only_its_own_hour_of_its_own_store(spark, warehouse, monkeypatch):
+    def sell(*sales: tuple[str, str]) -> None:
+        batch = [change(0, 0, "insert", f"2024-01-01 {t}", store_code=code) for code, t in sales]
+        activity.update_store_pace(warehouse, input_frame(spark, "order_feed", batch))
+
+    def watched(moments: DataFrame, *keys) -> DataFrame:
+        assert sorted(rows(moments, "store_code", "second")) == [("a", 0), ("a", 600)]
+        return gaps_within_day(moments, *keys)
+
+    sell(("a", "00:00"), ("a", "02:00"), ("b", "00:30"))
+    monkeypatch.setattr(activity, "gaps_within_day", watched)
+    sell(("a", "00:10"))
+    figures = warehouse.read(activity.PACE_TABLE).drop("day")
+    assert sorted(rows(figures)) == [("a", 3, 3600.0, 6600), ("b", 1, None, None)]

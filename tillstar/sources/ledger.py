@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.operators.joins import not_yet_in
-from tillstar.sources.warehouse import Staged, Warehouse, partitions_of
+from tillstar.sources.warehouse import Change, Staged, View, Warehouse, partitions_of
 
 DAY = "day"
 
@@ -49,3 +51,43 @@ def stage_unseen(
         days = partitions_of((rows if derived_from is None else derived_from).select(day), DAY)
         unseen = not_yet_in(unseen, warehouse.read(table, days), keys)
     return warehouse.stage_append(table, unseen, [DAY])
+
+
+@dataclass(frozen=True)
+class RevisedTable:
+    """A table of distinct rows, filed by day, in which a few rows can change without a rewrite.
+
+    As in bookkeeping, a row is never altered but taken back by an entry of the opposite sign.
+    ``table`` is a view of the rows whose entries do not cancel out.
+    """
+
+    warehouse: Warehouse
+    table: str
+
+    @property
+    def entries_table(self) -> str:
+        return f"{self.table}_entries"
+
+    def rows_of(self, keys: DataFrame, days: Collection[str], like: StructType) -> DataFrame:
+        """The current rows of these days that match one of ``keys``."""
+        if not self.warehouse.partitions(self.entries_table):
+            return self.warehouse.empty(like)
+        self.warehouse.compact(self.entries_table)
+        entries = self.warehouse.read(self.entries_table, days).join(
+            keys, keys.columns, "left_semi"
+        )
+        balances = entries.groupBy(*like.names).agg(F.sum("sign").alias("sign"))
+        return balances.where(F.col("sign") > 0).drop("sign")
+
+    def stage_revision(self, before: DataFrame, after: DataFrame) -> list[Change]:
+        """Stage the entries that turn the rows ``before`` into those ``after``."""
+        signed = after.withColumn("sign", F.lit(1)).unionByName(
+            before.withColumn("sign", F.lit(-1))
+        )
+        entries = signed.groupBy(*after.columns).agg(F.sum("sign").alias("sign")).where("sign <> 0")
+        current = (
+            f"SELECT {', '.join(after.columns)} FROM {{{self.entries_table}}}"
+            " GROUP BY ALL HAVING sum(sign) > 0"
+        )
+        appended = self.warehouse.stage_append(self.entries_table, entries, [DAY])
+        return [appended, View(self.table, current)]

@@ -2,7 +2,7 @@
 
 Changes can be days late and can come twice, and all of them must count exactly once. A watermark
 would drop the late ones, and state without a watermark would grow for ever. So each job keeps its
-state in partitioned warehouse tables, and a batch reads and rewrites only the days or blocks that
-it touches. A batch ends in one commit and changes nothing when it is seen again, which makes every
-job safe to stop and resume.
+state in partitioned warehouse tables, and a batch reads only the days or blocks that it touches and
+recomputes only its own orders, sales, customers or stores. A batch ends in one commit and changes
+nothing when it is seen again, which makes every job safe to stop and resume.
 """

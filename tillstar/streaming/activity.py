@@ -5,28 +5,31 @@ from __future__ import annotations
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import timestamp_second_of_day
 from tillstar.functions.identifiers import canonical_uuid
+from tillstar.functions.numbers import whole_quotient
 from tillstar.incremental.orders import countable_units
-from tillstar.operators.gaps import gap_statistics, gaps_within_day, merge_sessions
+from tillstar.operators.gaps import gaps_within_day, merge_sessions
 from tillstar.sources.deliveries import new_orders
-from tillstar.sources.ledger import DAY, day_of, stage_unseen
+from tillstar.sources.ledger import DAY, RevisedTable, day_of, stage_unseen
 from tillstar.sources.warehouse import Warehouse
 from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
 PACE_TABLE = "store_pace"
 MOMENTS_TABLE = "store_pace_moments"
+HOURS_TABLE = "store_pace_hours"
 VISITS_TABLE = "shopping_visits"
 VISITS_LEDGER = "shopping_visits_orders"
 
+SECONDS_PER_HOUR = 3600
 VISIT_QUIET = timedelta(minutes=30)
 
 
 def update_store_pace(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Record the seconds in which each store sold, and redo the figures of their days."""
+    """Record the seconds in which each store sold, and redo just those hours of those stores."""
     placed_at = F.col("changed_at")
     moments = (
         new_orders(changes)
@@ -41,9 +44,31 @@ def update_store_pace(warehouse: Warehouse, changes: DataFrame) -> None:
     days = unseen.partitions
     all_moments = warehouse.read(MOMENTS_TABLE, days, like=moments.schema).unionByName(unseen.rows)
     store_day = ["store_code", DAY]
-    gaps = gaps_within_day(all_moments, store_day, "second")
-    figures = gaps.groupBy(*store_day).agg(*gap_statistics())
-    warehouse.commit(unseen, warehouse.stage_partitions(PACE_TABLE, figures, [DAY], days))
+    store_hour = [*store_day, "hour"]
+    hour = whole_quotient(F.col("second"), SECONDS_PER_HOUR)
+    touched = unseen.rows.withColumn("hour", hour).select(*store_hour).distinct()
+
+    in_touched_hours = all_moments.withColumn("hour", hour).join(touched, store_hour, "left_semi")
+    hours = gaps_within_day(in_touched_hours, store_hour, "second").groupBy(*store_hour).agg(
+        F.count("*").alias("moments"),
+        F.min("second").alias("first"),
+        F.max("second").alias("last"),
+        F.max("gap").alias("longest"),
+    )
+    untouched = warehouse.read(HOURS_TABLE, days, like=hours.schema).join(
+        touched, store_hour, "left_anti"
+    )
+    hours = warehouse.stage_partitions(HOURS_TABLE, hours.unionByName(untouched), [DAY], days)
+
+    by_hour = Window.partitionBy(*store_day).orderBy("hour")
+    to_next_hour = F.lead("first").over(by_hour) - F.col("last")
+    mean_gap = F.try_divide(F.max("last") - F.min("first"), F.sum("moments") - 1)
+    figures = hours.rows.withColumn("gap", to_next_hour).groupBy(*store_day).agg(
+        F.sum("moments").alias("moments"),
+        mean_gap.alias("mean_gap_seconds"),
+        F.max(F.greatest("longest", "gap")).alias("longest_gap_seconds"),
+    )
+    warehouse.commit(unseen, hours, warehouse.stage_partitions(PACE_TABLE, figures, [DAY], days))
 
 
 def stream_time_between_sales(
@@ -53,11 +78,11 @@ def stream_time_between_sales(
     warehouse = Warehouse(spark, warehouse_dir)
     feed = open_stream(warehouse, data_dir, "order_feed", pace)
     consume(warehouse, PACE_TABLE, feed, partial(update_store_pace, warehouse), pace)
-    return warehouse.read(PACE_TABLE).withColumnRenamed(DAY, "sale_date").drop("gaps")
+    return warehouse.read(PACE_TABLE).withColumnRenamed(DAY, "sale_date")
 
 
 def update_visits(warehouse: Warehouse, quiet: timedelta, changes: DataFrame) -> None:
-    """Merge a batch's unseen orders into the stored visits, which are filed by their last day."""
+    """Merge a batch's unseen orders into the visits of their users, filed by their last day."""
     orders = (
         new_orders(changes)
         .select(
@@ -73,20 +98,22 @@ def update_visits(warehouse: Warehouse, quiet: timedelta, changes: DataFrame) ->
         "user_uuid",
         F.col("changed_at").alias("first_at"),
         F.col("changed_at").alias("last_at"),
-        F.lit(1).alias("order_rows"),
+        F.lit(1).cast("bigint").alias("order_rows"),
         "units",
+        DAY,
     )
+    table = RevisedTable(warehouse, VISITS_TABLE)
     # A visit that ended more than the quiet time before the earliest new order cannot change.
     first_day = min(map(day_of, unseen.partitions), default=None)
     open_days = [
         day
-        for day in warehouse.partitions(VISITS_TABLE)
+        for day in warehouse.partitions(table.entries_table)
         if first_day and first_day - day_of(day) <= quiet + timedelta(days=1)
     ]
-    stored = warehouse.read(VISITS_TABLE, open_days, like=spans.schema).drop(DAY)
+    stored = table.rows_of(spans.select("user_uuid"), open_days, spans.schema)
     visits = merge_sessions(stored.unionByName(spans), "user_uuid", quiet, ["order_rows", "units"])
     filed = visits.withColumn(DAY, F.col("last_at").cast("date"))
-    warehouse.commit(unseen, warehouse.stage_partitions(VISITS_TABLE, filed, [DAY], open_days))
+    warehouse.commit(unseen, *table.stage_revision(stored, filed))
 
 
 def stream_shopping_visits(

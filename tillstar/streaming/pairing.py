@@ -14,7 +14,7 @@ from tillstar.plans.dimensions import SALE_TIMES
 from tillstar.schemas import DELIVERIES
 from tillstar.session import in_parallel
 from tillstar.sources.deliveries import new_orders, unpack_sale_time_files
-from tillstar.sources.ledger import DAY, stage_unseen, with_neighbouring_days
+from tillstar.sources.ledger import DAY, RevisedTable, stage_unseen, with_neighbouring_days
 from tillstar.sources.warehouse import Staged, Warehouse
 from tillstar.streaming.runner import CATCH_UP, Pace, consume, open_stream
 
@@ -25,20 +25,23 @@ UNREADABLE_TABLE = "orders_with_sale_times_unreadable"
 
 
 def pair_batch(warehouse: Warehouse, arrivals: DataFrame) -> None:
-    """Store a batch's orders and sale times, and pair up again the days that they can affect.
+    """Store a batch's orders and sale times, and pair up again just the sales that they name.
 
     ``arrivals`` mixes rows of the feed with files. Pairs are filed by the day of their order.
     """
     orders, times, unreadable = _stage_arrivals(warehouse, arrivals)
+    sales = orders.rows.select("date_uuid").union(times.rows.select("date_uuid"))
+    days = orders.partitions | with_neighbouring_days(times.partitions)
 
-    def stored_and_new(ledger: Staged, days: frozenset[str]) -> DataFrame:
-        return warehouse.read(ledger.table, days, like=ledger.rows.schema).unionByName(ledger.rows)
+    def of_these_sales(ledger: Staged, within: frozenset[str]) -> DataFrame:
+        stored = warehouse.read(ledger.table, within, like=ledger.rows.schema)
+        return ledger.rows.unionByName(stored.join(sales, "date_uuid", "left_semi"))
 
-    days = orders.partitions | with_neighbouring_days(times.partitions)
-    pairs = _pair(stored_and_new(orders, days), stored_and_new(times, with_neighbouring_days(days)))
-    warehouse.commit(
-        orders, times, unreadable, warehouse.stage_partitions(PAIRS_TABLE, pairs, [DAY], days)
-    )
+    concerned = of_these_sales(orders, days)
+    pairs = _pair(concerned, of_these_sales(times, with_neighbouring_days(days)))
+    table = RevisedTable(warehouse, PAIRS_TABLE)
+    before = table.rows_of(concerned.select("change_id"), days, pairs.schema)
+    warehouse.commit(orders, times, unreadable, *table.stage_revision(before, pairs))
 
 
 def stream_orders_with_sale_times(
