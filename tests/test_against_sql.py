@@ -14,7 +14,9 @@ from tillstar.plans.build import build_star_schema
 
 JOBS = all_jobs()
 WITHOUT_EXACT_RESULT = ("estimates", "models")
-WITH_REQUIRED_OPTIONS = ("republish_mart_month",)
+WITH_REQUIRED_OPTIONS = ("export_star_to_database", "load_from_live_sources")
+# From a folder of inputs these also read deliveries, which a freshly built star has not seen.
+WITH_DELIVERIES = ("republish_mart_month",)
 
 
 def package_of(name: str) -> str:
@@ -31,7 +33,9 @@ EXACT = [
     for name in JOBS
     if package_of(name) not in WITHOUT_EXACT_RESULT and name not in WITH_REQUIRED_OPTIONS
 ]
-STAR_READERS = [name for name in EXACT if "source" in JOBS[name].__annotations__]
+STAR_READERS = [
+    name for name in EXACT if "source" in JOBS[name].__annotations__ and name not in WITH_DELIVERIES
+]
 CASES = [
     *((inputs, name) for inputs in ("sample", "dirty", "empty") for name in EXACT),
     *(("published", name) for name in STAR_READERS),

@@ -8,22 +8,37 @@ from __future__ import annotations
 import io
 import json
 import uuid
-import zlib
 from collections import Counter
+from dataclasses import replace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from tests.golden import golden_tables
-from tests.support import bag, column, frame, input_frame, order, rows, uid, user, write_inputs
-from tillstar.plans import connectors
-from tillstar.plans.build import STAR_TABLES, build_star_from_sources, build_star_schema
-from tillstar.plans.extraction import Sources, extract_sources
+from tests.golden import golden_with
+from tests.support import (
+    bag,
+    card,
+    column,
+    frame,
+    input_frame,
+    order,
+    rows,
+    uid,
+    user,
+    write_inputs,
+)
+from tillstar.plans import connectors, export
+from tillstar.plans.build import build_star_from_sources, build_star_schema
+from tillstar.plans.constraints import ConstraintError
+from tillstar.plans.extraction import Sources, extract_sources, load_from_live_sources
+from tillstar.plans.loads import loaded_layer
 from tillstar.reports.customers import sales_by_card_provider
 from tillstar.reports.months import sales_by_year_and_country
 from tillstar.sources import jdbc, pdf, rest
+from tillstar.sources.inputs import read_settings
 
 
 def new_database() -> jdbc.Database:
@@ -69,12 +84,47 @@ def test_rows_written_twice_never_reach_the_table(spark, monkeypatch):
     assert column(jdbc.read_table(spark, database, "numbers", "id"), "id") == [0, 1, 2]
 
 
-def test_the_star_is_exported_to_a_database(spark, warehouse, tmp_path):
-    build_star_schema(spark, write_inputs(tmp_path / "in", **golden_tables()), warehouse.root.uri)
-    database = new_database()
-    connectors.export_tables(warehouse, database)
-    for table in STAR_TABLES:
-        assert bag(spark.read.jdbc(database.url, table)) == bag(warehouse.read(table))
+def test_the_exported_star_has_business_columns_and_enforced_keys(spark, warehouse, tmp_path):
+    long_number = "1" * 31
+    tables = golden_with(
+        raw_users=[
+            user(2, first_name="x" * 41, last_name=" Łódź ", address="", join_date="1970-01-11")
+        ],
+        raw_cards=[card(long_number)],
+        raw_orders=[order(card_number=long_number), order(card_number="02")],
+    )
+    root, database = warehouse.root.uri, new_database()
+    build_star_schema(spark, write_inputs(tmp_path / "in", **tables), root)
+    export.export_star(warehouse, database)
+    (tmp_path / "database.json").write_text(json.dumps({"url": database.url}))
+    report = export.export_star_to_database(spark, root, str(tmp_path / "database.json"))
+
+    assert report.count() == 46
+    assert {
+        ("dim_orders", "card_number", "string", 40, "foreign", 9, 7, 14),
+        ("dim_orders", "product_quantity", "smallint", None, None, 9, 9, 26),
+        ("dim_card_details", "card_number", "string", 30, "primary", 1, 1, 2),
+        ("dim_users", "last_name", "string", 40, None, 2, 1, 6),
+        ("dim_users", "address", "string", None, None, 2, 1, 0),
+        ("dim_users", "join_date", "date", None, None, 2, 1, 10),
+        ("dim_products", "product_price", "decimal(12,2)", None, None, 3, 2, 12.5),
+        ("dim_products", "still_available", "boolean", None, None, 3, 3, 3),
+    } < set(rows(report))
+    assert set(rows(warehouse.read(export.MISFITS_TABLE), "table_name", "value", "outcome")) == {
+        ("dim_users", "x" * 41, "nulled"),
+        ("dim_card_details", long_number, "row_left_out"),
+        ("dim_orders", long_number, "nulled"),
+        ("dim_orders", "02", "nulled"),
+    }
+    refused = [("dim_card_details", number) for number in ("'01'", "NULL", f"'{long_number}'")]
+    for table, value in [*refused, ("dim_orders", "'02'")]:
+        with pytest.raises(Py4JJavaError), jdbc._transaction(spark, database) as statement:
+            statement.execute(f'INSERT INTO {table} ("card_number") VALUES ({value})')
+
+    untouched = new_database()
+    with pytest.raises(ConstraintError, match="nothing was exported"):
+        export.export_star(warehouse, untouched, strict=True)
+    assert not jdbc._has_table(spark, untouched, "dim_users")
 
 
 def test_settings_do_not_show_secrets():
@@ -109,7 +159,9 @@ def test_a_crawl_retries_logs_and_resumes(spark, warehouse):
         "2": [(503, "busy")] * 3,
         "3": [(404, None)],
     }
-    stores = connectors.crawl_stores(crawls, warehouse, scripted_client(script))
+    stores = connectors.crawl_stores(
+        crawls, warehouse, scripted_client(script), accept_partial=True
+    )
     assert column(stores, "store_code") == ["s0", "s1"]
 
     script = {"2": [found(2)], "3": [found(3)]}
@@ -119,6 +171,11 @@ def test_a_crawl_retries_logs_and_resumes(spark, warehouse):
     assert len(set(column(log, "request_id"))) == 12
     assert rows(log.where("store_number = 2"), "http_status") == [(503,), (503,), (503,), (200,)]
 
+    down = scripted_client({"count": [(503, "busy")] * 3})
+    with pytest.raises(ConstraintError, match="incomplete"):
+        connectors.crawl_stores(crawls.withColumn("crawl_id", F.lit(8)), warehouse, down)
+    assert loaded_layer(warehouse).read("dim_store_details").count() == 4
+
 
 def test_http_get_reports_answers_refusals_and_silence(monkeypatch):
     def urlopen(request, timeout):
@@ -139,83 +196,69 @@ def test_http_get_reports_answers_refusals_and_silence(monkeypatch):
         rest.http_get("file:///made-up", {}, 1.5)
 
 
-def two_page_pdf(first_page: bytes) -> bytes:
-    """A PDF whose second page comes first in the file, is compressed, and moves relatively."""
-    second_page = zlib.compress(
-        rb"BT /F1 9 Tf 36 700 Td (card_provider) Tj 150 0 Td (card_number) Tj"
-        rb" -150 -14 Td [(Gr\374n) -20 ( \(DE\))] TJ 150 0 Td (002) Tj ET"
-    )
-    objects = [
-        b"<< /Type /Catalog /Pages 2 0 R >>",
-        b"<< /Type /Pages /Count 2 /Kids [5 0 R 3 0 R] >>",
-        b"<< /Type /Page /Parent 2 0 R /Contents [4 0 R] >>",
-        b"<< /Filter /FlateDecode >>\nstream\n%s\nendstream" % second_page,
-        b"<< /Type /Page /Parent 2 0 R /Contents 6 0 R >>",
-        b"<< >>\nstream\n%s\nendstream" % first_page,
-    ]
-    body = b"".join(b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(objects, 1))
-    return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+def decode_pages(content: bytes) -> list[str]:
+    """Stands for a PDF library: the made-up documents are text with form feeds between pages."""
+    return content.decode().split("\f")
+
+
+LISTING = (
+    "card_number|expiry_date\n001|01/30\nPage 1 of 2\fcard_provider|card_number\nGrün (DE)|002"
+)
 
 
 def test_tables_are_stacked_from_pdf_files_and_bad_files_set_aside(spark, warehouse, tmp_path):
-    listing = two_page_pdf(
-        b"BT 1 0 0 1 186 686 Tm (01/30) Tj 1 0 0 1 36 686 Tm (001) Tj"
-        b" 1 0 0 1 36 700 Tm (card_number) Tj 1 0 0 1 186 700 Tm (expiry_date) Tj"
-        b" 1 0 0 1 36 20 Tm (Page 1 of 2) Tj ET"
-    )
     folder = tmp_path / "documents"
     folder.mkdir()
-    (folder / "cards.pdf").write_bytes(listing)
-    (folder / "cut.PDF").write_bytes(listing[:-40])
-    (folder / "glyphs.pdf").write_bytes(two_page_pdf(b"BT <0041> Tj ET"))
+    (folder / "cards.pdf").write_text(LISTING, "utf-8")
+    (folder / "damaged.PDF").write_bytes(b"\xff")
     (folder / "notes.txt").write_text("not a document")
 
-    cards = connectors.extract_card_tables(pdf.read_documents(spark, str(folder)), warehouse)
+    documents = pdf.read_documents(spark, str(folder))
+    cards = connectors.extract_card_tables(documents, warehouse, decode_pages)
     assert rows(cards.drop("doc_id").orderBy("page_no")) == [
         (1, 2, "001", "01/30", None, None),
         (2, 2, "002", None, "Grün (DE)", None),
     ]
     failed = column(warehouse.read("card_listings_failed_documents"), "path")
-    assert [path.rpartition("/")[2] for path in failed] == ["cut.PDF", "glyphs.pdf"]
+    assert [path.rpartition("/")[2] for path in failed] == ["damaged.PDF"]
     assert column(warehouse.read("card_listings_unreadable"), "raw_text") == ["Page 1 of 2"]
 
 
-def test_another_decoder_can_be_plugged_in(spark, warehouse):
-    documents = frame(spark, doc_id=[1], content=[b"card_number\n1\fcard_number\n2"])
-    cards = connectors.extract_card_tables(
-        documents, warehouse, lambda raw: raw.decode().split("\f")
-    )
-    assert sorted(rows(cards, "page_no", "card_number")) == [(1, "1"), (2, "2")]
-
-
-def test_from_the_live_sources_to_the_reports(spark, warehouse, tmp_path):
+def test_from_the_live_sources_to_the_reports(spark, warehouse, tmp_path, monkeypatch):
     database = new_database()
     sale = order(1, "s0", "p1", 3, user_uuid=uid(1), card_number="002")
     for table, records in {"raw_users": [user(1)], "raw_orders": [sale]}.items():
         source_names = {"row_index": "index", "col_1": "1"}
         source_rows = input_frame(spark, table, records).withColumnsRenamed(source_names)
         jdbc.replace_table(source_rows, database, table)
-    (tmp_path / "cards.pdf").write_bytes(two_page_pdf(b""))
+    (tmp_path / "cards.pdf").write_text(LISTING, "utf-8")
     (tmp_path / "a.csv").write_text(f"product_code,uuid,product_price\np1,{uid(0)},£2.50", "utf-8")
     (tmp_path / "a.json").write_text(json.dumps({"year": {"0": 2024}, "date_uuid": {"0": uid(1)}}))
-    script = {
-        "count": [(200, '{"number_stores": 1}')],
-        "0": [(200, '{"store_code": "s0", "country_code": "DE"}')],
+    settings = {
+        "database": {"url": "${SOURCE_URL}"},
+        "users_table": "raw_users",
+        "orders_table": "raw_orders",
+        "card_documents": f"{tmp_path}/*.pdf",
+        "product_files": f"{tmp_path}/*.csv",
+        "sale_time_files": f"{tmp_path}/*.json",
+        "store_count_url": "https://stores.example/count",
+        "store_url": "https://stores.example/{store_number}",
+        "decode": f"{__name__}:decode_pages",
     }
-    sources = Sources(
-        database,
-        users_table="raw_users",
-        orders_table="raw_orders",
-        card_documents=f"{tmp_path}/*.pdf",
-        product_files=f"{tmp_path}/*.csv",
-        sale_time_files=f"{tmp_path}/*.json",
-        store_count_url="https://stores.example/count",
-        store_url="https://stores.example/{store_number}",
-        client=scripted_client(script),
-    )
-
+    settings_file = tmp_path / "sources"
+    settings_file.write_text(json.dumps(settings))
+    monkeypatch.setenv("SOURCE_URL", database.url)
+    sources = Sources.from_settings(read_settings(settings_file))
     data, root = str(tmp_path / "inputs"), warehouse.root.uri
-    assert column(extract_sources(spark, sources, data), "row_count") == [1, 1, 1, 1, 2, 2]
+
+    failing = {"count": [(200, '{"number_stores": 1}')], "0": [(503, "busy")] * 3}
+    with pytest.raises(ConstraintError, match="incomplete"):
+        extract_sources(spark, replace(sources, client=scripted_client(failing)), data)
+    only_the_store = scripted_client({"0": [(200, '{"store_code": "s0", "country_code": "DE"}')]})
+    resumed = replace(sources, client=only_the_store, users_table="not_read_again")
+    assert column(extract_sources(spark, resumed, data), "row_count") == [1, 1, 1, 1, 2, 5]
+    loaded = load_from_live_sources(spark, data, settings_file, root)
+    assert column(loaded, "rows_written") == [1] * 6
     summary = build_star_from_sources(spark, data, root, strict=True)
     assert column(summary, "linked_orders") == [None, 1, 1, 1, 1, 1]
     assert rows(sales_by_year_and_country(spark, root)) == [(2024, "DE", 7.5)]

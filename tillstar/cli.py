@@ -26,6 +26,8 @@ _OPTION_HELP = {
     "model_dir": "a new folder in which to save the model",
     "dimensions": "a warehouse or folder of extracts to take the dimensions from",
     "pace": "keep running, and look for new files this often, as '1 minute'",
+    "sources_file": "a JSON file that says where the sources are",
+    "database_file": "a JSON file with the JDBC url and options of the target database",
     "strict": "fail if a constraint is broken",
 }
 

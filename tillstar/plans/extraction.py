@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +14,13 @@ from pyspark.sql import functions as F
 from tillstar.operators.rows import count_rows, require_columns
 from tillstar.plans.connectors import fetch_stores
 from tillstar.plans.constraints import require_none
+from tillstar.plans.loads import load_all_sources
 from tillstar.schemas import INPUTS
 from tillstar.session import in_parallel
 from tillstar.sources import jdbc, pdf
-from tillstar.sources.inputs import input_path, read_delivered_files, read_input
+from tillstar.sources.inputs import input_path, read_delivered_files, read_input, read_settings
 from tillstar.sources.rest import HttpClient
+from tillstar.sources.storage import Location
 from tillstar.sources.warehouse import Warehouse
 
 # Columns of the source database that go by another name here.
@@ -39,33 +43,60 @@ class Sources:
     store_count_url: str
     store_url: str
     """The address of one store, holding ``{store_number}``."""
+    decode: pdf.Decoder
     client: HttpClient = field(default_factory=HttpClient)
-    decode: pdf.Decoder = pdf.decode_listing
+
+    @classmethod
+    def from_settings(cls, settings: Mapping) -> Sources:
+        """From plain values: nested fields as mappings, and ``decode`` as ``module:name``."""
+        built = {
+            "database": jdbc.Database(**settings["database"]),
+            "client": HttpClient(**settings.get("client", {})),
+            "decode": resolve_name(settings["decode"]),
+        }
+        return cls(**{**settings, **built})
 
 
 def extract_sources(spark: SparkSession, sources: Sources, data_dir: str) -> DataFrame:
-    """Copy every source, untouched, into the new folder ``data_dir``; return the row counts.
+    """Copy every source, untouched, into the folder ``data_dir``; return the row counts.
 
     Each system is read once, so that loads, checks and reruns all see the same data. The folder is
-    what ``load_all_sources`` and ``build_star_from_sources`` read.
+    what ``load_all_sources`` and ``build_star_from_sources`` read. A source appears there only when
+    it is complete, and calling this again fetches only what is still owed. For fresh data, name a
+    new folder.
     """
     from_database = partial(_database_table, spark, sources.database)
     readers: dict[str, Callable[[], DataFrame]] = {
         "raw_users": partial(from_database, sources.users_table, "raw_users", "index"),
         "raw_orders": partial(from_database, sources.orders_table, "raw_orders", "level_0"),
         "card_pages": partial(_card_pages, spark, sources),
-        "store_responses": partial(_store_responses, spark, sources),
+        "store_responses": partial(_store_responses, spark, sources, f"{data_dir}/_crawl"),
         "product_files": partial(read_delivered_files, spark, sources.product_files),
         "sale_time_files": partial(read_delivered_files, spark, sources.sale_time_files),
     }
 
     def land(name: str) -> None:
-        readers[name]().write.parquet(input_path(data_dir, name))
+        landed = Location(spark, input_path(data_dir, name))
+        if not landed.exists():
+            draft = Location(spark, f"{data_dir}/_drafts/{name}-{uuid.uuid4().hex}")
+            readers[name]().write.parquet(draft.uri)
+            landed.adopt(draft)
 
     in_parallel(spark, [partial(land, name) for name in readers])
     return count_rows({name: read_input(spark, data_dir, name) for name in readers}, "row_count")
 
 
+def load_from_live_sources(
+    spark: SparkSession, data_dir: str, sources_file: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fetch the six live sources into the folder, then load them; return each table's row count.
+
+    No table is replaced until every source is complete, and a rerun carries on where this stopped.
+    """
+    extract_sources(spark, Sources.from_settings(read_settings(sources_file)), data_dir)
+    return load_all_sources(spark, data_dir, warehouse_dir)
+
+
 def _database_table(
     spark: SparkSession, database: jdbc.Database, table: str, name: str, split_column: str
 ) -> DataFrame:
@@ -83,10 +114,10 @@ def _card_pages(spark: SparkSession, sources: Sources) -> DataFrame:
     return pages
 
 
-def _store_responses(spark: SparkSession, sources: Sources) -> DataFrame:
+def _store_responses(spark: SparkSession, sources: Sources, log_dir: str) -> DataFrame:
     crawl = spark.range(1, numPartitions=1).select(
         F.col("id").alias("crawl_id"),
         F.lit(sources.store_count_url).alias("count_url"),
         F.lit(sources.store_url).alias("store_url"),
     )
-    return fetch_stores(crawl, Warehouse(spark), sources.client)
+    return fetch_stores(crawl, Warehouse(spark, log_dir), sources.client)

@@ -1,16 +1,12 @@
 """Turning many PDF files into rows of page text, with a table's cells between ``|``.
 
-Decoding is pluggable. The built-in decoder covers plain generated listings and refuses what it
-does not understand; for other documents, pass one built on a full PDF library.
+The caller supplies the decoder, a function from the bytes of a file to the text of each of its
+pages, built on whichever PDF library their executors have.
 """
 
 from __future__ import annotations
 
-import codecs
-import re
-import zlib
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +18,6 @@ from tillstar.sources.storage import materialize
 
 Decoder = Callable[[bytes], list[str]]
 
-_OBJECT = re.compile(rb"(\d+) \d+ obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
-_OBJECT_NUMBER = re.compile(rb"(\d+) \d+ R")
-_TOKEN = re.compile(rb"\((?:[^\\()]|\\.)*\)|/\w+|[-+]?[\d.]+|[A-Za-z*]+|[(<'\"]", re.DOTALL)
-_UNSUPPORTED_FEATURES = (b"/Encrypt", b"/ObjStm", b"/Type0", b"/Differences")
-_UNSUPPORTED_TOKENS = (b"(", b"<", b"T*", b"'", b'"', b"cm", b"Do")
-
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """The PDF files in a folder as ``doc_id``, ``path`` and ``content``."""
@@ -38,7 +28,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 def document_pages(documents: DataFrame, decode: Decoder) -> Unpacked:
     """``doc_id``, ``page_no`` and ``page_text`` of every page, and the documents that failed.
 
-    Each document is decoded once, on an executor.
+    Each document is decoded once, on an executor. Its pages are numbered from 1, or from its
+    ``first_page`` if ``documents`` are parts of longer ones and have such a column.
     """
 
     def attempt(content: bytes) -> tuple[list[str] | None, str | None]:
@@ -53,55 +44,9 @@ def document_pages(documents: DataFrame, decode: Decoder) -> Unpacked:
 
     origin = [column for column in documents.columns if column != "content"]
     decoded = materialize(documents.select(*origin, decode_all("content").alias("decoded")))
-    pages = decoded.select("doc_id", F.posexplode("decoded.pages").alias("page_no", "page_text"))
+    first_page = F.col("first_page") if "first_page" in origin else F.lit(1)
+    pages = decoded.select("*", F.posexplode("decoded.pages").alias("position", "page_text"))
     return Unpacked(
-        pages.withColumn("page_no", F.col("page_no") + 1),
+        pages.select("doc_id", (first_page + F.col("position")).alias("page_no"), "page_text"),
         decoded.select(*origin, "decoded.error").where(F.isnotnull("error")),
     )
-
-
-def decode_listing(content: bytes) -> list[str]:
-    """The pages of a PDF that sets each cell as one string in a standard Western font."""
-    objects = {number: (head, stream) for number, head, stream in _OBJECT.findall(content)}
-    heads = b"".join(head for head, _ in objects.values()) + content[content.rfind(b"endobj") :]
-    if b"%%EOF" not in heads or any(feature in heads for feature in _UNSUPPORTED_FEATURES):
-        raise ValueError("not a complete, plain PDF listing")
-
-    def linked(head: bytes, key: bytes) -> list[tuple[bytes, bytes]]:
-        found = re.search(key + rb"\s*(\[[^\]]*\]|\d+ \d+ R)", head)
-        return [objects[number] for number in _OBJECT_NUMBER.findall(found[1])] if found else []
-
-    def pages_under(head: bytes) -> Iterator[str]:
-        if b"/Kids" not in head:
-            streams = linked(head, b"/Contents")
-            plain = (zlib.decompress(data) if b"/Filter" in how else data for how, data in streams)
-            yield _page_text(b"\n".join(plain))
-        for child, _ in linked(head, b"/Kids"):
-            yield from pages_under(child)
-
-    ((catalogue, _),) = linked(heads, b"/Root")
-    ((page_tree, _),) = linked(catalogue, b"/Pages")
-    return list(pages_under(page_tree))
-
-
-def _page_text(operations: bytes) -> str:
-    """Sort the strings that a page shows into lines from the top and cells from the left."""
-    lines: dict[float, dict[float, str]] = defaultdict(lambda: defaultdict(str))
-    x = y = 0.0
-    tokens = _TOKEN.findall(operations)
-    for index, token in enumerate(tokens):
-        if token in _UNSUPPORTED_TOKENS:
-            raise ValueError(f"unsupported PDF operator {token.decode()}")
-        if token.startswith(b"("):
-            escaped = re.sub(rb"\\([()])|(\\.)", rb"\1\2", token[1:-1], flags=re.DOTALL)
-            lines[round(y, 1)][x] += codecs.escape_decode(escaped)[0].decode("cp1252")
-        elif token == b"BT":
-            x = y = 0.0
-        elif token == b"Tm":
-            x, y = float(tokens[index - 2]), float(tokens[index - 1])
-        elif token in (b"Td", b"TD"):
-            x, y = x + float(tokens[index - 2]), y + float(tokens[index - 1])
-    return "\n".join(
-        " | ".join(text for _, text in sorted(cells.items()))
-        for _, cells in sorted(lines.items(), reverse=True)
-    )
