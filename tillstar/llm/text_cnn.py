@@ -1,8 +1,9 @@
 """A small convolutional network over hashed words, and its training in numpy.
 
 Filters of several widths slide over a text's word vectors, each keeps its strongest response, and a
-logistic layer weighs those (Kim, "Convolutional neural networks for sentence classification", 2014).
-A maximum is not diluted by length, so one telling word counts as much in a book as in a line.
+logistic layer weighs those (Kim, "Convolutional neural networks for sentence classification",
+2014). A maximum is not diluted by length, so one telling word counts as much in a book as in a
+line.
 """
 
 from __future__ import annotations
@@ -52,6 +53,12 @@ class TextCnn:
         pooled = np.concatenate([self._pool(_buckets(part)) for part in slices(texts)])
         return sigmoid((pooled * self.output).sum(axis=1) + self.bias)
 
+    def __reduce__(self) -> tuple:
+        """Pickle only the rows that training has touched, which are a small part of the table."""
+        used = np.flatnonzero(self.embeddings.any(axis=1))
+        dense = (self.filters, self.filter_bias, self.output, self.bias)
+        return _from_used_rows, (used, self.embeddings[used], *dense)
+
     def _vectors(self, buckets: np.ndarray) -> np.ndarray:
         return sum(self.embeddings.take(column, axis=0) for column in buckets.T)
 
@@ -62,7 +69,9 @@ class TextCnn:
             left = room[start : start + _WORDS_PER_STEP, None]
             vectors = self._vectors(words.values[start : start + _WORDS_PER_STEP + _SPAN])
             vectors = np.pad(vectors, ((0, _SPAN), (0, 0)))
-            windows = [vectors[place : place + len(left)] * (place < left) for place in range(_SPAN)]
+            windows = [
+                vectors[place : place + len(left)] * (place < left) for place in range(_SPAN)
+            ]
             yield start, np.hstack(self.filters) @ np.hstack(windows).T
 
     def _pool(self, words: Ragged, winners: np.ndarray | None = None) -> np.ndarray:
@@ -100,7 +109,9 @@ class TextCnn:
         return model
 
     @classmethod
-    def _starting_point(cls, words: Ragged, labels: np.ndarray, random: np.random.Generator) -> TextCnn:
+    def _starting_point(
+        cls, words: Ragged, labels: np.ndarray, random: np.random.Generator
+    ) -> TextCnn:
         """Begin with embeddings that say how surely each bucket goes with label 1.
 
         Pooling passes a gradient to one window per filter. From a random start that is rarely the
@@ -142,6 +153,12 @@ class TextCnn:
         return filter_gradient, pulls.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)
 
 
+def _from_used_rows(used: np.ndarray, rows: np.ndarray, *dense: np.ndarray) -> TextCnn:
+    embeddings = np.zeros((1 << BUCKET_BITS, DIMENSIONS), np.float32)
+    embeddings[used] = rows
+    return TextCnn(embeddings, *dense)
+
+
 def _buckets(texts: pa.Array) -> Ragged:
     """For each word of each text, one row of the embedding table per stem."""
     words = Words.terms(texts)

@@ -35,7 +35,7 @@ def train_toxicity_model(
     """Fit a network on at most ``max_documents`` labelled documents of ``max_bytes`` in all."""
     fitted_on = known_labels(labels, label_column).where(~_calibrates())
     sample = Sample.draw(docs, fitted_on, max_documents, max_bytes, seed)
-    # A text without words offends nobody. Saying so also makes a model without labels reject nothing.
+    # An empty text offends nobody. Saying so also makes a model without labels reject nothing.
     empty = pa.array([""], sample.texts.type)
     sample = Sample(pa.concat_arrays([sample.texts, empty]), np.append(sample.labels, 0))
     return TextCnn.fit(sample, np.random.default_rng(seed))
@@ -45,11 +45,13 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic.
 
     A null text is scored as an empty one. Other columns pass through, and a ``score`` among them is
-    replaced. The model that executors get has a fixed size of 32 MB.
+    replaced. The model that executors get has at most a million rows of 32 bytes.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)
-    score = batch_function(spark, lambda texts: pa.array(shared.value.probabilities(texts)), "double")
+    score = batch_function(
+        spark, lambda texts: pa.array(shared.value.probabilities(texts)), "double"
+    )
     return docs.withColumn("score", score(whole_text()))
 
 
