@@ -58,4 +58,6 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
         "key _key row node root size score threshold rejected copies copy target offset others"
         " sequence_id piece_id repeated_spans fingerprint host path rule verdict group kept"
     )
-    return frame.withColumns({name: F.lit("mine") for name in names.split() if name not in frame.columns})
+    return frame.withColumns(
+        {name: F.lit("mine") for name in names.split() if name not in frame.columns}
+    )

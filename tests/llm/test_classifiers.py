@@ -48,11 +48,15 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, data_root, tmp_p
     docs.withColumns({"lang": F.lit("x"), "source": F.lit("y")}).write.parquet(
         f"{tmp_path}/documents.parquet"
     )
-    first, second = (dict(rows(query(spark, each), "doc_id", "score")) for each in (folder, tmp_path))
+    first, second = (
+        dict(rows(query(spark, each), "doc_id", "score")) for each in (folder, tmp_path)
+    )
     assert first == pytest.approx(second)
 
 
-@pytest.mark.parametrize("known", [[], [(3, 1, 0), (4, 0, 1), (0, 0, 0), (1, None, None), (None, 1, 1)]])
+@pytest.mark.parametrize(
+    "known", [[], [(3, 1, 0), (4, 0, 1), (0, 0, 0), (1, None, None), (None, 1, 1)]]
+)
 def test_odd_rows_and_few_labels(spark, known):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "x", "x"], [*range(6), 3, None]))
     labels = table(spark, known, LABEL_SCHEMA)

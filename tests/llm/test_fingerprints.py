@@ -51,7 +51,9 @@ def test_likeness_falls_as_a_text_is_edited(spark, lexicon):
     pairs = table(spark, [*records, (-1, None, "")], "step int, text string, other string")
     printed = lexicon.fingerprint(lexicon.fingerprint(pairs), "other", "other_print")
     alike = printed.withColumn("alike", likeness("fingerprint", "other_print"))
-    empty, same, near, far, unrelated = (mean for _, mean in sorted(rows(alike.groupBy("step").avg("alike"))))
+    empty, same, near, far, unrelated = (
+        mean for _, mean in sorted(rows(alike.groupBy("step").avg("alike")))
+    )
     assert empty == same == 1 > near > far > unrelated == 0
 
 
@@ -59,7 +61,9 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     texts = [*ODD_TEXTS, *TEXTS[:20], TEXTS[0]]
     docs = with_clashing_columns(documents(spark, texts, [None] * len(texts)))
     joined = Lexicon(documents(spark, TEXTS), *IDF_RANGE, max_broadcast=10)
-    first, second = (rows(each.fingerprint(docs), "text", "fingerprint") for each in (lexicon, joined))
+    first, second = (
+        rows(each.fingerprint(docs), "text", "fingerprint") for each in (lexicon, joined)
+    )
     assert len(first) == len(second) == len(texts)
     assert dict(first) == dict(second)
     assert dict(first)[None] == dict(first)[""] == [0] * SUBSETS

@@ -78,7 +78,9 @@ def test_any_soup_gives_trimmed_text(pieces):
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<a href='", "<script ", "<!--", "</b>", "<p a=\"", "&#9"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "<a href='", "<script ", "<!--", "</b>", "<p a=\"", "&#9"]
+)
 def test_hostile_pages_take_no_time(unit):
     assert "<" not in main_text(unit * 50_000 + "9" * 5000)
 

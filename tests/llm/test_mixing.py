@@ -17,7 +17,9 @@ SCHEMA = "doc_id long, source string, size long"
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.integers(0, 90), st.integers(1, 4), min_size=1, max_size=5), st.floats(0, 1))
+@given(
+    st.dictionaries(st.integers(0, 90), st.integers(1, 4), min_size=1, max_size=5), st.floats(0, 1)
+)
 def test_a_small_budget_is_met_as_nearly_as_any_subset_can(documents_by_size, share):
     sizes, counts = np.array(sorted(documents_by_size.items())).T
     budget = int(share * (sizes @ counts))
@@ -58,7 +60,9 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(table(spark, records, SCHEMA))
     weights = table(spark, [("a", 1.0), ("empty", 1.0)], "source string, weight double")
     mixed = mixing.mix_sources(docs, weights, budget=0.3)
-    assert bag(mixed.where("copies > 0"), "source", "size", "copies", "row") == {("a", 10, 1, "mine"): 3}
+    assert bag(
+        mixed.where("copies > 0"), "source", "size", "copies", "row"
+    ) == {("a", 10, 1, "mine"): 3}
     assert mixed.count() == len(records)
     assert mixing.mix_sources(table(spark, [], SCHEMA), weights).isEmpty()
 

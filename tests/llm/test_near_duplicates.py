@@ -19,7 +19,7 @@ from tests.llm.corpus import (
     table,
     with_clashing_columns,
 )
-from tests.support import bag, rows
+from tests.support import bag
 from tillstar.llm import queries
 from tillstar.llm.embedding_dedup import VectorSearch, embedding_classes
 from tillstar.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
@@ -98,10 +98,14 @@ def test_the_sample_corpus(spark, data_root):
 
 
 def test_tiles_are_bounded_and_hold_each_meeting_once(spark):
-    members = spark.range(300).select("id", F.lit(0).alias("group"), (F.col("id") < 100).alias("probes"))
+    members = spark.range(300).select(
+        "id", F.lit(0).alias("group"), (F.col("id") < 100).alias("probes")
+    )
     tiled = deal_to_tiles(members, "group", "id", F.col("probes"), side=50)
     assert max(bag(tiled, *TILE, "probes").values()) < 75
-    meetings = tiled.where("probes").join(tiled.where("NOT probes").withColumnRenamed("id", "met"), TILE)
+    meetings = tiled.where("probes").join(
+        tiled.where("NOT probes").withColumnRenamed("id", "met"), TILE
+    )
     assert Counter(bag(meetings, "id", "met").values()) == {1: 100 * 200}
 
 
@@ -111,7 +115,9 @@ def random_units(random: np.random.Generator, count: int, dimensions: int = 32)
 
 
 def vector_table(spark, vectors: np.ndarray, labels: np.ndarray):
-    return table(spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), VECTOR_SCHEMA)
+    return table(
+        spark, list(zip(range(len(labels)), vectors.tolist(), labels.tolist())), VECTOR_SCHEMA
+    )
 
 
 def test_cells_are_visited_from_the_nearest_outwards():

@@ -124,7 +124,10 @@ def test_the_sample_corpus_is_packed_tightly(spark, data_root):
     packed = queries.packed_documents(spark, str(data_root / "sf0.01"))
     fills = sequence_fills(packed, 1024)
     assert len(fills) <= 1.005 * sum(fills) / 1024
-    texts = dict(rows(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id", "text"))
-    for doc_id, start, length, checksum in rows(packed, "doc_id", "start", "length", "ids_crc32")[::20]:
+    texts = dict(
+        rows(spark.read.parquet(f"{data_root}/sf0.01/documents.parquet"), "doc_id", "text")
+    )
+    pieces = rows(packed, "doc_id", "start", "length", "ids_crc32")
+    for doc_id, start, length, checksum in pieces[::20]:
         ids = [*tokenizer.encode(texts[doc_id], add_special_tokens=False).ids, 2]
         assert checksum == zlib.crc32(np.array(ids[start : start + length], "<u4"))

@@ -42,7 +42,9 @@ def test_each_stage_catches_its_cases_and_leaves_the_rest(spark, tmp_path):
     assert dict(rows(cut, "doc_id", "text")) == {**clean, **own, **odd}
     assert cut.where("length(text) <> n_chars").isEmpty()
 
-    words = [sum(len((text or "").split()) for (text,) in rows(each, "text")) for each in (cut, mixed)]
+    words = [
+        sum(len((text or "").split()) for (text,) in rows(each, "text")) for each in (cut, mixed)
+    ]
     assert abs(words[1] - 1.5 * words[0]) < 3 * 75
     assert max(bag(mixed, "doc_id").values()) == 2
     assert bag(packed.where("piece = 0"), "doc_id") == bag(mixed, "doc_id")

@@ -21,7 +21,9 @@ from tillstar.llm.suffix_array import suffix_array
 
 def spans_by_counting(texts: list[str | None], length: int) -> list[tuple]:
     contents = [(text or "").encode() for text in texts]
-    windows = [[data[at : at + length] for at in range(len(data) - length + 1)] for data in contents]
+    windows = [
+        [data[at : at + length] for at in range(len(data) - length + 1)] for data in contents
+    ]
     counts = Counter(window for own in windows for window in own)
     found = []
     for data, own in zip(contents, windows):

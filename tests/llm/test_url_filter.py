@@ -22,7 +22,9 @@ def pages(spark, urls: list[str | None]):
 
 
 def made_up_urls(host: str, topic: str, count: int) -> list[str]:
-    return [f"https://{host}.example/{topic}/{prose(n, 2).replace(' ', '-')}/{n}" for n in range(count)]
+    return [
+        f"https://{host}.example/{topic}/{prose(n, 2).replace(' ', '-')}/{n}" for n in range(count)
+    ]
 
 
 def log_likelihood(taught: list[str], url: str, order: int = 4) -> float:
@@ -46,7 +48,9 @@ def log_likelihood(taught: list[str], url: str, order: int = 4) -> float:
 
 def test_hosts_paths_and_the_longest_rule(spark):
     expected = {
-        "https://WWW.Example.NET/en/a?x=/y#z": ("www.example.net", "/en/a", "example.net/en/", "allow"),
+        "https://WWW.Example.NET/en/a?x=/y#z": (
+            "www.example.net", "/en/a", "example.net/en/", "allow"
+        ),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
         "http://example.net": ("example.net", "", None, None),
@@ -78,7 +82,9 @@ def test_scores_are_mean_log_likelihood_ratios(spark, monkeypatch, broadcast_lim
     found = rows(url_filter.filter_urls(pages(spark, urls), RULES), "url", "score")
     assert Counter(url for url, _ in found) == Counter(urls)
     for url, score in found:
-        allowed, blocked = (log_likelihood(list(filter(teaches, own)), url or "") for own in (good, bad))
+        allowed, blocked = (
+            log_likelihood(list(filter(teaches, own)), url or "") for own in (good, bad)
+        )
         assert score == pytest.approx(allowed - blocked, abs=1e-8)
 
 

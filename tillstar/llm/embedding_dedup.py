@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,11 +63,11 @@ def embedding_classes(
 ) -> DataFrame:
     """One row per row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Rows link if their ``embedding`` has the same length and at least the cosine asked for, in double
-    precision, and their column ``within`` is equal and not null. ``n_links`` counts the other rows
-    linked directly, repeated rows included. ``component_id`` is the smallest ``vec_id`` reachable,
-    or null if there is none, and ``kept`` says that it is the row's own. A vector that is null,
-    empty or zero, or has a null or non-finite component, links with nothing.
+    Rows link if their ``embedding`` has the same length and at least the cosine asked for, in
+    double precision, and their column ``within`` is equal and not null. ``n_links`` counts the
+    other rows linked directly, repeated rows included. ``component_id`` is the smallest ``vec_id``
+    reachable, or null if there is none, and ``kept`` says that it is the row's own. A vector that
+    is null, empty or zero, or has a null or non-finite component, links with nothing.
     """
     with Workspace(embeddings.sparkSession) as workspace:
         rows = _keyed_vectors(embeddings, F.col(within) if within else F.lit(0))
@@ -90,8 +89,9 @@ def embedding_classes(
         )
         names = classes.groupBy("root").agg(F.min("first_id").alias("component_id"))
         component = F.coalesce("component_id", "vec_id")
+        named = lookup(classes, names, "root")
         return keep(
-            lookup(rows.select("vec_id", "key"), lookup(classes, names, "root"), "key", "left").select(
+            lookup(rows.select("vec_id", "key"), named, "key", "left").select(
                 "vec_id",
                 F.zeroifnull("n_links").alias("n_links"),
                 component.alias("component_id"),
@@ -101,7 +101,7 @@ def embedding_classes(
 
 
 def _keyed_vectors(embeddings: DataFrame, label: Column) -> DataFrame:
-    """Only vectors of one ``group`` can link. Copies share a ``key``; unusable vectors have none."""
+    """Only vectors of one ``group`` can link. Copies share a ``key``; unusable ones have none."""
     vector = F.col("embedding").cast("array<double>")
     usable = (
         label.isNotNull()
@@ -116,21 +116,25 @@ def _keyed_vectors(embeddings: DataFrame, label: Column) -> DataFrame:
 
 
 def _links(nodes: DataFrame, search: VectorSearch, workspace: Workspace) -> DataFrame:
-    """Per tile and linked ``node``: its number of ``links`` there, and a node it is ``joined_to``."""
+    """Per tile and linked ``node``: its ``links`` there, and a node it is ``joined_to``."""
     schema = "node long, links long, joined_to long"
     count, dimensions = nodes.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
     if not count:
         return nodes.sparkSession.createDataFrame([], schema)
     indexed, cell_count = _index(nodes, count, dimensions, search, workspace)
 
-    shard_counts = nodes.groupBy("group").agg(F.ceil(F.count("*") / search.tile_side).alias("shards"))
+    shard_counts = nodes.groupBy("group").agg(
+        F.ceil(F.count("*") / search.tile_side).alias("shards")
+    )
     shards = F.transform("cells", lambda cell: F.floor(cell * F.col("shards") / cell_count))
     visited = F.when(F.col("probes"), F.array_distinct(shards)).otherwise(F.slice(shards, 1, 1))
     travelling = (
         lookup(indexed, shard_counts, "group")
         .withColumn("probes", F.explode(F.lit([False, True])))
         .withColumn("shard", F.explode(visited))
-        .select(F.struct("group", "shard").alias("shard"), "probes", "node", "copies", "cells", "vector")
+        .select(
+            F.struct("group", "shard").alias("shard"), "probes", "node", "copies", "cells", "vector"
+        )
     )
     tiled = deal_to_tiles(travelling, "shard", "node", F.col("probes"), search.tile_side)
     verify = partial(_verify_tile, min_cosine=search.min_cosine, cell_count=cell_count)
@@ -150,13 +154,17 @@ def _index(
     )
     sample = nodes.join(F.broadcast(sample), ["node", "key"]).toArrow().sort_by("key")
     units = _unit_vectors(sample["vector"])
-    centroids = max(min(math.isqrt(count // VECTORS_PER_CELL), len(units) // SAMPLE_PER_CENTROID), 1)
+    centroids = max(
+        min(math.isqrt(count // VECTORS_PER_CELL), len(units) // SAMPLE_PER_CENTROID), 1
+    )
     index = MultiIndex.fit(units, centroids, random)
 
     visits = index.cell_count
     if search.recall < 1:
         trial = units[: 4 * search.recall_queries]
-        visits = index.visits_for_recall(trial, turned(trial, search.min_cosine, random), search.recall)
+        visits = index.visits_for_recall(
+            trial, turned(trial, search.min_cosine, random), search.recall
+        )
     while True:
         locate = partial(_cells, index=index, visits=visits)
         cells = batch_function(nodes.sparkSession, locate, "array<int>")
@@ -213,7 +221,7 @@ def _verify_tile(tile: pa.Table, min_cosine: float, cell_count: int) -> Columns:
     visitor, resident = _close_pairs(
         _unit_vectors(tile["vector"]), cells, tile["probes"].to_numpy(), min_cosine
     )
-    # Two nodes that visit each other meet twice, perhaps in two tiles; the lower one's visit counts.
+    # Two nodes that visit each other meet twice, perhaps in two tiles; the lower one counts.
     visits = np.arange(len(cells))[:, None] * cell_count + cells
     returned = np.isin(resident * cell_count + cells[visitor, 0], visits)
     counts = ~returned | (nodes[visitor] < nodes[resident])

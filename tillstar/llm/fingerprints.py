@@ -73,7 +73,9 @@ class Lexicon:
             terms = self.terms.toArrow()["term"].to_numpy().view(np.uint64)
             self._shared = spark.sparkContext.broadcast(np.sort(terms))
 
-    def fingerprint(self, docs: DataFrame, text: str = "text", into: str = "fingerprint") -> DataFrame:
+    def fingerprint(
+        self, docs: DataFrame, text: str = "text", into: str = "fingerprint"
+    ) -> DataFrame:
         """Add column ``into``: one 32-bit signature of the whole ``text`` per subset.
 
         The first is the plain I-Match signature, and 0 means that the subset holds no term of the
@@ -111,7 +113,9 @@ def likeness(first: Column | str, second: Column | str) -> Column:
 
     Two texts without any term are alike.
     """
-    agreement = F.array_compact(F.zip_with(first, second, lambda a, b: F.when((a != 0) | (b != 0), a == b)))
+    agreement = F.array_compact(
+        F.zip_with(first, second, lambda a, b: F.when((a != 0) | (b != 0), a == b))
+    )
     agreeing = F.size(F.array_remove(agreement, False))
     return F.coalesce(F.try_divide(agreeing, F.size(agreement)), F.lit(1.0))
 

@@ -94,7 +94,9 @@ class MinHash:
     def _sketch(self, sets: Ragged) -> pa.StructArray:
         """Each set's size, digest and buckets, and one byte of each minimum, eight to a number."""
         keys = sets.values.view(np.uint64) >> 32
-        constants = mix((np.arange(2 * self.hashes, dtype=np.uint64) + (self.seed << 32) + 1) * GOLDEN)
+        constants = mix(
+            (np.arange(2 * self.hashes, dtype=np.uint64) + (self.seed << 32) + 1) * GOLDEN
+        )
         minima = np.empty((len(sets), self.hashes), np.uint64)
         hashed = sets.with_values(np.empty_like(keys))
         # Multiply-add-shift on 32-bit keys is a strongly universal family.
@@ -149,9 +151,13 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _classes(docs: DataFrame, minhash: MinHash) -> DataFrame:
     """Each row's ``doc_id``, ``key`` and set ``size``, and the ``first`` document of its class."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", document_key().alias("key"), F.ifnull("text", F.lit("")).alias("text"))
+    texts = docs.select(
+        "doc_id", document_key().alias("key"), F.ifnull("text", F.lit("")).alias("text")
+    )
     sketch = batch_function(
-        spark, minhash.sketches, "size long, digest binary, buckets array<long>, signature array<long>"
+        spark,
+        minhash.sketches,
+        "size long, digest binary, buckets array<long>, signature array<long>",
     )
     with Workspace(spark) as workspace:
         rows = workspace.hold(
@@ -269,11 +275,13 @@ def _links_across_classes(members: DataFrame, details: DataFrame, minhash: MinHa
     weight = F.ceil(F.col("size") / SHINGLES_PER_SEAT)
     tiled = deal_to_tiles(members, "bucket", "node", F.col("probes"), minhash.tile_side, weight)
     link = partial(_link_tile, minhash=minhash)
-    return map_groups(lookup(tiled, details, "node"), ["bucket", *TILE], link, "node long, root long")
+    return map_groups(
+        lookup(tiled, details, "node"), ["bucket", *TILE], link, "node long, root long"
+    )
 
 
 def _link_tile(tile: pa.Table, minhash: MinHash) -> Columns:
-    """Merge a tile's classes. A node tries its likeliest partners first, and none of its own class."""
+    """Merge a tile's classes. A node tries the likeliest partners first, and none of its class."""
     sets = Ragged.of_lists(tile["shingles"])
     signatures, buckets = matrix(tile["signature"]).view(np.uint8), matrix(tile["buckets"])
     earlier_buckets = buckets[:, : np.argmax(buckets[0] == tile["bucket"][0].as_py())]
@@ -304,4 +312,4 @@ def _nonzero_bytes(word: Column) -> Column:
     """Count them by carrying: adding 255 to a byte that stands alone overflows unless it is 0."""
     alone, carries = 0x00FF00FF00FF00FF, 0x0100010001000100
     even, odd = word.bitwiseAND(alone), F.shiftrightunsigned(word, 8).bitwiseAND(alone)
-    return F.bit_count((even + alone).bitwiseAND(carries)) + F.bit_count((odd + alone).bitwiseAND(carries))
+    return add(*(F.bit_count((half + alone).bitwiseAND(carries)) for half in (even, odd)))

@@ -56,7 +56,9 @@ def mix_sources(
     """
     row = unused_name(docs, "row")
     docs = keep(
-        docs.drop("copies", "source_size", "target").withColumn(row, F.monotonically_increasing_id())
+        docs.drop("copies", "source_size", "target").withColumn(
+            row, F.monotonically_increasing_id()
+        )
     )
     sized = docs.select(
         F.col(row).alias("row"),

@@ -18,7 +18,7 @@ _TRAINING_PASSES = 12
 
 @dataclass(frozen=True)
 class MultiIndex:
-    """Two codebooks of equally many centroids. Cell ``i * K + j`` pairs centroids ``i`` and ``j``."""
+    """Two codebooks of K centroids. Cell ``i * K + j`` pairs centroids ``i`` and ``j``."""
 
     first: np.ndarray
     second: np.ndarray
@@ -59,7 +59,7 @@ class MultiIndex:
         return np.stack(list(islice(self.traverse(vectors), count)), axis=1).astype(np.int32)
 
     def visits_for_recall(self, these: np.ndarray, those: np.ndarray, recall: float) -> int:
-        """After how many cells that share of pairs have met, one having visited the other's home."""
+        """After how many cells that share of pairs have met, one visiting the other's home."""
         this_home, that_home = next(self.traverse(these)), next(self.traverse(those))
         met = np.zeros(len(these), bool)
         for visits, (this, that) in enumerate(zip(self.traverse(these), self.traverse(those)), 1):

@@ -49,7 +49,9 @@ class QualityModel:
         margins = spark.sparkContext.broadcast((logits[:, 1] - logits[:, 0]).astype(np.float64))
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([_scores(part, margins.value) for part in slices(texts)]))
+            return pa.array(
+                np.concatenate([_scores(part, margins.value) for part in slices(texts)])
+            )
 
         return docs.withColumn("score", batch_function(spark, score_batch, "double")(whole_text()))
 
@@ -94,7 +96,9 @@ def _fit(sample: Sample, random: np.random.Generator) -> QualityModel:
 
 def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text's distinct buckets, and the share of its features that falls into each."""
-    counted = (np.unique(np.concatenate(kinds), return_counts=True) for kinds in zip(*_features(texts)))
+    counted = (
+        np.unique(np.concatenate(kinds), return_counts=True) for kinds in zip(*_features(texts))
+    )
     return [
         (buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32))
         for buckets, counts in counted

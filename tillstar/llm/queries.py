@@ -29,7 +29,7 @@ URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK,
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each piece of each document lies in sequences of 1024 tokens, with its ids' checksum."""
+    """Where each piece of each document lies in sequences of 1024 tokens, with a checksum."""
     pieces = token_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
 

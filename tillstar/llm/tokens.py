@@ -102,7 +102,9 @@ class Encoder:
         tokenizer.no_padding()
         self._by_word = (
             isinstance(tokenizer.model, models.BPE)
-            and not (tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix)
+            and not (
+                tokenizer.model.end_of_word_suffix or tokenizer.model.continuing_subword_prefix
+            )
             and tokenizer.normalizer is None
             and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
             and tokenizer.pre_tokenizer.use_regex
@@ -127,7 +129,9 @@ class Encoder:
                 texts[first : first + _WORDS_PER_CALL], add_special_tokens=False
             )
         ]
-        return Ragged(np.concatenate([np.empty(0, np.uint32), *rows]), bounds_of(list(map(len, rows))))
+        return Ragged(
+            np.concatenate([np.empty(0, np.uint32), *rows]), bounds_of(list(map(len, rows)))
+        )
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[Ragged]:
         parts, bounds = zip(*map(_cut_into_words, slices(texts, _STEP_BYTES)))
@@ -146,7 +150,9 @@ class Encoder:
         raw = Ragged.of_bytes(words)
         joins = _WHITE[raw.values[raw.bounds[:-1]]] & _ALPHANUMERIC[raw.values[raw.bounds[1:] - 1]]
         joined = Ragged.of_bytes(words.filter(joins))
-        lines = Ragged(joined.values, np.append(joined.bounds[::_WORDS_PER_CALL], joined.bounds[-1]))
+        lines = Ragged(
+            joined.values, np.append(joined.bounds[::_WORDS_PER_CALL], joined.bounds[-1])
+        )
         texts = [line.tobytes().decode() for line in lines] + words.filter(~joins).to_pylist()
         ids = self._encode_each(texts).values
         order = np.argsort(~joins, kind="stable")

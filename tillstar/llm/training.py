@@ -16,7 +16,7 @@ FOLDS = 5
 
 
 def held_out() -> Column:
-    """Whether a document is in the fifth that is kept for evaluation; false without a ``doc_id``."""
+    """Whether a document is in the fifth kept for evaluation; false without a ``doc_id``."""
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 

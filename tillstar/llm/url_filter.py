@@ -2,8 +2,8 @@
 
 Two Markov models of characters are counted, one from allowed and one from blocked URLs. Witten-Bell
 smoothing blends their orders, so that a context counts for as much as there is evidence for it. A
-URL's score is the mean, over its characters, of the log-likelihood under the allowed model less that
-under the blocked one. Everything here is built-in Spark expressions.
+URL's score is the mean, over its characters, of the log-likelihood under the allowed model less
+that under the blocked one. Everything here is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -62,10 +62,11 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4) -> D
 def apply_url_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it and that one's ``verdict``.
 
-    ``rules`` maps a host and the start of a path, like ``example.org/news/``, to "allow" or "block".
-    A rule fits its host and all subdomains. The longest rule wins, then the one with the longer
-    host. The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased,
-    and the path from there to ``?`` or ``#``. Both are empty for null or without ``://``.
+    ``rules`` maps a host and the start of a path, like ``example.org/news/``, to "allow" or
+    "block". A rule fits its host and all subdomains. The longest rule wins, then the one with the
+    longer host. The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z
+    lower-cased, and the path from there to ``?`` or ``#``. Both are empty for null or without
+    ``://``.
     """
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError('each rule must be host/path, with the verdict "allow" or "block"')
