@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of exact or near copies. Texts without words are no copies."""
+    """Keep one document of each group of exact or near copies. Wordless texts all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -61,7 +61,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, each through a Parquet table in shared scratch."""
+    """Apply all stages to the folder's documents, each through Parquet in shared scratch."""
     docs = read_table(spark, sf_dir, "documents")
     folder = Workspace(spark)
     for _, stage in STAGES:
