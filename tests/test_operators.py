@@ -10,9 +10,8 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, column, frame, rows
+from tests.support import bag, frame, rows
 from tillstar.operators import components
-from tillstar.operators.bloom import BloomFilter
 from tillstar.operators.cooccurrence import frequent_pairs
 from tillstar.operators.duplicates import flag_duplicates, latest_per_key
 from tillstar.operators.gaps import gaps_within_day, merge_sessions
@@ -179,10 +178,3 @@ def test_giant_baskets_count_without_being_expanded(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
     lines = giants.union(frame(spark, basket=[5, 5], item=[10, 20]))
     assert rows(frequent_pairs(lines, 3)) == [(10, 20, 3)]
-
-
-def test_bloom_filter_errs_on_one_side_and_rarely(spark):
-    known = BloomFilter.build(spark.range(20_000), F.col("id"), expected_keys=20_000)
-    absent = column(known.surely_absent(spark.range(40_000), F.col("id")), "id")
-    assert min(absent) >= 20_000
-    assert len(absent) > 20_000 * 0.995

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.identifiers import is_uuid
-from tillstar.operators.bloom import BloomFilter
+from tillstar.functions.identifiers import canonical_uuid
 from tillstar.operators.ordering import grand_total
+from tillstar.operators.rows import with_computed
 from tillstar.plans.dimensions import ORDERS_EXTRACT, SALE_TIMES
 from tillstar.plans.star import StarSource, open_star
 from tillstar.sources.inputs import read_input
@@ -56,16 +56,22 @@ def approx_best_sellers(
 def approx_orphan_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the orders for well-formed sale keys that have no sale time.
 
-    Every key listed is an orphan, and about one in 600 is missed. The sale times shrink to a Bloom
-    filter of a few bytes per key, and only the orders that fail it are checked and counted.
+    Both tables shrink to one row per 64-bit hash of a key before they meet, and the sale times
+    send nothing but that hash. Every key listed is an orphan with its exact count; one is missed
+    only if its hash is also that of another key.
     """
-    key = F.lower("date_uuid")
-    times = read_input(spark, data_dir, SALE_TIMES.extract).select("date_uuid")
-    known = BloomFilter.build(times.dropna(), key, expected_keys=times.count())
-    orders = read_input(spark, data_dir, ORDERS_EXTRACT).select("date_uuid").dropna()
-    return (
-        known.surely_absent(orders, key)
-        .groupBy(key.alias("date_uuid"))
-        .agg(F.count_if(is_uuid(F.col("date_uuid"))).alias("order_rows"))
-        .where(F.col("order_rows") > 0)
+    key = canonical_uuid(F.col("date_uuid"))
+    times = read_input(spark, data_dir, SALE_TIMES.extract)
+    known = times.select(F.xxhash64(F.lower("date_uuid")).alias("hash")).distinct()
+    orders = with_computed(read_input(spark, data_dir, ORDERS_EXTRACT), "key", key)
+    sales = (
+        orders.where(F.isnotnull("key"))
+        .groupBy(F.xxhash64("key").alias("hash"))
+        .agg(
+            F.min("key").alias("date_uuid"),
+            F.count("*").alias("order_rows"),
+            (F.min(F.hash("key")) == F.max(F.hash("key"))).alias("is_one_key"),
+        )
     )
+    orphans = sales.where("is_one_key").join(known, "hash", "left_anti")
+    return orphans.select("date_uuid", "order_rows")
