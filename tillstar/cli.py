@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from datetime import timedelta
 
-from tillstar.jobs import Job, all_jobs
+from tillstar.jobs import JOB_PACKAGES, Job, all_jobs
 from tillstar.session import build_session
 from tillstar.streaming.runner import Pace
 
@@ -32,8 +32,8 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = JOB_PACKAGES) -> None:
+    options = vars(_parser(packages).parse_args(arguments))
     job, folder, output, rows = (options.pop(name) for name in ("job", "folder", "output", "rows"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillstar").setLevel(logging.INFO)
@@ -44,10 +44,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(packages: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstar", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         _add_arguments(commands.add_parser(name, help=summary, description=description), job)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,10 +24,10 @@ JOB_PACKAGES = (
 )
 
 
-def all_jobs() -> dict[str, Job]:
+def all_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Job]:
     """The jobs by name, package after package. A new job needs no registering."""
     jobs = {}
-    for name in JOB_PACKAGES:
+    for name in packages:
         package = importlib.import_module(f"tillstar.{name}")
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             members = vars(importlib.import_module(found.name)).values()

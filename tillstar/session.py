@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
 
+_SHIPPING_LOCK = threading.Lock()
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -51,15 +54,19 @@ def ship_package(spark: SparkSession, name: str = "tillstar") -> None:
     folder = Path(importlib.import_module(name).__file__).parent
     archive_name = f"{name}-shipped.zip"
     context = spark.sparkContext
-    if not folder.is_dir() or any(uri.endswith(archive_name) for uri in context.listFiles):
-        return
+    with _SHIPPING_LOCK:
+        if folder.is_dir() and not any(uri.endswith(archive_name) for uri in context.listFiles):
+            archive = ScratchFolder(spark) / archive_name
+            archive.create(_zipped_modules(folder))
+            context.addPyFile(archive.uri)
+
+
+def _zipped_modules(folder: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as bundle:
         for module in folder.rglob("*.py"):
             bundle.writestr(module.relative_to(folder.parent).as_posix(), module.read_bytes())
-    archive = ScratchFolder(spark) / archive_name
-    archive.create(content.getvalue())
-    context.addPyFile(archive.uri)
+    return content.getvalue()
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
