@@ -16,6 +16,7 @@ from tillstar.llm.html_text import dense_runs, extract_main_text, main_text
 
 FIRST, SECOND, OTHER = prose(1, 60), prose(2, 80), prose(3, 90)
 MENU = "<ul>" + '<li><a href="/?a>b">Somewhere else</a></li>' * 30 + "</ul>"
+SOUP = [*"<>/\"'=& x", "<p", "</p>", "<nav>", "</article>", "<article>", "&#"]
 
 
 def test_runs_lie_between_a_surge_and_a_dive():
@@ -72,7 +73,7 @@ def test_references_white_space_and_broken_markup(page, text):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>/\"'=& x", "<p", "</p>", "<nav>", "</article>", "<article>", "&#"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
     assert text == " ".join(text.split())

@@ -20,8 +20,8 @@ Columns = Mapping[str, Any]
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(input_path(data_dir, name))
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return spark.read.parquet(input_path(folder, name))
 
 
 class Workspace(ScratchFolder):

@@ -71,7 +71,7 @@ def find_repeated_spans(
         spans = keep(
             _covered(texts, min_length, anchor_lengths, max_variants, workspace)
             .groupBy("key")
-            .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
             .select("key", merged("spans").alias("repeated_spans"))
         )
     key = unused_name(docs, "key")

@@ -60,7 +60,7 @@ def filter_urls(pages: DataFrame, rules: Mapping[str, str], order: int = 4) -> D
 
 
 def apply_url_rules(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it and that one's ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that fits it and its ``verdict``.
 
     ``rules`` maps a host and the start of a path, like ``example.org/news/``, to "allow" or
     "block". A rule fits its host and all subdomains. The longest rule wins, then the one with the
