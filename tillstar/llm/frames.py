@@ -18,6 +18,9 @@ from tillstar.sources.storage import ScratchFolder
 Columns = Mapping[str, Any]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+# Just under the power of two to which buffers are rounded up.
+_BATCH_BYTES = 15 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,7 +72,7 @@ def batch_function(
     spark: SparkSession, function: Callable[..., pa.Array], result_type: str
 ) -> Callable[..., Column]:
     """Turn a function of Arrow arrays into a function of columns."""
-    ship_package(spark)
+    _prepare_executors(spark)
     return F.arrow_udf(lambda *arrays: function(*arrays), result_type)
 
 
@@ -77,7 +80,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[pa.RecordBatch], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Replace each batch of rows by the sets of columns that ``function`` yields for it."""
-    ship_package(frame.sparkSession)
+    _prepare_executors(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches):
@@ -92,8 +95,18 @@ def map_groups(
     frame: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Columns], schema: str
 ) -> DataFrame:
     """Replace each group, whose size the caller has bounded, by the columns made from it."""
-    ship_package(frame.sparkSession)
+    _prepare_executors(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return frame.groupBy(*keys).applyInArrow(
         lambda group: pa.Table.from_pydict(function(group), arrow_schema), schema
     )
+
+
+def _prepare_executors(spark: SparkSession) -> None:
+    """Send the code, and keep batches of text small unless the session has chosen their size.
+
+    Each task holds several copies of a batch outside the JVM's heap, where nothing can spill.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, _BATCH_BYTES)
