@@ -192,8 +192,9 @@ def _link(nodes: DataFrame, texts: DataFrame, minhash: MinHash, workspace: Works
 
     suspects = workspace.hold(_in_mixed_buckets(_with_roots(members.drop("leader"), stars)))
     hopeful = workspace.hold(_able_to_link(suspects, sets, minhash))
+    meeting = workspace.hold(_with_roles(hopeful))
     details = sets.join(nodes.select("node", "signature", "buckets"), "node")
-    further = workspace.hold(_links_across_classes(hopeful, details, minhash))
+    further = workspace.hold(_links_across_classes(meeting, details, minhash))
     return stars if further.isEmpty() else connected_components(stars.union(further))
 
 
@@ -262,18 +263,22 @@ def _able_to_link(suspects: DataFrame, sets: DataFrame, minhash: MinHash) -> Dat
     return lookup(members, fewest, "bucket", "left_semi", only_if=at_best)
 
 
-def _links_across_classes(members: DataFrame, details: DataFrame, minhash: MinHash) -> DataFrame:
-    """Enough pairs of roots to connect all classes that have a link within some bucket."""
+def _with_roles(members: DataFrame) -> DataFrame:
+    """The members of mixed buckets, and again as ``probes`` those outside the main class."""
     classes = members.groupBy("bucket", "root").count()
     mixed = classes.groupBy("bucket").agg(
         F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("classes")
     )
     roles = F.when(F.col("root") == F.col("main"), F.lit([False])).otherwise(F.lit([False, True]))
-    members = lookup(members, mixed.where(F.col("classes") > 1), "bucket").select(
+    return lookup(members, mixed.where(F.col("classes") > 1), "bucket").select(
         "bucket", "node", "root", "size", F.explode(roles).alias("probes")
     )
-    weight = F.ceil(F.col("size") / SHINGLES_PER_SEAT)
-    tiled = deal_to_tiles(members, "bucket", "node", F.col("probes"), minhash.tile_side, weight)
+
+
+def _links_across_classes(members: DataFrame, details: DataFrame, minhash: MinHash) -> DataFrame:
+    """Enough pairs of roots to connect all classes that have a link within some bucket."""
+    seats = F.ceil(F.col("size") / SHINGLES_PER_SEAT)
+    tiled = deal_to_tiles(members, "bucket", "node", F.col("probes"), minhash.tile_side, seats)
     link = partial(_link_tile, minhash=minhash)
     return map_groups(
         lookup(tiled, details, "node"), ["bucket", *TILE], link, "node long, root long"
