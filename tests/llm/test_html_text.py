@@ -32,6 +32,11 @@ def test_an_unmarked_page_is_cut_by_its_distribution_alone():
     assert main_text(page) == main_text(page.replace("\n", "")) == f"Title {FIRST} Short. {SECOND}"
 
 
+def test_a_box_of_paragraphs_is_set_apart_from_the_boxes_beside_it():
+    page = f"<div>We use cookies.</div><div><p>{FIRST}<p>End.</div><div>Imprint</div>"
+    assert main_text(page) == main_text(f"<div>{FIRST}</div><div>End.</div>") == f"{FIRST} End."
+
+
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
 @pytest.mark.parametrize(
     "furniture",
@@ -41,7 +46,7 @@ def test_an_unmarked_page_is_cut_by_its_distribution_alone():
         "<footer>{}</footer>",
         "<form><label>{}</label><input></form>",
         '<div class="box ad"><div>{}</div></div>',
-        "<div id=cookie-notice>{}</div>",
+        "<div id=cookieNotice>{}</div>",
         '<section class="comments"><article><p>{}</p></article></section>',
         '<div role="navigation">{}</div>',
         '<p style="display: none">{}',
@@ -64,6 +69,7 @@ def test_furniture_is_left_out_wherever_it_stands(wrapper, furniture):
         ("<article><header><h1>Title</h1></header>Body<p><a href=x>Link</a>", "Title Body Link"),
         ('<body class="sidebar"><div class="has-sidebar"><h2 id="search">Search', "Search"),
         ("<title>Only a title</title><script>never closed <p>text", ""),
+        ('<form><div class="siteNav">Home</div><main>Body</main>Imprint</form>', "Body"),
         ("plain text", "plain text"),
         (MENU, ""),
     ],

@@ -16,12 +16,14 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillstar.llm.frames import batch_function, whole_text
+from tillstar.operators.rows import with_computed
 
 # Lines per window. So many blank lines in a row make a dive.
 WINDOW = 3
@@ -46,9 +48,10 @@ _FURNITURE_TAGS = set(
 # Roles, and words in class names and ids, by which pages commonly mark what is not the article.
 _FURNITURE_WORDS = set(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog footer"
-    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo related"
-    " replies reply search share sharing sidebar social sponsor sponsored subscribe".split()
+    " breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
+    " dialog foot footer masthead menu modal nav navbar navigation newsletter notice pagination"
+    " popup promo related replies reply search share sharing sidebar social sponsor sponsored"
+    " subscribe topbar".split()
 )
 # First words of class names that describe a state or a topic rather than the element.
 _MODIFIERS = set("category has is no tag with without".split())
@@ -63,6 +66,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -76,7 +80,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     gives an empty text. Unclosed and stray tags are tolerated. An earlier ``text`` is replaced.
     """
     extract = batch_function(pages.sparkSession, _main_texts, "string")
-    return pages.withColumn("text", extract(whole_text("html")))
+    return with_computed(pages, "text", extract(whole_text("html")))
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
@@ -89,8 +93,12 @@ def main_text(page: str) -> str:
     # Where a page says which part is the article, the search is confined to that part.
     if any(line.in_article and line.length for line in lines):
         lines = [line if line.in_article else _BLANK for line in lines]
-    kept = (lines[surge:dive] for surge, dive in dense_runs([line.length for line in lines]))
-    return " ".join(line.text for run in kept for line in run if line.text)
+    runs = list(dense_runs([line.length for line in lines]))
+    kept = [line for surge, dive in runs for line in lines[surge:dive]]
+    # A title is too short to surge, but belongs to the text that it stands over.
+    before = [line for line in lines[: runs[0][0] if runs else 0] if line.text]
+    title = [line for line in before[-1:] if line.is_title]
+    return " ".join(line.text for line in title + kept if line.text)
 
 
 def dense_runs(lengths: list[int]) -> Iterator[tuple[int, int]]:
@@ -110,9 +118,10 @@ class _Line(NamedTuple):
     text: str
     length: int
     in_article: bool
+    is_title: bool
 
 
-_BLANK = _Line("", 0, False)
+_BLANK = _Line("", 0, False, False)
 
 
 class _Part(Enum):
@@ -125,7 +134,7 @@ class _Part(Enum):
 @lru_cache(maxsize=4096)
 def _part(tag: str, attribute_text: str) -> _Part:
     """What an element says about itself."""
-    found = _ATTRIBUTE.findall(attribute_text.lower())
+    found = _ATTRIBUTE.findall(_CAMEL_HUMP.sub("-", attribute_text).lower())
     attributes = {name: value.strip("\"'") for name, value in found}
     if tag in ("html", "body"):
         return _Part.PLAIN
@@ -146,12 +155,18 @@ def _part(tag: str, attribute_text: str) -> _Part:
 
 @dataclass
 class _Stripper:
-    """Turns one page into lines, in a single pass over its tags."""
+    """Turns one page into lines, in a single pass over its tags.
+
+    Each edge of a layout element is a blank line, or two if the element holds several lines. So a
+    box of paragraphs is set apart from its neighbours, while boxes of one paragraph each are not.
+    """
 
     lines: list[_Line] = field(default_factory=list)
     pieces: list[str] = field(default_factory=list)
     linked: int = 0
-    stack: list[tuple[str, _Part]] = field(default_factory=list)
+    blanks_before: Counter = field(default_factory=Counter)
+    # The open elements: each one's tag and part, and how many lines of text came before it.
+    stack: list[tuple[str, _Part, int]] = field(default_factory=list)
     # How many of the open elements have each tag, and how many are each part.
     depth: Counter = field(default_factory=Counter)
 
@@ -166,7 +181,8 @@ class _Stripper:
                 self._open(markup["tag"].lower(), markup["attributes"])
         self._add_text(page[position:])
         self._end_line()
-        return self.lines
+        spaced = ([_BLANK] * self.blanks_before[at] + [line] for at, line in enumerate(self.lines))
+        return list(chain.from_iterable(spaced))
 
     def _add_text(self, text: str) -> None:
         if text and not self.depth[_Part.FURNITURE]:
@@ -182,8 +198,12 @@ class _Stripper:
         if part is _Part.HEADER and not self.depth[_Part.ARTICLE]:
             part = _Part.FURNITURE
         self._mark_edge(tag)
+        if tag == "main" and part is _Part.ARTICLE:
+            # Whatever holds the main content is no furniture, even a form or a sidebar's wrapper.
+            self.stack.clear()
+            self.depth.clear()
         if tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
-            self.stack.append((tag, part))
+            self.stack.append((tag, part, len(self.lines)))
             self.depth[tag] += 1
             self.depth[part] += 1
 
@@ -191,21 +211,27 @@ class _Stripper:
         self._mark_edge(tag)
         closed = None
         while self.depth[tag] and closed != tag:
-            closed, part = self.stack.pop()
+            closed, part, lines_before = self.stack.pop()
             if part is _Part.ARTICLE:
                 self._end_line()
             self.depth[closed] -= 1
             self.depth[part] -= 1
+            if closed in _LAYOUT and len(self.lines) - lines_before > 1 and self._keeps_blanks():
+                self.blanks_before.update((lines_before, len(self.lines)))
 
     def _mark_edge(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_line()
-        if tag in _LAYOUT and not (self.depth[_Part.ARTICLE] or self.depth[_Part.FURNITURE]):
-            self.lines.append(_BLANK)
+        if tag in _LAYOUT and self._keeps_blanks():
+            self.blanks_before[len(self.lines)] += 1
+
+    def _keeps_blanks(self) -> bool:
+        return not (self.depth[_Part.ARTICLE] or self.depth[_Part.FURNITURE])
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             is_menu = self.linked > LINK_SHARE * len(text) and not self.depth["article"]
             length = 0 if is_menu else len(text)
-            self.lines.append(_Line(text, length, self.depth[_Part.ARTICLE] > 0))
+            within = (self.depth[_Part.ARTICLE] > 0, self.depth["h1"] > 0)
+            self.lines.append(_Line(text, length, *within))
         self.pieces, self.linked = [], 0
