@@ -18,6 +18,7 @@ from tillstar.llm.frames import batch_function, whole_text
 from tillstar.llm.ragged import Ragged, bounds_of, slices
 from tillstar.llm.training import Sample, known_labels, sigmoid
 from tillstar.llm.words import GOLDEN, Words, mix
+from tillstar.operators.rows import with_computed
 
 BUCKET_BITS = 20
 DIMENSIONS = 8
@@ -53,7 +54,8 @@ class QualityModel:
                 np.concatenate([_scores(part, margins.value) for part in slices(texts)])
             )
 
-        return docs.withColumn("score", batch_function(spark, score_batch, "double")(whole_text()))
+        score = batch_function(spark, score_batch, "double")
+        return with_computed(docs, "score", score(whole_text()))
 
 
 def train_quality_model(

@@ -37,6 +37,7 @@ from tillstar.llm.ragged import Ragged
 from tillstar.llm.suffix_array import repeated_windows
 from tillstar.llm.words import GOLDEN, eight_byte_windows, mix
 from tillstar.operators.joins import lookup
+from tillstar.operators.rows import with_computed
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
 
@@ -92,8 +93,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
     found = find_repeated_spans(docs, min_length)
     untouched = F.size("repeated_spans") == 0
     remainder = kept_bytes(docs.sparkSession, whole_characters=True).cast("string")
-    # A generator keeps the filter from computing the remainder a second time.
-    cut = found.withColumn("text", F.explode(F.array(remainder)))
+    cut = with_computed(found, "text", remainder)
     return cut.where(untouched | F.col("text").rlike(r"\S")).drop("repeated_spans")
 
 

@@ -15,6 +15,7 @@ from tillstar.llm.frames import batch_function, keep, whole_text
 from tillstar.llm.text_cnn import TextCnn
 from tillstar.llm.training import Sample, known_labels
 from tillstar.operators.joins import lookup
+from tillstar.operators.rows import with_computed
 
 DEFAULT_THRESHOLD = 0.5
 # One labelled document in so many is kept out of the fit, to calibrate on.
@@ -52,7 +53,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn) -> DataFrame:
     score = batch_function(
         spark, lambda texts: pa.array(shared.value.probabilities(texts)), "double"
     )
-    return docs.withColumn("score", score(whole_text()))
+    return with_computed(docs, "score", score(whole_text()))
 
 
 def calibrate_thresholds(
