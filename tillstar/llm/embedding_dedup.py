@@ -30,7 +30,7 @@ from tillstar.llm.frames import (
     map_groups,
 )
 from tillstar.llm.multi_index import MultiIndex, turned
-from tillstar.llm.ragged import Ragged, matrix
+from tillstar.llm.ragged import Ragged, among, matrix
 from tillstar.llm.tiles import TILE, deal_to_tiles
 from tillstar.operators.components import connected_components
 from tillstar.operators.joins import lookup
@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 VECTORS_PER_CELL = 16
 SAMPLE_PER_CENTROID = 32
+# A longer vector takes several seats in a tile, which bounds the tile in bytes as well as in rows.
+COMPONENTS_PER_SEAT = 128
 _ROWS_PER_STEP = 256
 
 
@@ -54,7 +56,7 @@ class VectorSearch:
     recall: float = 0.995
     sample_size: int = 20_000
     recall_queries: int = 1000
-    tile_side: int = 1024
+    tile_side: int = 8192
     seed: int = 0
 
 
@@ -123,8 +125,9 @@ def _links(nodes: DataFrame, search: VectorSearch, workspace: Workspace) -> Data
         return nodes.sparkSession.createDataFrame([], schema)
     indexed, cell_count = _index(nodes, count, dimensions, search, workspace)
 
+    seats = F.ceil(F.size("vector") / COMPONENTS_PER_SEAT)
     shard_counts = nodes.groupBy("group").agg(
-        F.ceil(F.count("*") / search.tile_side).alias("shards")
+        F.ceil(F.sum(seats) / search.tile_side).alias("shards")
     )
     shards = F.transform("cells", lambda cell: F.floor(cell * F.col("shards") / cell_count))
     visited = F.when(F.col("probes"), F.array_distinct(shards)).otherwise(F.slice(shards, 1, 1))
@@ -136,7 +139,7 @@ def _links(nodes: DataFrame, search: VectorSearch, workspace: Workspace) -> Data
             F.struct("group", "shard").alias("shard"), "probes", "node", "copies", "cells", "vector"
         )
     )
-    tiled = deal_to_tiles(travelling, "shard", "node", F.col("probes"), search.tile_side)
+    tiled = deal_to_tiles(travelling, "shard", "node", F.col("probes"), search.tile_side, seats)
     verify = partial(_verify_tile, min_cosine=search.min_cosine, cell_count=cell_count)
     return map_groups(tiled, ["shard", *TILE], verify, schema)
 
@@ -216,43 +219,40 @@ def _cells(vectors: pa.ListArray, index: MultiIndex, visits: int) -> pa.ListArra
 
 
 def _verify_tile(tile: pa.Table, min_cosine: float, cell_count: int) -> Columns:
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    cells = matrix(tile["cells"])
-    visitor, resident = _close_pairs(
-        _unit_vectors(tile["vector"]), cells, tile["probes"].to_numpy(), min_cosine
-    )
-    # Two nodes that visit each other meet twice, perhaps in two tiles; the lower one counts.
-    visits = np.arange(len(cells))[:, None] * cell_count + cells
-    returned = np.isin(resident * cell_count + cells[visitor, 0], visits)
-    counts = ~returned | (nodes[visitor] < nodes[resident])
-    visitor, resident = visitor[counts], resident[counts]
-
-    linked, ends = np.unique(nodes[np.concatenate((visitor, resident))], return_inverse=True)
-    links = np.bincount(ends, copies[np.concatenate((resident, visitor))]).astype(np.int64)
-    lowest = _lowest_connected(len(linked), *ends.reshape(2, -1))
-    return {"node": linked, "links": links, "joined_to": linked[lowest]}
+    nodes, numbers = np.unique(tile["node"].to_numpy(), return_inverse=True)
+    copies, cells = tile["copies"].to_numpy(), matrix(tile["cells"])
+    visits = np.sort(np.arange(len(cells))[:, None] * cell_count + cells, axis=1).ravel()
+    links, lowest = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    units, probes = _unit_vectors(tile["vector"]), tile["probes"].to_numpy()
+    for visitor, resident in _close_pairs(units, cells, probes, min_cosine):
+        # Two nodes that visit each other meet twice, perhaps in two tiles; the lower one counts.
+        returned = among(resident * cell_count + cells[visitor, 0], visits)
+        counts = ~returned | (numbers[visitor] < numbers[resident])
+        pairs = np.stack((visitor[counts], resident[counts]))
+        np.add.at(links, numbers[pairs].ravel(), copies[pairs[::-1]].ravel())
+        lowest = _connect(lowest, *numbers[pairs])
+    linked = links > 0
+    return {"node": nodes[linked], "links": links[linked], "joined_to": nodes[lowest[linked]]}
 
 
 def _close_pairs(
     units: np.ndarray, cells: np.ndarray, probes: np.ndarray, min_cosine: float
-) -> np.ndarray:
-    """The rows of visitors and of the residents of a visited cell that are close enough."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of visitors and of residents that are close enough, a few of one cell at a time."""
     visitors, residents = np.flatnonzero(probes), np.flatnonzero(~probes)
     order = np.argsort(cells[visitors], axis=None)
     visited, visitors = cells[visitors].ravel()[order], visitors[order // cells.shape[1]]
     homes = cells[residents, 0]
-    pairs = []
     for cell in np.unique(homes):
         guests = visitors[slice(*np.searchsorted(visited, (cell, cell + 1)))]
         hosts = residents[homes == cell]
-        guest, host = np.nonzero(units[guests] @ units[hosts].T >= min_cosine)
-        pairs.append(np.stack((guests[guest], hosts[host])))
-    return np.hstack(pairs)
+        for some in np.split(guests, range(_ROWS_PER_STEP, len(guests), _ROWS_PER_STEP)):
+            guest, host = np.nonzero(units[some] @ units[hosts].T >= min_cosine)
+            yield some[guest], hosts[host]
 
 
-def _lowest_connected(count: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The lowest node that each is connected to, in a graph small enough for one task."""
-    lowest = np.arange(count)
+def _connect(lowest: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The lowest node that each node of a tile is connected to, after some more links."""
     while (apart := lowest[first] != lowest[second]).any():
         first, second = lowest[first[apart]], lowest[second[apart]]
         np.minimum.at(lowest, np.maximum(first, second), np.minimum(first, second))
