@@ -8,7 +8,7 @@ of the lexicon, some of which miss the change (Kolcz et al., "Improved robustnes
 near-replica detection via lexicon randomization", 2004).
 
 Here the subsets thin out from the whole lexicon to a small share of it. Dense ones agree only for
-near copies and sparse ones also for looser relatives, so the share that agree is a graded likeness.
+near copies and sparse ones also for looser relatives, so the number that agree gives a likeness.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ from tillstar.llm.words import GOLDEN, Words, mix
 from tillstar.operators.joins import lookup
 
 SUBSETS = 128
-SPARSEST_SHARE = 1 / 512
+SPARSEST_SHARE = 1 / 1024
 # A text with fewer lexicon terms is fingerprinted on all of its terms, lest it match any other.
 MIN_TERMS = 5
 
@@ -108,16 +108,21 @@ class Lexicon:
         return lookup(docs, prints, key).drop(key)
 
 
-def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of subsets on which two fingerprints agree, of those that either text has terms in.
+def likeness(first: str, second: str) -> Column:
+    """An estimate, from two columns of fingerprints, of the Jaccard similarity of their terms.
 
-    Two texts without any term are alike.
+    At similarity J, a subset holds some common term and no other one with a chance that, summed
+    over evenly thinning subsets, is proportional to ``-ln(1 - J)`` whatever the texts' length.
+    Equal fingerprints give 1, also those of two texts without any term.
     """
-    agreement = F.array_compact(
-        F.zip_with(first, second, lambda a, b: F.when((a != 0) | (b != 0), a == b))
-    )
-    agreeing = F.size(F.array_remove(agreement, False))
-    return F.coalesce(F.try_divide(agreeing, F.size(agreement)), F.lit(1.0))
+    subsets_per_e_fold = (SUBSETS - 1) / -math.log(SPARSEST_SHARE)
+    agreeing = F.size(F.array_remove(F.zip_with(first, second, _if_equal), 0))
+    estimate = 1 - F.exp(-agreeing / subsets_per_e_fold)
+    return F.when(F.col(first) == F.col(second), 1.0).otherwise(estimate)
+
+
+def _if_equal(one: Column, other: Column) -> Column:
+    return F.when(one == other, one).otherwise(0)
 
 
 def _distinct_terms(texts: pa.Array) -> Ragged:
