@@ -91,9 +91,7 @@ class TextCnn:
     @classmethod
     def fit(cls, sample: Sample, random: np.random.Generator) -> TextCnn:
         """Minimise the cross-entropy: dense layers by RMSProp, embeddings by plain descent."""
-        parts = [_buckets(part) for part in slices(sample.texts)]
-        sizes = np.concatenate([part.sizes for part in parts])
-        words = Ragged(np.concatenate([part.values for part in parts]), bounds_of(sizes))
+        words = _buckets_of_many(sample.texts)
         model = cls._starting_point(words, sample.labels, random)
 
         epochs = max(EPOCHS, MIN_UPDATES * BATCH_DOCUMENTS // max(len(words), 1))
@@ -167,6 +165,17 @@ def _buckets(texts: pa.Array) -> Ragged:
     return words.starts.with_values((np.stack(columns, 1) >> (64 - BUCKET_BITS)).astype(np.int32))
 
 
+def _buckets_of_many(texts: pa.Array) -> Ragged:
+    """Like ``_buckets``, but slice by slice into one table, whose unused end takes no memory."""
+    table = np.empty((texts.nbytes // 2 + len(texts), len(STEMS)), np.int32)
+    sizes, filled = [], 0
+    for part in map(_buckets, slices(texts)):
+        table[filled : filled + len(part.values)] = part.values
+        filled += len(part.values)
+        sizes.append(part.sizes)
+    return Ragged(table[:filled], bounds_of(np.concatenate(sizes)))
+
+
 def _words_left(words: Ragged) -> np.ndarray:
     """For each word, how many its text has from there on."""
     return np.repeat(words.bounds[1:], words.sizes) - np.arange(len(words.values))

@@ -39,6 +39,8 @@ def train_toxicity_model(
     # An empty text offends nobody. Saying so also makes a model without labels reject nothing.
     empty = pa.array([""], sample.texts.type)
     sample = Sample(pa.concat_arrays([sample.texts, empty]), np.append(sample.labels, 0))
+    # Fetching the sample left several copies of it in Arrow's pool.
+    pa.default_memory_pool().release_unused()
     return TextCnn.fit(sample, np.random.default_rng(seed))
 
 
