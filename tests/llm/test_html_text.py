@@ -61,6 +61,28 @@ def test_furniture_is_left_out_wherever_it_stands(wrapper, furniture):
     assert main_text(page) == f"{FIRST} End."
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+@pytest.mark.parametrize(
+    "thread",
+    [
+        "<h2>Comments</h2><div><b>Ann</b><p>{0}</div><div><b>Bo</b><p>{0}</div>",
+        "<section><h3>2 replies</h3><ol><li>{0}<li>{0}</ol></section>",
+        "<div><h4>Kommentare (1)</h4><article><h5>Ann</h5><p>{0}</article></div>",
+    ],
+)
+def test_comments_without_telling_names_are_known_by_their_heading(wrapper, thread):
+    text, comments = f"<{wrapper}><p>{FIRST}<p>End.</p>", thread.format(OTHER)
+    assert main_text(f"{text}{comments}</{wrapper}>") == f"{FIRST} End."
+    assert main_text(f"{text}</{wrapper}>{comments}") == f"{FIRST} End."
+
+
+def test_a_heading_of_comments_takes_no_paragraphs_and_nothing_outside_its_box():
+    chapter = f"<p>{FIRST}<h2>Comments</h2><p>{SECOND}<ul><li>End.</ul>"
+    assert main_text(chapter) == f"{FIRST} Comments {SECOND} End."
+    widget = f"<div><p>Latest<h3>Comments</h3><ul><li>{OTHER}</ul></div>"
+    assert main_text(f"{widget}<div><div><p>{FIRST}<p>End.</div></div>") == f"{FIRST} End."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

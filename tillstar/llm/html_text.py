@@ -41,6 +41,8 @@ _TEXT_BLOCKS = set(
 )
 _LAYOUT = set("article aside body center div footer form header html main nav section".split())
 _BLOCKS = _TEXT_BLOCKS | _LAYOUT
+_SUBHEADINGS = set("h2 h3 h4 h5 h6".split())
+_POST_BOXES = set("article div ol section ul".split())
 _FURNITURE_TAGS = set(
     "aside audio button canvas datalist dialog footer form menu nav object select svg template"
     " video".split()
@@ -68,6 +70,13 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Headings over readers' comments in English, German, French and Spanish, perhaps with their number.
+_COMMENTS_HEADING = re.compile(
+    r"""(?:\d+\ |(?:reader|user)s?['’]?\ |leave\ a\ )?
+        (?:comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?)
+        (?:\ ?\(\d+\))?\ ?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -159,6 +168,9 @@ class _Stripper:
 
     Each edge of a layout element is a blank line, or two if the element holds several lines. So a
     box of paragraphs is set apart from its neighbours, while boxes of one paragraph each are not.
+
+    Long comments surge like an article. Where no name gives them away, their heading does: it goes
+    with the boxes and lists that follow it directly. Over paragraphs, it is a heading of the text.
     """
 
     lines: list[_Line] = field(default_factory=list)
@@ -169,6 +181,8 @@ class _Stripper:
     stack: list[tuple[str, _Part, int]] = field(default_factory=list)
     # How many of the open elements have each tag, and how many are each part.
     depth: Counter = field(default_factory=Counter)
+    # While the last line is a heading of comments: how many open elements surround it.
+    comments_level: int | None = None
 
     def strip(self, page: str) -> list[_Line]:
         position = 0
@@ -198,10 +212,13 @@ class _Stripper:
         if part is _Part.HEADER and not self.depth[_Part.ARTICLE]:
             part = _Part.FURNITURE
         self._mark_edge(tag)
+        if tag in _POST_BOXES and self.comments_level == len(self.stack):
+            part, self.lines[-1] = _Part.FURNITURE, _BLANK
         if tag == "main" and part is _Part.ARTICLE:
             # Whatever holds the main content is no furniture, even a form or a sidebar's wrapper.
             self.stack.clear()
             self.depth.clear()
+            self.comments_level = None
         if tag not in _VOID and (tag in _BLOCKS or not attributes.endswith("/")):
             self.stack.append((tag, part, len(self.lines)))
             self.depth[tag] += 1
@@ -218,6 +235,14 @@ class _Stripper:
             self.depth[part] -= 1
             if closed in _LAYOUT and len(self.lines) - lines_before > 1 and self._keeps_blanks():
                 self.blanks_before.update((lines_before, len(self.lines)))
+            if closed in _SUBHEADINGS and self._heads_comments(lines_before):
+                self.comments_level = len(self.stack)
+            elif self.comments_level == len(self.stack) + 1:
+                self.comments_level = None
+
+    def _heads_comments(self, lines_before: int) -> bool:
+        follows_text = 0 < lines_before == len(self.lines) - 1
+        return follows_text and bool(_COMMENTS_HEADING.fullmatch(self.lines[-1].text))
 
     def _mark_edge(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -234,4 +259,5 @@ class _Stripper:
             length = 0 if is_menu else len(text)
             within = (self.depth[_Part.ARTICLE] > 0, self.depth["h1"] > 0)
             self.lines.append(_Line(text, length, *within))
+            self.comments_level = None
         self.pieces, self.linked = [], 0
