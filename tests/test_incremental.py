@@ -19,16 +19,18 @@ from tests.support import (
     order,
     rows,
     run_sql,
+    sale_time,
     stop_before_commit,
     uid,
     write_inputs,
 )
 from tillstar.incremental import history, orders, sale_times, sql, star, upserts
 from tillstar.plans.build import build_star_schema
-from tillstar.plans.dimensions import ORDERS_PER_BLOCK
+from tillstar.plans.dimensions import ORDERS_PER_BLOCK, SALE_TIMES
 from tillstar.reports.channels import online_vs_offline
 from tillstar.reports.months import sales_by_month
 from tillstar.schemas import DELIVERIES
+from tillstar.sources.deliveries import SALE_TIME_FILES
 from tillstar.streaming.intake import stream_load_orders
 
 
@@ -200,6 +202,33 @@ def test_relinking_rewrites_only_waiting_orders_and_lists_each_once(spark, wareh
         assert "state=waiting" in rewritten
 
 
+def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, warehouse):
+    extract = input_frame(spark, SALE_TIMES.extract, [sale_time(1), sale_time(2)])
+    warehouse.replace(SALE_TIMES.table, SALE_TIMES.build(extract))
+    upsert = upserts.Upsert(SALE_TIMES, SALE_TIME_FILES)
+
+    def rewritten_by(month: int, *sales: int) -> set[str]:
+        text = json.dumps([{"date_uuid": uid(sale), "month": month} for sale in sales])
+        delivery = input_frame(spark, "sale_time_files", [delivered(month, text)])
+        before = rows(warehouse.read(SALE_TIMES.table).selectExpr("date_uuid", "input_file_name()"))
+        upsert.apply_delivery(warehouse, delivery)
+        files = warehouse.read(SALE_TIMES.table).inputFiles()
+        return {key for key, file in before if file not in files}
+
+    assert rewritten_by(2, 3, 4) == {uid(1), uid(2)}
+    assert rewritten_by(3, 5) == set()
+    assert rewritten_by(4, 3) == {uid(3), uid(4)}
+    assert rewritten_by(2, 3) == {uid(3)}
+    assert rewritten_by(5, 1) == {uid(1), uid(2)}
+    assert sorted(rows(SALE_TIMES.read(warehouse), "date_uuid", "sale_month", "outcome")) == [
+        (uid(1), 5, "updated"),
+        (uid(2), 1, "kept"),
+        (uid(3), 4, "inserted"),
+        (uid(4), 2, "inserted"),
+        (uid(5), 3, "inserted"),
+    ]
+
+
 def test_a_star_update_can_be_stopped_regrouped_and_repeated(
     spark, warehouse, tmp_path, monkeypatch
 ):

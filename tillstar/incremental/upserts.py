@@ -6,7 +6,8 @@ order in which deliveries are applied, and any delivered row beats one from the
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,7 @@ class Upsert:
     def stage(
         self, warehouse: Warehouse, delivery: DataFrame, scratch: ScratchFolder
     ) -> tuple[DataFrame, list[Staged]]:
-        """The delivery's last row for each key, and the checked changes that merge those.
-
-        Only the stored rows with those keys are merged. If there are none, nothing is rewritten.
-        """
+        """The delivery's last row for each key, and the checked changes that merge those."""
         dimension, key = self.dimension, self.dimension.key
         unpacked = self.kind.unpack(delivery, scratch.hold)
         delivered = dimension.typed_rows(unpacked.rows).select(
@@ -54,25 +52,13 @@ class Upsert:
         )
         winners = scratch.hold(latest_per_key(delivered, [key], self.kind.precedence))
 
-        def stage_table() -> Staged:
-            stored = dimension.read(warehouse)
-            affected = stored.join(winners, key, "left_semi")
-            merged = self._merge(affected, winners)
-            if "outcome" in stored.columns and affected.isEmpty():
-                staged = warehouse.stage_append(dimension.table, dimension.declare_key(merged))
-            else:
-                others = _with_outcome(stored).join(winners, key, "left_anti")
-                rows = dimension.declare_key(union_by_name([merged, others]))
-                staged = warehouse.stage(dimension.table, rows)
-            require_none(primary_key_violations(staged.rows, dimension), "a merge repeats keys")
-            return staged
-
         def stage_rejected() -> Staged:
             table, rejected = f"{dimension.table}_rejected", self._rejected(unpacked)
             known = warehouse.read(table, like=rejected.schema)
             place = list(dict.fromkeys((*self.kind.place, *self.kind.precedence)))
             return warehouse.stage_append(table, lookup(rejected, known, place, "left_anti"))
 
+        stage_table = partial(self._stage_table, warehouse, winners)
         return winners, in_parallel(warehouse.spark, [stage_table, stage_rejected])
 
     def run(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
@@ -84,6 +70,26 @@ class Upsert:
         self.apply_delivery(warehouse, read_input(spark, data_dir, self.kind.source))
         return warehouse.read(dimension.table)
 
+    def _stage_table(self, warehouse: Warehouse, winners: DataFrame) -> Staged:
+        """Rewrite only the folders that hold a delivered key, and give those keys a new folder.
+
+        What has been delivered once is thus kept apart from the history, which is not rewritten
+        when it comes again. Only the first merge rewrites every row, because it adds columns.
+        """
+        dimension, table, key = self.dimension, self.dimension.table, self.dimension.key
+        stored, folders = dimension.read(warehouse), None
+        if "outcome" in stored.columns:
+            folders = warehouse.folders_holding(table, winners.select(key))
+            stored = warehouse.read(table, folders)
+        merged = self._merge(stored.join(winners, key, "left_semi"), winners)
+        staged = warehouse.stage(table, dimension.declare_key(merged))
+        others = _with_outcome(stored).join(winners, key, "left_anti")
+        if not others.isEmpty():
+            widened = union_by_name([warehouse.empty(staged.rows.schema), others])
+            staged = staged.plus(warehouse.stage(table, widened))
+        require_none(primary_key_violations(staged.rows, dimension), "a merge repeats keys")
+        return replace(staged, replaces=folders)
+
     def _merge(self, stored: DataFrame, delivered: DataFrame) -> DataFrame:
         key, precedence = self.dimension.key, self.kind.precedence
         rows = union_by_name([_with_outcome(stored), delivered])

@@ -57,6 +57,11 @@ def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
+def _among(folder: str, names: Collection[str]) -> bool:
+    """Whether a folder is named itself, or through its partition."""
+    return folder in names or _partition_of(folder) in names
+
+
 @dataclass(frozen=True)
 class Staged:
     """Rows that are written, and can be read and checked, but are not part of their table yet."""
@@ -66,7 +71,7 @@ class Staged:
     folders: tuple[str, ...]
     partition_by: tuple[str, ...]
     replaces: frozenset[str] | None = None
-    """The partitions that give way to these rows; None for the whole table."""
+    """The partitions or folders that give way to these rows; None for the whole table."""
     marks: Mapping[str, str] = field(default_factory=dict)
     """Notes that are committed along with the rows."""
 
@@ -156,9 +161,19 @@ class Warehouse:
             return self.spark.sql(entry["query"], **{name: now.read(name) for name in names})
         folders = entry["folders"]
         if partitions is not None:
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
+            folders = [folder for folder in folders if _among(folder, partitions)]
         return self._scan(table, StructType.fromJson(entry["schema"]), folders)
 
+    def folders_holding(self, table: str, keys: DataFrame) -> frozenset[str]:
+        """The folders of an unpartitioned table that have a row with any of ``keys``.
+
+        They can be read and replaced like partitions. Only the key columns are scanned.
+        """
+        entry = self._state()["tables"][table]
+        schema = StructType.fromJson(entry["schema"]).add("write", "string")
+        rows = self._scan(table, schema, entry["folders"])
+        return partitions_of(rows.join(keys, keys.columns, "left_semi"), "write")
+
     def stage(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), in_order: bool = False
     ) -> Staged:
@@ -294,7 +309,7 @@ def _entry_after(change: Staged, entry: dict | None) -> dict:
         stored_columns = _columns(StructType.fromJson(entry["schema"]))
         if stored_columns != _columns(change.rows.schema):
             raise ValueError(f"{change.table} has the columns {stored_columns}")
-        kept = [old for old in entry["folders"] if _partition_of(old) not in change.replaces]
+        kept = [old for old in entry["folders"] if not _among(old, change.replaces)]
     return {
         "schema": change.rows.schema.jsonValue(),
         "partition_by": change.partition_by,
