@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.numbers import as_smallint
 from tillstar.operators.duplicates import latest_per_key
+from tillstar.operators.screens import with_keys
 from tillstar.plans.dimensions import ORDER_BLOCK, ORDERS_EXTRACT, with_order_block
 from tillstar.plans.facts import (
     SENT_ORDER,
@@ -148,12 +149,10 @@ class OrderBook(FactTable):
         )
         winners = latest_per_key(changes.to(SENT_ORDER), ["level_0"], VERSION)
         settled, recent = self.parts(partitions_of(changes, ORDER_BLOCK))
-        # The semi join lets a small delivery filter the stored orders without shuffling them.
-        affected = (
-            settled.unionByName(recent)
-            .select("level_0", *VERSION, "cancelled", "store_code", "product_quantity")
-            .join(winners, "level_0", "left_semi")
+        versions = settled.unionByName(recent).select(
+            "level_0", *VERSION, "cancelled", "store_code", "product_quantity"
         )
+        affected = with_keys(versions, winners.select("level_0"))
         stored = latest_per_key(affected, ["level_0"], VERSION)
         was = stored.select("level_0", F.struct(*stored.columns[1:]).alias("was"))
         # Nulls sort first, so any change beats an order that is absent or was never changed.

@@ -9,11 +9,13 @@ from itertools import chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.identifiers import pack_uuid, unpack_uuid
 from tillstar.incremental.orders import OrderBook
 from tillstar.incremental.sale_times import stage_relinked_orders
 from tillstar.incremental.upserts import Upsert
+from tillstar.operators.rows import apply_rules
 from tillstar.plans.build import DELIVERED_AS, STAR_TABLES, publish_star, read_extracts
-from tillstar.plans.dimensions import ORDERS_TABLE, SALE_TIMES
+from tillstar.plans.dimensions import ORDERS_TABLE, REPAIRED_DIMENSIONS, SALE_TIMES, Dimension
 from tillstar.plans.star import PublishedStar
 from tillstar.schemas import ORDER_COLUMNS
 from tillstar.session import in_parallel
@@ -31,6 +33,16 @@ _WHOLE_UNITS = {
 }
 
 
+class _PackedStar(PublishedStar):
+    """The published star, for looking up orders whose date and user keys are packed."""
+
+    def _dimension(self, dimension: Dimension) -> DataFrame:
+        rows = super()._dimension(dimension)
+        if dimension in REPAIRED_DIMENSIONS:
+            return rows.withColumn(dimension.key, pack_uuid(F.col(dimension.key)))
+        return rows
+
+
 def apply_deliveries(warehouse: Warehouse, deliveries: Mapping[str, DataFrame]) -> None:
     """Apply deliveries, given by the name of their source, to the star in one commit.
 
@@ -75,12 +87,14 @@ def update_star_from_deliveries(
         }
         apply_deliveries(warehouse, shares)
 
-    star = PublishedStar(warehouse)
-    orders = star.with_sale_time(
-        warehouse.read(ORDERS_TABLE), "sale_year", "sale_month", how="left"
-    )
-    orders = star.with_store(orders, "store_type", how="left")
+    # Each large dimension shuffles every order, so the orders travel as narrow as they can.
+    star = _PackedStar(warehouse)
+    orders = apply_rules(warehouse.read(ORDERS_TABLE), date_uuid=[pack_uuid], user_uuid=[pack_uuid])
+    orders = star.with_revenue(orders, how="left")
+    orders = star.with_sale_time(orders, "sale_year", "sale_month", how="left")
+    # Cards are the last of the large ones: a customer's orders end up together and compress well.
     orders = star.with_card(orders, "expiry_date", how="left")
-    return star.with_revenue(orders, how="left").select(
+    orders = star.with_store(orders, "store_type", how="left")
+    return apply_rules(orders, date_uuid=[unpack_uuid], user_uuid=[unpack_uuid]).select(
         "level_0", *ORDER_COLUMNS, "sale_year", "sale_month", "store_type", "expiry_date", "revenue"
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.duplicates import latest_per_key
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import union_by_name
+from tillstar.operators.screens import with_keys, without_keys
 from tillstar.plans.constraints import primary_key_violations, require_none
 from tillstar.plans.dimensions import CARDS, PRODUCTS, Dimension
 from tillstar.session import in_parallel
@@ -76,14 +77,15 @@ class Upsert:
         What has been delivered once is thus kept apart from the history, which is not rewritten
         when it comes again. Only the first merge rewrites every row, because it adds columns.
         """
-        dimension, table, key = self.dimension, self.dimension.table, self.dimension.key
+        dimension, table = self.dimension, self.dimension.table
+        keys = winners.select(dimension.key)
         stored, folders = dimension.read(warehouse), None
         if "outcome" in stored.columns:
-            folders = warehouse.folders_holding(table, winners.select(key))
+            folders = warehouse.folders_holding(table, keys)
             stored = warehouse.read(table, folders)
-        merged = self._merge(stored.join(winners, key, "left_semi"), winners)
+        merged = self._merge(with_keys(stored, keys), winners)
         staged = warehouse.stage(table, dimension.declare_key(merged))
-        others = _with_outcome(stored).join(winners, key, "left_anti")
+        others = without_keys(_with_outcome(stored), keys)
         if not others.isEmpty():
             widened = union_by_name([warehouse.empty(staged.rows.schema), others])
             staged = staged.plus(warehouse.stage(table, widened))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import count_rows, union_by_name
+from tillstar.operators.screens import with_keys
 from tillstar.plans import constraints
 from tillstar.plans.dimensions import (
     CARDS,
@@ -221,7 +222,8 @@ def _check_dimension(
     violations_table: str = VIOLATIONS_TABLE,
 ) -> Checked:
     place = dimension.precedence
-    left_out = lookup(raw, table.rows.select(*place), place, "left_anti")
+    absent = lookup(raw.select(*place), table.rows.select(*place), place, "left_anti")
+    left_out = with_keys(raw, absent.distinct())
     reason = F.coalesce(dimension.unusable_reason(), F.lit("superseded"))
     set_aside = warehouse.stage(f"{table.table}_set_aside", left_out.withColumn("reason", reason))
     kept = raw.where(dimension.drop_reason().isNull())
