@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, split_words, with_clashing_columns
 from tests.support import bag, rows
 from tillstar.llm import queries
 from tillstar.llm.repeats import find_repeated_spans, remove_repeated_spans
@@ -34,6 +34,21 @@ def spans_by_counting(texts: list[str | None], length: int) -> list[tuple]:
     return found
 
 
+def word_spans_by_counting(texts: list[str | None], length: int) -> list[tuple]:
+    windows = [
+        [" ".join(words[at : at + length]) for at in range(len(words) - length + 1)]
+        for words in map(split_words, texts)
+    ]
+    counts = Counter(window for own in windows for window in own)
+    found = []
+    for own in windows:
+        covered = bytearray(len(own) + length)
+        for at in (at for at, window in enumerate(own) if counts[window] > 1):
+            covered[at : at + length] = b"x" * length
+        found.append(tuple(run.span() for run in re.finditer(b"x+", covered)))
+    return found
+
+
 def assert_spans(spark, texts, ids=None, min_length=400, **options) -> None:
     docs = with_clashing_columns(documents(spark, texts, ids))
     found = find_repeated_spans(docs, min_length, **options)
@@ -85,6 +100,35 @@ def test_other_lengths_on_a_small_alphabet(spark, length):
     assert_spans(spark, [*texts, "xyz"], min_length=length)
 
 
+def test_repeated_words_in_odd_rows_and_in_a_crowded_passage(spark):
+    passage, base = prose(0, 110), prose(1, 900)
+    texts = [
+        *ODD_TEXTS,
+        *(f"{prose(n % 25, 30)} {passage[n % 7 * 20 :]} {prose(100 + n, 60)}" for n in range(40)),
+        base,
+        edited(base, 12, seed=3).replace(" ", " \n"),
+        f"{prose(50, 60)} between {prose(50, 60)}",
+        *[prose(60, 150)] * 2,
+        *(prose(seed, 150) for seed in (70, 80)),
+    ]
+    docs = documents(spark, texts, [*range(len(texts) - 4), 77, 77, None, None])
+    found = find_repeated_spans(with_clashing_columns(docs), max_variants=2, min_words=51)
+    actual = Counter(
+        (text, tuple(map(tuple, spans)))
+        for text, spans in rows(found, "text", "repeated_word_spans")
+    )
+    assert actual == Counter(zip(texts, word_spans_by_counting(texts, 51)))
+
+
+def test_a_passage_of_over_fifty_short_words_is_reported_but_not_removed(spark, tmp_path):
+    passages = [prose(words, words) for words in (50, 51, 60)]
+    texts = [f"{mark} {passage} {mark}" for passage in passages for mark in "<>"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id")
+    expected = [(0, words) for words in (0, 0, 51, 51, 60, 60)]
+    assert rows(result, "n_removed", "n_repeated_words") == expected
+
+
 def test_removal_keeps_whole_characters_and_untouched_rows(spark):
     passage = prose(1, 200)
     texts = [f"one {passage}é", f"two,{passage}è", passage, None, "", "clean"]
@@ -100,11 +144,13 @@ def test_no_documents(spark):
 def test_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(rows(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text"))
+    word_spans = dict(zip(texts, word_spans_by_counting(list(texts.values()), 51)))
     expected = Counter()
     for (doc_id, text), spans in zip(texts.items(), spans_by_counting(list(texts.values()), 400)):
         kept = bytearray(data := text.encode())
         for start, end in reversed(spans):
             del kept[start:end]
         digest = hashlib.sha256(kept).hexdigest()
-        expected[doc_id, len(data), len(data) - len(kept), len(spans), digest] += 1
+        words = sum(end - start for start, end in word_spans[doc_id])
+        expected[doc_id, len(data), len(data) - len(kept), len(spans), digest, words] += 1
     assert bag(queries.repeated_passages(spark, folder)) == expected

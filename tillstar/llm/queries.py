@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.embedding_dedup import embedding_classes
@@ -23,6 +23,7 @@ from tillstar.llm.toxicity import (
 from tillstar.llm.training import held_out
 from tillstar.llm.url_filter import ALLOW, BLOCK, filter_urls
 
+PASSAGE_WORDS = 51
 QUALITY_THRESHOLD = 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
 URL_RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
@@ -67,17 +68,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    ``n_repeated_words`` counts the words in repeated passages of over fifty words, so it also shows
+    the copied passages that have too few bytes to be removed.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").fillna({"text": ""})
-    removed = F.aggregate(
-        "repeated_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
-    )
-    return find_repeated_spans(docs).select(
+    return find_repeated_spans(docs, min_words=PASSAGE_WORDS).select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
-        removed.alias("n_removed"),
+        _total_length("repeated_spans").alias("n_removed"),
         F.size("repeated_spans").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(spark), 256).alias("kept_sha256"),
+        _total_length("repeated_word_spans").alias("n_repeated_words"),
     )
 
 
@@ -100,6 +103,12 @@ def judge_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return flag_toxic(docs, model, calibrate_thresholds(labelled, labels, model))
 
 
+def _total_length(spans: str) -> Column:
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )
+
+
 def _training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~held_out())
 

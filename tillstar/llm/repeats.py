@@ -9,6 +9,8 @@ meet in one shard, whose suffix array finds them. Three things keep shards small
 * identical segments, known by a 128-bit digest, enter the shard once, with their number of copies;
 * the segments of an anchor that is still crowded are sharded again by longer anchors. The last of
   these is the whole window, which has only one variant.
+
+Repeats measured in words are found by the same search, over texts spelled with one code per word.
 """
 
 from __future__ import annotations
@@ -33,9 +35,9 @@ from tillstar.llm.frames import (
     map_groups,
     unused_name,
 )
-from tillstar.llm.ragged import Ragged
+from tillstar.llm.ragged import Ragged, slices
 from tillstar.llm.suffix_array import repeated_windows
-from tillstar.llm.words import GOLDEN, eight_byte_windows, mix
+from tillstar.llm.words import GOLDEN, Words, eight_byte_windows, mix
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import with_computed
 
@@ -45,10 +47,11 @@ BLOCKS_PER_WINDOW = 16
 SHARD_BYTES = 1 << 20
 _WINDOWS_PER_STEP = 1 << 15
 _STEPS_PER_BATCH = 32
+_WORD_CODE = np.dtype("<u4")
 
 
 def find_repeated_spans(
-    docs: DataFrame, min_length: int = 400, max_variants: int = 4096
+    docs: DataFrame, min_length: int = 400, max_variants: int = 4096, min_words: int | None = None
 ) -> DataFrame:
     """Add ``repeated_spans``: the maximal runs of UTF-8 bytes of ``text`` that repeats cover.
 
@@ -56,32 +59,28 @@ def find_repeated_spans(
     in the same document or another. Overlapping occurrences count, and no string crosses documents.
     Spans are in order, each from ``start`` to just before ``end``.
 
+    A passage of many short words can stay under ``min_length``. With ``min_words``, this also adds
+    ``repeated_word_spans``: the runs of words, counted from 0, that repeats of so many words cover.
+    Words lie between ASCII white space, whose kind is ignored, and are told apart by 32-bit hashes.
+
     Null and short texts have no spans. Rows are judged by their text alone, so a repeated row is a
     repeat, and ``doc_id`` may be null. Other columns pass through. An anchor with more than
     ``max_variants`` different segments is split, which changes no result.
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    spark = docs.sparkSession
-    texts = docs.where(F.octet_length("text") >= min_length).select(
-        document_key().alias("key"), F.col("text").cast("binary").alias("content")
-    )
-    anchor_lengths = sorted({math.ceil(min_length * share) for share in (0.32, 0.92, 1)})
-    merged = batch_function(spark, _merge_spans, SPANS_TYPE)
-    with Workspace(spark) as workspace:
-        spans = keep(
-            _covered(texts, min_length, anchor_lengths, max_variants, workspace)
-            .groupBy("key")
-            .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-            .select("key", merged("spans").alias("repeated_spans"))
-        )
+    if min_words is not None and min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    texts = docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("content"))
+    found = {"repeated_spans": _spans(texts, min_length, max_variants)}
+    if min_words is not None:
+        found["repeated_word_spans"] = _word_spans(texts, min_words, max_variants)
     key = unused_name(docs, "key")
-    keyed = docs.drop("repeated_spans").withColumn(key, document_key())
-    return (
-        lookup(keyed, spans.withColumnRenamed("key", key), key, "left")
-        .withColumn("repeated_spans", F.coalesce("repeated_spans", F.array().cast(SPANS_TYPE)))
-        .drop(key)
-    )
+    keyed = docs.drop(*found).withColumn(key, document_key())
+    for name, spans in found.items():
+        keyed = lookup(keyed, spans.toDF(key, name), key, "left")
+        keyed = keyed.withColumn(name, F.coalesce(name, F.array().cast(SPANS_TYPE)))
+    return keyed.drop(key)
 
 
 def remove_repeated_spans(docs: DataFrame, min_length: int = 400) -> DataFrame:
@@ -104,6 +103,38 @@ def kept_bytes(spark: SparkSession, whole_characters: bool = False) -> Column:
     return F.coalesce(cut(F.when(F.size("repeated_spans") > 0, content), "repeated_spans"), content)
 
 
+def _spans(texts: DataFrame, symbols: int, max_variants: int, width: int = 1) -> DataFrame:
+    """Each key's maximal repeated runs, in texts whose symbols take ``width`` bytes each."""
+    spark, length = texts.sparkSession, symbols * width
+    texts = texts.where(F.octet_length("content") >= length)
+    anchor_lengths = sorted({math.ceil(length * share) for share in (0.32, 0.92, 1)})
+    whole_symbols = F.struct(
+        F.ceil(F.col("start") / width).alias("start"), F.floor(F.col("end") / width).alias("end")
+    )
+    merged = batch_function(spark, _merge_spans, SPANS_TYPE)
+    with Workspace(spark) as workspace:
+        return keep(
+            _covered(texts, length, anchor_lengths, max_variants, workspace)
+            .groupBy("key")
+            .agg(F.sort_array(F.collect_set(whole_symbols)).alias("spans"))
+            .select("key", merged("spans").alias("spans"))
+        )
+
+
+def _word_spans(texts: DataFrame, words: int, max_variants: int) -> DataFrame:
+    """Each key's maximal repeated runs of words."""
+    filled = texts.where(F.col("content").isNotNull())
+    with Workspace(texts.sparkSession) as workspace:
+        coded = workspace.hold(map_batches(filled, _code_words, "key binary, content binary"))
+        return _spans(coded, words, max_variants, _WORD_CODE.itemsize)
+
+
+def _code_words(batch: pa.RecordBatch) -> Iterator[Columns]:
+    parts = (Words.between_spaces(texts).hashes() for texts in slices(batch["content"]))
+    codes = [hashes.astype(_WORD_CODE).tobytes() for part in parts for hashes in part]
+    yield {"key": batch["key"], "content": codes}
+
+
 def _covered(
     texts: DataFrame,
     length: int,

@@ -65,7 +65,7 @@ SELECT id AS doc_id, n_shingles, component_id, id = component_id AS kept
 FROM nodes JOIN components USING (id)
 """
 
-REPEATED_PASSAGES_SQL = """
+REPEATED_PASSAGES_SQL = r"""
 WITH
 texts AS (SELECT doc_id, encode(coalesce(text, '')) AS content FROM documents),
 places AS (SELECT doc_id, content, unnest(range(1, octet_length(content) + 1)) AS place FROM texts),
@@ -90,8 +90,19 @@ cut AS (
            string_agg(digits, '' ORDER BY place)
                FILTER ((starts_repeat OR since_repeat < 400) IS NOT TRUE) AS kept
     FROM marked GROUP BY doc_id
-)
+),
+split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+passages AS MATERIALIZED (
+    SELECT doc_id, place, md5_number(array_to_string(words[place:place + 50], ' ')) AS digest
+    FROM (SELECT doc_id, words, unnest(range(1, len(words) - 49)) AS place FROM split)
+),
+copied AS (
+    SELECT doc_id, place - lag(place) OVER (PARTITION BY doc_id ORDER BY place) AS step
+    FROM passages WHERE digest IN (SELECT digest FROM passages GROUP BY digest HAVING count(*) > 1)
+),
+counted AS (SELECT doc_id, sum(least(coalesce(step, 51), 51)) AS words FROM copied GROUP BY doc_id)
 SELECT doc_id, octet_length(content) AS n_bytes, coalesce(n_removed, 0) AS n_removed,
-       coalesce(n_spans, 0) AS n_spans, sha256(unhex(coalesce(kept, ''))) AS kept_sha256
-FROM texts LEFT JOIN cut USING (doc_id)
+       coalesce(n_spans, 0) AS n_spans, sha256(unhex(coalesce(kept, ''))) AS kept_sha256,
+       coalesce(words, 0)::BIGINT AS n_repeated_words
+FROM texts LEFT JOIN cut USING (doc_id) LEFT JOIN counted USING (doc_id)
 """
