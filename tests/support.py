@@ -6,7 +6,10 @@ Every person, card number, phone number and corrupted cell in the tests is made
 from __future__ import annotations
 
 import math
+import re
+import tempfile
 from collections import Counter
+from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -159,6 +162,28 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run a job and return how many rows its tasks have read, according to Spark's event log."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    settings.set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), settings
+        )
+        logger.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(logger)
+        try:
+            job()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(logger)
+            logger.stop()
+        events = Path(folder, "events").read_text("utf-8")
+    return sum(map(int, re.findall(r'"Records Read":(\d+)', events)))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(values.to_pylist() for values in table.columns)))
 

@@ -98,13 +98,14 @@ class OrderBook(FactTable):
         """What ``apply`` commits, for jobs that change other tables in the same step."""
         warehouse = self.warehouse
         warehouse.compact(self.recent_table)
-        effective = self._effective_changes(delivery)
+        keeps_totals = self.totals_table in warehouse.tables()
+        effective = self._effective_changes(delivery, keeps_totals)
         appended = warehouse.stage_append(self.recent_table, effective, [ORDER_BLOCK])
         if not appended.folders:
             return []
         size = {self.recent_table: str(self._recent_rows() + appended.rows.count())}
         changes = [replace(appended, marks=size), self.view([self.recent_table])]
-        if self.totals_table in warehouse.tables():
+        if keeps_totals:
             totals = warehouse.stage(self.totals_table, _moved(self.store_totals(), appended.rows))
             changes += [totals, from_totals(totals.rows)] if from_totals else [totals]
         return changes
@@ -142,17 +143,21 @@ class OrderBook(FactTable):
         now = self.warehouse.snapshot()
         return int(now.marks()[self.recent_table]) if self.recent_table in now.tables() else 0
 
-    def _effective_changes(self, delivery: DataFrame) -> DataFrame:
-        """Each order's last change, if it beats the stored one, with what the order ``was``."""
+    def _effective_changes(self, delivery: DataFrame, keeps_totals: bool) -> DataFrame:
+        """Each order's last change, if it beats the stored one, with what the order ``was``.
+
+        Any change beats an order of the extract, so those are looked up only to move the totals.
+        """
         changes = with_order_block(delivery).withColumns(
             {"last_change_id": F.col("change_id"), "cancelled": F.col("change_type") == "delete"}
         )
         winners = latest_per_key(changes.to(SENT_ORDER), ["level_0"], VERSION)
-        settled, recent = self.parts(partitions_of(changes, ORDER_BLOCK))
+        blocks = partitions_of(changes, ORDER_BLOCK)
+        settled, recent = self.parts(blocks, skip_extract=not keeps_totals)
         versions = settled.unionByName(recent).select(
             "level_0", *VERSION, "cancelled", "store_code", "product_quantity"
         )
-        affected = with_keys(versions, winners.select("level_0"))
+        affected = with_keys(versions, winners.select("level_0").where(F.isnotnull("level_0")))
         stored = latest_per_key(affected, ["level_0"], VERSION)
         was = stored.select("level_0", F.struct(*stored.columns[1:]).alias("was"))
         # Nulls sort first, so any change beats an order that is absent or was never changed.

@@ -15,15 +15,25 @@ from pyspark.sql import functions as F
 from tillstar.operators.duplicates import latest_per_key
 from tillstar.operators.joins import lookup
 from tillstar.operators.rows import union_by_name
-from tillstar.operators.screens import with_keys, without_keys
+from tillstar.operators.screens import candidates, with_keys, without_keys
 from tillstar.plans.constraints import primary_key_violations, require_none
 from tillstar.plans.dimensions import CARDS, PRODUCTS, Dimension
 from tillstar.session import in_parallel
-from tillstar.sources.deliveries import CARD_PAGES, PRODUCT_FILES, DeliveryKind, Unpacked
+from tillstar.sources.deliveries import (
+    CARD_PAGES,
+    PRODUCT_FILES,
+    SALE_TIME_FILES,
+    STORE_RESPONSES,
+    DeliveryKind,
+    Unpacked,
+)
 from tillstar.sources.inputs import read_input
 from tillstar.sources.storage import ScratchFolder
 from tillstar.sources.warehouse import Staged, Warehouse
 
+# The rows of these take shuffles after their parsing, which merging and rejecting should share.
+_REGROUPED = (SALE_TIME_FILES, STORE_RESPONSES)
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -48,6 +58,8 @@ class Upsert:
         """The delivery's last row for each key, and the checked changes that merge those."""
         dimension, key = self.dimension, self.dimension.key
         unpacked = self.kind.unpack(delivery, scratch.hold)
+        if self.kind in _REGROUPED:
+            unpacked = Unpacked(scratch.hold(unpacked.rows), unpacked.unreadable)
         delivered = dimension.typed_rows(unpacked.rows).select(
             *dimension.columns, *self.kind.precedence
         )
@@ -59,7 +71,7 @@ class Upsert:
             place = list(dict.fromkeys((*self.kind.place, *self.kind.precedence)))
             return warehouse.stage_append(table, lookup(rejected, known, place, "left_anti"))
 
-        stage_table = partial(self._stage_table, warehouse, winners)
+        stage_table = partial(self._stage_table, warehouse, winners, scratch)
         return winners, in_parallel(warehouse.spark, [stage_table, stage_rejected])
 
     def run(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
@@ -71,7 +83,9 @@ class Upsert:
         self.apply_delivery(warehouse, read_input(spark, data_dir, self.kind.source))
         return warehouse.read(dimension.table)
 
-    def _stage_table(self, warehouse: Warehouse, winners: DataFrame) -> Staged:
+    def _stage_table(
+        self, warehouse: Warehouse, winners: DataFrame, scratch: ScratchFolder
+    ) -> Staged:
         """Rewrite only the folders that hold a delivered key, and give those keys a new folder.
 
         What has been delivered once is thus kept apart from the history, which is not rewritten
@@ -83,12 +97,15 @@ class Upsert:
         if "outcome" in stored.columns:
             folders = warehouse.folders_holding(table, keys)
             stored = warehouse.read(table, folders)
-        merged = self._merge(with_keys(stored, keys), winners)
+        found = scratch.hold(candidates(stored, keys))
+        merged = self._merge(with_keys(stored, keys, found), winners)
         staged = warehouse.stage(table, dimension.declare_key(merged))
-        others = without_keys(_with_outcome(stored), keys)
-        if not others.isEmpty():
+        if folders is None or folders:
+            others = _with_outcome(without_keys(stored, keys, found))
             widened = union_by_name([warehouse.empty(staged.rows.schema), others])
-            staged = staged.plus(warehouse.stage(table, widened))
+            kept = warehouse.stage(table, widened)
+            if not kept.rows.isEmpty():
+                staged = staged.plus(kept)
         require_none(primary_key_violations(staged.rows, dimension), "a merge repeats keys")
         return replace(staged, replaces=folders)
 

@@ -20,7 +20,7 @@ from tillstar.functions.numbers import PLAIN_DECIMAL, as_smallint, digits_as_num
 from tillstar.functions.retail import weight_to_kg
 from tillstar.functions.text import BLANK, MISSING_MARKERS
 from tillstar.operators.rows import union_by_name
-from tillstar.operators.screens import PASSED, screened
+from tillstar.operators.screens import passing
 from tillstar.plans.cleaning import EMPTY_OR_NULL
 from tillstar.plans.dimensions import (
     CARDS,
@@ -195,12 +195,13 @@ def source_key_violations(set_aside: DataFrame, dimension: Dimension) -> DataFra
 def primary_key_violations(typed: DataFrame, dimension: Dimension) -> DataFrame:
     """Null or repeated keys in a finished dimension.
 
-    Hashes are counted first, so that a key itself is shuffled only if it may repeat.
+    Hashes are counted first, so that a key itself is shuffled only if it may repeat, and a sound
+    table is read only once.
     """
     key = F.col(dimension.key)
-    repeated = key_problems(typed, F.xxhash64(key)).select("key_value")
-    flagged = screened(typed.select(key), [F.xxhash64(key)], repeated)
-    problems = key_problems(flagged.where(F.col(PASSED) | key.isNull()), key)
+    digest = F.when(key.isNotNull(), F.xxhash64(key))
+    suspects = key_problems(typed, digest).select("key_value")
+    problems = key_problems(passing(typed.select(key), [digest], suspects), key)
     counts = problems.select(F.lit(dimension.key), "key_value", "row_count")
     return _violations(counts, dimension.table, "primary_key", FATAL)
 
