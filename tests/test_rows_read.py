@@ -8,6 +8,8 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import functions as F
 
+from tests.dirty_inputs import dirty_tables
+from tests.golden import golden_with
 from tests.support import (
     bag,
     change,
@@ -18,13 +20,19 @@ from tests.support import (
     rows,
     rows_read,
     sale_time,
+    store,
     uid,
+    write_inputs,
 )
 from tillstar.incremental.orders import OrderBook
 from tillstar.incremental.upserts import Upsert
 from tillstar.operators.screens import with_keys
+from tillstar.plans.build import publish_star, read_extracts
 from tillstar.plans.constraints import primary_key_violations
 from tillstar.plans.dimensions import ORDERS_EXTRACT, SALE_TIMES
+from tillstar.plans.runs import Run
+from tillstar.reports.channels import country_sales_by_store_type, sales_share_by_store_type
+from tillstar.reports.refresh import refresh_warehouse_and_reports
 from tillstar.sources.deliveries import SALE_TIME_FILES
 from tillstar.sources.storage import materialize
 
@@ -90,3 +98,35 @@ def test_a_settled_change_without_an_id_still_beats_an_older_one(spark, warehous
     late = [change(1, 0, "delete", "2024-01-04"), change(2, None, "insert", "2024-01-04")]
     book.apply(input_frame(spark, "order_feed", late))
     assert bag(book.live_orders(), "level_0", "product_quantity") == {(0, 7): 1, (None, 1): 1}
+
+
+def test_the_five_reports_on_orders_take_three_passes(spark, warehouse, tmp_path):
+    data = write_inputs(tmp_path / "in", **golden_with(raw_orders=[order()] * SALES))
+    run = Run(warehouse, "refresh_warehouse_and_reports", data)
+    publish_star(warehouse, read_extracts(spark, data), marks=run.mark("star"))
+    root = warehouse.root.uri
+    assert passes(spark, lambda: refresh_warehouse_and_reports(spark, data, root)) == 3
+
+
+@pytest.mark.parametrize("inputs", ["odd", "dirty", "empty"])
+def test_reports_from_shared_totals_equal_those_run_alone(spark, warehouse, tmp_path, inputs):
+    # Made-up stores that lack a type, lack a country, or sell only what has no price or quantity.
+    odd = golden_with(
+        raw_stores=[
+            store("s5", country_code="DE", store_type=None),
+            store("s6", country_code=None, store_type="Stall"),
+            store("s7", country_code="DE", store_type="Kiosk"),
+            store("s8", store_type="Kiosk"),
+        ],
+        raw_orders=[
+            *(order(1, code) for code in ("s5", "s5", "s6", "s8", "unknown", None)),
+            *(order(1, "s7", code) for code in ("p3", "unknown", None)),
+            order(1, "s7", quantity=None),
+        ],
+    )
+    tables = {"odd": odd, "dirty": dirty_tables(seed=4), "empty": {}}[inputs]
+    root = warehouse.root.uri
+    refresh_warehouse_and_reports(spark, write_inputs(tmp_path / "in", **tables), root)
+    for report in (sales_share_by_store_type, country_sales_by_store_type):
+        stored, alone = warehouse.read(report.__name__), report(spark, root)
+        assert (stored.dtypes, bag(stored)) == (alone.dtypes, bag(alone))

@@ -9,6 +9,8 @@ from tillstar.functions.numbers import ratio, round_money, rounded_quotient
 from tillstar.operators.ordering import grand_total
 from tillstar.plans.star import Star, StarSource, open_star
 
+DEFAULT_COUNTRY = "DE"
+
 
 def online_vs_offline(spark: SparkSession, source: StarSource) -> DataFrame:
     """How many order rows and units come from the web, and how many from physical stores."""
@@ -42,11 +44,7 @@ def sales_share_by_country(spark: SparkSession, source: StarSource) -> DataFrame
 
 
 def _sales_share(star: Star, store_column: str) -> DataFrame:
-    totals = (
-        star.product_sales(star.with_store(star.orders, store_column), store_column)
-        .groupBy(store_column)
-        .agg(F.sum("revenue").alias("revenue"))
-    )
+    totals = star.revenue_by(store_column)
     revenue = F.col("revenue")
     return (
         totals.withColumn("overall", grand_total(totals, "revenue"))
@@ -60,16 +58,13 @@ def _sales_share(star: Star, store_column: str) -> DataFrame:
 
 
 def country_sales_by_store_type(
-    spark: SparkSession, source: StarSource, country: str = "DE"
+    spark: SparkSession, source: StarSource, country: str = DEFAULT_COUNTRY
 ) -> DataFrame:
     """Revenue per type of store in one country, lowest first."""
-    star = open_star(spark, source)
-    groups = ("country_code", "store_type")
-    orders = star.with_store(star.orders, *groups).where(F.col("country_code") == country)
     return (
-        star.product_sales(orders, *groups)
-        .groupBy(*groups)
-        .agg(round_money(F.sum("revenue")).alias("total_sales"))
+        open_star(spark, source)
+        .revenue_in(country)
+        .select("country_code", "store_type", round_money(F.col("revenue")).alias("total_sales"))
         .orderBy(F.asc_nulls_last("total_sales"), F.asc_nulls_last("store_type"))
     )
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.functions.retail import line_revenue
 from tillstar.operators.rows import union_by_name
 from tillstar.plans.build import STAR_TABLES, publish_star, read_extracts
 from tillstar.plans.runs import Run
@@ -30,6 +31,43 @@ STANDARD_REPORTS: dict[Callable[..., DataFrame], str | None] = {
 }
 
 
+class _ReportedStar(PublishedStar):
+    """The published star, on which both reports by type of store start from the same totals."""
+
+    @cached_property
+    def store_type_totals(self) -> DataFrame:
+        """Each type's revenue in all and in the default country, and whether it sold there.
+
+        That country gets a sum of its own, since grouping by country would multiply the groups.
+        """
+        at_home = F.col("country_code") == channels.DEFAULT_COUNTRY
+        sales = self.product_sales(
+            self.with_store(self.orders, "store_type", "country_code"),
+            "store_type",
+            home_units=F.sum(F.when(at_home, F.col("product_quantity"))),
+            sold_at_home=F.bool_or(at_home),
+        )
+        return sales.groupBy("store_type").agg(
+            F.sum("revenue").alias("revenue"),
+            F.sum(line_revenue(F.col("home_units"), F.col("product_price"))).alias("home_revenue"),
+            F.bool_or("sold_at_home").alias("sold_at_home"),
+        )
+
+    def revenue_by(self, store_column: str) -> DataFrame:
+        if store_column != "store_type":
+            return super().revenue_by(store_column)
+        return self.store_type_totals.select("store_type", "revenue")
+
+    def revenue_in(self, country: str) -> DataFrame:
+        if country != channels.DEFAULT_COUNTRY:
+            return super().revenue_in(country)
+        return self.store_type_totals.where("sold_at_home").select(
+            F.lit(country).alias("country_code"),
+            "store_type",
+            F.col("home_revenue").alias("revenue"),
+        )
+
+
 def refresh_warehouse_and_reports(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -44,19 +82,20 @@ def refresh_warehouse_and_reports(
     if not resumed:
         publish_star(warehouse, read_extracts(spark, data_dir), strict, run.mark("star"))
     warehouse.register_views(STAR_TABLES)
-    star = PublishedStar(warehouse)
+    star = _ReportedStar(warehouse)
 
     def store(report: Callable[..., DataFrame]) -> None:
         name = report.__name__
         if not (resumed and run.is_done(name)):
             warehouse.commit(warehouse.stage(name, report(spark, star)), marks=run.mark(name))
 
-    # Two reports start from these few rows, which take the largest join of all to compute.
-    shared = months.monthly_revenue(star).persist()
+    # Each of these has few rows, takes a pass over all orders, and serves two reports.
+    shared = [months.monthly_revenue(star).persist(), star.store_type_totals.persist()]
     try:
         in_parallel(spark, [partial(store, report) for report in STANDARD_REPORTS])
     finally:
-        shared.unpersist()
+        for totals in shared:
+            totals.unpersist()
     run.finish()
     return union_by_name(
         _control_totals(warehouse, report.__name__, column)
