@@ -13,6 +13,7 @@ from tests.golden import golden_with
 from tests.support import (
     bag,
     change,
+    column,
     delivered,
     frame,
     input_frame,
@@ -27,6 +28,7 @@ from tests.support import (
 from tillstar.incremental.orders import OrderBook
 from tillstar.incremental.upserts import Upsert
 from tillstar.operators.screens import with_keys
+from tillstar.plans import loads
 from tillstar.plans.build import publish_star, read_extracts
 from tillstar.plans.constraints import primary_key_violations
 from tillstar.plans.dimensions import ORDERS_EXTRACT, SALE_TIMES
@@ -130,3 +132,61 @@ def test_reports_from_shared_totals_equal_those_run_alone(spark, warehouse, tmp_
     for report in (sales_share_by_store_type, country_sales_by_store_type):
         stored, alone = warehouse.read(report.__name__), report(spark, root)
         assert (stored.dtypes, bag(stored)) == (alone.dtypes, bag(alone))
+
+
+def load_lines(warehouse, folder, products: list[str], sales: list[str]):
+    catalogue, times = folder / "catalogue.csv", folder / "times.json"
+    catalogue.write_text("\n".join(["row_index,uuid,product_code", *products]))
+    times.write_text("\n".join(sales))
+    return loads.load_large_files(warehouse.spark, str(catalogue), str(times), warehouse.root.uri)
+
+
+def test_a_large_file_is_parsed_once_even_with_unreadable_lines(spark, warehouse, tmp_path):
+    sales = [json.dumps({"row_index": n, "date_uuid": uid(n)}) for n in range(SALES)]
+    # The damage is made up for the test.
+    sales[::1000] = [line[:20] for line in sales[::1000]]
+    assert passes(spark, lambda: load_lines(warehouse, tmp_path, [], sales)) == 1
+    loaded = loads.loaded_layer(warehouse)
+    assert column(loaded.read("dim_date_times_unreadable"), "raw_text") == sorted(sales[::1000])
+    assert loaded.read("dim_date_times").count() == SALES - len(sales[::1000])
+
+
+def test_odd_lines_are_kept_dropped_or_set_aside(warehouse, tmp_path):
+    # Made-up lines: repeated, without a number or key, with a bad id, empty, and damaged.
+    damaged = ["1,short", "1,short", f"4,{uid(4)},p4,long", f'5,{uid(5)},"open']
+    products = [f"0,{uid(0)},p0", f"0,{uid(0)},p0", f",{uid(1)},p1", "2,bad,p2", ",,", "", *damaged]
+    sale = json.dumps({"row_index": 0, "date_uuid": uid(0)})
+    sales = [sale, sale, "{}", '{"date_uuid": null}', "", "null", "[", " "]
+    loaded = loads.loaded_layer(warehouse)
+
+    result = load_lines(warehouse, tmp_path, products, sales)
+    assert bag(result, "row_index", "product_code") == {(0, "p0"): 2, (None, "p1"): 1, (0, None): 2}
+    assert column(loaded.read("dim_products"), "product_code") == ["p0", "p0", "p1"]
+    assert loaded.read("dim_date_times").columns == ["row_index", *SALE_TIMES.columns]
+    assert column(loaded.read("dim_date_times_unreadable"), "raw_text") == [" ", "[", "null"]
+    files, texts = zip(*rows(loaded.read("dim_products_unreadable")))
+    assert sorted(texts) == sorted(damaged)
+    assert all(file.endswith("/catalogue.csv") for file in files)
+
+    assert load_lines(warehouse, tmp_path, [], []).isEmpty()
+    assert all(loaded.read(table).isEmpty() for table in loaded.tables())
+
+
+def test_loads_from_lines_and_from_other_sources_replace_each_other(spark, warehouse, tmp_path):
+    # Each made-up file has one product and one damaged line.
+    files = [delivered(1, f"product_code,uuid\ndelivered,{uid(0)}\ntorn")]
+    data = write_inputs(tmp_path / "in", **golden_with(product_files=files))
+    loaded, root = loads.loaded_layer(warehouse), warehouse.root.uri
+
+    def stored() -> tuple[list, list]:
+        codes = column(loads.PRODUCT_LOAD.read_with_origin(loaded), "product_code")
+        return codes, column(loaded.read("dim_products_unreadable"), "raw_text")
+
+    loads.load_products_from_csv(spark, data, root)
+    load_lines(warehouse, tmp_path, [f"0,{uid(0)},exported", "cut"], [])
+    assert stored() == (["exported"], ["cut"])
+    loads.load_products_from_extract(spark, data, root)
+    assert stored() == (["p1", "p2", "p3"], ["cut"])
+    loads.load_products_from_csv(spark, data, root)
+    assert stored() == (["delivered"], ["torn"])
+    assert "dim_products_lines" not in loaded.tables()

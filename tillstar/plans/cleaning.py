Parse each line once in load_large_files

Symptom: load_large_files read and parsed every file twice, once for the cleaned rows and once for the unreadable lines.
Evidence: With 749,162 sale times, the second pass over the JSON took 13 of the job's 38 CPU seconds.
Fix: Carry unreadable lines through the cleaning and write them with the cleaned rows to <table>_lines. The loaded table and <table>_unreadable are views of it, with the same columns and rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 551 -> 461 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 1.77 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2272 -> 1479 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.42 -> 10.67 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 569 -> 447 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.79 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -117,10 +117,10 @@ def product_drop_rules() -> Mapping[str, Column]:
     }
 
 
-def clean_products(raw: DataFrame) -> DataFrame:
+def clean_products(raw: DataFrame, drop_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Convert weights to kilograms, strip the currency from prices, and null junk."""
     return apply_rules(
-        drop_rows(raw, product_drop_rules()),
+        drop_rows(raw, product_drop_rules() if drop_rules is None else drop_rules),
         weight=[weight_to_kg, as_double],
         product_price=[strip_currency, null_junk],
         category=[null_junk],
@@ -134,10 +134,10 @@ def sale_time_drop_rules() -> Mapping[str, Column]:
     return {"bad_id": ~has_uuid_length(F.col("date_uuid"))}
 
 
-def clean_sale_times(raw: DataFrame) -> DataFrame:
+def clean_sale_times(raw: DataFrame, drop_rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Read the time of day and the year, month and day of each sale."""
     return apply_rules(
-        drop_rows(raw, sale_time_drop_rules()),
+        drop_rows(raw, sale_time_drop_rules() if drop_rules is None else drop_rules),
         sale_time=[parse_time],
         sale_year=[parse_date_part],
         sale_month=[parse_date_part],

@@ -43,7 +43,7 @@ from tillstar.sources.deliveries import (
 from tillstar.sources.inputs import read_checked_input
 from tillstar.sources.json_tables import read_json_lines
 from tillstar.sources.text_tables import read_csv
-from tillstar.sources.warehouse import Dropped, View, Warehouse
+from tillstar.sources.warehouse import Change, Dropped, View, Warehouse
 
 ORDER_NUMBER = "order_number"
 
@@ -79,6 +79,10 @@ class Load:
     def _full_table(self) -> str:
         return f"{self.table}_with_origin"
 
+    @property
+    def _lines_table(self) -> str:
+        return f"{self.table}_lines"
+
     def read_with_origin(self, loaded: Warehouse) -> DataFrame:
         """The loaded table, with the ``origin`` columns of whichever load wrote it last."""
         return loaded.read(self._full_table if self._full_table in loaded.tables() else self.table)
@@ -88,21 +92,58 @@ class Load:
     ) -> DataFrame:
         """Replace the loaded table with the cleaned rows of ``source``, and return them."""
         loaded = loaded_layer(warehouse)
+        rows, changes = self._stage(loaded, source)
+        loaded.commit(*changes, marks=marks)
+        return rows.select(*self.columns)
+
+    def _stage(self, loaded: Warehouse, source: DataFrame) -> tuple[DataFrame, list[Change]]:
         rows, unreadable = self.unpack(source) if self.unpack else (source, None)
         cleaned = self.clean(rows).select(*self.columns, *self.origin)
         writes = [partial(loaded.stage, self._full_table if self.origin else self.table, cleaned)]
         if unreadable is not None:
             writes.append(partial(loaded.stage, f"{self.table}_unreadable", unreadable))
-        changes = in_parallel(warehouse.spark, writes)
+        changes = in_parallel(loaded.spark, writes)
+        if unreadable is not None:
+            changes.append(Dropped(self._lines_table))
         view = View(self.table, f"SELECT {', '.join(self.columns)} FROM {{{self._full_table}}}")
-        loaded.commit(*changes, view if self.origin else Dropped(self._full_table), marks=marks)
-        return changes[0].rows.select(*self.columns)
+        return changes[0].rows, [*changes, view if self.origin else Dropped(self._full_table)]
 
     def run(self, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
         source = read_checked_input(spark, data_dir, self.source)
         return self.into(Warehouse(spark, warehouse_dir), source)
 
 
+class LineLoad(Load):
+    """A load from a reader's lines, each of which is parsed only once.
+
+    Cleaned rows and unreadable lines are stored together as ``<table>_lines``. The table and
+    ``<table>_unreadable`` are views of that.
+    """
+
+    @classmethod
+    def of_extract(cls, dimension: Dimension, columns: Sequence[str]) -> Load:
+        # An unreadable line must come through the cleaning, whatever its cells look like.
+        rules = {name: rule & F.col("complete") for name, rule in dimension.drop_rules().items()}
+        clean = partial(dimension.clean, drop_rules=rules)
+        return replace(super().of_extract(dimension, columns), clean=clean)
+
+    def _stage(self, loaded: Warehouse, source: DataFrame) -> tuple[DataFrame, list[Change]]:
+        lines, unreadable = f"{{{self._lines_table}}}", f"{self.table}_unreadable"
+        changes = [
+            View(self.table, f"SELECT {', '.join(self.columns)} FROM {lines} WHERE complete"),
+            View(unreadable, f"SELECT file, raw_text FROM {lines} WHERE NOT complete"),
+            Dropped(self._full_table),
+        ]
+
+        def store(rows: DataFrame) -> DataFrame:
+            staged = loaded.stage(self._lines_table, rows)
+            changes.append(staged)
+            return staged.rows
+
+        cleaned = self.clean(source).select(*self.columns, "file", "raw_text", "complete")
+        return split_complete(cleaned, ["file"], store).rows, changes
+
+
 _PRODUCT_COLUMNS = (
     "product_code",
     "product_name",
@@ -190,11 +231,10 @@ def load_large_files(
     def perform(load: Load, read: Callable, path: str, fields: Mapping[str, str]) -> DataFrame:
         lines = read(spark, path, {"row_index": "row_index", **fields})
         numbered = lines.withColumn("row_index", F.col("row_index").try_cast("bigint"))
-        load = replace(load, unpack=partial(split_complete, place=["file"]))
         return load.into(warehouse, numbered).select(F.lit(load.table).alias("table_name"), "*")
 
-    products = Load.of_extract(PRODUCTS, _PRODUCT_COLUMNS)
-    sale_times = Load.of_extract(SALE_TIMES, SALE_TIMES.columns)
+    products = LineLoad.of_extract(PRODUCTS, _PRODUCT_COLUMNS)
+    sale_times = LineLoad.of_extract(SALE_TIMES, SALE_TIMES.columns)
     steps = [
         partial(perform, products, read_csv, catalogue_path, PRODUCT_FILE_COLUMNS),
         partial(perform, sale_times, read_json_lines, sale_times_path, SALE_TIME_FILE_COLUMNS),
